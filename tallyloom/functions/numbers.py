@@ -38,7 +38,7 @@ def unrounded_mean(amount: Column | str) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column, half_even: bool) -> Column:
     """The quotient of two decimals or integers rounded to 2 decimals; null for a divisor of 0.
 
-    Ties go to the even digit, or away from zero. Spark's decimal division already rounds, and rounding
+    Ties go to the even digit, or away from zero. Spark's decimal quotient is already rounded, and rounding
     that again can turn a near tie into a tie, so the last digit is decided from the exact remainder.
     """
     hundredths, size = F.abs(dividend).cast(DecimalType(32, 2)) * 100, F.abs(divisor).cast(DecimalType(32, 2))

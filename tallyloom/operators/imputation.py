@@ -25,7 +25,7 @@ _FILLER = "_filler"
 class GroupFill:
     """Fill the nulls of ``column`` with a statistic of the rows that are equal in ``by``.
 
-    ``decimals`` rounds the statistic half to even. With ``only_if_known``, a gap is filled only in rows
+    The statistic is rounded half to even to ``decimals``. With ``only_if_known``, a gap is filled only in rows
     where that other column has a value.
     """
 

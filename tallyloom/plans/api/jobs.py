@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.api import artists, audit, open_data, posts, responses
 from tallyloom.sources.csv_files import CsvFormat
+from tallyloom.sources.schemas import BIGINT, FLAG, TEXT, record
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_table
 
+USER = record(id=BIGINT, name=TEXT, address=record(city=TEXT))
+TODO_ITEM = record(id=BIGINT, title=TEXT, completed=FLAG)
+
 
 def api_response_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the calls, broken bodies and returned records by method, endpoint and status."""
@@ -28,7 +32,7 @@ def api_posts_table(spark: SparkSession, input_dir: str, output_dir: str | None
     """Write ``listed_posts``, with the last listed version of each post, and ``unreadable_listings``."""
     calls = _read_calls(spark, input_dir)
     return Outputs(spark, output_dir).replace(
-        listed_posts=posts.listed_posts(calls), unreadable_listings=responses.unreadable(posts.listings(calls))
+        listed_posts=posts.listed_posts(calls), unreadable_listings=posts.unreadable_listings(calls)
     )["listed_posts"]
 
 
@@ -44,6 +48,17 @@ def api_posts_merge(spark: SparkSession, input_dir: str, output_dir: str | None
     return outputs.replace(posts=remaining, skipped_post_changes=posts.skipped_changes(changes))["posts"]
 
 
+def api_users_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the stored listings of users into one row per user, from its last version."""
+    users = responses.last_listed(_read_calls(spark, input_dir), "users", USER)
+    return users.select(F.col("id").alias("user_id"), "name", "address.city", "call_id")
+
+
+def api_todos_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the stored listings of to-do items into one row per item, from its last version."""
+    return responses.last_listed(_read_calls(spark, input_dir), "todos", TODO_ITEM).withColumnRenamed("id", "todo_id")
+
+
 def artist_search_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the artist searches into one row per artist found. Writes ``unreadable_artist_searches``."""
     calls = _read_calls(spark, input_dir)
@@ -56,6 +71,11 @@ def artist_search_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return artists.search_summaries(_read_calls(spark, input_dir))
 
 
+def catalog_search_results(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the dataset titles that each catalog search returned, to choose a dataset from."""
+    return open_data.search_results(_read_calls(spark, input_dir))
+
+
 def catalog_first_resource(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report each catalogued dataset's first resource and whether it is CSV or JSON."""
     return open_data.first_resources(_read_calls(spark, input_dir))

@@ -13,11 +13,20 @@ from tallyloom.plans.api import responses
 from tallyloom.session import materialize
 from tallyloom.sources.schemas import BIGINT, TEXT, record
 
+SEARCH_RESULT = record(title=TEXT)
 RESOURCE = record(id=TEXT, name=TEXT, format=TEXT)
 INCIDENT = record(_id=BIGINT, district=TEXT, street=TEXT, occurred_on=TEXT, injured=BIGINT)
 USABLE_FORMATS = ("csv", "json")
 
 
+def search_results(calls: DataFrame) -> DataFrame:
+    """One row per catalog search and dataset found, with the search's total number of hits."""
+    searches = responses.answered(calls, "package_search", JSON_OBJECT).withColumn(
+        "total_hits", read_as(value_at(F.col("document"), "$.result.count"), BIGINT)
+    )
+    return responses.records(searches, "$.result.results", SEARCH_RESULT, "call_id", "total_hits").distinct()
+
+
 def first_resources(calls: DataFrame) -> DataFrame:
     """From each dataset's last readable catalog entry: its first resource, and whether that is ``usable``."""
     document = F.col("document")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import first_failed, holds
 from tallyloom.functions.documents import read_as, value_at
 from tallyloom.functions.parsing import cast_if_matches
-from tallyloom.operators.deduplication import last_per_key
 from tallyloom.operators.records import JSON_ARRAY, JSON_OBJECT, with_document
 from tallyloom.plans.api import responses
 from tallyloom.sources.schemas import BIGINT, TEXT, record
@@ -22,21 +21,19 @@ FIELDS = ("user_id", "title", "body")
 _COLUMN_NAMES = {"id": "post_id", "userId": "user_id"}
 
 
-def listings(calls: DataFrame) -> DataFrame:
-    """The successful listings of posts, with their parsed ``document``."""
-    return responses.answered(calls, "posts", JSON_ARRAY)
-
-
 def listed_versions(calls: DataFrame) -> DataFrame:
     """Every post of every listing, with the ``call_id`` and ``item_no`` at which it stood."""
-    versions = responses.records(listings(calls), "$", POST, "call_id").withColumnsRenamed(_COLUMN_NAMES)
-    return versions.where(F.col("post_id").isNotNull())
+    return responses.listed(calls, "posts", POST).withColumnsRenamed(_COLUMN_NAMES)
 
 
 def listed_posts(calls: DataFrame) -> DataFrame:
     """The last listed version of each post."""
-    latest = last_per_key(listed_versions(calls), ["post_id"], ["call_id", "item_no"])
-    return latest.select("post_id", *FIELDS, "call_id")
+    return responses.last_listed(calls, "posts", POST).withColumnsRenamed(_COLUMN_NAMES)
+
+
+def unreadable_listings(calls: DataFrame) -> DataFrame:
+    """The successful listings whose body is not a complete JSON array."""
+    return responses.unreadable(responses.answered(calls, "posts", JSON_ARRAY))
 
 
 def logged_changes(calls: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.documents import elements_at, read_as
-from tallyloom.operators.records import with_document
+from tallyloom.operators.deduplication import last_per_key
+from tallyloom.operators.records import JSON_ARRAY, with_document
 
 HTTP_OK = 200
 
@@ -35,3 +36,14 @@ def records(responses: DataFrame, path: str, schema: StructType, *keep: str) ->
     elements = responses.select(*keep, F.posexplode(elements_at(F.col("document"), path)).alias("index", "element"))
     typed = elements.withColumns({"item_no": F.col("index") + 1, "record": read_as(F.col("element"), schema)})
     return typed.select(*keep, "item_no", "record.*")
+
+
+def last_listed(calls: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
+    """For an endpoint that lists an array of records, the last version of each ``id`` and its ``call_id``."""
+    latest = last_per_key(listed(calls, endpoint, schema), ["id"], ["call_id", "item_no"])
+    return latest.select(*schema.names, "call_id")
+
+
+def listed(calls: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
+    """Every listed record that has an integer ``id``, with the ``call_id`` and ``item_no`` at which it stood."""
+    return records(answered(calls, endpoint, JSON_ARRAY), "$", schema, "call_id").where(F.col("id").isNotNull())

@@ -7,6 +7,16 @@ from tallyloom.sources.store import Outputs
 from tallyloom.sources.text_files import read_feed
 
 
+def match_results(spark: SparkSession, input_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Read the result files into a typed table with one row per played match."""
+    return standings.matches(read_feed(spark, input_dir, "matches", folder))
+
+
+def league_teams(spark: SparkSession, input_dir: str, *, folder: str | None = None) -> DataFrame:
+    """List the teams that play in each league, at home or away, in order of first appearance."""
+    return standings.roster(standings.team_totals(read_feed(spark, input_dir, "matches", folder)))
+
+
 def league_standings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:

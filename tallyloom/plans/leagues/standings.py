@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.delimited import split_plain
 from tallyloom.functions.text import matches_whole, strip
 from tallyloom.operators.ranking import with_place
+from tallyloom.sources.text_files import LINE_KEY
 
 POINTS_FOR_WIN, POINTS_FOR_DRAW = 3, 1
 
@@ -18,24 +19,39 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~_is_match())
 
 
-def team_totals(lines: DataFrame) -> DataFrame:
-    """Matches, goals and points per league and team, and ``first_seen`` to order them. Lines may be a stream."""
+def matches(lines: DataFrame) -> DataFrame:
+    """The played matches, with both teams and their goals. Fields after the away team are ignored."""
     fields = split_plain(strip(F.col("line_text")), "\t")
-    matches = lines.where(_is_match()).select(
-        "file_name",
-        "line_no",
-        F.array(F.get(fields, 0), F.get(fields, 2)).alias("teams"),
-        split_plain(F.get(fields, 1), "-").try_cast("array<bigint>").alias("goals"),
+    goals = split_plain(F.get(fields, 1), "-").try_cast("array<bigint>")
+    return lines.where(_is_match()).select(
+        *LINE_KEY,
+        F.get(fields, 0).alias("home_team"),
+        F.get(goals, 0).alias("home_goals"),
+        F.get(goals, 1).alias("away_goals"),
+        F.get(fields, 2).alias("away_team"),
     )
-    sides = matches.select("file_name", "line_no", "goals", F.posexplode("teams").alias("side", "team"))
-    scored, conceded = F.get("goals", "side"), F.get("goals", 1 - F.col("side"))
+
+
+def team_totals(lines: DataFrame) -> DataFrame:
+    """Matches, goals and points per league and team, and ``first_seen`` to order them. Lines may be a stream."""
+    both_sides = [
+        F.struct(
+            F.col(f"{own}_team").alias("team"),
+            F.col(f"{own}_goals").alias("scored"),
+            F.col(f"{other}_goals").alias("conceded"),
+            (F.col("line_no") * 2 + side).alias("seen_at"),
+        )
+        for side, (own, other) in enumerate([("home", "away"), ("away", "home")])
+    ]
+    sides = matches(lines).select("file_name", F.inline(F.array(*both_sides)))
+    scored, conceded = F.col("scored"), F.col("conceded")
     points = F.when(scored > conceded, POINTS_FOR_WIN).when(scored == conceded, POINTS_FOR_DRAW).otherwise(0)
     return sides.groupBy("file_name", "team").agg(
         F.count("*").alias("played"),
         F.sum(scored).alias("goals_for"),
         F.sum(conceded).alias("goals_against"),
         F.sum(points).alias("points"),
-        F.min(F.col("line_no") * 2 + F.col("side")).alias("first_seen"),
+        F.min("seen_at").alias("first_seen"),
     )
 
 
@@ -44,6 +60,12 @@ def table(totals: DataFrame) -> DataFrame:
     return with_place(totals, [F.desc("points"), "first_seen"], within=["file_name"]).drop("first_seen")
 
 
+def roster(totals: DataFrame) -> DataFrame:
+    """The teams of each league, numbered in the order in which they first appear, home before away."""
+    numbered = with_place(totals.select("file_name", "team", "first_seen"), ["first_seen"], within=["file_name"])
+    return numbered.select("file_name", "team", F.col("place").alias("team_no"))
+
+
 def extremes(totals: DataFrame) -> DataFrame:
     """Per league, the team that scored most and the team that conceded most."""
     return totals.groupBy("file_name").agg(

@@ -22,10 +22,17 @@ LOADED = "loaded"
 _USER_FILE = StructType([field for field in CARDHOLDERS if field.name != "user_region"])
 
 
+def classify_lines(lines: DataFrame, schema: StructType, separator: str) -> DataFrame:
+    """Every line below a header with its typed columns and a ``status``: loaded, duplicate or malformed.
+
+    The first column is the key. Of the well-formed lines that share one, the earliest is loaded.
+    """
+    return _with_status(parse_declared(_below_header(lines), schema, separator), schema.names[0], LINE_KEY)
+
+
 def classify_payment_lines(lines: DataFrame) -> DataFrame:
-    """Every line below a header with its typed columns and a ``status``: loaded, duplicate or malformed."""
-    parsed = parse_declared(_below_header(lines), CARD_TRANSACTIONS, separator=";")
-    return _with_status(parsed, "transaction_id", LINE_KEY)
+    """The same for payment files, which are separated by semicolons."""
+    return classify_lines(lines, CARD_TRANSACTIONS, separator=";")
 
 
 def classify_user_lines(lines_by_region: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyloom.plans.payments.star_schema import FACT_TABLE
 from tallyloom.session import map_concurrently, materialize
 from tallyloom.sources.catalog import register_database
 from tallyloom.sources.csv_files import CsvFormat
-from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS
+from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS, INPUT_TABLES
 from tallyloom.sources.store import Outputs, StoredTable
 from tallyloom.sources.tables import read_deliveries, read_table, read_transactions, single_row
 from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY, read_feed
@@ -60,7 +60,7 @@ def payments_csv_load(
     typed values of the loaded ones.
     """
     lines = files.classify_payment_lines(read_feed(spark, input_dir, "payments", folder))
-    _store_lines(Outputs(spark, output_dir), FACT_TABLE, lines, CARD_TRANSACTIONS, "transaction_id")
+    _store_lines(Outputs(spark, output_dir), FACT_TABLE, lines, CARD_TRANSACTIONS)
     is_loaded = F.col("status") == files.LOADED
     values = [F.when(is_loaded, F.col(name)).alias(name) for name in CARD_TRANSACTIONS.names]
     return lines.select(*LINE_KEY, "status", *values)
@@ -84,7 +84,20 @@ def regional_users_load(
             "European": read_feed(spark, input_dir, "users_european", european_folder),
         }
     )
-    return _store_lines(Outputs(spark, output_dir), "cardholders", lines, CARDHOLDERS, "user_id").read()
+    return _store_lines(Outputs(spark, output_dir), "cardholders", lines, CARDHOLDERS).read()
+
+
+def dimension_csv_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str, folder: str | None = None
+) -> DataFrame:
+    """Load comma-separated files of a keyed table, such as ``companies`` or ``credit_cards``, by position.
+
+    The files come from ``folder``, or from the feed named like the table. Lines that cannot be loaded go to
+    ``<table>_rejected_lines``.
+    """
+    schema = INPUT_TABLES[table]
+    lines = files.classify_lines(read_feed(spark, input_dir, table, folder), schema, separator=",")
+    return _store_lines(Outputs(spark, output_dir), table, lines, schema).read()
 
 
 def card_table_migration(
@@ -202,14 +215,14 @@ def _open_facts(outputs: Outputs, input_dir: str) -> tuple[StoredTable, DataFram
     return table, table.read_or_create(lambda: read_transactions(outputs.spark, input_dir))
 
 
-def _store_lines(outputs: Outputs, name: str, lines: DataFrame, schema: StructType, key: str) -> StoredTable:
+def _store_lines(outputs: Outputs, name: str, lines: DataFrame, schema: StructType) -> StoredTable:
     """Add the loaded lines with a new key to a table, and keep all other lines beside it."""
     is_loaded = F.col("status") == files.LOADED
     outputs.table(f"{name}_rejected_lines").replace(lines.where(~is_loaded).select(*LINE_COLUMNS, "status"))
     table, rows = outputs.table(name), lines.where(is_loaded).select(*schema.names)
     if table.exists():
         stored = table.read()
-        new, _ = split_by_stored_key(stored, materialize(rows, name), key)
+        new, _ = split_by_stored_key(stored, materialize(rows, name), schema.names[0])
         table.append(conform(new, stored.schema))
     else:
         table.replace(rows)

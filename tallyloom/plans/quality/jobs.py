@@ -13,6 +13,7 @@ from tallyloom.operators import profiling, sketches
 from tallyloom.operators.deduplication import flag_repeated
 from tallyloom.operators.integrity import ForeignKey, key_violations, surplus_rows
 from tallyloom.operators.reshaping import union_tagged
+from tallyloom.plans.staff.cleaning import rejection
 from tallyloom.session import map_concurrently
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_any_table, read_table
@@ -52,6 +53,23 @@ def survey_profile(
     return Outputs(spark, output_dir).table("column_profile").replace(described).drop("column_type")
 
 
+def null_profile(spark: SparkSession, input_dir: str, *, table: str = "staff_survey") -> DataFrame:
+    """Count the missing values of every column in one scan."""
+    return profiling.null_profile(read_any_table(spark, input_dir, table))
+
+
+def value_counts(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    table: str = "staff_survey",
+    columns: Sequence[str] = ("first_name", "origin_country", "city", "gender", "job_group", "job_title"),
+) -> DataFrame:
+    """List every value of some columns, most frequent first, to find the spellings that need unifying."""
+    counts = profiling.value_counts(read_any_table(spark, input_dir, table), columns)
+    return counts.orderBy("column_name", F.desc("row_count"), "label")
+
+
 def explore_columns(spark: SparkSession, input_dir: str, *, table: str = "card_transactions") -> DataFrame:
     """Get a first look at every column: a histogram if it is numeric, else its ten most frequent values."""
     return profiling.explore(read_any_table(spark, input_dir, table))
@@ -80,19 +98,18 @@ def primary_key_audit(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Writes them to ``key_violations``, and each table's number of rows too many to ``surplus_rows``.
     """
-    found = {
-        name: key_violations(read_table(spark, input_dir, name).drop(*ARRIVAL_COLUMNS), key)
-        for name, key in INTENDED_KEYS.items()
-    }
     outputs = Outputs(spark, output_dir)
-    violations = outputs.table("key_violations").replace(
-        union_tagged(found, "table_name").select("table_name", "key_value", "row_count", "distinct_rows")
-    )
+    violations = outputs.table("key_violations").replace(_by_table(_key_violations(spark, input_dir)))
     surplus = {name: surplus_rows(violations.where(F.col("table_name") == name)) for name in INTENDED_KEYS}
-    outputs.replace(surplus_rows=union_tagged(surplus, "table_name"))
+    outputs.replace(surplus_rows=_by_table(surplus))
     return violations
 
 
+def duplicate_count(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count for each table the rows beyond the first, by intended key and by whole row."""
+    return _by_table({name: surplus_rows(found) for name, found in _key_violations(spark, input_dir).items()})
+
+
 def foreign_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the key values in the payment tables that have no parent row, with the rows that hold each."""
 
@@ -106,8 +123,20 @@ def foreign_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return links.groupBy("child_column", "key_value").agg(F.count_distinct("child_key").alias("child_rows"))
 
 
+def forms_with_repeated_id(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every employee form whose national id is also on another form, side by side for review."""
+    flagged = flag_repeated(read_table(spark, input_dir, "staff_survey"), "national_id", "id_repeats")
+    return flagged.where("id_repeats").drop("id_repeats").orderBy("national_id", "row_id")
+
+
+def unusable_forms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the employee forms that lack a required field or are junk, with the first reason that applies."""
+    forms = read_table(spark, input_dir, "staff_survey")
+    return forms.select("row_id", rejection().alias("reason")).dropna(subset=["reason"])
+
+
 def survey_row_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how much of each employee form is missing, to help judge forms that share a national id."""
+    """Measure how much of each employee form is missing, to compare forms that share a national id."""
     measured = profiling.with_null_count(read_table(spark, input_dir, "staff_survey"))
     figures = measured.select("row_id", "null_count", "null_pct", "national_id")
     return flag_repeated(figures, "national_id", "id_repeats").drop("national_id")
@@ -129,3 +158,15 @@ def survey_consistency_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     forms = profiling.without_nan(read_table(spark, input_dir, "staff_survey"))
     return forms.select("row_id", F.explode(broken).alias("rule_name"))
+
+
+def _key_violations(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    return {
+        name: key_violations(read_table(spark, input_dir, name).drop(*ARRIVAL_COLUMNS), key)
+        for name, key in INTENDED_KEYS.items()
+    }
+
+
+def _by_table(findings: dict[str, DataFrame]) -> DataFrame:
+    tagged = union_tagged(findings, "table_name")
+    return tagged.select("table_name", *tagged.columns[:-1])

@@ -6,6 +6,7 @@ Declined payments and negative amounts count everywhere, and a payment delivered
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import calendar_parts
 from tallyloom.operators.imputation import Statistic
 from tallyloom.plans.report_runs import Report, ReportRun
 from tallyloom.plans.sales import baskets, products, revenue
@@ -14,6 +15,16 @@ from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_deliveries, read_table, read_transactions
 
 
+def sales_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the overall number of payments, revenue and mean amount, against which other reports can be checked."""
+    return revenue.totals(read_transactions(spark, input_dir, "amount"))
+
+
+def payment_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every payment its year, month, day of the week and hour, to slice it by in other tools."""
+    return read_transactions(spark, input_dir, "paid_at").withColumns(calendar_parts("paid_at"))
+
+
 def monthly_transaction_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how the number of payments develops from month to month."""
     return revenue.monthly_counts(read_transactions(spark, input_dir, "paid_at"))
@@ -94,6 +105,18 @@ def top_product_monthly_spread(
     return _monthly_spread(Outputs(spark, output_dir), months, best)
 
 
+def top_product_monthly_revenue(spark: SparkSession, input_dir: str, *, top: int = products.TOP_PRODUCTS) -> DataFrame:
+    """Follow the revenue at list price of the best products from month to month."""
+    months = materialize(_product_months(spark, input_dir), "product-months")
+    best = products.top_by_list_revenue(months, read_table(spark, input_dir, "products"), top)
+    return products.monthly_list_revenue(months, best)
+
+
+def product_revenue_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Put each product's revenue at list price beside its basket revenue, unsold and uncatalogued ones included."""
+    return products.revenue_comparison(_product_months(spark, input_dir), read_table(spark, input_dir, "products"))
+
+
 def product_acquisition(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure each product's revenue, how much it varies by month, and how many new users the product brings."""
     return products.acquisition(_product_months(spark, input_dir), read_deliveries(spark, input_dir))

@@ -37,9 +37,9 @@ BUYER_SKETCH_PRECISION = 13
 
 def top_by_list_revenue(months: DataFrame, catalog: DataFrame, products: int = TOP_PRODUCTS) -> DataFrame:
     """The products whose lines add up to most at list price. Those without a readable price are left out."""
-    priced = catalog.select("product_id", "product_name", parse_price(F.col("price")).alias("list_price"))
     revenue = (
-        priced.where(F.col("list_price").isNotNull())
+        _priced(catalog)
+        .where(F.col("list_price").isNotNull())
         .join(months.groupBy("product_id").agg(F.sum("line_count").alias("line_count")), "product_id")
         .withColumn("list_revenue", _list_revenue())
     )
@@ -58,6 +58,14 @@ def monthly_spread(monthly_revenue: DataFrame) -> DataFrame:
     return box_stats(monthly_revenue, "list_revenue", ["product_id"]).withColumnRenamed("value_count", "month_count")
 
 
+def revenue_comparison(months: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Both measures of revenue for every product that is sold or catalogued; null where a side lacks it."""
+    sold = months.groupBy("product_id").agg(
+        F.sum("line_count").alias("line_count"), money_total("basket_revenue").alias("basket_revenue")
+    )
+    return align([_priced(catalog), sold], ["product_id"]).withColumn("list_revenue", _list_revenue())
+
+
 def acquisition(months: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per product: revenue, its monthly deviation, buyers, and the buyers whose first payment held it.
 
@@ -121,6 +129,10 @@ def cluster_summary(clustered_products: DataFrame) -> DataFrame:
     return ranked.withColumn("cluster_no", F.col("place").cast("int")).drop("place")
 
 
+def _priced(catalog: DataFrame) -> DataFrame:
+    return catalog.select("product_id", "product_name", parse_price(F.col("price")).alias("list_price"))
+
+
 def _list_revenue() -> Column:
     return (F.col("line_count") * F.col("list_price")).cast(MONEY_TOTAL)
 

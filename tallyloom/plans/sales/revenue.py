@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import day_name, day_number, month_start
-from tallyloom.functions.numbers import money_total
+from tallyloom.functions.numbers import money_total, unrounded_mean
 from tallyloom.operators.distributions import kernel_density, with_intensity
 from tallyloom.operators.quantiles import QUARTILES, box_stats
 from tallyloom.operators.ranking import top_rows, with_cumulative_share
@@ -19,6 +19,15 @@ _MONTHS = range(1, 13)
 _HOUR_AND_OUTCOME = ("paid_hour", "declined")
 
 
+def totals(transactions: DataFrame) -> DataFrame:
+    """One row with the number of payments, their revenue and their mean amount."""
+    return transactions.agg(
+        F.count("*").alias("transactions"),
+        money_total("amount").alias("revenue"),
+        unrounded_mean("amount").alias("mean_amount"),
+    )
+
+
 def monthly_counts(transactions: DataFrame) -> DataFrame:
     """The number of payments of each month that has any, in time order."""
     by_month = _dated(transactions).groupBy(month_start("paid_at").alias("paid_month"))

@@ -11,6 +11,7 @@ from tallyloom.operators.deduplication import flag_repeated, last_per_key
 from tallyloom.operators.imputation import GroupFill, fill_gaps
 from tallyloom.operators.joins import attach
 from tallyloom.operators.profiling import null_profile, without_nan
+from tallyloom.operators.reshaping import stack_columns
 from tallyloom.session import materialize
 
 MISREAD_COLUMNS = ("first_name", "surnames", "origin_country", "city", "job_title")
@@ -131,6 +132,19 @@ def reported_answers(kept: DataFrame) -> DataFrame:
     )
 
 
+def filled_values(reported: DataFrame) -> DataFrame:
+    """One row per gap that filling closes: ``row_id, column_name, statistic, filled_value``."""
+    marked = reported.withColumn("gaps", F.struct(*(F.col(fill.column).isNull().alias(fill.column) for fill in FILLS)))
+    fillers = {
+        fill.column: {
+            "statistic": F.lit(fill.statistic),
+            "filled_value": F.when(F.col("gaps")[fill.column], F.col(fill.column).cast("double")),
+        }
+        for fill in FILLS
+    }
+    return stack_columns(fill_gaps(marked, FILLS), fillers, keep=["row_id"]).where(F.col("filled_value").isNotNull())
+
+
 def filling_report(reported: DataFrame, filled: DataFrame) -> DataFrame:
     """The nulls of every column before and after filling."""
     before, after = (

@@ -13,6 +13,7 @@ from tallyloom.operators.profiling import null_profile, profile
 from tallyloom.plans.report_runs import Report, ReportRun
 from tallyloom.plans.staff import cleaning, enrichment, raises, salary_model, summaries
 from tallyloom.plans.staff.enrichment import AS_OF, CITY_ALIASES
+from tallyloom.plans.staff.inputs import read_enriched, read_forms, read_reported
 from tallyloom.session import materialize
 from tallyloom.sources.csv_files import GROUP_FOLDER, CsvFormat, group_folder
 from tallyloom.sources.schemas import STAFF_SURVEY
@@ -25,22 +26,6 @@ from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY, read_documents,
 SHEET_HEADER_FIXES = {1: "row_id", 15: "job_title"}
 
 
-def read_forms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The employee forms as submitted."""
-    return read_table(spark, input_dir, "staff_survey")
-
-
-def read_reported(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per employee with the answers they gave, for jobs that do not need the gaps filled."""
-    return cleaning.reported_answers(cleaning.kept_forms(read_forms(spark, input_dir)))
-
-
-def read_enriched(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The fully cleaned employees with their city context and age."""
-    cities = read_table(spark, input_dir, "city_context")
-    return enrichment.enrich(cleaning.clean(read_forms(spark, input_dir)), cities, as_of)
-
-
 def survey_sheet_load(
     spark: SparkSession,
     input_dir: str,
@@ -77,6 +62,11 @@ def survey_salary_parse(
     return parsed.select("row_id", "salary", "status")
 
 
+def unreadable_salaries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the salary wordings that cannot be read, with the number of forms that use each."""
+    return cleaning.unreadable_wordings(cleaning.parse_salaries(read_forms(spark, input_dir)))
+
+
 def survey_resolve_duplicates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide for every form whether it is junk, a copy, an outdated version or the one to keep.
 
@@ -100,6 +90,11 @@ def survey_clean(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return outputs.table("survey_clean").replace(_clean_and_account(outputs, read_forms(spark, input_dir)))
 
 
+def filled_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every value of the clean table that was filled in and not given, so that each can be audited."""
+    return cleaning.filled_values(read_reported(spark, input_dir))
+
+
 def survey_enrich(
     spark: SparkSession,
     input_dir: str,

@@ -1,10 +1,12 @@
 """Entry points that summarise the cleaned employees."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.operators.imputation import with_group_statistic
 from tallyloom.operators.reshaping import crosstab, widen
 from tallyloom.plans.staff import cleaning, enrichment, summaries
-from tallyloom.plans.staff.jobs import read_enriched, read_forms, read_reported
+from tallyloom.plans.staff.inputs import read_enriched, read_forms, read_reported
 from tallyloom.session import materialize
 from tallyloom.sources.store import Outputs
 
@@ -30,6 +32,19 @@ def salary_describe_by_job(spark: SparkSession, input_dir: str) -> DataFrame:
     return summaries.describe_salaries(read_reported(spark, input_dir), ["job_title", "job_group"])
 
 
+def salary_describe_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Describe the reported salaries of each city, to see whether place explains pay as well as the job does."""
+    return summaries.describe_salaries(read_reported(spark, input_dir), ["city"])
+
+
+def salary_beside_job_median(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Put the median of the same job title and group beside each employee's reported salary."""
+    job = ["job_title", "job_group"]
+    salaries = read_reported(spark, input_dir).select("row_id", *job, "salary")
+    compared = with_group_statistic(salaries, "salary", "median", job, "job_median")
+    return compared.withColumn("job_median", F.col("job_median").cast("double"))
+
+
 def job_group_crosstab(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the employees by job title and job group, empty cells included.
 
