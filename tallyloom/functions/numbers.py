@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StructField
 
 from tallyloom.functions.columns import named
 
@@ -66,6 +66,16 @@ def nan_as_null(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
+def is_floating(field: StructField) -> bool:
+    """Whether a column has a type that can hold NaN."""
+    return isinstance(field.dataType, DoubleType | FloatType)
+
+
+def known_value(field: StructField) -> Column:
+    """A column of any type, with NaN as null."""
+    return nan_as_null(named(field.name)) if is_floating(field) else named(field.name)
+
+
 def weighted_sum(weights: Mapping[str, Number]) -> Column:
     """The sum of the named columns times their weights; null if any of them is null."""
     return sum((named(name) * F.lit(weight) for name, weight in weights.items()), F.lit(0))

@@ -76,11 +76,12 @@ def repair_mojibake(text: Column) -> Column:
     The text changes only if every character stands for a byte and those bytes are valid UTF-8, so text
     that was right to begin with is left alone.
     """
-    has_multibyte_characters = F.octet_length(text) > F.length(text)
+    # Most text lacks the start of a multi-byte sequence, and is spared the costlier steps.
+    looks_misread = text.rlike(rf"[\xC2-\xF4][\x80-\xBF{_WINDOWS_CHARACTERS}]")
     is_all_bytes = matches_whole(text, rf"[\x00-\xFF{_WINDOWS_CHARACTERS}]*+")
     original_bytes = F.encode(F.translate(text, _WINDOWS_CHARACTERS, _SAME_BYTES_IN_LATIN1), "ISO-8859-1")
     decoded = F.try_validate_utf8(original_bytes.cast("string"))
-    return F.coalesce(F.when(has_multibyte_characters & is_all_bytes, decoded), text)
+    return F.coalesce(F.when(looks_misread & is_all_bytes, decoded), text)
 
 
 def normalize_tokens(text: Column) -> Column:

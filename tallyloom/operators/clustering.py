@@ -32,37 +32,30 @@ def with_standard_point(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.withColumn("point", F.array(*coordinates))
 
 
-def with_cluster(points: DataFrame, start: str, clusters: int) -> DataFrame:
+def with_cluster(points: DataFrame, dimensions: int, start: str, clusters: int) -> DataFrame:
     """Add ``cluster``, a number shared by the rows whose ``point`` is nearest to the same centre.
 
     The column ``start`` holds the first division, into at most ``clusters`` groups. There are fewer clusters
-    in the end only if there are fewer different points. Each iteration is one aggregation that returns the
-    centres.
+    in the end only if there are fewer different points. Each iteration is one aggregation over ``points``, which
+    should be a stored table, and returns nothing but the centres.
     """
-    cached = points.select("point", named(start).alias("start")).persist()
-    try:
-        centres = _mean_points(cached, F.col("start"), clusters)
-        for _ in range(MAX_ITERATIONS):
-            centres = _fill_up(cached, centres, clusters)
-            moved = _mean_points(cached, _nearest(centres), clusters)
-            if _are_settled(centres, moved):
-                break
-            centres = moved
-        else:
-            logger.warning("The clusters were still moving after %d iterations", MAX_ITERATIONS)
-    finally:
-        cached.unpersist()
-    return points.withColumn("cluster", _nearest(centres))
-
-
-def _mean_points(points: DataFrame, group: Column, clusters: int) -> list[Centre]:
-    coordinates = points.select(group.alias("group"), F.posexplode("point").alias("axis", "value"))
-    means = coordinates.groupBy("group", "axis").agg(F.avg("value").alias("mean"))
-    centres = means.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"])
-    found = centres.take(clusters + 1)
-    if len(found) > clusters:
-        raise ValueError(f"The start divides the rows into more than {clusters} groups")
-    return sorted(centre for _, centre in found)
+    mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(dimensions))).alias("centre")
+
+    def centres_of(group: Column) -> list[Centre]:
+        found = points.groupBy(group).agg(mean_point).take(clusters + 1)
+        if len(found) > clusters:
+            raise ValueError(f"{start} divides the rows into more than {clusters} groups")
+        return sorted(row.centre for row in found)
+
+    centres = centres_of(named(start))
+    for _ in range(MAX_ITERATIONS):
+        previous = _fill_up(points, centres, clusters)
+        centres = centres_of(_nearest(previous))
+        if _are_settled(previous, centres):
+            break
+    else:
+        logger.warning("The clusters were still moving after %d iterations", MAX_ITERATIONS)
+    return points.withColumn("cluster", _nearest(previous))
 
 
 def _fill_up(points: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:

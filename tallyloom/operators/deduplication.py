@@ -23,6 +23,14 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Order, **aggregat
     return _choose(frame, keys, order, F.max_by, aggregates)
 
 
+def merge_copies(frame: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """One row per key, where rows with the same key are known to be copies of each other.
+
+    Unlike ``distinct`` this leaves the rows partitioned by the key, so a join on it needs no second shuffle.
+    """
+    return _choose(frame, [key], [F.lit(0)], F.min_by, aggregates)
+
+
 def flag_first(frame: DataFrame, keys: Sequence[str], order: Order, row_id: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``, true for exactly the first row of each key. ``row_id`` must be unique and not null.
 

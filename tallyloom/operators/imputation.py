@@ -4,22 +4,22 @@ A statistic is aggregated and joined back instead of taken over a window, which
 one task.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tallyloom.functions.columns import named
+from tallyloom.functions.columns import aliased, named
 from tallyloom.functions.numbers import unrounded_mean
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import align, attach
 from tallyloom.operators.quantiles import medians
 
 Statistic = Literal["mean", "median"]
 
-_FILLER = "_filler"
-
 
 @dataclass(frozen=True)
 class GroupFill:
@@ -36,35 +36,50 @@ class GroupFill:
     only_if_known: str | None = None
 
 
-def group_statistic(frame: DataFrame, column: str, statistic: Statistic, by: Sequence[str], name: str) -> DataFrame:
-    """One row per group with the mean or the exact median of ``column``, called ``name``."""
-    if statistic == "median":
-        return medians(frame, column, by, name).drop("value_count")
-    if statistic == "mean":
-        return frame.groupBy(*map(named, by)).agg(unrounded_mean(named(column)).alias(name))
-    raise ValueError(f"statistic must be 'mean' or 'median', not {statistic!r}")
-
-
 def with_group_statistic(
     frame: DataFrame, column: str, statistic: Statistic, by: Sequence[str], name: str
 ) -> DataFrame:
-    """Put the statistic of each group on all of its rows. Rows with a null group key get null."""
-    joined = attach(frame, group_statistic(frame, column, statistic, by, name), by)
+    """Put the mean or the exact median of each group on all of its rows. Rows with a null group key get null."""
+    joined = attach(frame, _group_statistics(frame, {name: column}, statistic, by), by)
     return joined.select(*map(named, frame.columns), named(name))
 
 
 def fill_gaps(frame: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
-    """Apply several fills. Known values never change.
+    """Apply several fills, each to a different column. Known values never change.
 
     Every statistic is taken before any filling. A gap stays open if its group key is null or its group has
-    no known value. ``frame`` is read once per fill, so it should be a stored table.
+    no known value. ``frame`` is read several times, so it should be a stored table.
     """
-    filled = frame
+    wanted = defaultdict(dict)
     for fill in fills:
-        filler = F.col(_FILLER) if fill.decimals is None else F.bround(_FILLER, fill.decimals)
-        if fill.only_if_known:
-            filler = F.when(named(fill.only_if_known).isNotNull(), filler)
-        value = F.coalesce(named(fill.column), filler.cast(frame.schema[fill.column].dataType))
-        fillers = group_statistic(frame, fill.column, fill.statistic, fill.by, _FILLER)
-        filled = attach(filled, fillers, fill.by).withColumn(fill.column, value).drop(_FILLER)
-    return filled.select(*map(named, frame.columns))
+        wanted[fill.statistic, fill.by][_filler_name(fill)] = fill.column
+    joined = frame
+    for (statistic, by), columns in wanted.items():
+        joined = attach(joined, _group_statistics(frame, columns, statistic, by), by)
+    filled = {fill.column: _filled(fill, frame.schema[fill.column].dataType) for fill in fills}
+    return joined.withColumns(filled).select(*map(named, frame.columns))
+
+
+def _group_statistics(
+    frame: DataFrame, columns: Mapping[str, str], statistic: Statistic, by: Sequence[str]
+) -> DataFrame:
+    """One row per group. ``columns`` maps the name of each result to the column that it summarises."""
+    if statistic == "median":
+        return align([medians(frame, column, by, name).drop("value_count") for name, column in columns.items()], by)
+    if statistic == "mean":
+        means = {name: unrounded_mean(named(column)) for name, column in columns.items()}
+        return frame.groupBy(*map(named, by)).agg(*aliased(means))
+    raise ValueError(f"statistic must be 'mean' or 'median', not {statistic!r}")
+
+
+def _filled(fill: GroupFill, kind: DataType) -> Column:
+    filler = named(_filler_name(fill))
+    if fill.decimals is not None:
+        filler = F.bround(filler, fill.decimals)
+    if fill.only_if_known:
+        filler = F.when(named(fill.only_if_known).isNotNull(), filler)
+    return F.coalesce(named(fill.column), filler.cast(kind))
+
+
+def _filler_name(fill: GroupFill) -> str:
+    return f"_filler_for_{fill.column}"

@@ -1,16 +1,19 @@
 """Joins from many rows to a keyed lookup table."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
+from tallyloom.functions.columns import look_up, named
+from tallyloom.operators.sketches import frequent_values
 from tallyloom.session import materialize
 
 HOT_KEY_SHARE = 0.005
 
+_PIECES_PER_PARTITION = 8
 _SALT = "_salt"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -42,14 +45,20 @@ def _will_be_broadcast(frame: DataFrame) -> bool:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key over all shuffle partitions, and copy only its lookup row to each of them."""
+    """Cut each hot key into pieces in proportion to its share, and copy its lookup row to every piece.
+
+    Keys too rare to count as hot, but still large for one task, are left to Spark's adaptive skew handling.
+    """
     key_hash = F.xxhash64(*map(named, on))
-    # At most 1 / HOT_KEY_SHARE values come back, however many keys there are.
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
+    # At most 2 / HOT_KEY_SHARE keys come back, however many there are.
+    hot_keys = frequent_values(rows.select(key_hash.alias("key")), ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
+    if not hot_keys:
+        return rows.join(lookup, list(on), how)
+    all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces_by_key = {int(key.frequent_value): math.ceil(key.share * all_pieces) for key in hot_keys}
+    pieces = F.when(key_hash.isin(*pieces_by_key), look_up(key_hash, pieces_by_key)).otherwise(1)
     # Unlike a random salt, this one comes out the same when a lost task is redone. The partition number
     # also separates rows that are exact copies.
-    salt = F.pmod(F.hash(*map(named, rows.columns), F.spark_partition_id()), ways)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    salt = F.pmod(F.hash(*map(named, rows.columns), F.spark_partition_id()), pieces)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn(_SALT, salt).join(copies, [*on, _SALT], how).drop(_SALT)

@@ -4,10 +4,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
 
 from tallyloom.functions.columns import aliased, named
-from tallyloom.functions.numbers import nan_as_null
+from tallyloom.functions.numbers import is_floating, known_value
 from tallyloom.operators.distributions import histograms
 from tallyloom.operators.quantiles import QUARTILES, quantiles
 from tallyloom.operators.ranking import top_per_group
@@ -15,14 +15,9 @@ from tallyloom.operators.reshaping import stack_columns
 from tallyloom.session import materialize
 
 
-def known_value(field: StructField) -> Column:
-    """The column, with NaN as null."""
-    return nan_as_null(named(field.name)) if _is_floating(field) else named(field.name)
-
-
 def without_nan(frame: DataFrame) -> DataFrame:
     """The table with every NaN turned into null."""
-    return frame.withColumns({field.name: known_value(field) for field in frame.schema if _is_floating(field)})
+    return frame.withColumns({field.name: known_value(field) for field in frame.schema if is_floating(field)})
 
 
 def null_profile(frame: DataFrame) -> DataFrame:
@@ -146,7 +141,7 @@ def _identity(field: StructField) -> dict[str, Column]:
     """A value as text and as a double. Large integers need the text to stay apart; doubles do not."""
     value = known_value(field)
     return {
-        "label": (F.lit(None) if _is_floating(field) else value).cast("string"),
+        "label": (F.lit(None) if is_floating(field) else value).cast("string"),
         "number": (value if _is_numeric(field) else F.lit(None)).cast("double"),
     }
 
@@ -159,7 +154,3 @@ def _label(field: StructField) -> Column:
 
 def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
-
-
-def _is_floating(field: StructField) -> bool:
-    return isinstance(field.dataType, DoubleType | FloatType)

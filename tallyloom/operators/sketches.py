@@ -6,11 +6,11 @@ Whole-table sketches are merged in two levels, so that no task has to read the s
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import named
-from tallyloom.operators.profiling import known_value
+from tallyloom.functions.numbers import known_value
 from tallyloom.operators.reshaping import stack_columns
 
 MERGE_GROUPS = 256
@@ -51,7 +51,7 @@ def quick_profile(frame: DataFrame) -> DataFrame:
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], min_share: float, max_error: float) -> DataFrame:
-    """The dominant values of each column: ``column_name, frequent_value, estimated_rows``.
+    """The dominant values of each column: ``column_name, frequent_value, estimated_rows, share``.
 
     Every non-null value in at least ``min_share`` of the rows is listed, and none below ``min_share -
     max_error``. An estimate is off by at most ``max_error`` of the table's rows.
@@ -77,10 +77,11 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], min_share: float,
     candidates = F.call_function("approx_top_k_estimate", "sketch", F.least(most_listed, counters))
     return (
         totals.select("column_name", "rows", F.inline(candidates))
-        .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * cutoff))
-        .select("column_name", F.col("item").alias("frequent_value"), F.col("count").alias("estimated_rows"))
+        .withColumn("share", F.col("count") / F.col("rows"))
+        .where(F.col("item").isNotNull() & (F.col("share") >= cutoff))
+        .select("column_name", F.col("item").alias("frequent_value"), F.col("count").alias("estimated_rows"), "share")
     )
 
 
-def _in_merge_groups(frame: DataFrame):
+def _in_merge_groups(frame: DataFrame) -> GroupedData:
     return frame.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")

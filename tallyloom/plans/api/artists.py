@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.documents import read_as, value_at
+from tallyloom.operators.changes import update_where
 from tallyloom.operators.records import JSON_OBJECT, with_document
 from tallyloom.plans.api import responses
 from tallyloom.sources.schemas import BIGINT, TEXT, record
@@ -34,7 +35,7 @@ def found_artists(calls: DataFrame) -> DataFrame:
 def search_summaries(calls: DataFrame) -> DataFrame:
     """One row per search, failed ones included, with its number of hits and its first artist."""
     attempts = calls.where(responses.is_get("artist"))
-    trusted = attempts.withColumn("response_body", F.when(responses.is_ok(), F.col("response_body")))
+    trusted = update_where(attempts, ~responses.is_ok(), {"response_body": F.lit(None)})
     document = F.col("document")
     return (
         with_document(trusted, "response_body", JSON_OBJECT)

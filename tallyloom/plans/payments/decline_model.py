@@ -13,7 +13,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import aliased
 from tallyloom.operators.changes import conform
+from tallyloom.session import materialize
 from tallyloom.sources import filesystem
 from tallyloom.sources.store import VersionedFolder
 from tallyloom.sources.tables import single_row
@@ -23,23 +25,27 @@ INPUTS = ("amount", "paid_at", "channel", "device_type", "is_international", "di
 # Categories are hashed, so no vocabulary has to be gathered and unseen ones need no special case.
 HASH_SLOTS = 2048
 
-# The inverse variance of the normal prior on each coefficient. It pulls rare categories toward no effect.
-PRIOR_PRECISION = 8.0
+# The ridge penalty weighs as much as this many payments, so it matters less the longer the history is.
+PENALTY_IN_PAYMENTS = 100
+
+# Amounts and distances enter as logarithms, cut into this many steps per unit.
+STEPS_PER_LOG_UNIT = 4
 
 
 def train(history: DataFrame) -> LogisticRegressionModel:
-    """Fit the model to the payments of ``history`` whose outcome is known."""
+    """Fit the model to the payments of ``history`` whose outcome is known.
+
+    All features are discrete, so equal examples are counted first. The history is read once, and the iterations of
+    the fit run over a table that stops growing with it.
+    """
     known = history.where(F.col("declined").isNotNull()).select("declined", *INPUTS)
     # One blank payment of each outcome keeps the fit defined when the history lacks either.
     blanks = single_row(history.sparkSession, declined=F.explode(F.lit([True, False])))
-    examples = known.union(conform(blanks, known.schema)).persist()
-    try:
-        regression = LogisticRegression(
-            regParam=PRIOR_PRECISION / examples.count(), standardization=False, maxIter=50, tol=1e-4
-        )
-        return regression.fit(_with_features(examples).withColumn("label", F.col("declined").cast("double")))
-    finally:
-        examples.unpersist()
+    labelled = known.union(conform(blanks, known.schema)).withColumn("label", F.col("declined").cast("double"))
+    examples = materialize(labelled.groupBy("label", *aliased(_features())).count(), "examples")
+    payments = examples.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(weightCol="count", regParam=PENALTY_IN_PAYMENTS / payments, maxIter=50, tol=1e-4)
+    return regression.fit(_with_vector(examples, examples.drop("label", "count").columns))
 
 
 def load_or_train(saved: VersionedFolder, history: DataFrame, retrain: bool = False) -> LogisticRegressionModel:
@@ -53,7 +59,8 @@ def load_or_train(saved: VersionedFolder, history: DataFrame, retrain: bool = Fa
 
 def with_risk(model: LogisticRegressionModel, transactions: DataFrame) -> DataFrame:
     """Add ``risk``, the probability of a decline. It is never null, whatever inputs are missing."""
-    scored = model.transform(_with_features(transactions))
+    features = _features()
+    scored = model.transform(_with_vector(transactions.withColumns(features), list(features)))
     return scored.select(*transactions.columns, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -69,21 +76,27 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(transactions: DataFrame) -> DataFrame:
+def _features() -> dict[str, Column]:
     hour, distance = F.hour("paid_at"), F.when(F.col("distance_km") < math.inf, F.col("distance_km"))
-    features = {
+    return {
         "of_channel": _category(F.col("channel")),
         "of_abroad": _category(F.col("is_international")),
         "of_channel_abroad": _category(F.col("channel"), F.col("is_international")),
         "of_device": _category(F.col("device_type")),
-        "of_hour": _category(hour),
+        "of_three_hours": _category(F.floor(hour / 3)),
         "of_day_quarter": _category(F.floor(hour / 6)),
         "of_gaps": _category(F.col("amount").isNull(), distance.isNull()),
-        "log_amount": F.log1p(F.greatest("amount", F.lit(0))),
-        "log_distance": F.log1p(F.greatest(distance, F.lit(0))),
+        "log_amount": _stepped_log(F.col("amount")),
+        "log_distance": _stepped_log(distance),
     }
-    hasher = FeatureHasher(numFeatures=HASH_SLOTS, inputCols=list(features), outputCol="features")
-    return hasher.transform(transactions.withColumns(features))
+
+
+def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
+    return FeatureHasher(numFeatures=HASH_SLOTS, inputCols=features, outputCol="features").transform(rows)
+
+
+def _stepped_log(number: Column) -> Column:
+    return F.rint(F.log1p(F.greatest(number, F.lit(0))) * STEPS_PER_LOG_UNIT) / STEPS_PER_LOG_UNIT
 
 
 def _category(*parts: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.columns import Order, first_failed, position_in
+from tallyloom.functions.columns import Order, position_in
 from tallyloom.functions.delimited import split_plain
 from tallyloom.functions.parsing import parse_digits
 from tallyloom.functions.text import fold_ascii_case, matches_whole
@@ -68,8 +68,11 @@ def _below_header(lines: DataFrame) -> DataFrame:
 
 
 def _with_status(parsed: DataFrame, key: str, precedence: Order) -> DataFrame:
+    """The lines are parsed once and their few duplicates found once, however often the result is read."""
     usable_key = F.when(F.col("well_formed"), F.col(key))
     keyed = materialize(parsed.withColumn("usable_key", usable_key).drop("well_formed"), "parsed")
-    flagged = flag_first(keyed, ["usable_key"], precedence, row_id=LINE_KEY, flag="is_first")
-    problem = first_failed({"malformed": F.col("usable_key").isNotNull(), "duplicate": F.col("is_first")})
-    return flagged.withColumn("status", F.coalesce(problem, F.lit(LOADED))).drop("usable_key", "is_first")
+    flagged = flag_first(keyed.dropna(subset=["usable_key"]), ["usable_key"], precedence, LINE_KEY, "is_first")
+    duplicates = flagged.where(~F.col("is_first")).select(*LINE_KEY, F.lit("duplicate").alias("status"))
+    status = F.when(F.col("usable_key").isNull(), "malformed").otherwise(F.coalesce("status", F.lit(LOADED)))
+    marked = keyed.join(materialize(duplicates, "duplicates"), list(LINE_KEY), "left")
+    return marked.withColumn("status", status).drop("usable_key")

@@ -42,8 +42,8 @@ def transactions_of_country(spark: SparkSession, input_dir: str, *, country: str
 
 def companies_above_average(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the companies that have a payment above the mean of all payments."""
-    companies = read_table(spark, input_dir, "companies")
-    return reports.companies_above_average(read_deliveries(spark, input_dir), companies)
+    transactions = read_transactions(spark, input_dir, "company_id", "amount")
+    return reports.companies_above_average(transactions, read_table(spark, input_dir, "companies"))
 
 
 def frequent_users(spark: SparkSession, input_dir: str, *, above: int = reports.FREQUENT_ABOVE) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyloom.functions.numbers import MONEY, money_total, rounded_quotient, un
 from tallyloom.functions.text import equals_ignoring_case, like_ignoring_case
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ranking import top_rows
+from tallyloom.session import materialize
 
 COUNTRY = "Germany"
 COMPANY_NAME = "Quorvane Market Ltd"
@@ -59,13 +60,12 @@ def transactions_of_country(deliveries: DataFrame, companies: DataFrame, country
     return sales.select("transaction_id").distinct()
 
 
-def companies_above_average(deliveries: DataFrame, companies: DataFrame) -> DataFrame:
-    """The companies whose largest payment exceeds the mean of all payments."""
-    amounts = deliveries.select("transaction_id", "amount").distinct()
-    overall = amounts.agg(F.struct(F.sum("amount").alias("total"), F.count("amount").alias("size"))).scalar()
-    largest = deliveries.groupBy("company_id").agg(F.max("amount").alias("largest"))
+def companies_above_average(transactions: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies whose largest payment exceeds the mean of all payments. One pass yields both figures."""
+    totals = materialize(_amount_totals(transactions, "company_id"), "company-totals")
+    overall = totals.agg(F.struct(F.sum("amount_sum").alias("total"), F.sum("amounts").alias("size"))).scalar()
     # Multiplying instead of dividing keeps the comparison with the mean exact.
-    above = largest.where(F.col("largest") * overall["size"] > overall["total"])
+    above = totals.where(F.col("largest") * overall["size"] > overall["total"])
     return companies.join(above, "company_id", "left_semi").select("company_id", "company_name")
 
 
@@ -156,7 +156,9 @@ def _counts(transactions: DataFrame, key: str) -> DataFrame:
 
 
 def _amount_totals(transactions: DataFrame, *keys: str) -> DataFrame:
-    return transactions.groupBy(*keys).agg(F.sum("amount").alias("amount_sum"), F.count("amount").alias("amounts"))
+    return transactions.groupBy(*keys).agg(
+        F.sum("amount").alias("amount_sum"), F.count("amount").alias("amounts"), F.max("amount").alias("largest")
+    )
 
 
 def _pooled_mean() -> Column:

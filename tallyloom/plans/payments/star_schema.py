@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import position_in
+from tallyloom.operators.deduplication import merge_copies
 from tallyloom.operators.integrity import ForeignKey, require_primary_key
-from tallyloom.operators.joins import attach
 from tallyloom.operators.reshaping import union_tagged
 from tallyloom.session import map_concurrently, materialize
 from tallyloom.sources.tables import read_table
 
-FACT_TABLE = "transactions"
+FACT_TABLE = "card_transactions"
 
 # The key of each dimension. The fact table holds it under the same name.
 DIMENSION_KEYS = {"companies": "company_id", "cardholders": "user_id", "credit_cards": "card_id"}
@@ -46,9 +46,10 @@ def split_facts(deliveries: DataFrame, dimensions: Mapping[str, DataFrame]) -> t
     refusals = materialize(
         union_tagged(orphans, "reason").groupBy("transaction_id").agg(first_reason.alias("reason")), "refusals"
     )
-    accepted = attach(deliveries, refusals, ["transaction_id"], "left_anti")
-    refused = attach(deliveries, refusals, ["transaction_id"], "inner")
-    return _count_copies(accepted), _count_copies(refused)
+    facts = merge_copies(deliveries, "transaction_id", copies=F.count("*"))
+    # While the refusals are few, Spark applies the semi join before the copies are merged.
+    refused = facts.join(refusals, "transaction_id", "left_semi").join(refusals, "transaction_id")
+    return facts.join(refusals, "transaction_id", "left_anti"), refused
 
 
 def require_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
@@ -59,7 +60,3 @@ def require_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
         *(partial(key.require, facts) for key in foreign_keys(dimensions).values()),
     ]
     map_concurrently(facts.sparkSession, operator.call, checks)
-
-
-def _count_copies(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("copies"))

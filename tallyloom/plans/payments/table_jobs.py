@@ -4,6 +4,8 @@ A job that changes a table works on the one in ``output_dir``, and first creates
 there yet. Every change is published in one step, and repeating a job after a stop does no harm.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,10 +14,11 @@ from tallyloom.functions.parsing import parse_short_date
 from tallyloom.functions.text import fold_ascii_case
 from tallyloom.operators.changes import conform, delete_listed, split_by_stored_key, update_from
 from tallyloom.operators.integrity import ForeignKey
-from tallyloom.operators.reshaping import union_tagged
+from tallyloom.operators.reshaping import clean_column_names, union_tagged
 from tallyloom.plans.payments import files, star_schema
 from tallyloom.plans.payments.star_schema import FACT_TABLE
 from tallyloom.session import map_concurrently, materialize
+from tallyloom.sources import filesystem
 from tallyloom.sources.catalog import register_database
 from tallyloom.sources.csv_files import CsvFormat
 from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS, INPUT_TABLES
@@ -33,17 +36,19 @@ CONTACT_TEXTS = ("first_name", "surname", "city", "address")
 
 
 def payments_star_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, database: str = "payments"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, database: str | None = None
 ) -> DataFrame:
     """Load the raw payment tables into a star schema, setting aside the facts that break a foreign key.
 
-    The four tables are registered in ``database`` only after their keys have been checked as stored. Refused
-    facts go to ``transactions_quarantine``. Returns what became of each payment.
+    The tables of ``database`` are pointed at this load only after its keys have been checked as stored. The default
+    is ``payments``, or ``payments_trial`` for a load without ``output_dir``, whose files do not last. Refused facts
+    go to ``transactions_quarantine``. Returns what became of each payment.
     """
+    database = database or ("payments" if output_dir else "payments_trial")
     dimensions = star_schema.read_dimensions(spark, input_dir)
     accepted, refused = star_schema.split_facts(read_deliveries(spark, input_dir), dimensions)
     outputs = Outputs(spark, output_dir)
-    stored = outputs.replace(**dimensions, transactions=accepted, transactions_quarantine=refused)
+    stored = outputs.replace(**dimensions, card_transactions=accepted, transactions_quarantine=refused)
     star_schema.require_keys(stored[FACT_TABLE], stored)
     register_database(spark, database, outputs.root, {name: outputs.table(name) for name in (*dimensions, FACT_TABLE)})
     loaded = stored[FACT_TABLE].withColumn("status", F.lit(files.LOADED))
@@ -54,10 +59,10 @@ def payments_star_load(
 def payments_csv_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Load semicolon-separated payment files into ``transactions``, skipping ids that are already stored.
+    """Load semicolon-separated payment files into ``card_transactions``, skipping ids that are already stored.
 
-    Malformed and duplicate lines go to ``transactions_rejected_lines``. Returns the status of every line, with the
-    typed values of the loaded ones.
+    Malformed and duplicate lines go to ``card_transactions_rejected_lines``. Returns the status of every line, with
+    the typed values of the loaded ones.
     """
     lines = files.classify_payment_lines(read_feed(spark, input_dir, "payments", folder))
     _store_lines(Outputs(spark, output_dir), FACT_TABLE, lines, CARD_TRANSACTIONS)
@@ -100,6 +105,25 @@ def dimension_csv_load(
     return _store_lines(Outputs(spark, output_dir), table, lines, schema).read()
 
 
+def csv_table_import(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    table: str,
+    separator: str = ",",
+    charset: str = "utf-8",
+    keep_as_text: Sequence[str] = (),
+) -> DataFrame:
+    """Store ``<table>.csv``, a file or a folder, as a table with the names of its header and inferred types.
+
+    Spaces in the names become ``_``. The columns in ``keep_as_text`` are not taken for numbers.
+    """
+    source = filesystem.join(input_dir, f"{table}.csv")
+    rows = CsvFormat(separator, charset).read_inferred(spark, source, keep_as_text)
+    return Outputs(spark, output_dir).table(table).replace(clean_column_names(rows))
+
+
 def card_table_migration(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
@@ -122,7 +146,7 @@ def card_table_migration(
 def transactions_append(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Insert the main columns of newly delivered payments into ``transactions``, without rewriting it.
+    """Insert the main columns of newly delivered payments into ``card_transactions``, without rewriting it.
 
     Rows whose id is already stored go to ``refused_inserts``. Returns the table, flagging what this run added.
     """
@@ -138,7 +162,7 @@ def transactions_append(
 def transactions_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Merge delivered payment files into ``transactions``: update known ids and insert new ones.
+    """Merge delivered payment files into ``card_transactions``: update known ids and insert new ones.
 
     An empty field leaves the stored value. Returns the table with each row's ``outcome``.
     """
@@ -153,7 +177,7 @@ def transactions_upsert(
 def transactions_delete(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
 ) -> DataFrame:
-    """Delete the listed payments from ``transactions``, whatever the ASCII case of their ids.
+    """Delete the listed payments from ``card_transactions``, whatever the ASCII case of their ids.
 
     ``deletion_counts`` accounts for the rows. Returns the payments that remain.
     """

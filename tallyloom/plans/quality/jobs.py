@@ -90,7 +90,8 @@ def approx_frequent_values(
     max_error: float = 0.001,
 ) -> DataFrame:
     """Find the dominant sellers, cards, baskets and campaigns without counting every rare value."""
-    return sketches.frequent_values(read_any_table(spark, input_dir, table), columns, min_share, max_error)
+    rows = read_any_table(spark, input_dir, table)
+    return sketches.frequent_values(rows, columns, min_share, max_error).drop("share")
 
 
 def primary_key_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

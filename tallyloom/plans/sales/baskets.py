@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import money_total
 from tallyloom.functions.text import matches_whole
-from tallyloom.operators.deduplication import first_per_key, flag_first
+from tallyloom.operators.deduplication import first_per_key, flag_first, merge_copies
 
 
 def basket_lines(payments: DataFrame, *keep: str) -> DataFrame:
@@ -38,9 +38,10 @@ def first_purchases(deliveries: DataFrame) -> DataFrame:
     return first_per_key(purchases, ["user_id"], _purchase_order())
 
 
-def with_first_purchase_flag(transactions: DataFrame) -> DataFrame:
+def first_purchase_flags(deliveries: DataFrame) -> DataFrame:
     """The payments that have a user, with ``is_first`` true for exactly one of each user."""
-    return flag_first(_of_users(transactions), ["user_id"], _purchase_order(), ["transaction_id"], "is_first")
+    payments = merge_copies(_of_users(deliveries).select("transaction_id", "user_id", "paid_at"), "transaction_id")
+    return flag_first(payments, ["user_id"], _purchase_order(), ["transaction_id"], "is_first").drop("paid_at")
 
 
 def _of_users(payments: DataFrame) -> DataFrame:

@@ -86,8 +86,7 @@ def basket_bridge(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def first_purchase_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag each user's first payment, to tell new users from returning ones."""
-    flagged = baskets.with_first_purchase_flag(read_transactions(spark, input_dir, "user_id", "paid_at"))
-    return flagged.select("transaction_id", "user_id", "is_first")
+    return baskets.first_purchase_flags(read_deliveries(spark, input_dir))
 
 
 def product_revenue_top(spark: SparkSession, input_dir: str, *, top: int = products.TOP_PRODUCTS) -> DataFrame:

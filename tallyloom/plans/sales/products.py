@@ -118,7 +118,8 @@ def clustered(products: DataFrame) -> DataFrame:
     """Add ``cluster`` to the stored products of ``acquisition``, by k-means that starts from their types."""
     types = typology(products, typology_thresholds(products)).select("product_id", "typology")
     points = with_standard_point(products, CLUSTER_MEASURES).join(types, "product_id")
-    return with_cluster(materialize(points, "points"), "typology", len(TYPOLOGIES)).drop("point", "typology")
+    assigned = with_cluster(materialize(points, "points"), len(CLUSTER_MEASURES), "typology", len(TYPOLOGIES))
+    return assigned.drop("point", "typology")
 
 
 def cluster_summary(clustered_products: DataFrame) -> DataFrame:

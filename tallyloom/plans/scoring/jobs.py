@@ -44,7 +44,7 @@ def cart_abandonment_risk(
     profiles = read_table(spark, input_dir, "client_profiles")
     risks, rejected = clients.abandonment_risks(profiles, behaviours, age_factors)
     if strict:
-        require_empty(rejected, "Some clients cannot be scored")
+        require_empty(rejected, "Some clients have an unknown behaviour code or age group")
     return Outputs(spark, output_dir).replace(cart_risks=risks, cart_risks_quarantine=rejected)["cart_risks"]
 
 
@@ -58,12 +58,12 @@ def insurance_pricing(
 ) -> DataFrame:
     """Price each client's insurance by tier and age, and order all clients for manual fraud review.
 
-    Writes ``insurance_prices`` in that order, and ``insurance_quarantine``. With ``strict``, a client who cannot
-    be priced fails the run instead.
+    Writes ``insurance_prices`` in that order, and ``insurance_quarantine``. With ``strict``, an unknown code fails
+    the run instead.
     """
     prices, rejected = clients.insurance_prices(read_table(spark, input_dir, "client_profiles"), tiers)
     if strict:
-        require_empty(rejected, "Some clients cannot be priced")
+        require_empty(rejected.where(F.col("reason") == "unknown_tier"), "Some clients have an unknown insurance code")
     outputs = Outputs(spark, output_dir)
     return outputs.replace(insurance_prices=prices.orderBy("place"), insurance_quarantine=rejected)["insurance_prices"]
 

@@ -40,10 +40,11 @@ IDENTITY = ("national_id", "first_name", "birth_day", "birth_month", "birth_year
 # The two yes-or-no questions on children only repeat their number.
 REDUNDANT_COLUMNS = ("has_children", "no_children")
 
+SALARY_FILL = GroupFill("salary", "median", by=("job_title", "job_group"), decimals=0)
 FILLS = (
     GroupFill("annual_km", "mean", by=("city",), decimals=2, only_if_known="fuel_use"),
     GroupFill("city_temperature", "mean", by=("city",)),
-    GroupFill("salary", "median", by=("job_title", "job_group"), decimals=0),
+    SALARY_FILL,
 )
 
 
@@ -93,8 +94,9 @@ def rejection() -> Column:
 
 
 def kept_forms(forms: DataFrame) -> DataFrame:
-    """The last repaired form of each person, with the number of its ``versions``, as a stored table."""
-    return materialize(last_per_key(_usable(forms), IDENTITY, ["row_id"], versions=F.count("*")), "kept-forms")
+    """The last repaired form of each person, with its ``salary`` and number of ``versions``, as a stored table."""
+    latest = last_per_key(_usable(forms), IDENTITY, ["row_id"], versions=F.count("*"))
+    return materialize(parse_salaries(latest).drop("status"), "kept-forms")
 
 
 def removed_forms(forms: DataFrame, kept: DataFrame) -> DataFrame:
@@ -124,11 +126,10 @@ def with_shared_id(kept: DataFrame) -> DataFrame:
 
 def reported_answers(kept: DataFrame) -> DataFrame:
     """The kept forms with the columns of the clean table, before any gap is filled from other employees."""
-    salary = parse_free_amount(without_currency(F.col("monthly_salary"), CURRENCY_MARKS), SALARY_WORDS)
     return (
-        kept.withColumns({"monthly_salary": salary, "num_children": F.coalesce("num_children", F.lit(0))})
+        kept.withColumns({"monthly_salary": F.col("salary"), "num_children": F.coalesce("num_children", F.lit(0))})
+        .drop(*REDUNDANT_COLUMNS, "versions", "salary")
         .withColumnsRenamed({"monthly_salary": "salary", "num_children": "children"})
-        .drop(*REDUNDANT_COLUMNS, "versions")
     )
 
 

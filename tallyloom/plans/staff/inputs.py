@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators.imputation import fill_gaps
 from tallyloom.plans.staff import cleaning, enrichment
 from tallyloom.plans.staff.enrichment import AS_OF
 from tallyloom.sources.tables import read_table
@@ -19,6 +20,11 @@ def read_reported(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.reported_answers(cleaning.kept_forms(read_forms(spark, input_dir)))
 
 
+def read_salaried(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The same with the salaries of the clean table, for jobs that read no other filled column."""
+    return fill_gaps(read_reported(spark, input_dir), [cleaning.SALARY_FILL])
+
+
 def read_enriched(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The fully cleaned employees with their city context and age."""
     cities = read_table(spark, input_dir, "city_context")

@@ -75,8 +75,12 @@ def _level_medians(rows: DataFrame, column: str, levels: dict[str, tuple[str, ..
 
 def _with_amounts(rows: DataFrame, model: DataFrame, levels: dict[str, tuple[str, ...]]) -> DataFrame:
     for level, inputs in levels.items():
-        amounts = model.where(F.col("level") == level).select("key", F.col("amount").alias(f"{level}_amount"))
-        rows = attach(rows.withColumn("key", _key(inputs)), amounts, ["key"]).drop("key")
+        name = f"{level}_amount"
+        amounts = model.where(F.col("level") == level).select("key", F.col("amount").alias(name))
+        if inputs:
+            rows = attach(rows.withColumn("key", _key(inputs)), amounts, ["key"]).drop("key")
+        else:
+            rows = rows.withColumn(name, amounts.select(name).scalar())
     return rows
 
 

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.imputation import with_group_statistic
 from tallyloom.operators.reshaping import crosstab, widen
-from tallyloom.plans.staff import cleaning, enrichment, summaries
-from tallyloom.plans.staff.inputs import read_enriched, read_forms, read_reported
+from tallyloom.plans.staff import enrichment, summaries
+from tallyloom.plans.staff.inputs import read_enriched, read_reported, read_salaried
 from tallyloom.session import materialize
 from tallyloom.sources.store import Outputs
 
 
 def salary_by_gender(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the mean, median, lowest and highest salary across genders."""
-    return summaries.salary_by_gender(cleaning.clean(read_forms(spark, input_dir)))
+    return summaries.salary_by_gender(read_salaried(spark, input_dir))
 
 
 def salary_pivot_margins(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def salary_pivot_margins(spark: SparkSession, input_dir: str, output_dir: str |
 
     Returns the long form and writes the wide one to ``salary_pivot``.
     """
-    cells = materialize(summaries.salary_cells(cleaning.clean(read_forms(spark, input_dir))), "cells")
+    cells = materialize(summaries.salary_cells(read_salaried(spark, input_dir)), "cells")
     wide = widen(cells, "gender", "origin_country", "mean_salary", margin=summaries.MARGIN_LABEL)
     Outputs(spark, output_dir).replace(salary_pivot=wide)
     return summaries.label_margins(cells)

@@ -1,6 +1,7 @@
 """CSV files that keep quotes, separators, line breaks, outer spaces and accents intact."""
 
 import codecs
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -49,7 +50,7 @@ class CsvFormat:
         reader = spark.read.options(**self._options()).schema(schema)
         return reader.csv(str(folder), multiLine=True, mode="FAILFAST")
 
-    def read_inferred(self, spark: SparkSession, folder: str, keep_as_text: tuple[str, ...] = ()) -> DataFrame:
+    def read_inferred(self, spark: SparkSession, folder: str, keep_as_text: Sequence[str] = ()) -> DataFrame:
         """Read with the names of the header and inferred types.
 
         Name in ``keep_as_text`` the columns that only look like numbers, such as postal codes.

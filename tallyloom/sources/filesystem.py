@@ -21,9 +21,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether the existing ``path`` is a folder and not a file."""
+    """Whether there is a folder at ``path``."""
     system, location = _resolve(spark, path)
-    return system.getFileStatus(location).isDirectory()
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

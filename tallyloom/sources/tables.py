@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import INPUT_TABLES
+from tallyloom.sources.store import Outputs
 
 
 class SchemaMismatch(ValueError):
@@ -17,8 +18,13 @@ def table_path(input_dir: str, name: str) -> str:
 
 
 def read_any_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """A table of the input folder with whatever columns it has."""
-    return spark.read.parquet(table_path(input_dir, name))
+    """A table of the input folder with whatever columns it has.
+
+    Without a ``<name>.parquet`` it is the table that a job has stored there, so one job's output folder can be the
+    next one's input.
+    """
+    path, stored = table_path(input_dir, name), Outputs(spark, input_dir).table(name)
+    return stored.read() if not filesystem.exists(spark, path) and stored.exists() else spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

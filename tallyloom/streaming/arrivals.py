@@ -62,11 +62,13 @@ class StreamRun:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def write(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Start a query that hands ``store`` each batch's new or changed rows and the number of the batch.
+        """Start the query for the output ``name``. It hands ``store`` each batch's rows and number.
 
-        After a stop, ``store`` may be given the last batch again.
+        Of an aggregation these are the rows that changed. After a stop, ``store`` may get the last batch again.
         """
         checkpoint = self.outputs.path(f"checkpoints/{name}")
+        if filesystem.exists(self.spark, self.outputs.path(name)) and not filesystem.exists(self.spark, checkpoint):
+            raise FileNotFoundError(f"{name} cannot be continued without its checkpoint {checkpoint}")
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
         with _starting, _temporary_settings(self.spark, STATE_SETTINGS):
             self._queries.append((writer if self.follow else writer.trigger(availableNow=True)).start())

@@ -7,7 +7,7 @@ running and waits for new files. Running a job again with the same ``output_dir`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import money_total, unrounded_mean
+from tallyloom.functions.numbers import money_total
 from tallyloom.plans.api import posts
 from tallyloom.plans.leagues import standings
 from tallyloom.plans.payments.reports import volume_class
@@ -17,6 +17,7 @@ from tallyloom.sources.tables import read_table
 from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY
 from tallyloom.streaming.arrivals import BATCHES, StreamRun
 from tallyloom.streaming.sinks import IS_ABSENT, KeyedTable, MonthlyLedger
+from tallyloom.streaming.totals import keep_totals
 
 
 def stream_transactions_ingest(
@@ -25,8 +26,8 @@ def stream_transactions_ingest(
     """Land arriving payments in ``transactions_by_month``, each exactly once despite redeliveries and restarts."""
     with StreamRun(spark, output_dir, batches, follow) as run:
         deliveries = run.read(input_dir, "card_transactions")
-        ledger = MonthlyLedger(spark, run.outputs.path("transactions_by_month"))
-        run.write("transactions_by_month", deliveries, lambda batch, _: ledger.add_new(batch))
+        ledger = MonthlyLedger(spark, run.outputs.path("transactions_by_month"), deliveries.schema)
+        run.write("transactions_by_month", deliveries, ledger.add_new)
     return ledger.read().select("transaction_id", "paid_month", "company_id", "paid_at", "amount")
 
 
@@ -36,16 +37,10 @@ def stream_daily_revenue(
     """Keep each day's payments, declines and revenue current in ``daily_revenue``; late rows correct their day."""
     with StreamRun(spark, output_dir, batches, follow) as run:
         dated = run.read(input_dir, "card_transactions").where(F.col("paid_at").isNotNull())
-        days = (
-            _first_deliveries(dated, "paid_at", "declined", "amount")
-            .groupBy(F.to_date("paid_at").alias("paid_on"))
-            .agg(
-                F.count("*").alias("transactions"),
-                F.count_if("declined").alias("declines"),
-                money_total("amount").alias("revenue"),
-            )
-        )
-        table = _keep_current(run, "daily_revenue", days, "paid_on")
+        day = F.to_date("paid_at").alias("paid_on")
+        payments = dated.select("transaction_id", "paid_at", "declined", "amount", day)
+        sums = {"transactions": F.count("*"), "declines": F.count_if("declined"), "revenue": money_total("amount")}
+        table = keep_totals(run, "daily_revenue", payments, "paid_on", sums)
     return table.read()
 
 
@@ -54,16 +49,21 @@ def stream_company_summary(
 ) -> DataFrame:
     """Keep each known company's payment count, mean purchase and volume class current in ``company_summary``."""
     countries = read_table(spark, input_dir, "companies").select("company_id", "country")
+
+    def with_summary(totals: DataFrame) -> DataFrame:
+        return totals.join(countries, "company_id").withColumns(
+            {
+                "mean_amount": F.try_divide(F.col("revenue").cast("double"), "known_amounts"),
+                "volume_class": volume_class(F.col("transactions")),
+            }
+        )
+
     with StreamRun(spark, output_dir, batches, follow) as run:
         sales = run.read(input_dir, "card_transactions").where(F.col("company_id").isNotNull())
-        totals = (
-            _first_deliveries(sales, "company_id", "amount")
-            .groupBy("company_id")
-            .agg(F.count("*").alias("transactions"), unrounded_mean("amount").alias("mean_amount"))
-        )
-        summary = countries.join(totals, "company_id").withColumn("volume_class", volume_class(F.col("transactions")))
-        table = _keep_current(run, "company_summary", summary, "company_id")
-    return table.read()
+        payments = sales.select("transaction_id", "paid_at", "company_id", "amount")
+        sums = {"transactions": F.count("*"), "known_amounts": F.count("amount"), "revenue": money_total("amount")}
+        table = keep_totals(run, "company_summary", payments, "company_id", sums, with_summary)
+    return table.read().select("company_id", "country", "transactions", "mean_amount", "volume_class")
 
 
 def stream_first_purchases(
@@ -133,11 +133,6 @@ def stream_posts_merge(
     return table.read()
 
 
-def _first_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Copies may arrive any time apart, so every id is remembered. The state holds nothing but the ids."""
-    return deliveries.select("transaction_id", *columns).dropDuplicates(["transaction_id"])
-
-
 def _keep_current(run: StreamRun, name: str, rows: DataFrame, *keys: str) -> KeyedTable:
     table = KeyedTable(run.outputs.table(name), keys, rows.schema)
     run.write(name, rows, table.upsert)

@@ -1,15 +1,14 @@
-"""Stored tables that a stream updates. Writing the same batch twice leaves them as writing it once."""
+"""Stored tables that a stream updates. They can be given the same batch again after a stop."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import month_start
-from tallyloom.operators.deduplication import last_per_key
+from tallyloom.operators.deduplication import last_per_key, merge_copies
 from tallyloom.sources import filesystem
-from tallyloom.sources.schemas import CARD_TRANSACTIONS
 from tallyloom.sources.store import StoredTable
 
 IS_ABSENT = "is_absent"
@@ -49,43 +48,58 @@ class KeyedTable:
         wanted = written if among is None else written.join(among, among.columns, "left_semi")
         return self._latest(wanted).select(*self.columns)
 
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether this batch has been stored already. Changes that add to stored values must not be repeated."""
+        return not self._written().where(F.col(_BATCH) >= batch_no).isEmpty()
+
     def _written(self) -> DataFrame:
-        return self.table.spark.read.schema(self._stored_schema).parquet(*self.table.current_folders())
+        return _read_folders(self.table.spark, self.table.current_folders(), self._stored_schema)
 
     def _latest(self, written: DataFrame) -> DataFrame:
         return last_per_key(written, self.keys, [_BATCH]).where(~F.col(IS_ABSENT))
 
 
 class MonthlyLedger:
-    """A plain Parquet table of payments, partitioned by ``paid_month``, that holds each payment once.
+    """A plain Parquet table of payments, partitioned by ``paid_month``, that recognises the ones it holds.
 
-    The table is its own memory of the ids it has seen, so a batch that was written in part is completed when it
-    comes again. Copies of a payment share their month: a batch is checked only against the id column of the months
-    that it touches.
+    Copies may arrive any time apart, so every id has to be remembered. The table is that memory, which keeps it out
+    of the stream's state. Copies of a payment share their month, so a batch is checked only against the ids of the
+    months that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-
-    def add_new(self, deliveries: DataFrame) -> None:
-        """Append the payments of a batch that are not stored yet."""
-        payments = deliveries.distinct().withColumn("paid_month", month_start("paid_at")).persist()
-        try:
-            partition = F.concat(F.lit("paid_month="), F.coalesce(F.col("paid_month").cast("string"), F.lit(_NO_MONTH)))
-            touched = set(payments.agg(F.collect_set(partition)).first()[0])
-            folders = touched.intersection(filesystem.child_names(self.spark, self.path))
-            stored = self._reader().parquet(*(filesystem.join(self.path, name) for name in folders))
-            known = stored.select("transaction_id").join(payments, "transaction_id", "left_semi")
-            # Rebalancing gathers a month's few late rows into one file and splits the busy month over many tasks.
-            new = payments.join(known, "transaction_id", "left_anti").hint("rebalance", "paid_month")
-            new.write.partitionBy("paid_month").parquet(self.path, mode="append")
-        finally:
-            payments.unpersist()
-
-    def read(self) -> DataFrame:
-        """All stored payments."""
-        return self._reader().parquet(*([self.path] if filesystem.exists(self.spark, self.path) else []))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(StructType([*CARD_TRANSACTIONS, StructField("paid_month", DateType())]))
+        self._stored_schema = StructType(list(schema)).add(_BATCH, "long").add("paid_month", "date")
+
+    def add_new(self, deliveries: DataFrame, batch_no: int) -> None:
+        """Store each payment exactly once. A batch that was written in part is completed when it comes again."""
+        self.append(self.unseen(deliveries, before_batch=batch_no + 1), batch_no)
+
+    def unseen(self, deliveries: DataFrame, before_batch: int) -> DataFrame:
+        """The payments among ``deliveries``, once each, that no batch before ``before_batch`` has stored."""
+        month = F.coalesce(month_start("paid_at").cast("string"), F.lit(_NO_MONTH))
+        stored = self.read(deliveries.agg(F.collect_set(month)).first()[0]).where(F.col(_BATCH) < before_batch)
+        # Joined this way, the stored ids are only scanned as long as the batch is small enough to broadcast.
+        batch_ids = deliveries.select("transaction_id").distinct()
+        known = stored.select("transaction_id").join(batch_ids, "transaction_id", "left_semi")
+        return merge_copies(deliveries, "transaction_id").join(known, "transaction_id", "left_anti")
+
+    def append(self, payments: DataFrame, batch_no: int) -> None:
+        """Store payments without checking them."""
+        rows = payments.withColumns({_BATCH: F.lit(batch_no).cast("bigint"), "paid_month": month_start("paid_at")})
+        # Rebalancing gathers a month's few late rows into one file and splits the busy month over many tasks.
+        rows.hint("rebalance", "paid_month").write.partitionBy("paid_month").parquet(self.path, mode="append")
+
+    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The stored payments. With ``months``, no other partition is even listed."""
+        names = [name for name in filesystem.child_names(self.spark, self.path) if name.startswith("paid_month=")]
+        wanted = [name for name in names if months is None or name.removeprefix("paid_month=") in months]
+        folders = [filesystem.join(self.path, name) for name in wanted]
+        return _read_folders(self.spark, folders, self._stored_schema, basePath=self.path)
+
+
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
