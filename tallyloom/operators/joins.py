@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import look_up, named
 from tallyloom.operators.sketches import frequent_values
-from tallyloom.session import materialize
+from tallyloom.session import estimated_bytes, materialize
 
 HOT_KEY_SHARE = 0.005
 
@@ -40,8 +40,7 @@ def align(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
 
 
 def _will_be_broadcast(frame: DataFrame) -> bool:
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -29,7 +29,7 @@ def found_artists(calls: DataFrame) -> DataFrame:
         F.col("type").alias("artist_type"),
         "score",
         F.col("area.name").alias("area_name"),
-    ).distinct()
+    )
 
 
 def search_summaries(calls: DataFrame) -> DataFrame:

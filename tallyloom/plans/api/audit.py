@@ -42,8 +42,6 @@ def response_health(calls: DataFrame) -> DataFrame:
 
 def field_inventory(calls: DataFrame) -> DataFrame:
     """Every field found directly in a record, however rare: how often it is present and filled, and its type."""
-    answers = calls.where(responses.is_get(*RECORD_PATHS) & responses.is_ok())
-    bodies = answers.select("call_id", "endpoint", "response_body").distinct()
     records = F.coalesce(
         *(
             F.when(F.col("endpoint") == endpoint, elements_at(F.col("document"), path))
@@ -51,7 +49,7 @@ def field_inventory(calls: DataFrame) -> DataFrame:
         )
     )
     fields = (
-        with_document(bodies, "response_body", JSON_OBJECT_OR_ARRAY)
+        with_document(responses.bodies(calls, *RECORD_PATHS), "response_body", JSON_OBJECT_OR_ARRAY)
         .select("endpoint", F.explode(records).alias("record"))
         .select("endpoint", F.explode(members(F.col("record"))).alias("field_name", "value"))
         .withColumn("kind", F.nullif(json_type(F.col("value")), F.lit("null")))

@@ -24,7 +24,7 @@ def search_results(calls: DataFrame) -> DataFrame:
     searches = responses.answered(calls, "package_search", JSON_OBJECT).withColumn(
         "total_hits", read_as(value_at(F.col("document"), "$.result.count"), BIGINT)
     )
-    return responses.records(searches, "$.result.results", SEARCH_RESULT, "call_id", "total_hits").distinct()
+    return responses.records(searches, "$.result.results", SEARCH_RESULT, "call_id", "total_hits")
 
 
 def first_resources(calls: DataFrame) -> DataFrame:

@@ -21,14 +21,24 @@ def is_ok() -> Column:
     return F.col("status_code").eqNullSafe(HTTP_OK)
 
 
+def bodies(calls: DataFrame, *endpoints: str) -> DataFrame:
+    """The successful GETs of the endpoints, once each.
+
+    Parsing a body costs more than shuffling it, so copies are removed first. A stream keeps its copies, because
+    recognising them would need state without end.
+    """
+    answers = calls.where(is_get(*endpoints) & is_ok()).select("call_id", "endpoint", "call_target", "response_body")
+    return answers if calls.isStreaming else answers.distinct()
+
+
 def answered(calls: DataFrame, endpoint: str, shape: str) -> DataFrame:
-    """The successful GETs of an endpoint, with the body parsed into ``document``; null if it is unreadable."""
-    return with_document(calls.where(is_get(endpoint) & is_ok()), "response_body", shape)
+    """The ``bodies`` of an endpoint, parsed into ``document``; null where a body is unreadable."""
+    return with_document(bodies(calls, endpoint), "response_body", shape)
 
 
 def unreadable(responses: DataFrame) -> DataFrame:
-    """Of the ``answered`` calls, those whose body could not be read, once each."""
-    return responses.where(F.col("document").isNull()).select("call_id", "call_target", "response_body").distinct()
+    """Of the ``answered`` calls, those whose body could not be read."""
+    return responses.where(F.col("document").isNull()).drop("document")
 
 
 def records(responses: DataFrame, path: str, schema: StructType, *keep: str) -> DataFrame:

@@ -44,7 +44,7 @@ def train(history: DataFrame) -> LogisticRegressionModel:
     labelled = known.union(conform(blanks, known.schema)).withColumn("label", F.col("declined").cast("double"))
     examples = materialize(labelled.groupBy("label", *aliased(_features())).count(), "examples")
     payments = examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=PENALTY_IN_PAYMENTS / payments, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=PENALTY_IN_PAYMENTS / payments, maxIter=50, tol=1e-3)
     return regression.fit(_with_vector(examples, examples.drop("label", "count").columns))
 
 

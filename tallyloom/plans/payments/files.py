@@ -13,7 +13,7 @@ from tallyloom.functions.text import fold_ascii_case, matches_whole
 from tallyloom.operators.deduplication import flag_first, last_per_key
 from tallyloom.operators.records import parse_declared
 from tallyloom.operators.reshaping import union_tagged
-from tallyloom.session import materialize
+from tallyloom.session import materialize, over_all_cores
 from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS
 from tallyloom.sources.text_files import LINE_KEY
 
@@ -64,7 +64,7 @@ def ids_to_delete(lines: DataFrame) -> DataFrame:
 
 
 def _below_header(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") != 1)
+    return over_all_cores(lines.where(F.col("line_no") != 1), *LINE_KEY)
 
 
 def _with_status(parsed: DataFrame, key: str, precedence: Order) -> DataFrame:

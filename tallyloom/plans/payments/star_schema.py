@@ -1,6 +1,5 @@
 """The star schema: a fact table of payments with companies, cardholders and cards as its dimensions."""
 
-import operator
 from collections.abc import Mapping
 from functools import partial
 
@@ -52,11 +51,8 @@ def split_facts(deliveries: DataFrame, dimensions: Mapping[str, DataFrame]) -> t
     return facts.join(refusals, "transaction_id", "left_anti"), refused
 
 
-def require_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
-    """Raise ``KeyViolation`` unless all four primary keys and all three foreign keys hold."""
-    checks = [
-        partial(require_primary_key, facts, "transaction_id"),
-        *(partial(require_primary_key, dimensions[name], key) for name, key in DIMENSION_KEYS.items()),
-        *(partial(key.require, facts) for key in foreign_keys(dimensions).values()),
-    ]
-    map_concurrently(facts.sparkSession, operator.call, checks)
+def require_fact_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
+    """Raise ``KeyViolation`` unless the facts meet their primary key and their three foreign keys."""
+    checks = [partial(require_primary_key, key="transaction_id")]
+    checks += [key.require for key in foreign_keys(dimensions).values()]
+    map_concurrently(facts.sparkSession, lambda check: check(facts), checks)

@@ -5,6 +5,7 @@ there yet. Every change is published in one step, and repeating a job after a st
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.parsing import parse_short_date
 from tallyloom.functions.text import fold_ascii_case
 from tallyloom.operators.changes import conform, delete_listed, split_by_stored_key, update_from
-from tallyloom.operators.integrity import ForeignKey
+from tallyloom.operators.integrity import ForeignKey, require_primary_key
 from tallyloom.operators.reshaping import clean_column_names, union_tagged
 from tallyloom.plans.payments import files, star_schema
 from tallyloom.plans.payments.star_schema import FACT_TABLE
@@ -40,20 +41,25 @@ def payments_star_load(
 ) -> DataFrame:
     """Load the raw payment tables into a star schema, setting aside the facts that break a foreign key.
 
-    The tables of ``database`` are pointed at this load only after its keys have been checked as stored. The default
-    is ``payments``, or ``payments_trial`` for a load without ``output_dir``, whose files do not last. Refused facts
-    go to ``transactions_quarantine``. Returns what became of each payment.
+    Each table is published only after its keys have been checked as stored, and ``database`` is pointed at all four
+    at the end. Its default is ``payments``, or ``payments_trial`` for a load without ``output_dir``, whose files do
+    not last. Refused facts go to ``transactions_quarantine``. Returns what became of each payment.
     """
-    database = database or ("payments" if output_dir else "payments_trial")
-    dimensions = star_schema.read_dimensions(spark, input_dir)
-    accepted, refused = star_schema.split_facts(read_deliveries(spark, input_dir), dimensions)
+    deliveries, sources = read_deliveries(spark, input_dir), star_schema.read_dimensions(spark, input_dir)
     outputs = Outputs(spark, output_dir)
-    stored = outputs.replace(**dimensions, card_transactions=accepted, transactions_quarantine=refused)
-    star_schema.require_keys(stored[FACT_TABLE], stored)
-    register_database(spark, database, outputs.root, {name: outputs.table(name) for name in (*dimensions, FACT_TABLE)})
-    loaded = stored[FACT_TABLE].withColumn("status", F.lit(files.LOADED))
-    quarantined = stored["transactions_quarantine"].withColumnRenamed("reason", "status")
-    return loaded.unionByName(quarantined).select("transaction_id", "status", "copies", "amount")
+
+    def load_dimension(name: str) -> DataFrame:
+        check = partial(require_primary_key, key=star_schema.DIMENSION_KEYS[name])
+        return outputs.table(name).replace(sources[name], audit=check)
+
+    dimensions = dict(zip(sources, map_concurrently(spark, load_dimension, sources)))
+    accepted, refused = star_schema.split_facts(deliveries, dimensions)
+    quarantined = outputs.table("transactions_quarantine").replace(refused)
+    facts = outputs.table(FACT_TABLE).replace(accepted, partial(star_schema.require_fact_keys, dimensions=dimensions))
+    tables = {name: outputs.table(name) for name in (*dimensions, FACT_TABLE)}
+    register_database(spark, database or ("payments" if output_dir else "payments_trial"), outputs.root, tables)
+    outcomes = facts.withColumn("reason", F.lit(files.LOADED)).unionByName(quarantined)
+    return outcomes.select("transaction_id", F.col("reason").alias("status"), "copies", "amount")
 
 
 def payments_csv_load(
@@ -135,12 +141,10 @@ def card_table_migration(
     table = outputs.table("credit_cards")
     cards = table.read() if table.exists() else read_table(spark, input_dir, "credit_cards")
     corrections = materialize(files.iban_corrections(read_feed(spark, input_dir, "iban_fixes", folder)), "corrections")
-    migrated = update_from(cards.drop("pan"), corrections, "card_id")
     before = cards.select("card_id", F.col("iban").alias("iban_before"))
-    return outputs.replace(
-        credit_cards=migrated.withColumn("new_date", parse_short_date(F.col("expiring_date"))),
-        iban_corrections=before.join(corrections.withColumnRenamed("iban", "iban_after"), "card_id"),
-    )["credit_cards"]
+    outputs.replace(iban_corrections=before.join(corrections.withColumnRenamed("iban", "iban_after"), "card_id"))
+    corrected = update_from(cards.drop("pan"), corrections, "card_id")
+    return table.replace(corrected.withColumn("new_date", parse_short_date(F.col("expiring_date"))))
 
 
 def transactions_append(

@@ -12,7 +12,7 @@ from tallyloom.operators.imputation import GroupFill, fill_gaps
 from tallyloom.operators.joins import attach
 from tallyloom.operators.profiling import null_profile, without_nan
 from tallyloom.operators.reshaping import stack_columns
-from tallyloom.session import materialize
+from tallyloom.session import materialize, over_all_cores
 
 MISREAD_COLUMNS = ("first_name", "surnames", "origin_country", "city", "job_title")
 
@@ -157,4 +157,4 @@ def filling_report(reported: DataFrame, filled: DataFrame) -> DataFrame:
 
 def _usable(forms: DataFrame) -> DataFrame:
     # Repair neither makes nor removes a null or a junk name, so the cheap filter can come first.
-    return repair_texts(without_nan(delete_where(forms, rejection().isNotNull())))
+    return repair_texts(without_nan(over_all_cores(delete_where(forms, rejection().isNotNull()), "row_id")))

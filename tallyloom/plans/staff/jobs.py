@@ -86,8 +86,7 @@ def survey_clean(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     Also writes ``removed_forms``, ``cleaning_row_counts`` and ``cleaning_null_counts``.
     """
-    outputs = Outputs(spark, output_dir)
-    return outputs.table("survey_clean").replace(_clean_and_account(outputs, read_forms(spark, input_dir)))
+    return _store_clean(Outputs(spark, output_dir), read_forms(spark, input_dir))
 
 
 def filled_values(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -196,8 +195,8 @@ def survey_report_run(
     forms = read_forms(spark, input_dir)
     cities, policies = read_table(spark, input_dir, "city_context"), read_table(spark, input_dir, "salary_policies")
     run = ReportRun(spark, output_dir, job="survey_report_run", input_dir=input_dir, as_of=as_of)
-    outputs = run.outputs
-    employees = outputs.table("survey_clean").read_or_create(lambda: _clean_and_account(outputs, forms))
+    outputs, clean = run.outputs, run.outputs.table("survey_clean")
+    employees = clean.read() if clean.exists() else _store_clean(outputs, forms)
     enriched = outputs.table("survey_enrich").read_or_create(lambda: enrichment.enrich(employees, cities, as_of))
     rated = run.shared("rated_staff", lambda: raises.with_raises(enriched, policies))
     return run.write(
@@ -222,17 +221,20 @@ def _read_rated(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
     return raises.with_raises(enrichment.enrich(read_reported(spark, input_dir), cities, as_of), policies)
 
 
-def _clean_and_account(outputs: Outputs, forms: DataFrame) -> DataFrame:
+def _store_clean(outputs: Outputs, forms: DataFrame) -> DataFrame:
+    """The clean table is published last, so where it exists its accounts do too."""
     kept = cleaning.kept_forms(forms)
     reported = cleaning.reported_answers(kept)
-    filled = fill_gaps(reported, cleaning.FILLS)
-    before, after = (rows.agg(F.count("*")).scalar() for rows in (forms, kept))
-    outputs.replace(
-        removed_forms=cleaning.removed_forms(forms, kept),
-        cleaning_row_counts=single_row(outputs.spark, rows_before=before, rows_after=after),
-        cleaning_null_counts=cleaning.filling_report(reported, filled),
-    )
-    return filled
+
+    def account_for(clean: DataFrame) -> None:
+        before, after = (rows.agg(F.count("*")).scalar() for rows in (forms, clean))
+        outputs.replace(
+            removed_forms=cleaning.removed_forms(forms, kept),
+            cleaning_row_counts=single_row(outputs.spark, rows_before=before, rows_after=after),
+            cleaning_null_counts=cleaning.filling_report(reported, clean),
+        )
+
+    return outputs.table("survey_clean").replace(fill_gaps(reported, cleaning.FILLS), audit=account_for)
 
 
 def _raises_and_review(outputs: Outputs, rated: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
 }
 MAX_CONCURRENT_STEPS = 8
 
+_BYTES_WORTH_A_TASK = 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
@@ -60,6 +62,23 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size by which Spark plans with ``frame``. For a stored table it follows from the size of the files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def over_all_cores(frame: DataFrame, *row_id: str) -> DataFrame:
+    """Spread an input that has too few splits to occupy every core, ahead of costly work on each row.
+
+    A larger input is returned as it is, so this never shuffles more than one split per core. So is a tiny one.
+    """
+    spark, size = frame.sparkSession, estimated_bytes(frame)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    has_enough_splits = size >= cores * spark._jconf.filesMaxPartitionBytes()
+    return frame if has_enough_splits or tasks < 2 else frame.repartition(tasks, *row_id)
+
+
 def map_concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``step`` to each item from its own thread, so that small Spark jobs share the cluster.
 

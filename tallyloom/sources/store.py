@@ -21,6 +21,8 @@ from tallyloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+Audit = Callable[[DataFrame], object]
+
 COMPLETE_MARKER = "_COMPLETE"
 ADDED_SUFFIX = "-added"
 _VERSION_NAME = re.compile(rf"v(\d+)(?:{ADDED_SUFFIX})?")
@@ -79,9 +81,12 @@ class StoredTable(VersionedFolder):
         """The current rows. Later writes do not affect the returned frame."""
         return self.spark.read.parquet(*self._required_folders())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as read back. They may derive from this table."""
-        return self._write(rows, added=False)
+    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them as read back. They may derive from this table.
+
+        ``audit`` is given the written rows before anyone else can see them. If it raises, the old table stays.
+        """
+        return self._write(rows, added=False, audit=audit)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without rewriting what is stored, and return just those rows as read back."""
@@ -91,8 +96,15 @@ class StoredTable(VersionedFolder):
         """The current rows, which ``build`` supplies if the table has never been completed."""
         return self.read() if self.exists() else self.replace(build())
 
-    def _write(self, rows: DataFrame, added: bool) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, added))
+    def _write(self, rows: DataFrame, added: bool, audit: Audit | None = None) -> DataFrame:
+        read_back = self.spark.read.schema(rows.schema).parquet
+
+        def write(folder: str) -> None:
+            rows.write.parquet(folder)
+            if audit:
+                audit(read_back(folder))
+
+        return read_back(self.publish(write, added))
 
 
 class Outputs:

@@ -18,6 +18,11 @@ _BATCH = "batch_no"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
+def read_current(table: StoredTable, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a table that a stream keeps by these keys. The stream may be running."""
+    return _latest(table.read(), keys).drop(IS_ABSENT, _BATCH)
+
+
 class KeyedTable:
     """A table with one row per key, to which each batch appends only the rows that it changed.
 
@@ -40,13 +45,13 @@ class KeyedTable:
             changes.select(*self.columns, is_absent.alias(IS_ABSENT), F.lit(batch_no).cast("bigint").alias(_BATCH))
         )
         if len(self.table.current_folders()) > self.compact_after:
-            self.table.replace(self._latest(self._written()))
+            self.table.replace(_latest(self._written(), self.keys))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``among``, which holds values of some key columns."""
         written = self._written()
         wanted = written if among is None else written.join(among, among.columns, "left_semi")
-        return self._latest(wanted).select(*self.columns)
+        return _latest(wanted, self.keys).select(*self.columns)
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether this batch has been stored already. Changes that add to stored values must not be repeated."""
@@ -55,9 +60,6 @@ class KeyedTable:
     def _written(self) -> DataFrame:
         return _read_folders(self.table.spark, self.table.current_folders(), self._stored_schema)
 
-    def _latest(self, written: DataFrame) -> DataFrame:
-        return last_per_key(written, self.keys, [_BATCH]).where(~F.col(IS_ABSENT))
-
 
 class MonthlyLedger:
     """A plain Parquet table of payments, partitioned by ``paid_month``, that recognises the ones it holds.
@@ -99,6 +101,10 @@ class MonthlyLedger:
         return _read_folders(self.spark, folders, self._stored_schema, basePath=self.path)
 
 
+def _latest(written: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return last_per_key(written, keys, [_BATCH]).where(~F.col(IS_ABSENT))
+
+
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema).limit(0)

@@ -1,6 +1,8 @@
 """The streams reach the batch answer whatever the order of arrival, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from tallyloom.expected_sql import expected_sql
 from tallyloom.sources.schemas import INPUT_TABLES
 from tallyloom.sources.store import StoredTable
 from tallyloom.streaming.arrivals import StreamRun
-from tallyloom.streaming.sinks import KeyedTable
+from tallyloom.streaming.sinks import KeyedTable, read_current
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import arrow_rows, assert_same_table, frame, rows_of, run_sql
 
@@ -41,8 +43,9 @@ class GrowingInput:
 
     def deliver(self, *numbers):
         for number in numbers:
-            path = Path(self.folder, f"{self.streamed}.parquet", f"{number}.parquet")
-            pq.write_table(arrow_rows(self.streamed, self.files[number]), path)
+            unfinished = Path(self.folder, f"{self.streamed}.parquet", ".arriving")
+            pq.write_table(arrow_rows(self.streamed, self.files[number]), unfinished)
+            unfinished.rename(unfinished.with_name(f"{number}.parquet"))
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -81,10 +84,30 @@ def test_totals_survive_a_stop_between_recording_the_ids_and_adding_them(spark,
 def test_a_single_file_is_replayed_in_batches_and_invalid_rows_are_kept(spark, awkward_dir, output_dir):
     JOBS["stream_candidate_admission"](spark, awkward_dir, output_dir, batches=2)
     assert len(list(Path(output_dir, "checkpoints/admitted_candidates/commits").glob("[0-9]"))) == 2
-    rejected = StoredTable(spark, Path(output_dir, "rejected_applications")).read()
+    rejected = read_current(StoredTable(spark, Path(output_dir, "rejected_applications")), ["application_id"])
     assert rows_of(rejected.select("application_id")) == [(3,), (20,), (21,), (24,)]
 
 
+def test_a_following_stream_takes_up_files_as_they_arrive(spark, tmp_path, output_dir):
+    source = GrowingInput(tmp_path, "card_transactions")
+    table = StoredTable(spark, Path(output_dir, "first_purchases"))
+    source.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_first_purchases"], spark, source.folder, output_dir, follow=True)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for arrivals in [(), (1, 2)]:
+                source.deliver(*arrivals)
+                query.processAllAvailable()
+                expected = run_sql(source.folder, expected_sql("stream_first_purchases"))
+                assert_same_table(read_current(table, ["user_id"]).toArrow(), expected)
+        finally:
+            query.stop()
+    assert job.result().count() == expected.num_rows
+
+
 def test_a_table_whose_checkpoint_is_gone_is_not_continued(spark, awkward_dir, output_dir):
     Path(output_dir, "first_purchases").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="without its checkpoint"):

@@ -7,6 +7,7 @@ from tallyloom.cli import JOBS
 from tallyloom.expected_sql import expected_sql
 from tallyloom.operators.integrity import KeyViolation
 from tallyloom.plans.payments import table_jobs
+from tallyloom.sources.store import Outputs
 from tests.awkward_tables import LINES, POLICIES
 from tests.support import assert_same_table, rows_of, run_sql, stored, write_inputs
 
@@ -77,11 +78,12 @@ def test_the_star_schema_can_be_queried_and_follows_a_reload(spark, awkward_dir,
     ]
 
 
-def test_a_star_schema_with_a_repeated_key_is_not_registered(spark, tmp_path, output_dir):
+def test_a_star_schema_with_a_repeated_key_is_not_published(spark, tmp_path, output_dir):
     input_dir = write_inputs(tmp_path / "input", companies=[{"company_id": "c1"}] * 2)
     with pytest.raises(KeyViolation, match="company_id"):
         table_jobs.payments_star_load(spark, input_dir, output_dir, database="refused")
     assert not spark.catalog.databaseExists("refused")
+    assert not Outputs(spark, output_dir).table("companies").exists()
 
 
 def test_changes_build_on_each_other_and_account_for_their_rows(spark, awkward_dir, output_dir):
