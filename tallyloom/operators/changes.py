@@ -24,11 +24,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def split_by_stored_key(stored: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Divide ``rows`` into those with a new key and those whose key is already stored."""
+def flag_new_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Add ``is_new`` to ``rows``: true if their key is not stored yet."""
     known = materialize(stored.select(named(key)).join(rows.select(named(key)), key, "left_semi"), "known-keys")
-    columns = [named(name) for name in rows.columns]
-    return rows.join(known, key, "left_anti").select(columns), rows.join(known, key, "left_semi").select(columns)
+    flagged = rows.join(known.withColumn("is_new", F.lit(False)), key, "left").fillna({"is_new": True})
+    return flagged.select(*map(named, rows.columns), "is_new")
+
+
+def rows_to_insert(stored: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The new rows of ``flag_new_keys``, with the columns of the stored table."""
+    return conform(flagged.where("is_new").drop("is_new"), stored.schema)
 
 
 def update_where(frame: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.parsing import parse_short_date
 from tallyloom.functions.text import fold_ascii_case
-from tallyloom.operators.changes import conform, delete_listed, split_by_stored_key, update_from
+from tallyloom.operators.changes import delete_listed, flag_new_keys, rows_to_insert, update_from
 from tallyloom.operators.integrity import ForeignKey, require_primary_key
 from tallyloom.operators.reshaping import clean_column_names, union_tagged
 from tallyloom.plans.payments import files, star_schema
@@ -157,9 +157,9 @@ def transactions_append(
     outputs = Outputs(spark, output_dir)
     table, stored = _open_facts(outputs, input_dir)
     rows = files.loaded_payments(read_feed(spark, input_dir, "payments", folder)).select(*INSERTED_COLUMNS)
-    new, refused = split_by_stored_key(stored, rows, "transaction_id")
-    outputs.table("refused_inserts").replace(refused)
-    inserted = table.append(conform(new, stored.schema))
+    flagged = flag_new_keys(stored, rows, "transaction_id")
+    outputs.replace(refused_inserts=flagged.where(~F.col("is_new")).drop("is_new"))
+    inserted = table.append(rows_to_insert(stored, flagged))
     return stored.withColumn("inserted", F.lit(False)).union(inserted.withColumn("inserted", F.lit(True)))
 
 
@@ -172,9 +172,10 @@ def transactions_upsert(
     """
     table, stored = _open_facts(Outputs(spark, output_dir), input_dir)
     changes = files.loaded_payments(read_feed(spark, input_dir, "payments", folder))
-    new, known = split_by_stored_key(stored, changes, "transaction_id")
-    merged = table.replace(update_from(stored, changes, "transaction_id").union(conform(new, stored.schema)))
-    outcomes = union_tagged({"inserted": new, "updated": known}, "outcome").select("transaction_id", "outcome")
+    flagged = flag_new_keys(stored, changes, "transaction_id")
+    merged = table.replace(update_from(stored, changes, "transaction_id").union(rows_to_insert(stored, flagged)))
+    outcome = F.when(F.col("is_new"), "inserted").otherwise("updated")
+    outcomes = flagged.select("transaction_id", outcome.alias("outcome"))
     return merged.join(outcomes, "transaction_id", "left").fillna({"outcome": "untouched"})
 
 
@@ -250,8 +251,7 @@ def _store_lines(outputs: Outputs, name: str, lines: DataFrame, schema: StructTy
     table, rows = outputs.table(name), lines.where(is_loaded).select(*schema.names)
     if table.exists():
         stored = table.read()
-        new, _ = split_by_stored_key(stored, materialize(rows, name), schema.names[0])
-        table.append(conform(new, stored.schema))
+        table.append(rows_to_insert(stored, flag_new_keys(stored, materialize(rows, name), schema.names[0])))
     else:
         table.replace(rows)
     return table

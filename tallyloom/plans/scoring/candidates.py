@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyloom.functions.columns import first_failed
+from tallyloom.functions.columns import first_failed, holds
 from tallyloom.functions.numbers import band_from, weighted_sum
 from tallyloom.operators.ranking import top_per_group
 
@@ -54,6 +54,15 @@ def first_come(candidates: DataFrame, quota: int = QUOTA) -> DataFrame:
     return top_per_group(candidates, ["vacancy_id"], ["application_id"], quota).drop("place")
 
 
+def admission_changes(held: DataFrame, arrived: DataFrame, quota: int = QUOTA) -> DataFrame:
+    """The ``arrived`` candidates who get in, and with ``is_absent`` the ``held`` ones whom they displace."""
+    contenders = held.withColumn("is_held", F.lit(True)).join(first_come(arrived, quota), held.columns, "full_outer")
+    # A vacancy has at most twice its quota of contenders.
+    arrival = F.row_number().over(Window.partitionBy("vacancy_id").orderBy("application_id"))
+    decided = contenders.withColumn("is_absent", arrival > quota)
+    return decided.where(holds(F.col("is_held")) == F.col("is_absent")).drop("is_held")
+
+
 def ranking(applications: DataFrame, quota: int = QUOTA) -> DataFrame:
     """The admitted candidates with their ``place`` by score. A vacancy has at most ``quota`` rows to rank."""
     by_score = Window.partitionBy("vacancy_id").orderBy(F.desc("score"), "application_id")

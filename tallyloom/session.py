@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Spark 4.1.2 can drop a shuffle that is needed after a union of equally partitioned inputs. No job here groups or
+    # joins such a union, but code that builds on their results might.
+    "spark.sql.unionOutputPartitioning": "false",
     # Recording the Python call site of every expression makes wide plans three times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -30,6 +30,12 @@ def read_any_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table. Further columns are ignored."""
     stored = read_any_table(spark, input_dir, name)
+    require_schema(stored, name)
+    return stored.select(*INPUT_TABLES[name].names)
+
+
+def require_schema(stored: DataFrame, name: str) -> None:
+    """Raise ``SchemaMismatch`` unless ``stored`` has every declared column of an input table, with its type."""
     found = dict(stored.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in INPUT_TABLES[name]}
     problems = [
@@ -39,7 +45,6 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return stored.select(*declared)
 
 
 def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:

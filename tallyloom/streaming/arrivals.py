@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import INPUT_TABLES
 from tallyloom.sources.store import Outputs
-from tallyloom.sources.tables import read_table, table_path
+from tallyloom.sources.tables import read_table, require_schema, table_path
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -46,17 +46,15 @@ class StreamRun:
     def read(self, input_dir: str, name: str) -> DataFrame:
         """An input table as a stream with its declared schema.
 
-        A folder is streamed where it lies, so files added to it arrive as new rows. A table that is a single
-        file cannot grow; it is replayed from a copy, made once, that is cut into one file per batch.
+        A folder is streamed where it lies, so files added to it arrive as new rows; it may start out empty. Any
+        other table is replayed from a snapshot, taken at the first run and cut into one file per batch.
         """
-        table, folder = read_table(self.spark, input_dir, name), table_path(input_dir, name)
+        folder = table_path(input_dir, name)
         if not filesystem.is_folder(self.spark, folder):
-            replay = self.outputs.folder(f"replay/{name}")
-            if not replay.exists():
-                rows_per_file = math.ceil(table.count() / self.batches)
-                replay.publish(table.write.option("maxRecordsPerFile", rows_per_file).parquet)
-            folder = replay.location()
-        files = sum(not child.startswith(("_", ".")) for child in filesystem.child_names(self.spark, folder))
+            folder = self._snapshot(read_table(self.spark, input_dir, name), name)
+        files = len(self.spark.read.schema(INPUT_TABLES[name]).parquet(folder).inputFiles())
+        if files:
+            require_schema(self.spark.read.parquet(folder), name)
         files_per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -70,7 +68,7 @@ class StreamRun:
         if filesystem.exists(self.spark, self.outputs.path(name)) and not filesystem.exists(self.spark, checkpoint):
             raise FileNotFoundError(f"{name} cannot be continued without its checkpoint {checkpoint}")
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
-        with _starting, _temporary_settings(self.spark, STATE_SETTINGS):
+        with _starting, _temporary_defaults(self.spark, STATE_SETTINGS):
             self._queries.append((writer if self.follow else writer.trigger(availableNow=True)).start())
 
     def __enter__(self) -> "StreamRun":
@@ -85,18 +83,21 @@ class StreamRun:
             for query in self._queries:
                 query.stop()
 
+    def _snapshot(self, table: DataFrame, name: str) -> str:
+        replay = self.outputs.folder(f"replay/{name}")
+        if not replay.exists():
+            replay.publish(table.write.option("maxRecordsPerFile", math.ceil(table.count() / self.batches)).parquet)
+        return replay.location()
+
 
 @contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session can have its own back at once."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply the settings that the session leaves open. A query copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)

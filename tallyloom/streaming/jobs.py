@@ -16,7 +16,7 @@ from tallyloom.plans.scoring import candidates
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY
 from tallyloom.streaming.arrivals import BATCHES, StreamRun
-from tallyloom.streaming.sinks import IS_ABSENT, KeyedTable, MonthlyLedger
+from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger
 from tallyloom.streaming.totals import keep_totals
 
 
@@ -98,10 +98,7 @@ def stream_candidate_admission(
 
         def admit(arrived: DataFrame, batch_no: int) -> None:
             held = table.read(among=arrived.select("vacancy_id").distinct())
-            admitted = candidates.first_come(held.union(candidates.first_come(arrived, quota)).distinct(), quota)
-            displaced = held.join(admitted, "application_id", "left_anti")
-            changes = admitted.withColumn(IS_ABSENT, F.lit(False)).union(displaced.withColumn(IS_ABSENT, F.lit(True)))
-            table.upsert(changes, batch_no)
+            table.upsert(candidates.admission_changes(held, arrived, quota), batch_no)
 
         run.write("admitted_candidates", valid, admit)
     return table.read()

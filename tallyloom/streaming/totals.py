@@ -36,8 +36,10 @@ def keep_totals(
         if table.has_batch(batch_no):
             return
         added = totals_of(payments)
-        parts = table.read(among=added.select(key)).select(*added.columns).union(added)
-        totals = parts.groupBy(key).agg(*(F.sum(total).cast(types[total]).alias(total) for total in sums))
+        held = table.read(among=added.select(key)).select(key, F.struct(*sums).alias("held"))
+        totals = added.join(held, key, "left").select(
+            key, *((F.col(total) + F.zeroifnull(f"held.{total}")).cast(types[total]).alias(total) for total in sums)
+        )
         table.upsert(complete(totals), batch_no)
 
     def add(batch: DataFrame, batch_no: int) -> None:

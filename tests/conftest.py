@@ -22,12 +22,16 @@ def spark():
 
 @pytest.fixture(scope="session")
 def spread_spark(spark):
-    """A session that treats small tables like large ones: it never broadcasts and never merges partitions."""
+    """A session that treats small tables like large ones: it never broadcasts and never merges partitions.
+
+    It also departs from the settings of ``build_session``, on which no result may depend.
+    """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    session.conf.set("spark.sql.unionOutputPartitioning", "true")
     return session
 
 

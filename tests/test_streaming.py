@@ -49,7 +49,7 @@ class GrowingInput:
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_that_stopped_after_storing_a_batch_resumes_exactly(spark, tmp_path, output_dir, monkeypatch, name):
+def test_a_stream_resumes_after_storing_an_uncommitted_batch(spread_spark, tmp_path, output_dir, monkeypatch, name):
     write = StreamRun.write
 
     def write_and_stop_in_second_batch(run, output, rows, store):
@@ -64,9 +64,9 @@ def test_a_stream_that_stopped_after_storing_a_batch_resumes_exactly(spark, tmp_
     source.deliver(0, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(StreamRun, "write", write_and_stop_in_second_batch)
-        JOBS[name](spark, source.folder, output_dir)
+        JOBS[name](spread_spark, source.folder, output_dir)
     source.deliver(2)
-    result = JOBS[name](spark, source.folder, output_dir)
+    result = JOBS[name](spread_spark, source.folder, output_dir)
     assert_same_table(result.toArrow(), run_sql(source.folder, expected_sql(name)))
 
 
@@ -91,14 +91,13 @@ def test_a_single_file_is_replayed_in_batches_and_invalid_rows_are_kept(spark, a
 def test_a_following_stream_takes_up_files_as_they_arrive(spark, tmp_path, output_dir):
     source = GrowingInput(tmp_path, "card_transactions")
     table = StoredTable(spark, Path(output_dir, "first_purchases"))
-    source.deliver(0)
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(JOBS["stream_first_purchases"], spark, source.folder, output_dir, follow=True)
         while not spark.streams.active and not job.done():
             time.sleep(0.1)
         [query] = spark.streams.active
         try:
-            for arrivals in [(), (1, 2)]:
+            for arrivals in [(0,), (1, 2)]:
                 source.deliver(*arrivals)
                 query.processAllAvailable()
                 expected = run_sql(source.folder, expected_sql("stream_first_purchases"))
@@ -106,6 +105,7 @@ def test_a_following_stream_takes_up_files_as_they_arrive(spark, tmp_path, outpu
         finally:
             query.stop()
     assert job.result().count() == expected.num_rows
+    assert any(Path(output_dir, "checkpoints").rglob("*.changelog"))
 
 
 def test_a_table_whose_checkpoint_is_gone_is_not_continued(spark, awkward_dir, output_dir):
