@@ -1,7 +1,8 @@
 WITH checked AS (
     SELECT file_name, line_no, f, coalesce(
         len(f) = 19 AND f[1] IS NOT NULL
-        AND (f[4] IS NULL OR (strftime(try_cast(f[4] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = f[4] AND f[4] >= '0001'))
+        AND (f[4] IS NULL OR (strftime(try_cast(f[4] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = f[4]
+                              AND length(f[4]) = 19 AND f[4] >= '0001'))
         AND coalesce(f[6], '0') IN ('0', '1') AND coalesce(f[17], '0') IN ('0', '1')
         AND (f[8] IS NULL OR (regexp_full_match(f[8], '[+-]?\d+') AND try_cast(f[8] AS BIGINT) IS NOT NULL))
         AND list_bool_and(list_transform([f[5], f[11], f[12], f[13]], lambda x: x IS NULL OR (

@@ -1,12 +1,15 @@
 """Revenue and activity over time, users and countries. ``transactions`` has one row per payment."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import day_name, day_number, month_start
 from tallyloom.functions.numbers import money_total, unrounded_mean
 from tallyloom.operators.distributions import kernel_density, with_intensity
-from tallyloom.operators.quantiles import QUARTILES, box_stats
+from tallyloom.operators.joins import attach
+from tallyloom.operators.quantiles import QUARTILES, box_stats, quantiles
 from tallyloom.operators.ranking import top_rows, with_cumulative_share
 from tallyloom.session import materialize
 
@@ -15,6 +18,7 @@ DENSITY_POINTS = 100
 NEGLIGIBLE_DENSITY = 1e-12
 QUANTILE_RANK_ERROR = 0.002
 
+_LARGEST_IN_A_DOUBLE = Decimal("9999999999999.99")
 _MONTHS = range(1, 13)
 _HOUR_AND_OUTCOME = ("paid_hour", "declined")
 
@@ -91,20 +95,22 @@ def amount_density_by_hour(transactions: DataFrame, points: int = DENSITY_POINTS
 def estimated_quartiles(transactions: DataFrame, rank_error: float = QUANTILE_RANK_ERROR) -> DataFrame:
     """Each seller's quartiles of amount, from a summary of bounded size.
 
-    An estimate is one of the seller's own amounts, to 15 digits, and its rank is off by at most ``rank_error``
-    of their number.
+    An estimate is one of the seller's own amounts, and its rank is off by at most ``rank_error`` of their number.
+    The summary holds doubles, so the rare seller with an amount too long for one gets exact quartiles instead.
     """
-    shares = [float(share) for share in QUARTILES.values()]
-    summaries = (
-        transactions.where(F.col("company_id").isNotNull() & F.col("amount").isNotNull())
-        .groupBy("company_id")
-        .agg(
-            F.count("*").alias("amount_count"),
-            F.percentile_approx("amount", shares, round(1 / rank_error)).alias("quartiles"),
-        )
+    amount = F.col("amount")
+    sales = transactions.where(F.col("company_id").isNotNull() & amount.isNotNull())
+    summaries = sales.groupBy("company_id").agg(
+        F.count("*").alias("amount_count"),
+        F.percentile_approx(amount, list(map(float, QUARTILES.values())), round(1 / rank_error)).alias("quartiles"),
     )
     quartiles = [F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
-    return summaries.select("company_id", "amount_count", *quartiles)
+    estimates = summaries.select("company_id", "amount_count", *quartiles)
+    too_long = sales.where(~amount.between(-_LARGEST_IN_A_DOUBLE, _LARGEST_IN_A_DOUBLE)).select("company_id").distinct()
+    if too_long.isEmpty():
+        return estimates
+    exact = quantiles(attach(sales, too_long, ["company_id"], "left_semi"), "amount", ["company_id"], interpolate=False)
+    return estimates.join(too_long, "company_id", "left_anti").union(exact)
 
 
 def _dated(transactions: DataFrame) -> DataFrame:

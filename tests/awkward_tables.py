@@ -281,6 +281,7 @@ LINES = [
         payment_line("open", channel='"web'),
         payment_line("after-quote", channel='"web"x'),
         *(payment_line("time", paid_at=text) for text in ("2023-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00")),
+        payment_line("year", paid_at="20240-01-01 00:00:00"),
         *(payment_line("money", amount=text) for text in ("1.234", "1e2", " 1", "1" * 17, ".")),
         *(payment_line("number", lat=text) for text in ("NaN", "1d", "1e2")),
         payment_line("flag", declined="true"),

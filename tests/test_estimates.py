@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.cli import JOBS
 from tallyloom.expected_sql import expected_sql
 from tallyloom.operators.sketches import frequent_values
-from tests.support import rows_of, run_sql
+from tests.awkward_tables import payment
+from tests.support import rows_of, run_sql, write_inputs
 
 
 @pytest.fixture(params=["sf0.1", "awkward_dir", "empty_dir"])
@@ -45,6 +47,13 @@ def test_amount_quartiles(spark, input_dir):
             assert first - slack <= share * count <= last + slack
 
 
+def test_quartiles_keep_every_digit_of_a_very_long_amount(spark, tmp_path):
+    amounts = {"c1": "9999999999999999.99", "c2": "-1234567890123456.78", "c3": "0.10"}
+    payments = [payment(company, company, amount=amount) for company, amount in amounts.items()]
+    estimates = JOBS["approx_amount_quartiles"](spark, write_inputs(tmp_path, card_transactions=payments))
+    assert rows_of(estimates) == [(company, 1, *[Decimal(amount)] * 3) for company, amount in amounts.items()]
+
+
 def test_quick_profile(spark, input_dir):
     columns = run_sql(input_dir, "FROM card_transactions").to_pydict()
     profile = JOBS["approx_transactions_profile"](spark, input_dir).collect()
