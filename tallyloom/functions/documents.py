@@ -1,58 +1,86 @@
-"""Reading typed values out of parsed JSON documents (``variant`` columns).
+"""Checking and reading JSON text.
 
-A value of the wrong type is null on its own and does not spoil its neighbours, as it would with ``from_json``.
+Spark's ``variant`` type is avoided on purpose: in Spark 4.1 it decodes strings with the JVM's default character
+set, which garbles accents on executors that have no UTF-8 locale.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from tallyloom.functions.columns import look_up
 
-# The JSON type of a value by the first character of its text. Anything else starts a number.
-_TYPE_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+JSON_OBJECT, JSON_ARRAY, JSON_OBJECT_OR_ARRAY = r"\{", r"\[", r"[{\[]"
+
+# The schema for an object whose names are not known: each member's value as text.
+MEMBERS = MapType(StringType(), StringType())
+
+_MISFIT = "_misfit"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+    "maxStringLen": str(2**31 - 1),
 }
+_TEXTS = ArrayType(StringType())
+_END_OF_DOCUMENT = "end of document"
+
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_NAME_OR_STRING = rf'("{_INSIDE_QUOTES}"(?=\s*+:))|("){_INSIDE_QUOTES}(")'
+_OBJECT_IN_A_STRING_ELEMENT = rf'([\[,]\s*+)"(?: |\\[ntr])*+\{{{_INSIDE_QUOTES}"(?=\s*+[,\]])'
 
+# The type of a value in an outline by its first character. Anything else starts a number.
+_TYPE_BY_FIRST_CHARACTER = {"": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
-def value_at(document: Column, path: str) -> Column:
-    """The JSON value at a path such as ``$.result.resources[0]``; null if there is none."""
-    return F.try_variant_get(document, path, "variant")
 
+def is_complete(text: Column, shape: str) -> Column:
+    """Whether ``text`` is one complete, valid JSON value of that ``shape`` and nothing more."""
+    # Spark stops reading after the first value. With a known second one behind it, leftovers make the parse fail.
+    followed = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_DOCUMENT}"]'))
+    return text.rlike(rf"\A\s*+{shape}") & (F.get(read_as(followed, _TEXTS), 1) == _END_OF_DOCUMENT)
 
-def elements_at(document: Column, path: str = "$") -> Column:
-    """The elements of the array at ``path``; null if there is no array."""
-    return F.try_variant_get(document, path, "array<variant>")
 
+def read_as(document: Column, schema: DataType) -> Column:
+    """A document with a declared schema. Fields that are missing or of another type are null, and others ignored."""
+    return F.from_json(document, schema, _STRICT_JSON)
 
-def members(document: Column) -> Column:
-    """The members of an object as a map from name to value; null for anything but an object."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+
+def records_at(document: Column, path: Sequence[str], schema: StructType | MapType) -> Column:
+    """The array under the nested names of ``path``, each element read as ``schema``; null if there is no array.
+
+    One stray element would make Spark give up on the whole array. A document that does not fit is therefore read
+    again element by element, so that only the stray one is lost.
+    """
+    rooted = ("root", *path)
+    whole = read_as(F.concat(F.lit('{"root":'), document, F.lit("}")), _nested(rooted, schema).add(_MISFIT, "string"))
+    # A string element comes out without its quotes, so one that holds the text of an object would pass for a record.
+    guarded = F.regexp_replace(document, _OBJECT_IN_A_STRING_ELEMENT, "$1null")
+    elements = _descend(read_as(guarded, _nested(path, StringType())), path)
+    one_by_one = F.transform(elements, lambda element: read_as(element, schema))
+
+    def records(parsed: Column) -> Column:
+        return F.when(parsed[_MISFIT].isNull(), _descend(parsed, rooted)).otherwise(one_by_one)
+
+    return F.transform(F.array(whole), records)[0]
+
+
+def outline(document: Column) -> Column:
+    """The document with every string value emptied. Read as text, its values no longer look like other types."""
+    return F.regexp_replace(document, _NAME_OR_STRING, "$1$2$3")
 
 
 def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``number`` or ``null``; SQL null for an absent value."""
-    first_character = F.substring(F.to_json(value), 1, 1)
-    kind = F.coalesce(look_up(first_character, _TYPE_BY_FIRST_CHARACTER), F.lit("number"))
-    return F.when(value.isNotNull(), kind)
+    """``object``, ``array``, ``string``, ``boolean`` or ``number``, for the text of a value in an ``outline``."""
+    kind = look_up(F.substring(value, 1, 1), _TYPE_BY_FIRST_CHARACTER)
+    return F.when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
 
 
-def read_as(value: Column, schema: DataType) -> Column:
-    """A JSON value with a declared schema. Missing fields are null and further fields are ignored.
+def _nested(path: Sequence[str], element: DataType) -> DataType:
+    return reduce(lambda inner, name: StructType().add(name, inner), reversed(path), ArrayType(element))
 
-    A bigint must be a JSON integer: neither ``"7"`` nor ``7.5`` is taken for one.
-    """
-    match schema:
-        case StructType():
-            fields = [read_as(value_at(value, f"$['{f.name}']"), f.dataType).alias(f.name) for f in schema]
-            return F.struct(*fields)
-        case ArrayType():
-            return F.transform(elements_at(value), lambda element: read_as(element, schema.elementType))
-        case LongType():
-            return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(schema))
-    return value.try_cast(schema)
+
+def _descend(value: Column, path: Sequence[str]) -> Column:
+    return reduce(lambda outer, name: outer[name], path, value)

@@ -1,6 +1,6 @@
 """Turning a text column into records: delimited lines and JSON documents."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,10 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.columns import all_of, evaluated_once, holds, named
 from tallyloom.functions.delimited import split_quoted
-from tallyloom.functions.documents import value_at
+from tallyloom.functions.documents import is_complete
 from tallyloom.functions.parsing import parse_as
 from tallyloom.functions.text import empty_as_null
 
-JSON_OBJECT, JSON_ARRAY, JSON_OBJECT_OR_ARRAY = r"\{", r"\[", r"[{\[]"
-
-_END_OF_DOCUMENT = "end of document"
-
 
 def parse_declared(
     lines: DataFrame,
@@ -42,16 +38,18 @@ def parse_declared(
 
 
 def with_document(frame: DataFrame, text: str, shape: str, name: str = "document") -> DataFrame:
-    """Add the JSON in column ``text`` as a variant; null unless it is complete, valid and of that ``shape``.
+    """Add the column ``text`` again as ``name``, null unless it is complete, valid JSON of that ``shape``."""
+    return frame.withColumn(name, evaluated_once(F.when(is_complete(named(text), shape), named(text))))
+
 
-    Of repeated names in one object the last counts. Spark allows that only through a session setting,
-    which this function turns on.
+def explode_members(frame: DataFrame, members: str, keep: Sequence[str]) -> DataFrame:
+    """One row per entry of a JSON object read as a map: ``keep``, ``name`` and ``value``.
+
+    Of repeated names in one object the last counts.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first JSON value. With a known second value behind it, anything left
-    # over in the text makes the parse fail.
-    followed = F.concat(F.lit("["), named(text), F.lit(f',"{_END_OF_DOCUMENT}"]'))
-    parsed = frame.withColumn("_pair", F.when(named(text).rlike(rf"\A\s*+{shape}"), F.try_parse_json(followed)))
-    is_complete = F.try_variant_get("_pair", "$[1]", "string") == _END_OF_DOCUMENT
-    document = F.when(is_complete, value_at(F.col("_pair"), "$[0]"))
-    return parsed.withColumn(name, evaluated_once(document)).drop("_pair")
+    names = F.map_keys(members)
+    entries = frame.withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names)).select(
+        *keep, members, "has_repeats", F.posexplode(members).alias("index", "name", "value")
+    )
+    comes_again = F.array_contains(F.slice(names, F.col("index") + 2, F.size(names)), F.col("name"))
+    return entries.where(~(F.col("has_repeats") & comes_again)).select(*keep, "name", "value")

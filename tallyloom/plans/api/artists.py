@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.documents import read_as, value_at
+from tallyloom.functions.documents import JSON_OBJECT, read_as, records_at
 from tallyloom.operators.changes import update_where
-from tallyloom.operators.records import JSON_OBJECT, with_document
+from tallyloom.operators.records import with_document
 from tallyloom.plans.api import responses
 from tallyloom.sources.schemas import BIGINT, TEXT, record
 
+SEARCH = record(count=BIGINT)
+ARTISTS_PATH = ("artists",)
 ARTIST = record(id=TEXT, name=TEXT, type=TEXT, score=BIGINT, area=record(name=TEXT))
 
 
@@ -19,7 +21,7 @@ def searches(calls: DataFrame) -> DataFrame:
 
 def found_artists(calls: DataFrame) -> DataFrame:
     """One row per search and artist found."""
-    found = responses.records(searches(calls), "$.artists", ARTIST, "call_id", "call_target")
+    found = responses.records(searches(calls), ARTISTS_PATH, ARTIST, "call_id", "call_target")
     return found.select(
         "call_id",
         "item_no",
@@ -43,8 +45,8 @@ def search_summaries(calls: DataFrame) -> DataFrame:
             "call_id",
             F.col("call_target").alias("search_word"),
             "status_code",
-            read_as(value_at(document, "$.count"), BIGINT).alias("total_hits"),
-            read_as(value_at(document, "$.artists[0].name"), TEXT).alias("first_artist"),
+            read_as(document, SEARCH)["count"].alias("total_hits"),
+            F.get(records_at(document, ARTISTS_PATH, ARTIST), 0)["name"].alias("first_artist"),
         )
         .distinct()
     )

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.documents import elements_at, json_type, members
-from tallyloom.operators.records import JSON_OBJECT_OR_ARRAY, with_document
-from tallyloom.plans.api import responses
+from tallyloom.functions.documents import JSON_OBJECT_OR_ARRAY, MEMBERS, json_type, outline, records_at
+from tallyloom.operators.records import explode_members, with_document
+from tallyloom.plans.api import artists, open_data, responses
 
 # Where the responses of each endpoint keep their array of records.
 RECORD_PATHS = {
-    "posts": "$",
-    "users": "$",
-    "todos": "$",
-    "artist": "$.artists",
-    "datastore_search": "$.result.records",
+    "posts": (),
+    "users": (),
+    "todos": (),
+    "artist": artists.ARTISTS_PATH,
+    "datastore_search": open_data.RECORDS_PATH,
 }
 
 
@@ -27,7 +27,7 @@ def response_health(calls: DataFrame) -> DataFrame:
         "call_id",
         *keys,
         document.isNull().alias("is_unreadable"),
-        F.coalesce(F.array_size(elements_at(document)), F.lit(0)).alias("records"),
+        F.coalesce(F.json_array_length(document), F.lit(0)).alias("records"),
     )
     return (
         measured.distinct()
@@ -44,18 +44,15 @@ def field_inventory(calls: DataFrame) -> DataFrame:
     """Every field found directly in a record, however rare: how often it is present and filled, and its type."""
     records = F.coalesce(
         *(
-            F.when(F.col("endpoint") == endpoint, elements_at(F.col("document"), path))
+            F.when(F.col("endpoint") == endpoint, records_at(outline(F.col("document")), path, MEMBERS))
             for endpoint, path in RECORD_PATHS.items()
         )
     )
-    fields = (
-        with_document(responses.bodies(calls, *RECORD_PATHS), "response_body", JSON_OBJECT_OR_ARRAY)
-        .select("endpoint", F.explode(records).alias("record"))
-        .select("endpoint", F.explode(members(F.col("record"))).alias("field_name", "value"))
-        .withColumn("kind", F.nullif(json_type(F.col("value")), F.lit("null")))
-    )
-    return fields.groupBy("endpoint", "field_name").agg(
-        F.count("*").alias("present"),
-        F.count("kind").alias("filled"),
-        F.when(F.min("kind") != F.max("kind"), "mixed").otherwise(F.min("kind")).alias("json_type"),
+    documents = with_document(responses.bodies(calls, *RECORD_PATHS), "response_body", JSON_OBJECT_OR_ARRAY)
+    fields = explode_members(documents.withColumn("record", F.explode(records)), "record", keep=["endpoint"])
+    kinds = fields.groupBy("endpoint", "name", json_type(F.col("value")).alias("kind")).count()
+    return kinds.groupBy("endpoint", F.col("name").alias("field_name")).agg(
+        F.sum("count").alias("present"),
+        F.sum(F.when(F.col("kind").isNull(), 0).otherwise(F.col("count"))).alias("filled"),
+        F.when(F.count("kind") > 1, "mixed").otherwise(F.max("kind")).alias("json_type"),
     )

@@ -4,38 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import holds
-from tallyloom.functions.documents import elements_at, read_as, value_at
+from tallyloom.functions.documents import JSON_OBJECT, read_as, records_at
 from tallyloom.functions.text import empty_as_null, fold_ascii_case
 from tallyloom.operators.deduplication import last_per_key
 from tallyloom.operators.joins import attach
-from tallyloom.operators.records import JSON_OBJECT
 from tallyloom.plans.api import responses
 from tallyloom.session import materialize
 from tallyloom.sources.schemas import BIGINT, TEXT, record
 
+SEARCH_RESULTS_PATH = ("result", "results")
+RESOURCES_PATH = ("result", "resources")
+RECORDS_PATH = ("result", "records")
+
+SEARCH = record(result=record(count=BIGINT))
 SEARCH_RESULT = record(title=TEXT)
 RESOURCE = record(id=TEXT, name=TEXT, format=TEXT)
 INCIDENT = record(_id=BIGINT, district=TEXT, street=TEXT, occurred_on=TEXT, injured=BIGINT)
+
 USABLE_FORMATS = ("csv", "json")
 
 
 def search_results(calls: DataFrame) -> DataFrame:
     """One row per catalog search and dataset found, with the search's total number of hits."""
     searches = responses.answered(calls, "package_search", JSON_OBJECT).withColumn(
-        "total_hits", read_as(value_at(F.col("document"), "$.result.count"), BIGINT)
+        "total_hits", read_as(F.col("document"), SEARCH)["result"]["count"]
     )
-    return responses.records(searches, "$.result.results", SEARCH_RESULT, "call_id", "total_hits")
+    return responses.records(searches, SEARCH_RESULTS_PATH, SEARCH_RESULT, "call_id", "total_hits")
 
 
 def first_resources(calls: DataFrame) -> DataFrame:
     """From each dataset's last readable catalog entry: its first resource, and whether that is ``usable``."""
-    document = F.col("document")
     entries = responses.answered(calls, "package_show", JSON_OBJECT).dropna(subset=["call_target", "document"])
-    described = entries.select(
+    described = entries.withColumn("resources", records_at(F.col("document"), RESOURCES_PATH, RESOURCE)).select(
         F.col("call_target").alias("dataset_id"),
         "call_id",
-        F.coalesce(F.array_size(elements_at(document, "$.result.resources")), F.lit(0)).alias("resource_count"),
-        read_as(value_at(document, "$.result.resources[0]"), RESOURCE).alias("resource"),
+        F.coalesce(F.array_size("resources"), F.lit(0)).alias("resource_count"),
+        F.get("resources", 0).alias("resource"),
     )
     usable = F.col("resource.id").isNotNull() & fold_ascii_case(F.col("resource.format")).isin(*USABLE_FORMATS)
     return last_per_key(described, ["dataset_id"], ["call_id"]).select(
@@ -50,7 +54,7 @@ def dataset_records(calls: DataFrame) -> DataFrame:
     """The records of every usable first resource. Where pages overlap, the last fetch of a record wins."""
     datasets = materialize(first_resources(calls).where("usable").select("dataset_id", "resource_id"), "datasets")
     pages = responses.answered(calls, "datastore_search", JSON_OBJECT).withColumnRenamed("call_target", "resource_id")
-    fetched = responses.records(pages, "$.result.records", INCIDENT, "resource_id", "call_id")
+    fetched = responses.records(pages, RECORDS_PATH, INCIDENT, "resource_id", "call_id")
     latest = last_per_key(fetched.where(F.col("_id").isNotNull()), ["resource_id", "_id"], ["call_id", "item_no"])
     return attach(latest, datasets, ["resource_id"], "inner").select(
         "dataset_id",

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import first_failed, holds
-from tallyloom.functions.documents import read_as, value_at
+from tallyloom.functions.documents import JSON_ARRAY, JSON_OBJECT, read_as
 from tallyloom.functions.parsing import cast_if_matches
-from tallyloom.operators.records import JSON_ARRAY, JSON_OBJECT, with_document
+from tallyloom.operators.records import with_document
 from tallyloom.plans.api import responses
 from tallyloom.sources.schemas import BIGINT, TEXT, record
 
@@ -44,7 +44,7 @@ def logged_changes(calls: DataFrame) -> DataFrame:
     ).withColumn("response_body", F.when(method == "POST", F.col("response_body")))
     parsed = with_document(succeeded, "request_body", JSON_OBJECT, "request")
     parsed = with_document(parsed, "response_body", JSON_OBJECT, "response")
-    created_id = read_as(value_at(F.col("response"), "$.id"), BIGINT)
+    created_id = read_as(F.col("response"), record(id=BIGINT))["id"]
     post_id = F.when(method == "POST", created_id).otherwise(cast_if_matches(F.col("call_target"), r"\d++", BIGINT))
     skip_reason = first_failed(
         {"no_id": F.col("post_id").isNotNull(), "unreadable_body": (method == "DELETE") | F.col("request").isNotNull()}

@@ -1,12 +1,14 @@
 """Picking responses out of the call log. An entry of the log may be repeated, always as an exact copy."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.documents import elements_at, read_as
+from tallyloom.functions.documents import JSON_ARRAY, records_at
 from tallyloom.operators.deduplication import last_per_key
-from tallyloom.operators.records import JSON_ARRAY, with_document
+from tallyloom.operators.records import with_document
 
 HTTP_OK = 200
 
@@ -41,11 +43,11 @@ def unreadable(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("document").isNull()).drop("document")
 
 
-def records(responses: DataFrame, path: str, schema: StructType, *keep: str) -> DataFrame:
+def records(responses: DataFrame, path: Sequence[str], schema: StructType, *keep: str) -> DataFrame:
     """One row per element of the array at ``path``: ``keep``, ``item_no`` from 1 and the declared fields."""
-    elements = responses.select(*keep, F.posexplode(elements_at(F.col("document"), path)).alias("index", "element"))
-    typed = elements.withColumns({"item_no": F.col("index") + 1, "record": read_as(F.col("element"), schema)})
-    return typed.select(*keep, "item_no", "record.*")
+    each_record = F.posexplode(records_at(F.col("document"), path, schema)).alias("index", "record")
+    typed = responses.select(*keep, each_record)
+    return typed.select(*keep, (F.col("index") + 1).alias("item_no"), "record.*")
 
 
 def last_listed(calls: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
@@ -56,4 +58,4 @@ def last_listed(calls: DataFrame, endpoint: str, schema: StructType) -> DataFram
 
 def listed(calls: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
     """Every listed record that has an integer ``id``, with the ``call_id`` and ``item_no`` at which it stood."""
-    return records(answered(calls, endpoint, JSON_ARRAY), "$", schema, "call_id").where(F.col("id").isNotNull())
+    return records(answered(calls, endpoint, JSON_ARRAY), (), schema, "call_id").where(F.col("id").isNotNull())

@@ -48,9 +48,9 @@ FILLS = (
 )
 
 
-def clean(forms: DataFrame) -> DataFrame:
+def clean(forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
     """The whole cleaning: repair texts, keep one form per person, read the salaries and fill the gaps."""
-    return fill_gaps(reported_answers(kept_forms(forms)), FILLS)
+    return fill_gaps(reported_answers(kept_forms(forms, decimal_mark)), FILLS)
 
 
 def repair_texts(forms: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def rejection() -> Column:
     return first_failed({**present, "junk": F.col("first_name") != JUNK_NAME})
 
 
-def kept_forms(forms: DataFrame) -> DataFrame:
+def kept_forms(forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
     """The last repaired form of each person, with its ``salary`` and number of ``versions``, as a stored table."""
-    latest = last_per_key(_usable(forms), IDENTITY, ["row_id"], versions=F.count("*"))
-    return materialize(parse_salaries(latest).drop("status"), "kept-forms")
+    latest = last_per_key(_usable(over_all_cores(forms, "row_id")), IDENTITY, ["row_id"], versions=F.count("*"))
+    return materialize(parse_salaries(latest, decimal_mark).drop("status"), "kept-forms")
 
 
 def removed_forms(forms: DataFrame, kept: DataFrame) -> DataFrame:
@@ -157,4 +157,4 @@ def filling_report(reported: DataFrame, filled: DataFrame) -> DataFrame:
 
 def _usable(forms: DataFrame) -> DataFrame:
     # Repair neither makes nor removes a null or a junk name, so the cheap filter can come first.
-    return repair_texts(without_nan(over_all_cores(delete_where(forms, rejection().isNotNull()), "row_id")))
+    return repair_texts(without_nan(delete_where(forms, rejection().isNotNull())))

@@ -81,12 +81,15 @@ def survey_resolve_duplicates(spark: SparkSession, input_dir: str, output_dir: s
     return decisions.union(cleaning.removed_forms(forms, kept).select(*decisions.columns))
 
 
-def survey_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_clean(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, decimal_mark: str | None = None
+) -> DataFrame:
     """Turn the submitted forms into the table ``survey_clean``, with one row per employee and gaps filled.
 
-    Also writes ``removed_forms``, ``cleaning_row_counts`` and ``cleaning_null_counts``.
+    Also writes ``removed_forms``, ``cleaning_row_counts`` and ``cleaning_null_counts``. Salaries are read as
+    whole numbers unless ``decimal_mark`` names the character before their cents.
     """
-    return _store_clean(Outputs(spark, output_dir), read_forms(spark, input_dir))
+    return _store_clean(Outputs(spark, output_dir), read_forms(spark, input_dir), decimal_mark)
 
 
 def filled_values(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -221,9 +224,9 @@ def _read_rated(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
     return raises.with_raises(enrichment.enrich(read_reported(spark, input_dir), cities, as_of), policies)
 
 
-def _store_clean(outputs: Outputs, forms: DataFrame) -> DataFrame:
+def _store_clean(outputs: Outputs, forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
     """The clean table is published last, so where it exists its accounts do too."""
-    kept = cleaning.kept_forms(forms)
+    kept = cleaning.kept_forms(forms, decimal_mark)
     reported = cleaning.reported_answers(kept)
 
     def account_for(clean: DataFrame) -> None:

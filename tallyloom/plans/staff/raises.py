@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyloom.functions.documents import json_type, members
+from tallyloom.functions.documents import JSON_OBJECT, MEMBERS, json_type, outline, read_as
 from tallyloom.functions.numbers import band_from, band_up_to
 from tallyloom.operators.joins import attach
 from tallyloom.operators.profiling import null_causes
 from tallyloom.operators.quantiles import quantile_edges
-from tallyloom.operators.records import JSON_OBJECT, with_document
+from tallyloom.operators.records import explode_members, with_document
 from tallyloom.session import materialize
 
 RATE = DecimalType(12, 6)
@@ -42,13 +42,12 @@ RAISE_COLUMNS = ("row_id", "age_band", "cost_level", *RATE_SOURCES, "total_rate"
 
 def policy_rates(policies: DataFrame) -> DataFrame:
     """One row per year, section and key whose value is a number. Anything else in a document is ignored."""
-    return (
-        _parsed(policies)
-        .select("policy_year", F.explode(members(F.col("document"))).alias("section", "rates"))
-        .select("policy_year", "section", F.explode(members(F.col("rates"))).alias("rate_key", "rate"))
-        .where(json_type(F.col("rate")) == "number")
-        .withColumn("rate", F.col("rate").try_cast(RATE))
-    )
+    value = F.col("value")
+    documents = _parsed(policies).withColumn("sections", read_as(outline(F.col("document")), MEMBERS))
+    sections = explode_members(documents, "sections", keep=["policy_year"]).where(json_type(value) == "object")
+    rates = sections.select("policy_year", F.col("name").alias("section"), read_as(value, MEMBERS).alias("rates"))
+    numbers = explode_members(rates, "rates", keep=["policy_year", "section"]).where(json_type(value) == "number")
+    return numbers.select("policy_year", "section", F.col("name").alias("rate_key"), value.try_cast(RATE).alias("rate"))
 
 
 def unreadable_policies(policies: DataFrame) -> DataFrame:

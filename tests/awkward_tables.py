@@ -245,6 +245,10 @@ CALLS = [
     call(23, "GET", "todos", [{"id": 1, "completed": True, "gap": None}, {}]),
     call(24, "GET", "todos", "42"),
     call(25, "GET", "todos", ""),
+    call(26, "GET", "posts", ['{"id": 30}', ' \n{"id": 31}', [{"id": 32}], {"id": 33, "title": '{,"{🙂', "éra": "7"}]),
+    call(27, "GET", "posts", '[{"id": 34, "title": "bad \\x escape"}]'),
+    call(28, "GET", "posts", '[{"id": 35, "title": "raw\nbreak"}]'),
+    call(29, "GET", "posts", [{"userId": {"id": 1}, "title": "", "id": 36}]),
     *[call(30, "GET", "artist", {"count": 2, "artists": [None, {"name": "B", "area": {"name": "Z"}}, 5]}, "b")] * 2,
     call(31, "GET", "artist", {"count": 0, "artists": []}, "none"),
     call(32, "GET", "artist", '{"count": 7, "artists": [{"name": "Cut"}'),

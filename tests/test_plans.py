@@ -39,8 +39,8 @@ def test_filters_reach_the_scan(spark, small_dir, plan_of, name, pushed):
 
 
 @pytest.mark.parametrize("name", ["api_response_audit", "api_field_inventory", "catalog_first_resource"])
-def test_a_json_body_is_parsed_once(spark, small_dir, plan_of, name):
-    assert plan_of(JOBS[name](spark, small_dir)).count("parseJson") == 1
+def test_a_json_body_is_checked_once(spark, small_dir, plan_of, name):
+    assert plan_of(JOBS[name](spark, small_dir)).count(',"end of document"]') == 1
 
 
 def test_a_crowded_vacancy_is_cut_down_before_the_shuffle(spark, small_dir, plan_of):

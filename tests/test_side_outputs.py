@@ -19,6 +19,10 @@ def test_cleaning_accounts_for_every_form_and_every_gap(spark, awkward_dir, outp
     assert salary_gaps.nulls_before - 1 == salary_gaps.nulls_after == clean.where("salary IS NULL").count()
 
 
+def test_cleaning_reads_cents_when_told_the_decimal_mark(spark, awkward_dir):
+    assert JOBS["survey_clean"](spark, awkward_dir, decimal_mark=",").where("row_id = 10").first().salary == 1800.5
+
+
 def test_people_who_share_an_id_are_listed_for_review(spark, awkward_dir, output_dir):
     JOBS["survey_resolve_duplicates"](spark, awkward_dir, output_dir)
     assert rows_of(stored(spark, output_dir, "shared_ids").select("first_name")) == [("Núria",), ("Élise",)]
@@ -73,7 +77,7 @@ def test_unreadable_json_is_kept(spark, awkward_dir, output_dir):
         return [row[0] for row in rows_of(stored(spark, output_dir, table))]
 
     assert first_column("unreadable_policies") == [2020, 2021, 2022]
-    assert first_column("unreadable_listings") == [4, 5, 6, 7]
+    assert first_column("unreadable_listings") == [4, 5, 6, 7, 27, 28]
     assert first_column("skipped_post_changes") == [17, 18, 19]
     assert first_column("unreadable_artist_searches") == [32]
 
