@@ -24,10 +24,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def flag_new_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def flag_new_keys(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """Add ``is_new`` to ``rows``: true if their key is not stored yet."""
-    known = materialize(stored.select(named(key)).join(rows.select(named(key)), key, "left_semi"), "known-keys")
-    flagged = rows.join(known.withColumn("is_new", F.lit(False)), key, "left").fillna({"is_new": True})
+    known = materialize(stored.select(*map(named, keys)).join(rows, list(keys), "left_semi"), "known-keys")
+    flagged = rows.join(known.withColumn("is_new", F.lit(False)), list(keys), "left").fillna({"is_new": True})
     return flagged.select(*map(named, rows.columns), "is_new")
 
 

@@ -120,13 +120,15 @@ def csv_table_import(
     separator: str = ",",
     charset: str = "utf-8",
     keep_as_text: Sequence[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Store ``<table>.csv``, a file or a folder, as a table with the names of its header and inferred types.
 
-    Spaces in the names become ``_``. The columns in ``keep_as_text`` are not taken for numbers.
+    Spaces in the names become ``_``. The columns in ``keep_as_text`` are not taken for numbers. Ask for
+    ``multiline`` only if fields hold line breaks, because each file is then read by a single task.
     """
     source = filesystem.join(input_dir, f"{table}.csv")
-    rows = CsvFormat(separator, charset).read_inferred(spark, source, keep_as_text)
+    rows = CsvFormat(separator, charset, multiline).read_inferred(spark, source, keep_as_text)
     return Outputs(spark, output_dir).table(table).replace(clean_column_names(rows))
 
 
@@ -245,13 +247,20 @@ def _open_facts(outputs: Outputs, input_dir: str) -> tuple[StoredTable, DataFram
 
 
 def _store_lines(outputs: Outputs, name: str, lines: DataFrame, schema: StructType) -> StoredTable:
-    """Add the loaded lines with a new key to a table, and keep all other lines beside it."""
+    """Add the loaded lines to a table and all others to its quarantine, leaving out what either holds already."""
     is_loaded = F.col("status") == files.LOADED
-    outputs.table(f"{name}_rejected_lines").replace(lines.where(~is_loaded).select(*LINE_COLUMNS, "status"))
-    table, rows = outputs.table(name), lines.where(is_loaded).select(*schema.names)
+    table, quarantine = outputs.table(name), outputs.table(f"{name}_rejected_lines")
+    additions = [
+        (table, lines.where(is_loaded).select(*schema.names), schema.names[:1]),
+        (quarantine, lines.where(~is_loaded).select(*LINE_COLUMNS, "status"), LINE_COLUMNS),
+    ]
+    map_concurrently(outputs.spark, lambda addition: _add_new_rows(*addition), additions)
+    return table
+
+
+def _add_new_rows(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     if table.exists():
         stored = table.read()
-        table.append(rows_to_insert(stored, flag_new_keys(stored, materialize(rows, name), schema.names[0])))
+        table.append(rows_to_insert(stored, flag_new_keys(stored, materialize(rows, "additions"), *keys)))
     else:
         table.replace(rows)
-    return table

@@ -27,11 +27,13 @@ _CHARSETS = {
 class CsvFormat:
     """CSV with a header line and with double quotes doubled inside quoted fields.
 
-    ``charset`` may be any usual spelling of UTF-8, Latin-1 or ASCII. Empty text reads back as null.
+    ``charset`` may be any usual spelling of UTF-8, Latin-1 or ASCII. Empty text reads back as null. Without
+    ``multiline``, fields cannot hold line breaks, but a large file is read by many tasks.
     """
 
     separator: str = ","
     charset: str = "utf-8"
+    multiline: bool = True
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write ``rows`` to a new folder, without a row index."""
@@ -48,14 +50,14 @@ class CsvFormat:
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """Read by position into ``schema``. A line that does not fit fails the read."""
         reader = spark.read.options(**self._options()).schema(schema)
-        return reader.csv(str(folder), multiLine=True, mode="FAILFAST")
+        return reader.csv(str(folder), mode="FAILFAST")
 
     def read_inferred(self, spark: SparkSession, folder: str, keep_as_text: Sequence[str] = ()) -> DataFrame:
         """Read with the names of the header and inferred types.
 
         Name in ``keep_as_text`` the columns that only look like numbers, such as postal codes.
         """
-        inferred = spark.read.options(**self._options()).csv(str(folder), multiLine=True, inferSchema=True)
+        inferred = spark.read.options(**self._options()).csv(str(folder), inferSchema=True)
         fields = [
             StructField(field.name, StringType()) if field.name in keep_as_text else field
             for field in inferred.schema
@@ -81,6 +83,7 @@ class CsvFormat:
             "header": True,
             "sep": self.separator,
             "encoding": encoding,
+            "multiLine": self.multiline,
             "escape": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,

@@ -1,5 +1,7 @@
 """The learned jobs against simple baselines on held-out rows."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -9,10 +11,34 @@ from tallyloom.operators.clustering import with_cluster
 from tallyloom.plans.payments import decline_model
 from tallyloom.plans.sales.products import CLUSTER_MEASURES
 from tallyloom.plans.staff import salary_model
-from tests.awkward_tables import FORMS, PAYMENTS, form
+from tests.awkward_tables import FORMS, PAYMENTS, form, payment
 from tests.support import frame, rows_of, run_sql, stored, write_inputs
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """The awkward rows among generated ones, in which kiosks and large amounts are declined and cities pay more."""
+    draw = random.Random(3)
+    payments, forms = [], []
+    for number in range(100, 3100):
+        device, amount = draw.choice(["kiosk", "mobile", None]), draw.choice([5, 50, 500])
+        declined = draw.random() < (0.3 if device == "kiosk" else 0.03) + amount / 2500
+        paid_at, channel = f"{draw.choice([2022, 2023, 2024])}-06-01 12:00:00", draw.choice(["web", "app"])
+        others = {"declined": declined, "device_type": device, "channel": channel}
+        payments.append(payment(f"p{number}", paid_at=paid_at, amount=str(amount), **others))
+        grade, city = draw.randrange(3), draw.randrange(6)
+        salary = (1500 + 500 * grade + 100 * city + draw.randrange(100)) * (100 if draw.random() < 0.001 else 1)
+        answers = {"job_group": f"G{grade}", "city": f"C{city}", "birth_month": draw.randint(1, 12)}
+        forms.append(form(number, monthly_salary=str(salary), **answers))
+    tables = {"card_transactions": PAYMENTS + payments, "staff_survey": FORMS + forms}
+    return write_inputs(tmp_path_factory.mktemp("planted"), **tables)
+
+
+@pytest.fixture(params=["planted_dir", "sample_dir"])
+def learnable_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def area_under_roc(outcomes, scores):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
@@ -22,10 +48,10 @@ def refuse_to_train(*arguments):
     raise AssertionError("The saved model should have been used")
 
 
-def test_decline_risk_beats_the_decline_rate_of_the_channel(spark, sample_dir, output_dir):
-    risks = JOBS["decline_risk_model"](spark, sample_dir, output_dir).toPandas()
+def test_decline_risk_beats_the_decline_rate_of_the_channel(spark, learnable_dir, output_dir):
+    risks = JOBS["decline_risk_model"](spark, learnable_dir, output_dir).toPandas()
     baseline = run_sql(
-        sample_dir,
+        learnable_dir,
         """SELECT transaction_id, avg(declined::INT) FILTER (paid_at < '2024-01-01')
                                       OVER (PARTITION BY channel, is_international) AS rate
            FROM (SELECT DISTINCT * FROM card_transactions) QUALIFY paid_at >= '2024-01-01'""",
@@ -60,9 +86,9 @@ def test_decline_risk_is_defined_without_any_history(spark, empty_dir, tmp_path)
     assert rows_of(JOBS["decline_risk_model"](spark, only_recent)) == [("t", None, 0.5)]
 
 
-def test_the_salary_model_beats_the_median_of_the_job(spark, sample_dir, output_dir):
-    predicted = JOBS["salary_imputation_model"](spark, sample_dir, output_dir).toPandas()
-    employees = run_sql(sample_dir, expected_sql("reported_answers")).to_pandas().merge(predicted, how="outer")
+def test_the_salary_model_beats_the_median_of_the_job(spark, learnable_dir, output_dir):
+    predicted = JOBS["salary_imputation_model"](spark, learnable_dir, output_dir).toPandas()
+    employees = run_sql(learnable_dir, expected_sql("reported_answers")).to_pandas().merge(predicted, how="outer")
     employees["salary"] = employees.salary.astype(float)
     assert len(employees) == len(predicted) and np.isfinite(employees.predicted_salary).all()
     assert (employees.groupby(["job_title", "job_group", "city"], dropna=False).predicted_salary.nunique() == 1).all()

@@ -47,6 +47,7 @@ def test_files_in_a_folder_give_the_same_result_as_the_table(spark, awkward_dir,
     [
         ("payments_csv_load", "card_transactions"),
         ("regional_users_load", "cardholders"),
+        ("regional_users_load", "cardholders_rejected_lines"),
         ("card_table_migration", "credit_cards"),
         ("transactions_append", "card_transactions"),
         ("transactions_upsert", "card_transactions"),
@@ -117,6 +118,7 @@ def test_a_dimension_loads_from_files_that_arrive_one_after_the_other(spark, emp
         (tmp_path / day / "products.csv").write_text("id,name,price\n" + lines)
         loaded = table_jobs.dimension_csv_load(spark, empty_dir, output_dir, table="products", folder=tmp_path / day)
     assert rows_of(loaded) == [(1, "Mug, blue", "$4"), (2, None, "$6")]
+    assert rows_of(stored(spark, output_dir, "products_rejected_lines").select("line_text")) == [("x,Bad,$1",)]
 
 
 def test_a_foreign_csv_file_is_imported_by_its_header(spark, tmp_path):
