@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import repeatable_sample
 from tallyloom.plans.payments import decline_model, reports
-from tallyloom.plans.payments.star_schema import read_dimensions
 from tallyloom.plans.report_runs import Report, ReportRun
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_deliveries, read_table, read_transactions
@@ -56,7 +55,7 @@ def average_amount_by_iban(
     spark: SparkSession, input_dir: str, *, company_name: str = reports.COMPANY_NAME
 ) -> DataFrame:
     """Give one company's mean payment per paying bank account, highest first."""
-    companies, cards = (read_table(spark, input_dir, name) for name in ("companies", "credit_cards"))
+    companies, cards = read_table(spark, input_dir, "companies"), _read_accounts(spark, input_dir)
     return reports.average_amount_by_iban(read_deliveries(spark, input_dir), companies, cards, company_name)
 
 
@@ -109,7 +108,8 @@ def payments_report_run(spark: SparkSession, input_dir: str, output_dir: str | N
 
     Starting the run again with the same ``output_dir`` redoes only the unfinished reports.
     """
-    companies, cardholders, cards = read_dimensions(spark, input_dir).values()
+    companies, cardholders = read_table(spark, input_dir, "companies"), read_table(spark, input_dir, "cardholders")
+    cards = _read_accounts(spark, input_dir)
     transactions = read_transactions(spark, input_dir, "card_id", "company_id", "user_id", "paid_at", "amount")
     run = ReportRun(spark, output_dir, job="payments_report_run", input_dir=input_dir)
     facts = run.shared("transactions", lambda: transactions)
@@ -153,3 +153,7 @@ def decline_risk_model(
     risks = outputs.table("decline_risk").replace(scored.select("transaction_id", "declined", "risk"))
     outputs.table("decline_risk_quality").replace(decline_model.quality(risks))
     return risks
+
+
+def _read_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "credit_cards", "card_id", "iban")

@@ -17,7 +17,7 @@ from tallyloom.operators.changes import delete_listed, flag_new_keys, rows_to_in
 from tallyloom.operators.integrity import ForeignKey, require_primary_key
 from tallyloom.operators.reshaping import clean_column_names, union_tagged
 from tallyloom.plans.payments import files, star_schema
-from tallyloom.plans.payments.star_schema import FACT_TABLE
+from tallyloom.plans.payments.star_schema import DIMENSION_KEYS, FACT_TABLE
 from tallyloom.session import map_concurrently, materialize
 from tallyloom.sources import filesystem
 from tallyloom.sources.catalog import register_database
@@ -49,7 +49,7 @@ def payments_star_load(
     outputs = Outputs(spark, output_dir)
 
     def load_dimension(name: str) -> DataFrame:
-        check = partial(require_primary_key, key=star_schema.DIMENSION_KEYS[name])
+        check = partial(require_primary_key, key=DIMENSION_KEYS[name])
         return outputs.table(name).replace(sources[name], audit=check)
 
     dimensions = dict(zip(sources, map_concurrently(spark, load_dimension, sources)))
@@ -137,7 +137,8 @@ def card_table_migration(
 ) -> DataFrame:
     """Migrate ``credit_cards``: add a real expiry date, apply the IBAN corrections and drop the card number.
 
-    ``iban_corrections`` shows each corrected card before and after.
+    ``iban_corrections`` shows each corrected card before and after. Earlier versions of the table still hold the
+    card numbers until they are expired.
     """
     outputs = Outputs(spark, output_dir)
     table = outputs.table("credit_cards")
@@ -204,19 +205,18 @@ def parent_stub_backfill(spark: SparkSession, input_dir: str, output_dir: str |
 
     Returns all dimension rows, flagging the stubs that this run added.
     """
-    deliveries, dimensions = read_deliveries(spark, input_dir), star_schema.read_dimensions(spark, input_dir)
-    outputs = Outputs(spark, output_dir)
+    deliveries, outputs = read_deliveries(spark, input_dir), Outputs(spark, output_dir)
 
     def extend(name: str) -> DataFrame:
-        table, key = outputs.table(name), star_schema.DIMENSION_KEYS[name]
-        existing = table.read_or_create(lambda: dimensions[name])
+        table, key = outputs.table(name), DIMENSION_KEYS[name]
+        existing = table.read_or_create(lambda: read_table(spark, input_dir, name))
         stubs = table.append(ForeignKey(key, existing).stubs(deliveries))
         rows = existing.withColumn("is_stub", F.lit(False)).union(stubs.withColumn("is_stub", F.lit(True)))
         ForeignKey(key, rows).require(deliveries)
         detail = F.col(DIMENSION_DETAILS[name])
         return rows.select(F.col(key).cast("string").alias("parent_id"), "is_stub", detail.alias("detail"))
 
-    extended = dict(zip(dimensions, map_concurrently(spark, extend, dimensions)))
+    extended = dict(zip(DIMENSION_KEYS, map_concurrently(spark, extend, DIMENSION_KEYS)))
     return union_tagged(extended, "table_name").select("table_name", "parent_id", "is_stub", "detail")
 
 

@@ -116,8 +116,8 @@ def foreign_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def orphans(link: tuple[str, str, str, str]) -> tuple[str, DataFrame]:
         child, child_key, column, parent = link
-        rows = read_table(spark, input_dir, child).select(F.col(child_key).alias("child_key"), column)
-        found = ForeignKey(column, read_table(spark, input_dir, parent)).orphans(rows)
+        rows = read_table(spark, input_dir, child, child_key, column).withColumnRenamed(child_key, "child_key")
+        found = ForeignKey(column, read_table(spark, input_dir, parent, column)).orphans(rows)
         return f"{child}.{column}", found.select("child_key", F.col(column).cast("string").alias("key_value"))
 
     links = union_tagged(dict(map_concurrently(spark, orphans, FOREIGN_KEYS)), "child_column")

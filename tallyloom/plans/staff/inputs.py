@@ -1,13 +1,16 @@
-"""The employee forms at the stages of cleaning that jobs start from."""
+"""What the staff jobs start from: the forms at each stage of cleaning, and the raise policies."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators.imputation import fill_gaps
 from tallyloom.plans.staff import cleaning, enrichment
 from tallyloom.plans.staff.enrichment import AS_OF
+from tallyloom.sources.schemas import SALARY_POLICIES
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.text_files import read_documents
 
 
 def read_forms(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,3 +32,12 @@ def read_enriched(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> D
     """The fully cleaned employees with their city context and age."""
     cities = read_table(spark, input_dir, "city_context")
     return enrichment.enrich(cleaning.clean(read_forms(spark, input_dir)), cities, as_of)
+
+
+def read_policies(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
+    """The raise policies: from the JSON files in ``folder``, each with its year in its name, else from the table."""
+    if not folder:
+        return read_table(spark, input_dir, "salary_policies")
+    year = F.regexp_extract("file_name", r"\d{4}", 0).try_cast("int")
+    missing_year = F.raise_error(F.concat(F.lit("No year in the name of the policy file "), "file_name"))
+    return read_documents(spark, folder).select(F.coalesce(year, missing_year), "document").toDF(*SALARY_POLICIES.names)

@@ -13,14 +13,14 @@ from tallyloom.operators.profiling import null_profile, profile
 from tallyloom.plans.report_runs import Report, ReportRun
 from tallyloom.plans.staff import cleaning, enrichment, raises, salary_model, summaries
 from tallyloom.plans.staff.enrichment import AS_OF, CITY_ALIASES
-from tallyloom.plans.staff.inputs import read_enriched, read_forms, read_reported
+from tallyloom.plans.staff.inputs import read_enriched, read_forms, read_policies, read_reported
 from tallyloom.session import materialize
 from tallyloom.sources.csv_files import GROUP_FOLDER, CsvFormat, group_folder
 from tallyloom.sources.schemas import STAFF_SURVEY
 from tallyloom.sources.sheets import parse_sheets
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_table, single_row
-from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY, read_documents, read_feed
+from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY, read_feed
 
 # Sheet exports leave the first header empty and garble the fifteenth.
 SHEET_HEADER_FIXES = {1: "row_id", 15: "job_title"}
@@ -34,17 +34,18 @@ def survey_sheet_load(
     folder: str | None = None,
     preamble_lines: int = 3,
 ) -> DataFrame:
-    """Load sheet exports of employee forms, whose header follows a preamble, into the table ``sheet_forms``.
+    """Load sheet exports of employee forms, whose header follows a preamble, into the table ``staff_survey``.
 
-    Lines that do not fit their file's header go to ``sheet_rejected_lines``.
+    Lines that do not fit their file's header go to ``sheet_rejected_lines``. Repeated lines are all loaded, and
+    left for the cleaning to resolve.
     """
     lines = read_feed(spark, input_dir, "sheets", folder)
     parsed = parse_sheets(lines, STAFF_SURVEY, preamble_lines, SHEET_HEADER_FIXES)
     is_rejected = F.col("rejection").isNotNull()
     return Outputs(spark, output_dir).replace(
-        sheet_forms=parsed.where(~is_rejected).select(*LINE_KEY, *STAFF_SURVEY.names),
+        staff_survey=parsed.where(~is_rejected).select(*LINE_KEY, *STAFF_SURVEY.names),
         sheet_rejected_lines=parsed.where(is_rejected).select(*LINE_COLUMNS, "rejection"),
-    )["sheet_forms"]
+    )["staff_survey"]
 
 
 def survey_text_repair(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -132,31 +133,34 @@ def survey_ratio_features(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def salary_policy_rates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, policy_folder: str | None = None
 ) -> DataFrame:
     """Flatten the JSON raise policies into a table of rates. Broken ones go to ``unreadable_policies``.
 
-    ``folder`` may hold the policies as JSON files instead, each with its year in its name.
+    Here and in the jobs on raises, ``policy_folder`` may hold the policies as JSON files named with their year.
     """
-    if folder:
-        year = F.regexp_extract("file_name", r"\d{4}", 0).try_cast("int")
-        policies = read_documents(spark, folder).select(year, "document").toDF("policy_year", "policy_json")
-    else:
-        policies = read_table(spark, input_dir, "salary_policies")
+    policies = read_policies(spark, input_dir, policy_folder)
     Outputs(spark, output_dir).replace(unreadable_policies=raises.unreadable_policies(policies))
     return raises.policy_rates(policies)
 
 
 def salary_increment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    policy_folder: str | None = None,
 ) -> DataFrame:
     """Compute each employee's raise under the latest policy. Those without one go to ``raises_to_review``."""
-    return _raises_and_review(Outputs(spark, output_dir), _read_rated(spark, input_dir, as_of))
+    return _raises_and_review(Outputs(spark, output_dir), _read_rated(spark, input_dir, as_of, policy_folder))
 
 
-def raise_gap_attribution(spark: SparkSession, input_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def raise_gap_attribution(
+    spark: SparkSession, input_dir: str, *, as_of: date = AS_OF, policy_folder: str | None = None
+) -> DataFrame:
     """Explain which answers keep employees from getting a raise, and list the offending values."""
-    return raises.gap_attribution(_read_rated(spark, input_dir, as_of))
+    return raises.gap_attribution(_read_rated(spark, input_dir, as_of, policy_folder))
 
 
 def survey_group_export(
@@ -188,7 +192,12 @@ def salary_imputation_model(
 
 
 def survey_report_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    policy_folder: str | None = None,
 ) -> DataFrame:
     """Take the submitted forms through profiling, cleaning, enrichment, raises and export; return the manifest.
 
@@ -196,8 +205,8 @@ def survey_report_run(
     ``output_dir`` redoes only the unfinished outputs.
     """
     forms = read_forms(spark, input_dir)
-    cities, policies = read_table(spark, input_dir, "city_context"), read_table(spark, input_dir, "salary_policies")
-    run = ReportRun(spark, output_dir, job="survey_report_run", input_dir=input_dir, as_of=as_of)
+    cities, policies = read_table(spark, input_dir, "city_context"), read_policies(spark, input_dir, policy_folder)
+    run = ReportRun(spark, output_dir, job="survey_report_run", input_dir=input_dir, as_of=as_of, policy=policy_folder)
     outputs, clean = run.outputs, run.outputs.table("survey_clean")
     employees = clean.read() if clean.exists() else _store_clean(outputs, forms)
     enriched = outputs.table("survey_enrich").read_or_create(lambda: enrichment.enrich(employees, cities, as_of))
@@ -219,8 +228,8 @@ def survey_report_run(
     )
 
 
-def _read_rated(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
-    cities, policies = read_table(spark, input_dir, "city_context"), read_table(spark, input_dir, "salary_policies")
+def _read_rated(spark: SparkSession, input_dir: str, as_of: date, policy_folder: str | None) -> DataFrame:
+    cities, policies = read_table(spark, input_dir, "city_context"), read_policies(spark, input_dir, policy_folder)
     return raises.with_raises(enrichment.enrich(read_reported(spark, input_dir), cities, as_of), policies)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import INPUT_TABLES
-from tallyloom.sources.store import Outputs
+from tallyloom.sources.store import Outputs, StoredTable
 
 
 class SchemaMismatch(ValueError):
@@ -23,21 +23,19 @@ def read_any_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     Without a ``<name>.parquet`` it is the table that a job has stored there, so one job's output folder can be the
     next one's input.
     """
-    path, stored = table_path(input_dir, name), Outputs(spark, input_dir).table(name)
-    return stored.read() if not filesystem.exists(spark, path) and stored.exists() else spark.read.parquet(path)
+    stored = _stored_by_a_job(spark, input_dir, name)
+    return stored.read() if stored else spark.read.parquet(table_path(input_dir, name))
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table. Further columns are ignored."""
-    stored = read_any_table(spark, input_dir, name)
-    require_schema(stored, name)
-    return stored.select(*INPUT_TABLES[name].names)
+def read_table(spark: SparkSession, input_dir: str, name: str, *columns: str) -> DataFrame:
+    """The named declared ``columns`` of an input table, or all of them. Further columns are ignored."""
+    return declared_columns(read_any_table(spark, input_dir, name), name, *columns)
 
 
-def require_schema(stored: DataFrame, name: str) -> None:
-    """Raise ``SchemaMismatch`` unless ``stored`` has every declared column of an input table, with its type."""
-    found = dict(stored.dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in INPUT_TABLES[name]}
+def declared_columns(stored: DataFrame, name: str, *columns: str) -> DataFrame:
+    """Select declared columns of the table ``name``, raising ``SchemaMismatch`` if one is missing or retyped."""
+    schema, found = INPUT_TABLES[name], dict(stored.dtypes)
+    declared = {column: schema[column].dataType.simpleString() for column in columns or schema.names}
     problems = [
         f"{column} should be {kind} but is {found.get(column, 'missing')}"
         for column, kind in declared.items()
@@ -45,6 +43,7 @@ def require_schema(stored: DataFrame, name: str) -> None:
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+    return stored.select(*declared)
 
 
 def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,13 +54,19 @@ def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_transactions(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """One row per card payment, with its id and ``columns``, or with every column if none is named.
 
-    Copies are removed after the projection, so only the named columns are scanned and shuffled, and later
-    filters still reach the scan.
+    Copies are removed after the projection, so only the named columns are scanned and shuffled, and later filters
+    still reach the scan. The table that the loading jobs store has no copies, so it is not shuffled at all.
     """
     deliveries = read_deliveries(spark, input_dir)
-    return (deliveries.select("transaction_id", *columns) if columns else deliveries).distinct()
+    selected = deliveries.select("transaction_id", *columns) if columns else deliveries
+    return selected if _stored_by_a_job(spark, input_dir, "card_transactions") else selected.distinct()
 
 
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
     """A table of one row, for figures that a job reports about itself."""
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def _stored_by_a_job(spark: SparkSession, input_dir: str, name: str) -> StoredTable | None:
+    table = Outputs(spark, input_dir).table(name)
+    return table if not filesystem.exists(spark, table_path(input_dir, name)) and table.exists() else None

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import INPUT_TABLES
 from tallyloom.sources.store import Outputs
-from tallyloom.sources.tables import read_table, require_schema, table_path
+from tallyloom.sources.tables import declared_columns, read_table, table_path
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -54,7 +54,7 @@ class StreamRun:
             folder = self._snapshot(read_table(self.spark, input_dir, name), name)
         files = len(self.spark.read.schema(INPUT_TABLES[name]).parquet(folder).inputFiles())
         if files:
-            require_schema(self.spark.read.parquet(folder), name)
+            declared_columns(self.spark.read.parquet(folder), name)
         files_per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

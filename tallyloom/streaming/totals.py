@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import aliased
-from tallyloom.session import map_concurrently
 from tallyloom.streaming.arrivals import StreamRun
 from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger
 
@@ -32,21 +31,19 @@ def keep_totals(
     table = KeyedTable(run.outputs.table(name), [key], complete(totals_of(deliveries)).schema)
     seen = MonthlyLedger(run.spark, run.outputs.path(f"{name}_seen"), deliveries.schema)
 
-    def add_to_totals(payments: DataFrame, batch_no: int) -> None:
-        if table.has_batch(batch_no):
-            return
-        added = totals_of(payments)
+    def added_to_stored(added: DataFrame) -> DataFrame:
         held = table.read(among=added.select(key)).select(key, F.struct(*sums).alias("held"))
-        totals = added.join(held, key, "left").select(
+        return added.join(held, key, "left").select(
             key, *((F.col(total) + F.zeroifnull(f"held.{total}")).cast(types[total]).alias(total) for total in sums)
         )
-        table.upsert(complete(totals), batch_no)
 
     def add(batch: DataFrame, batch_no: int) -> None:
         # A repeated batch finds the same payments new, whichever of the two writes it had finished.
         payments = seen.unseen(batch, before_batch=batch_no).persist()
         try:
-            map_concurrently(run.spark, lambda write: write(payments, batch_no), [seen.append, add_to_totals])
+            if not table.has_batch(batch_no):
+                table.upsert(complete(added_to_stored(totals_of(payments))), batch_no)
+            seen.append(payments, batch_no)
         finally:
             payments.unpersist()
 

@@ -26,6 +26,11 @@ def test_copies_are_removed_on_the_needed_columns_only(spark, small_dir, plan_of
     assert "TakeOrderedAndProject" in plan
 
 
+def test_reports_on_a_loaded_table_do_not_look_for_copies_again(spark, awkward_dir, output_dir, plan_of):
+    JOBS["payments_csv_load"](spark, awkward_dir, output_dir)
+    assert "transaction_id" not in plan_of(JOBS["top_users_by_revenue"](spark, output_dir))
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -14,7 +14,7 @@ from tallyloom.expected_sql import expected_sql
 from tallyloom.sources.schemas import INPUT_TABLES
 from tallyloom.sources.store import StoredTable
 from tallyloom.streaming.arrivals import StreamRun
-from tallyloom.streaming.sinks import KeyedTable, read_current
+from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger, read_current
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import arrow_rows, assert_same_table, frame, rows_of, run_sql
 
@@ -70,12 +70,12 @@ def test_a_stream_resumes_after_storing_an_uncommitted_batch(spread_spark, tmp_p
     assert_same_table(result.toArrow(), run_sql(source.folder, expected_sql(name)))
 
 
-def test_totals_survive_a_stop_between_recording_the_ids_and_adding_them(spark, awkward_dir, output_dir, monkeypatch):
+def test_totals_survive_a_stop_before_their_payments_are_recorded(spark, awkward_dir, output_dir, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(MonthlyLedger, "append", stop)
         JOBS["stream_daily_revenue"](spark, awkward_dir, output_dir, batches=2)
     result = JOBS["stream_daily_revenue"](spark, awkward_dir, output_dir, batches=2)
     assert_same_table(result.toArrow(), run_sql(awkward_dir, expected_sql("stream_daily_revenue")))

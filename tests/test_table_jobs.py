@@ -1,5 +1,8 @@
 """Loading and maintaining stored tables: side outputs, reruns and input from folders of files."""
 
+import json
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ def inbox(tmp_path_factory):
         ("payments_csv_load", {"folder": "payments"}),
         ("regional_users_load", {"american_folder": "users_american", "european_folder": "users_european"}),
         ("survey_sheet_load", {"folder": "sheets"}),
-        ("salary_policy_rates", {"folder": "policies"}),
+        ("salary_policy_rates", {"policy_folder": "policies"}),
         ("league_standings", {"folder": "matches"}),
         ("trip_mileage", {"folder": "trips", "matrix_folder": "distances"}),
     ],
@@ -133,6 +136,30 @@ def test_the_output_of_a_load_is_the_input_of_a_report(spark, awkward_dir, outpu
     assert rows_of(JOBS["sales_totals"](spark, output_dir)) == [(3, 3, 1.5)]
 
 
+def test_raises_are_computed_from_nothing_but_delivered_files(spark, tmp_path, output_dir):
+    header = ",first name,surnames,national id,city,birth day,birth month,birth year,job group"
+    sections = {"base_increment_by_group": "A", "children_adjustment": "no_children", "age_adjustment": "30-44"}
+    policy = {section: {key: 0.01} for section, key in {**sections, "cost_of_living_adjustment": "low"}.items()}
+    delivered = {
+        "sheets/office.csv": f"Staff\n\n\n{header}\n" + "1,Ona,Prova,N1,Alfa,1,1,1990,A\n" * 2,
+        "policies/2026.json": json.dumps(policy, indent=2),
+        "city_context.csv/cities.csv": "city,country,cost index,transport score,climate\nAlfa,Nord,50.5,1.5,fred\n",
+    }
+    for name, text in delivered.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text)
+    JOBS["survey_sheet_load"](spark, str(tmp_path), output_dir, folder=tmp_path / "sheets")
+    JOBS["csv_table_import"](spark, str(tmp_path), output_dir, table="city_context")
+    raises = JOBS["salary_increment"](spark, output_dir, policy_folder=tmp_path / "policies")
+    assert rows_of(raises.select("row_id", "total_rate")) == [(1, Decimal("0.04"))]
+
+
+def test_reports_still_run_on_a_migrated_star_schema(spark, awkward_dir, output_dir):
+    table_jobs.payments_star_load(spark, awkward_dir, output_dir, database="migrated")
+    table_jobs.card_table_migration(spark, awkward_dir, output_dir)
+    assert ("c2", "last") in rows_of(JOBS["average_amount_by_iban"](spark, output_dir).select("company_id", "iban"))
+
+
 def test_the_migration_reports_each_corrected_card(spark, awkward_dir, output_dir):
     table_jobs.card_table_migration(spark, awkward_dir, output_dir)
     assert rows_of(stored(spark, output_dir, "iban_corrections")) == [("k1", "ZZ1", "last"), ("k3", None, " padded")]
