@@ -41,6 +41,7 @@ class StreamRun:
         self.outputs = Outputs(spark, output_dir)
         self.batches = batches
         self.follow = follow
+        self._partitions = spark.sparkContext.defaultParallelism
         self._queries: list[StreamingQuery] = []
 
     def read(self, input_dir: str, name: str) -> DataFrame:
@@ -56,6 +57,7 @@ class StreamRun:
         if files:
             declared_columns(self.spark.read.parquet(folder), name)
         files_per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
+        self._partitions = max(self._partitions, files_per_batch)
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -68,7 +70,9 @@ class StreamRun:
         if filesystem.exists(self.spark, self.outputs.path(name)) and not filesystem.exists(self.spark, checkpoint):
             raise FileNotFoundError(f"{name} cannot be continued without its checkpoint {checkpoint}")
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
-        with _starting, _temporary_defaults(self.spark, STATE_SETTINGS):
+        # Spark never merges the partitions of a stream's state, so their number should fit the cores and the batches.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
+        with _starting, _temporary_defaults(self.spark, defaults):
             self._queries.append((writer if self.follow else writer.trigger(availableNow=True)).start())
 
     def __enter__(self) -> "StreamRun":
