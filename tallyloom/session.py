@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
     # Recording the Python call site of every expression makes wide plans three times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative jobs run the same plans many times. These two let them reuse the generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_STEPS = 8
