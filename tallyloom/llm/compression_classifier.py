@@ -1,8 +1,8 @@
 """Scoring the quality of a text by which of two zstandard dictionaries compresses it better.
 
-One dictionary is built from good texts and one from bad. The difference of the two compressed sizes, as a share of
-their sum, goes through a logistic calibration. A text that mostly repeats itself needs neither dictionary, which
-blurs the difference, so the calibration is also told how far the text compresses at all.
+One dictionary is built from good texts and one from bad. The difference of the two compressed sizes is divided by
+the root of their sum, with which its noise grows, and goes through a logistic calibration. A text that mostly repeats
+itself needs neither dictionary, so the calibration is also told how far the text compresses with the worse one.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,8 @@ from tallyloom.session import materialize
 LEVEL = 3
 PASSAGE_CHARS = 2048
 
+# A few bytes say little about how a text compresses. This many imagined ones, which halve, steady the ratio.
+_IMAGINED_BYTES = 100
 _RIDGE = 0.1
 _NEWTON_TOLERANCE = 1e-9
 
@@ -71,7 +73,7 @@ def fit(
 def score(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """``doc_id``, the probability ``score`` of the good label, ``size_difference`` and ``compression_ratio``.
 
-    A null or empty text has no difference and the ratio 1, and is scored from that like any other.
+    A null or empty text has no difference and the ratio 0.5, and is scored from that like any other.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +81,8 @@ def score(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
         for block in text_blocks(batches):
             texts = block["text"].cast(pa.binary()).to_pylist()
             good, bad = (np.array([len(each.compress(text)) for text in texts]) for each in compressors)
-            difference = (bad - good) / (bad + good)
-            ratio = np.minimum(good / np.maximum(list(map(len, texts)), 1), 1)
+            difference = (bad - good) / np.sqrt(bad + good)
+            ratio = (np.maximum(good, bad) + _IMAGINED_BYTES / 2) / np.add(list(map(len, texts)), _IMAGINED_BYTES)
             probability = _logistic(_features(difference, ratio) @ classifier.weights)
             columns = {"score": probability, "size_difference": difference, "compression_ratio": ratio}
             yield pa.record_batch({"doc_id": block["doc_id"], **columns})
@@ -114,7 +116,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _features(difference: np.ndarray, ratio: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(ratio)), difference, np.log(ratio)])
+    return np.column_stack([np.ones(len(ratio)), np.arcsinh(difference), np.log(2 * ratio)])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -123,8 +125,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _calibrate(features: np.ndarray, is_good: np.ndarray, weight: np.ndarray) -> tuple[float, ...]:
     """A logistic regression by Newton's method. The ridge penalty makes the optimum unique and finite."""
-    if not len(features):
-        return (0.0,) * features.shape[1]
+    if is_good.all() or not is_good.any():
+        return float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1))), 0.0, 0.0
     scale = np.sqrt((features**2).mean(axis=0)).clip(min=1e-6)
     scaled, weight = features / scale, weight / weight.mean()
 
