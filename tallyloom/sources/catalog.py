@@ -1,27 +1,57 @@
 """Making stored tables available to SQL."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+from threading import Lock
 
 from tallyloom.functions.columns import quoted
 from tallyloom.sources import filesystem
-from tallyloom.sources.store import StoredTable
+from tallyloom.sources.store import READ_OPTIONS, Outputs, StoredTable
+
+_changing = Lock()
+
+
+def register_database(outputs: Outputs, database: str, names: Iterable[str]) -> None:
+    """Create the database at the output location, or move it there, and show the named tables in it."""
+    spark, root = outputs.spark, _text(filesystem.absolute(outputs.spark, outputs.root))
+    with _changing:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {root}")
+        spark.sql(f"ALTER DATABASE {quoted(database)} SET LOCATION {root}")
+        for name in names:
+            _show(outputs.table(name), f"{quoted(database)}.{quoted(name)}")
+
+
+def refresh_databases(outputs: Outputs, name: str) -> None:
+    """Bring a table up to date in every database of the catalog that shows it. Call this after writing to it."""
+    spark, root = outputs.spark, filesystem.absolute(outputs.spark, outputs.root)
+    for (database,) in spark.sql("SHOW DATABASES").collect():
+        qualified = f"{database}.{quoted(name)}"
+        with _changing:
+            if spark.catalog.getDatabase(database).locationUri == root and spark.catalog.tableExists(qualified):
+                _show(outputs.table(name), qualified)
 
 
-def register_database(spark: SparkSession, database: str, location: str, tables: Mapping[str, StoredTable]) -> None:
-    """Create the database and point one external table at the last replacement of each stored table.
+def _show(table: StoredTable, qualified: str) -> None:
+    """A table that lies in one folder becomes an external table, and one with later changes a view that applies them.
 
-    A table that is already registered is moved to the new folder in one step, so it never goes missing.
+    Dropping either kind of entry leaves the files alone.
     """
-    root = filesystem.absolute(spark, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_text(root)}")
-    for name, table in tables.items():
-        qualified, folder = f"{quoted(database)}.{quoted(name)}", filesystem.absolute(spark, table.location())
-        if spark.catalog.tableExists(qualified):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_text(folder)}")
-        else:
-            spark.catalog.createTable(qualified, folder, "parquet", table.read().schema)
+    spark, schema = table.spark, table.read().schema
+    folders = [filesystem.absolute(spark, folder) for folder in table.current_folders()]
+    kind = spark.catalog.getTable(qualified).tableType if spark.catalog.tableExists(qualified) else None
+    if kind == "EXTERNAL" or (kind == "VIEW" and len(folders) == 1):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
+    if len(folders) == 1:
+        spark.catalog.createTable(qualified, folders[0], "parquet", schema, **READ_OPTIONS)
+        return
+    removals = table.removals(folders)
+    keys = ", ".join(map(quoted, spark.read.parquet(*removals.values()).columns)) if removals else ""
+
+    def rows_of(place: int) -> str:
+        later = [removals[folder] for folder in folders[place + 1 :] if folder in removals]
+        sources = [f"parquet.{quoted(folders[place])}", *(f"parquet.{quoted(each)} USING ({keys})" for each in later)]
+        return f"SELECT {', '.join(map(quoted, schema.names))} FROM {' ANTI JOIN '.join(sources)}"
+
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {' UNION ALL '.join(map(rows_of, range(len(folders))))}")
 
 
 def _text(value: str) -> str:

@@ -26,6 +26,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def signature(spark: SparkSession, path: str) -> str:
+    """The full path, size and time of a file, which together change when it is replaced."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _resolve(spark, folder)

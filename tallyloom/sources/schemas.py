@@ -158,4 +158,5 @@ INPUT_TABLES = {
     "client_profiles": CLIENT_PROFILES,
     "api_calls": API_CALLS,
     "inbox_lines": INBOX_LINES,
+    "dimension_lines": INBOX_LINES,
 }

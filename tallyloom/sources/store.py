@@ -3,7 +3,7 @@
 Each write goes to a new numbered folder and counts only once its marker file exists::
 
     transactions/v000001          the whole table
-    transactions/v000002-added    rows appended to it
+    transactions/v000002-added    rows appended to it, and the keys of any earlier rows that no longer count
     transactions/v000003          a replacement; the two before it are no longer read
 
 A job that stops leaves the previous content readable. Nothing is deleted: superseded folders stay for
@@ -12,10 +12,13 @@ whatever retention rule the storage has. One job at a time may write to an outpu
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import all_of, named
 from tallyloom.session import map_concurrently, scratch_folder
 from tallyloom.sources import filesystem
 
@@ -25,7 +28,13 @@ Audit = Callable[[DataFrame], object]
 
 COMPLETE_MARKER = "_COMPLETE"
 ADDED_SUFFIX = "-added"
+COMPACT_AFTER = 16
+# The files of a version may lie in one subfolder per month, which is not a column of the table.
+READ_OPTIONS = {"recursiveFileLookup": "true"}
+
 _VERSION_NAME = re.compile(rf"v(\d+)(?:{ADDED_SUFFIX})?")
+_REMOVED_KEYS = "_removed/keys"
+_MONTH = "stored_month"
 
 
 class VersionedFolder:
@@ -75,36 +84,104 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table that is replaced or extended all at once."""
+    """A Parquet table that is replaced, extended or changed all at once.
+
+    With ``by_month_of``, the rows written are filed by the month of that column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by_month_of: str | None = None):
+        super().__init__(spark, path)
+        self.by_month_of = by_month_of
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned frame."""
-        return self.spark.read.parquet(*self._required_folders())
+    def read(self, months_of: Iterable[date] | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned frame.
 
-    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+        ``months_of`` lets the scan skip the files that are known to hold other months than these days'.
+        """
+        folders = self._required_folders()
+        rows = self.spark.read.options(**READ_OPTIONS).parquet(*folders)
+        if months_of is not None:
+            month = F.regexp_extract("_metadata.file_path", f"/{_MONTH}=([^/]+)/[^/]+$", 1)
+            rows = rows.where(month.isin("", *(day.isoformat()[:7] for day in months_of)))
+        return self.without_removed(rows, folders)
+
+    def replace(self, rows: DataFrame, audit: Audit | None = None, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back. They may derive from this table.
 
         ``audit`` is given the written rows before anyone else can see them. If it raises, the old table stays.
         """
-        return self._write(rows, added=False, audit=audit)
+        return self._write(rows, added=False, audit=audit, label=label)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` without rewriting what is stored, and return just those rows as read back."""
-        return self._write(rows, added=True)
+        return self._write(rows, added=True, label=label)
+
+    def change(self, removed: DataFrame, added: DataFrame) -> DataFrame:
+        """Take out the rows that match ``removed``, a table of keys, put in ``added``, and return the table.
+
+        Only these two are written. Reads apply them, until ``COMPACT_AFTER`` changes have piled up and the table is
+        rewritten. Every change of a table must name the same key columns.
+        """
+        self._write(added, added=True, removed=None if removed.isEmpty() else removed)
+        is_due = len(self.removals(self.current_folders())) > COMPACT_AFTER
+        return self.replace(self.read()) if is_due else self.read()
 
     def read_or_create(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current rows, which ``build`` supplies if the table has never been completed."""
         return self.read() if self.exists() else self.replace(build())
 
-    def _write(self, rows: DataFrame, added: bool, audit: Audit | None = None) -> DataFrame:
-        read_back = self.spark.read.schema(rows.schema).parquet
+    def was_last_written_as(self, label: str) -> bool:
+        """Whether the last complete write was given this ``label``."""
+        return self.exists() and filesystem.exists(self.spark, filesystem.join(self.location(), f"_{label}"))
+
+    def removals(self, folders: Sequence[str]) -> dict[str, str]:
+        """For each of the version ``folders`` that removes earlier rows, where it keeps their keys."""
+        places = {folder: filesystem.join(folder, _REMOVED_KEYS) for folder in folders}
+        return {folder: place for folder, place in places.items() if filesystem.exists(self.spark, place)}
+
+    def without_removed(self, scan: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """A scan or stream of the files in ``folders``, less the rows that a later one of them removes."""
+        if not (removals := self.removals(folders)):
+            return scan
+        keys = self.spark.read.parquet(*removals.values())
+        rows, removed = (side.withColumn("_version", _version_of_file()) for side in (scan, keys))
+        is_same_key = all_of(rows[name] == removed[name] for name in keys.columns)
+        kept = rows.join(removed, is_same_key & (rows["_version"] < removed["_version"]), "left_anti")
+        return kept.select(*map(named, scan.columns))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        added: bool,
+        audit: Audit | None = None,
+        label: str | None = None,
+        removed: DataFrame | None = None,
+    ) -> DataFrame:
+        written = None
 
         def write(folder: str) -> None:
-            rows.write.parquet(folder)
+            nonlocal written
+            self._write_files(rows, folder)
+            written = self.spark.read.schema(rows.schema).options(**READ_OPTIONS).parquet(folder)
+            if removed is not None:
+                removed.write.parquet(filesystem.join(folder, _REMOVED_KEYS))
             if audit:
-                audit(read_back(folder))
+                audit(written)
+            if label:
+                filesystem.create_marker(self.spark, filesystem.join(folder, f"_{label}"))
+
+        self.publish(write, added)
+        return written
 
-        return read_back(self.publish(write, added))
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        if not self.by_month_of:
+            rows.write.parquet(folder)
+            return
+        filed = rows.withColumn(_MONTH, F.date_format(named(self.by_month_of), "yyyy-MM"))
+        filed.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(folder)
+        if not any(name.startswith(_MONTH) for name in filesystem.child_names(self.spark, folder)):
+            # Without rows no month has a file, and the columns would be forgotten.
+            rows.limit(0).write.parquet(folder, mode="append")
 
 
 class Outputs:
@@ -125,11 +202,15 @@ class Outputs:
         """An output whose format is up to the caller."""
         return VersionedFolder(self.spark, self.path(name))
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, by_month_of: str | None = None) -> StoredTable:
         """An output that is a Parquet table."""
-        return StoredTable(self.spark, self.path(name))
+        return StoredTable(self.spark, self.path(name), by_month_of)
 
     def replace(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several independent tables side by side and return each as read back."""
         written = map_concurrently(self.spark, lambda name: self.table(name).replace(tables[name]), tables)
         return dict(zip(tables, written))
+
+
+def _version_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", f".*/{_VERSION_NAME.pattern}/", 1).cast("bigint")

@@ -1,5 +1,8 @@
 """Reading the Parquet input tables, checked against their declared schemas."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ def read_any_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     Without a ``<name>.parquet`` it is the table that a job has stored there, so one job's output folder can be the
     next one's input.
     """
-    stored = _stored_by_a_job(spark, input_dir, name)
+    stored = stored_by_a_job(spark, input_dir, name)
     return stored.read() if stored else spark.read.parquet(table_path(input_dir, name))
 
 
@@ -51,6 +54,12 @@ def read_deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "card_transactions")
 
 
+def read_deliveries_around(spark: SparkSession, input_dir: str, days: Iterable[date]) -> DataFrame:
+    """At least the deliveries of some days. Of a table that the loading jobs stored, only those months are read."""
+    stored = stored_by_a_job(spark, input_dir, "card_transactions")
+    return declared_columns(stored.read(days), "card_transactions") if stored else read_deliveries(spark, input_dir)
+
+
 def read_transactions(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """One row per card payment, with its id and ``columns``, or with every column if none is named.
 
@@ -59,7 +68,7 @@ def read_transactions(spark: SparkSession, input_dir: str, *columns: str) -> Dat
     """
     deliveries = read_deliveries(spark, input_dir)
     selected = deliveries.select("transaction_id", *columns) if columns else deliveries
-    return selected if _stored_by_a_job(spark, input_dir, "card_transactions") else selected.distinct()
+    return selected if stored_by_a_job(spark, input_dir, "card_transactions") else selected.distinct()
 
 
 def single_row(spark: SparkSession, **values: object) -> DataFrame:
@@ -67,6 +76,7 @@ def single_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
-def _stored_by_a_job(spark: SparkSession, input_dir: str, name: str) -> StoredTable | None:
+def stored_by_a_job(spark: SparkSession, input_dir: str, name: str) -> StoredTable | None:
+    """The table that a job has stored under this name, unless there is a ``<name>.parquet`` to read instead."""
     table = Outputs(spark, input_dir).table(name)
     return table if not filesystem.exists(spark, table_path(input_dir, name)) and table.exists() else None

@@ -11,14 +11,16 @@ LINE_KEY = ("file_name", "line_no")
 LINE_COLUMNS = (*LINE_KEY, "line_text")
 
 
-def read_feed(spark: SparkSession, input_dir: str, feed: str, folder: str | None = None) -> DataFrame:
-    """The lines of one feed: from the files in ``folder`` if given, else from the ``inbox_lines`` table.
+def read_feed(
+    spark: SparkSession, input_dir: str, feed: str, folder: str | None = None, table: str = "inbox_lines"
+) -> DataFrame:
+    """The lines of one feed: from the files in ``folder`` if given, else from a ``table`` of delivered lines.
 
     Either way a file is called ``<feed>/<name>``, which is how one feed names a file of another.
     """
     if folder:
         return read_lines(spark, folder).withColumn("file_name", F.concat(F.lit(f"{feed}/"), "file_name"))
-    return read_table(spark, input_dir, "inbox_lines").where(F.col("feed") == feed).select(*LINE_COLUMNS)
+    return read_table(spark, input_dir, table).where(F.col("feed") == feed).select(*LINE_COLUMNS)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
