@@ -62,7 +62,7 @@ def delete_where(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.where(~holds(condition))
 
 
-def delete_listed(stored: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
-    """Remove the rows whose ``key`` is in the one-column table ``listed``. Unknown entries are ignored."""
-    entries = materialize(listed.toDF("_listed").distinct(), "deletions")
-    return stored.join(entries, key == F.col("_listed"), "left_anti")
+def listed_rows(stored: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one-column table ``listed``. Unknown entries are ignored."""
+    entries = materialize(listed.toDF("_listed").distinct(), "listed")
+    return stored.join(entries, key == F.col("_listed"), "left_semi")

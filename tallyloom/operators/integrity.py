@@ -57,8 +57,11 @@ def key_counts(frame: DataFrame, key: str) -> DataFrame:
 
 
 def key_violations(frame: DataFrame, key: str) -> DataFrame:
-    """The ``key_counts`` of the null key and of every repeated key."""
-    return key_counts(frame, key).where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+    """The ``key_counts`` of the null key and of every repeated key. Whole rows are compared only for those."""
+    joinable = F.struct(named(key)).alias("_key")
+    counts = frame.groupBy(named(key)).agg(F.count("*").alias("_rows"))
+    offending = counts.where(named(key).isNull() | (F.col("_rows") > 1)).select(joinable)
+    return key_counts(attach(frame.select("*", joinable), offending, ["_key"], "left_semi").drop("_key"), key)
 
 
 def surplus_rows(violations: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
-"""The layouts of the delivered payment, user, correction and deletion files."""
+"""The layouts of the delivered payment, user, company, card, correction and deletion files."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,10 +12,13 @@ from tallyloom.operators.deduplication import flag_first, last_per_key
 from tallyloom.operators.records import parse_declared
 from tallyloom.operators.reshaping import union_tagged
 from tallyloom.session import materialize, over_all_cores
-from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS
-from tallyloom.sources.text_files import LINE_KEY
+from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS, INPUT_TABLES
+from tallyloom.sources.text_files import LINE_KEY, read_feed
+
+LOADED, DUPLICATE, MALFORMED = "loaded", "duplicate", "malformed"
 
-LOADED = "loaded"
+# The feed of each region's users. Of two regions the one named first wins an id.
+USER_FEEDS = {"American": "users_american", "European": "users_european"}
 
 _USER_FILE = StructType([field for field in CARDHOLDERS if field.name != "user_region"])
 
@@ -35,11 +36,24 @@ def classify_payment_lines(lines: DataFrame) -> DataFrame:
     return classify_lines(lines, CARD_TRANSACTIONS, separator=";")
 
 
-def classify_user_lines(lines_by_region: Mapping[str, DataFrame]) -> DataFrame:
-    """The same for user files, tagged with ``user_region``. Of two regions the one named first wins an id."""
-    lines = _below_header(union_tagged(lines_by_region, "user_region"))
+def read_user_lines(spark: SparkSession, input_dir: str, *folders: str | None) -> DataFrame:
+    """The classified lines of the ``USER_FEEDS``, or of one folder for each, tagged with ``user_region``."""
+    feeds = [read_feed(spark, input_dir, feed, folder) for feed, folder in zip(USER_FEEDS.values(), folders)]
+    lines = _below_header(union_tagged(dict(zip(USER_FEEDS, feeds, strict=True)), "user_region"))
     parsed = parse_declared(lines, _USER_FILE, separator=",", parsers={"user_id": parse_digits})
-    return _with_status(parsed, "user_id", [position_in(F.col("user_region"), list(lines_by_region)), *LINE_KEY])
+    return _with_status(parsed, "user_id", [region_rank(), *LINE_KEY])
+
+
+def region_rank() -> Column:
+    """The precedence of a user's region, lowest first."""
+    return position_in(F.col("user_region"), list(USER_FEEDS))
+
+
+def read_dimension_lines(spark: SparkSession, input_dir: str, name: str, folder: str | None) -> DataFrame:
+    """The classified lines of the company or card files. A card's holder is written in plain digits."""
+    lines, schema = read_feed(spark, input_dir, name, folder, table="dimension_lines"), INPUT_TABLES[name]
+    parsers = {"user_id": parse_digits} if "user_id" in schema.names else None
+    return _with_status(parse_declared(_below_header(lines), schema, ",", parsers), schema.names[0], LINE_KEY)
 
 
 def loaded_payments(lines: DataFrame) -> DataFrame:
@@ -72,7 +86,7 @@ def _with_status(parsed: DataFrame, key: str, precedence: Order) -> DataFrame:
     usable_key = F.when(F.col("well_formed"), F.col(key))
     keyed = materialize(parsed.withColumn("usable_key", usable_key).drop("well_formed"), "parsed")
     flagged = flag_first(keyed.dropna(subset=["usable_key"]), ["usable_key"], precedence, LINE_KEY, "is_first")
-    duplicates = flagged.where(~F.col("is_first")).select(*LINE_KEY, F.lit("duplicate").alias("status"))
-    status = F.when(F.col("usable_key").isNull(), "malformed").otherwise(F.coalesce("status", F.lit(LOADED)))
+    duplicates = flagged.where(~F.col("is_first")).select(*LINE_KEY, F.lit(DUPLICATE).alias("status"))
+    status = F.when(F.col("usable_key").isNull(), MALFORMED).otherwise(F.coalesce("status", F.lit(LOADED)))
     marked = keyed.join(materialize(duplicates, "duplicates"), list(LINE_KEY), "left")
     return marked.withColumn("status", status).drop("usable_key")

@@ -14,7 +14,7 @@ from tallyloom.operators.ranking import repeatable_sample
 from tallyloom.plans.payments import decline_model, reports
 from tallyloom.plans.report_runs import Report, ReportRun
 from tallyloom.sources.store import Outputs
-from tallyloom.sources.tables import read_deliveries, read_table, read_transactions
+from tallyloom.sources.tables import read_deliveries, read_deliveries_around, read_table, read_transactions
 
 
 def selling_countries(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,8 +73,8 @@ def amounts_in_range_on_dates(
     dates: Sequence[date] = reports.CHOSEN_DATES,
 ) -> DataFrame:
     """List the sales of chosen dates whose amount lies strictly inside a range, with the seller's details."""
-    companies = read_table(spark, input_dir, "companies")
-    return reports.amounts_in_range_on_dates(read_deliveries(spark, input_dir), companies, above, below, dates)
+    deliveries, companies = read_deliveries_around(spark, input_dir, dates), read_table(spark, input_dir, "companies")
+    return reports.amounts_in_range_on_dates(deliveries, companies, above, below, dates)
 
 
 def company_volume_class(

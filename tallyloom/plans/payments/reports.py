@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import any_of
 from tallyloom.functions.numbers import MONEY, money_total, rounded_quotient, unrounded_mean
 from tallyloom.functions.text import equals_ignoring_case, like_ignoring_case
 from tallyloom.operators.joins import attach
@@ -109,9 +110,12 @@ def amounts_in_range_on_dates(
     dates: Sequence[date] = CHOSEN_DATES,
 ) -> DataFrame:
     """The sales on ``dates`` whose amount lies strictly between two bounds, largest first."""
+    midnights = [F.lit(day).cast("timestamp_ntz") for day in dates]
+    paid_at, one_day = F.col("paid_at"), F.expr("INTERVAL 1 DAY")
     sales = (
-        deliveries.select("transaction_id", "company_id", F.to_date("paid_at").alias("paid_on"), "amount")
-        .where((F.col("amount") > above) & (F.col("amount") < below) & F.col("paid_on").isin(*dates))
+        deliveries.where(any_of((paid_at >= midnight) & (paid_at < midnight + one_day) for midnight in midnights))
+        .where((F.col("amount") > above) & (F.col("amount") < below))
+        .select("transaction_id", "company_id", F.to_date("paid_at").alias("paid_on"), "amount")
         .distinct()
     )
     return (

@@ -2,8 +2,8 @@
 WITH ended AS (
     SELECT *, CASE WHEN feed = 'payments' THEN ';' ELSE ',' END AS mark,
            '("(?:[^"]|"")*"|[^"' || mark || '][^' || mark || ']*|)' || mark AS field
-    FROM inbox_lines
-    WHERE feed IN ('payments', 'users_american', 'users_european', 'sheets')
+    FROM (FROM inbox_lines UNION ALL BY NAME FROM dimension_lines)
+    WHERE feed IN ('payments', 'users_american', 'users_european', 'sheets', 'companies', 'credit_cards')
 )
 SELECT feed, file_name, line_no,
        CASE WHEN regexp_full_match(line_text || mark, '(?:' || field || ')+') THEN list_transform(

@@ -1,25 +1,39 @@
 """The star schema: a fact table of payments with companies, cardholders and cards as its dimensions."""
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import position_in
-from tallyloom.operators.deduplication import merge_copies
-from tallyloom.operators.integrity import ForeignKey, require_primary_key
-from tallyloom.operators.reshaping import union_tagged
-from tallyloom.session import map_concurrently, materialize
+from tallyloom.functions.parsing import parse_short_date
+from tallyloom.operators.changes import flag_new_keys
+from tallyloom.operators.integrity import require_empty
+from tallyloom.operators.joins import attach
+from tallyloom.operators.reshaping import stack_columns, union_tagged
+from tallyloom.plans.payments.files import DUPLICATE
+from tallyloom.session import materialize
+from tallyloom.sources.store import Outputs, StoredTable
 from tallyloom.sources.tables import read_table
 
 FACT_TABLE = "card_transactions"
+FACT_KEY = "transaction_id"
+MIGRATED_COLUMN = "new_date"
+INSERTED = "inserted"
 
 # The key of each dimension. The fact table holds it under the same name.
 DIMENSION_KEYS = {"companies": "company_id", "cardholders": "user_id", "credit_cards": "card_id"}
 
-# Why a fact is refused, by the dimension that lacks its key. The first reason that applies is given.
-REFUSALS = {"companies": "unknown_company", "cardholders": "unknown_user", "credit_cards": "unknown_card"}
+# The column by which a person recognises a row of each dimension.
+DIMENSION_DETAILS = {"companies": "company_name", "cardholders": "surname", "credit_cards": "iban"}
+
+# Why a fact is refused, by the key that has no parent. The first reason that applies is given.
+REFUSALS = {"company_id": "unknown_company", "user_id": "unknown_user", "card_id": "unknown_card"}
+
+
+def table_of(outputs: Outputs, name: str) -> StoredTable:
+    """A stored table of the schema. The facts are filed by month."""
+    return outputs.table(name, by_month_of="paid_at" if name == FACT_TABLE else None)
 
 
 def read_dimensions(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -27,32 +41,67 @@ def read_dimensions(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]
     return {name: read_table(spark, input_dir, name) for name in DIMENSION_KEYS}
 
 
-def foreign_keys(dimensions: Mapping[str, DataFrame]) -> dict[str, ForeignKey]:
-    """The foreign key from the facts to each dimension."""
-    return {name: ForeignKey(key, dimensions[name]) for name, key in DIMENSION_KEYS.items()}
+def current_dimensions(outputs: Outputs, input_dir: str) -> dict[str, DataFrame]:
+    """The dimensions as they are stored, or from the input where they are not."""
+    tables = {name: outputs.table(name) for name in DIMENSION_KEYS}
+    return {
+        name: table.read() if table.exists() else read_table(outputs.spark, input_dir, name)
+        for name, table in tables.items()
+    }
+
 
+def migrate_cards(cards: DataFrame) -> DataFrame:
+    """Cards without their number and with a real expiry date."""
+    return cards.drop("pan").withColumn(MIGRATED_COLUMN, parse_short_date(F.col("expiring_date")))
 
-def split_facts(deliveries: DataFrame, dimensions: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The distinct facts that meet their foreign keys, and the others with a ``reason``; both count ``copies``.
 
-    The keys are checked on their own columns, so whole rows are never shuffled by a key that may be hot.
+def broken_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each null or repeated id and each foreign key without a parent: ``key_name``, ``key_value`` and ``rows``.
+
+    All four keys are found in one scan, and each value meets its dimension once, however many facts hold it.
     """
-    orphans = {
-        REFUSALS[name]: key.orphans(deliveries.select("transaction_id", key.column)).select("transaction_id")
-        for name, key in foreign_keys(dimensions).items()
-    }
-    first_reason = F.min_by("reason", position_in(F.col("reason"), list(REFUSALS.values())))
-    refusals = materialize(
-        union_tagged(orphans, "reason").groupBy("transaction_id").agg(first_reason.alias("reason")), "refusals"
-    )
-    facts = merge_copies(deliveries, "transaction_id", copies=F.count("*"))
-    # While the refusals are few, Spark applies the semi join before the copies are merged.
-    refused = facts.join(refusals, "transaction_id", "left_semi").join(refusals, "transaction_id")
-    return facts.join(refusals, "transaction_id", "left_anti"), refused
+    values = {key: {"key_value": F.col(key).cast("string")} for key in (FACT_KEY, *REFUSALS)}
+    stacked = stack_columns(facts, values, label="key_name")
+    used = stacked.groupBy("key_name", "key_value").agg(F.count("*").alias("rows"))
+    is_null = F.col("key_value").isNull()
+    suspect = F.when(F.col("key_name") == FACT_KEY, is_null | (F.col("rows") > 1)).otherwise(~is_null)
+    parents = {key: dimensions[name].select(F.col(key).cast("string")) for name, key in DIMENSION_KEYS.items()}
+    known = union_tagged({key: rows.toDF("key_value") for key, rows in parents.items()}, "key_name")
+    return used.where(suspect).join(known, ["key_name", "key_value"], "left_anti")
+
+
+def with_refusal(facts: DataFrame, broken: DataFrame) -> DataFrame:
+    """Add the ``reason`` for refusing each fact, or null, given the stored result of ``broken_keys``.
+
+    While few keys are missing, the facts are not shuffled.
+    """
+    judged = facts
+    for key, reason in REFUSALS.items():
+        value = F.col("key_value").try_cast(facts.schema[key].dataType)
+        missing = broken.where(F.col("key_name") == key).select(value.alias(key), F.lit(reason).alias(reason))
+        judged = attach(judged, missing, [key])
+    return judged.select(*facts.columns, F.coalesce(*REFUSALS.values()).alias("reason"))
+
+
+def check_foreign_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``reason`` for refusing each fact against these dimensions, or null."""
+    return with_refusal(facts, materialize(broken_keys(facts, dimensions), "broken-keys"))
+
+
+def judge_offers(stored: DataFrame, offers: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Facts offered by several origins, in their order and each id once per origin, with ``origin`` and ``status``.
+
+    A fact is a duplicate if its id is stored or an earlier origin has inserted it. Else it is refused or inserted.
+    """
+    offered = check_foreign_keys(union_tagged(offers, "origin"), dimensions)
+    turn = position_in(F.col("origin"), list(offers))
+    first_valid = F.min(F.when(F.col("reason").isNull(), turn)).over(Window.partitionBy(FACT_KEY))
+    status = F.when(~F.col("is_new") | (first_valid < turn), DUPLICATE).otherwise(F.coalesce("reason", F.lit(INSERTED)))
+    judged = flag_new_keys(stored, offered, FACT_KEY).withColumn("status", status)
+    return materialize(judged.drop("reason", "is_new"), "offers")
 
 
 def require_fact_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
     """Raise ``KeyViolation`` unless the facts meet their primary key and their three foreign keys."""
-    checks = [partial(require_primary_key, key="transaction_id")]
-    checks += [key.require for key in foreign_keys(dimensions).values()]
-    map_concurrently(facts.sparkSession, lambda check: check(facts), checks)
+    broken = broken_keys(facts, dimensions).select(F.concat_ws(" ", "key_name", "key_value"))
+    require_empty(broken, "Facts have a null or repeated id, or a key without a parent")

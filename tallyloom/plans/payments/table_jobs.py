@@ -1,7 +1,10 @@
 """Entry points that load and maintain the stored payment tables.
 
 A job that changes a table works on the one in ``output_dir``, and first creates it from the input if it is not
-there yet. Every change is published in one step, and repeating a job after a stop does no harm.
+there yet. Every change is published in one step, and repeating a job after a stop does no harm. A database that
+shows these tables is brought up to date with them.
+
+With ``check_keys``, a job refuses the payments whose company, user or card is not in the stored dimensions.
 """
 
 from collections.abc import Sequence
@@ -11,28 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.parsing import parse_short_date
 from tallyloom.functions.text import fold_ascii_case
-from tallyloom.operators.changes import delete_listed, flag_new_keys, rows_to_insert, update_from
+from tallyloom.operators.changes import flag_new_keys, listed_rows, rows_to_insert, update_from
 from tallyloom.operators.integrity import ForeignKey, require_primary_key
+from tallyloom.operators.joins import attach
 from tallyloom.operators.reshaping import clean_column_names, union_tagged
 from tallyloom.plans.payments import files, star_schema
-from tallyloom.plans.payments.star_schema import DIMENSION_KEYS, FACT_TABLE
+from tallyloom.plans.payments.line_loads import add_new_rows, load_lines, quarantine_lines
+from tallyloom.plans.payments.star_schema import DIMENSION_DETAILS, DIMENSION_KEYS, FACT_KEY, FACT_TABLE, table_of
 from tallyloom.session import map_concurrently, materialize
 from tallyloom.sources import filesystem
-from tallyloom.sources.catalog import register_database
+from tallyloom.sources.catalog import refresh_databases, register_database
 from tallyloom.sources.csv_files import CsvFormat
 from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS, INPUT_TABLES
 from tallyloom.sources.store import Outputs, StoredTable
 from tallyloom.sources.tables import read_deliveries, read_table, read_transactions, single_row
-from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY, read_feed
+from tallyloom.sources.text_files import LINE_KEY, read_feed
 
 # The columns that an inserted payment names; the others stay null.
 INSERTED_COLUMNS = ("transaction_id", "card_id", "company_id", "user_id", "lat", "longitude", "amount", "declined")
 
-# The column by which a person recognises a row of each dimension.
-DIMENSION_DETAILS = {"companies": "company_name", "cardholders": "surname", "credit_cards": "iban"}
-
 CONTACT_TEXTS = ("first_name", "surname", "city", "address")
 
 
@@ -43,38 +44,107 @@ def payments_star_load(
 
     Each table is published only after its keys have been checked as stored, and ``database`` is pointed at all four
     at the end. Its default is ``payments``, or ``payments_trial`` for a load without ``output_dir``, whose files do
-    not last. Refused facts go to ``transactions_quarantine``. Returns what became of each payment.
+    not last. Refused facts go to ``transactions_quarantine``, and ``transaction_copies`` counts the payments that
+    were delivered more than once. Returns what became of each payment.
     """
     deliveries, sources = read_deliveries(spark, input_dir), star_schema.read_dimensions(spark, input_dir)
     outputs = Outputs(spark, output_dir)
+    steps = [
+        partial(materialize, star_schema.broken_keys(deliveries, sources), "broken-keys"),
+        *(
+            partial(outputs.table(name).replace, sources[name], partial(require_primary_key, key=key))
+            for name, key in DIMENSION_KEYS.items()
+        ),
+    ]
+    broken, *dimensions = map_concurrently(spark, lambda step: step(), steps)
 
-    def load_dimension(name: str) -> DataFrame:
-        check = partial(require_primary_key, key=DIMENSION_KEYS[name])
-        return outputs.table(name).replace(sources[name], audit=check)
+    judged, is_refused = star_schema.with_refusal(deliveries, broken), F.col("reason").isNotNull()
+    repeated = broken.where(F.col("key_name") == FACT_KEY).select("key_value", "rows").toDF(FACT_KEY, "copies")
+    audit = partial(star_schema.require_fact_keys, dimensions=dict(zip(DIMENSION_KEYS, dimensions)))
+    quarantined, copies = outputs.replace(
+        transactions_quarantine=judged.where(is_refused).distinct(), transaction_copies=repeated
+    ).values()
+    facts = table_of(outputs, FACT_TABLE).replace(judged.where(~is_refused).drop("reason").distinct(), audit)
+    register_database(outputs, _database(database, output_dir), [*DIMENSION_KEYS, FACT_TABLE])
 
-    dimensions = dict(zip(sources, map_concurrently(spark, load_dimension, sources)))
-    accepted, refused = star_schema.split_facts(deliveries, dimensions)
-    quarantined = outputs.table("transactions_quarantine").replace(refused)
-    facts = outputs.table(FACT_TABLE).replace(accepted, partial(star_schema.require_fact_keys, dimensions=dimensions))
-    tables = {name: outputs.table(name) for name in (*dimensions, FACT_TABLE)}
-    register_database(spark, database or ("payments" if output_dir else "payments_trial"), outputs.root, tables)
     outcomes = facts.withColumn("reason", F.lit(files.LOADED)).unionByName(quarantined)
-    return outcomes.select("transaction_id", F.col("reason").alias("status"), "copies", "amount")
+    counted = outcomes.join(copies, FACT_KEY, "left").fillna({"copies": 1})
+    return counted.select(FACT_KEY, F.col("reason").alias("status"), "copies", "amount")
+
+
+def payments_star_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    database: str | None = None,
+    delivery_folder: str | None = None,
+) -> DataFrame:
+    """Bring a delivery of companies, users, cards and payments into the star schema, keeping all its keys.
+
+    The dimensions are extended first; stored rows never change. The facts that the load quarantined are then offered
+    again, and after them the delivered ones. Refused lines go to ``<table>_rejected_lines`` and refused facts to
+    ``refused_facts``. ``delivery_folder`` may hold the files, in one subfolder per feed.
+
+    Returns every fact that was stored or offered, with its origin, its status and the details of its parents.
+    """
+    outputs, database = Outputs(spark, output_dir), _database(database, output_dir)
+    table = table_of(outputs, FACT_TABLE)
+    if not table.exists():
+        payments_star_load(spark, input_dir, outputs.root, database=database)
+
+    def folder(feed: str) -> str | None:
+        return delivery_folder and filesystem.join(delivery_folder, feed)
+
+    def take_in(name: str) -> DataFrame:
+        if name == FACT_TABLE:
+            lines = files.classify_payment_lines(read_feed(spark, input_dir, "payments", folder("payments")))
+            quarantine_lines(outputs, name, lines.where(F.col("status") != files.LOADED))
+            return lines.where(F.col("status") == files.LOADED).select(*CARD_TRANSACTIONS.names)
+        if name == "cardholders":
+            lines = files.read_user_lines(spark, input_dir, *map(folder, files.USER_FEEDS.values()))
+        else:
+            lines = files.read_dimension_lines(spark, input_dir, name, folder(name))
+        load_lines(outputs, name, lines, INPUT_TABLES[name])
+        return outputs.table(name).read()
+
+    delivered, *extended = map_concurrently(spark, take_in, [FACT_TABLE, *DIMENSION_KEYS])
+    dimensions, stored = dict(zip(DIMENSION_KEYS, extended)), table.read()
+    waiting = outputs.table("transactions_quarantine").read_or_create(lambda: stored.limit(0)).drop("reason")
+    offers = star_schema.judge_offers(stored, {"quarantine": waiting, "delivery": delivered}, dimensions)
+    is_inserted = F.col("status") == star_schema.INSERTED
+    refused = offers.where(~is_inserted).withColumnRenamed("status", "reason")
+    add_new_rows(outputs.table("refused_facts"), refused, FACT_KEY, "origin", "reason")
+    table.append(offers.where(is_inserted).select(*stored.columns))
+    register_database(outputs, database, [*DIMENSION_KEYS, FACT_TABLE])
+
+    facts = stored.withColumns({"origin": F.lit("stored"), "status": F.lit("kept")}).unionByName(offers)
+    facts = facts.select(FACT_KEY, "origin", "status", "amount", *DIMENSION_KEYS.values())
+    for name, key in DIMENSION_KEYS.items():
+        facts = attach(facts, dimensions[name].select(key, DIMENSION_DETAILS[name]), [key])
+    return facts.select(FACT_KEY, "origin", "status", "amount", *DIMENSION_DETAILS.values())
 
 
 def payments_csv_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    check_keys: bool = False,
 ) -> DataFrame:
-    """Load semicolon-separated payment files into ``card_transactions``, skipping ids that are already stored.
+    """Load semicolon-separated payment files into ``card_transactions``. A new line with a stored id is a duplicate.
 
-    Malformed and duplicate lines go to ``card_transactions_rejected_lines``. Returns the status of every line, with
-    the typed values of the loaded ones.
+    All other lines go to ``card_transactions_rejected_lines``. Returns the status of every line, with the typed values
+    of the loaded ones.
     """
+    outputs = Outputs(spark, output_dir)
     lines = files.classify_payment_lines(read_feed(spark, input_dir, "payments", folder))
-    _store_lines(Outputs(spark, output_dir), FACT_TABLE, lines, CARD_TRANSACTIONS)
-    is_loaded = F.col("status") == files.LOADED
-    values = [F.when(is_loaded, F.col(name)).alias(name) for name in CARD_TRANSACTIONS.names]
-    return lines.select(*LINE_KEY, "status", *values)
+    if check_keys:
+        refusal = F.when(F.col("status") == files.LOADED, F.col("reason"))
+        checked = star_schema.check_foreign_keys(lines, star_schema.current_dimensions(outputs, input_dir))
+        lines = checked.withColumn("status", F.coalesce(refusal, "status"))
+    return _line_outcomes(load_lines(outputs, FACT_TABLE, lines, CARD_TRANSACTIONS), CARD_TRANSACTIONS)
 
 
 def regional_users_load(
@@ -87,28 +157,49 @@ def regional_users_load(
 ) -> DataFrame:
     """Append the American and European user files to ``cardholders``, tagging each user with their region.
 
-    The first line of an id wins, American before European. The others go to ``cardholders_rejected_lines``.
+    The first line of an id wins, American before European even if it comes in a later load. The others go to
+    ``cardholders_rejected_lines``.
     """
-    lines = files.classify_user_lines(
-        {
-            "American": read_feed(spark, input_dir, "users_american", american_folder),
-            "European": read_feed(spark, input_dir, "users_european", european_folder),
-        }
-    )
-    return _store_lines(Outputs(spark, output_dir), "cardholders", lines, CARDHOLDERS).read()
+    outputs = Outputs(spark, output_dir)
+    lines = files.read_user_lines(spark, input_dir, american_folder, european_folder)
+    load_lines(outputs, "cardholders", lines, CARDHOLDERS, files.region_rank())
+    return outputs.table("cardholders").read()
 
 
 def dimension_csv_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str, folder: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    company_folder: str | None = None,
+    card_folder: str | None = None,
+) -> DataFrame:
+    """Load comma-separated company and card files by position into ``companies`` and ``credit_cards``.
+
+    Malformed lines and those with a known key go to ``<table>_rejected_lines``. Returns the status of every line, with
+    the row of each loaded one.
+    """
+    outputs, folders = Outputs(spark, output_dir), {"companies": company_folder, "credit_cards": card_folder}
+
+    def load(name: str) -> DataFrame:
+        lines = files.read_dimension_lines(spark, input_dir, name, folders[name])
+        outcomes = _line_outcomes(load_lines(outputs, name, lines, INPUT_TABLES[name]), INPUT_TABLES[name])
+        return outcomes.select(*LINE_KEY, F.lit(name).alias("feed"), "status", *INPUT_TABLES[name].names)
+
+    companies, cards = map_concurrently(spark, load, folders)
+    return companies.unionByName(cards, allowMissingColumns=True)
+
+
+def keyed_csv_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str, folder: str
 ) -> DataFrame:
-    """Load comma-separated files of a keyed table, such as ``companies`` or ``credit_cards``, by position.
+    """Load the comma-separated files in ``folder`` by position into any declared table, such as ``products``.
 
-    The files come from ``folder``, or from the feed named like the table. Lines that cannot be loaded go to
-    ``<table>_rejected_lines``.
+    The first column is the key. Lines that cannot be loaded go to ``<table>_rejected_lines``.
     """
-    schema = INPUT_TABLES[table]
-    lines = files.classify_lines(read_feed(spark, input_dir, table, folder), schema, separator=",")
-    return _store_lines(Outputs(spark, output_dir), table, lines, schema).read()
+    outputs, schema = Outputs(spark, output_dir), INPUT_TABLES[table]
+    load_lines(outputs, table, files.classify_lines(read_feed(spark, input_dir, table, folder), schema, ","), schema)
+    return outputs.table(table).read()
 
 
 def csv_table_import(
@@ -137,21 +228,32 @@ def card_table_migration(
 ) -> DataFrame:
     """Migrate ``credit_cards``: add a real expiry date, apply the IBAN corrections and drop the card number.
 
-    ``iban_corrections`` shows each corrected card before and after. Earlier versions of the table still hold the
-    card numbers until they are expired.
+    ``iban_corrections`` shows each card that was ever corrected with its first IBAN and its last. Earlier versions of
+    the table still hold the card numbers until they are expired.
     """
     outputs = Outputs(spark, output_dir)
-    table = outputs.table("credit_cards")
+    table, report = outputs.table("credit_cards"), outputs.table("iban_corrections")
     cards = table.read() if table.exists() else read_table(spark, input_dir, "credit_cards")
     corrections = materialize(files.iban_corrections(read_feed(spark, input_dir, "iban_fixes", folder)), "corrections")
     before = cards.select("card_id", F.col("iban").alias("iban_before"))
-    outputs.replace(iban_corrections=before.join(corrections.withColumnRenamed("iban", "iban_after"), "card_id"))
-    corrected = update_from(cards.drop("pan"), corrections, "card_id")
-    return table.replace(corrected.withColumn("new_date", parse_short_date(F.col("expiring_date"))))
+    corrected = before.join(corrections.withColumnRenamed("iban", "iban_after"), "card_id")
+    if report.exists():
+        earlier = report.read()
+        first_time = corrected.join(earlier, "card_id", "left_anti")
+        corrected = update_from(earlier, corrected.drop("iban_before"), "card_id").unionByName(first_time)
+    report.replace(corrected)
+    migrated = table.replace(update_from(star_schema.migrate_cards(cards), corrections, "card_id"))
+    refresh_databases(outputs, "credit_cards")
+    return migrated
 
 
 def transactions_append(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    check_keys: bool = False,
 ) -> DataFrame:
     """Insert the main columns of newly delivered payments into ``card_transactions``, without rewriting it.
 
@@ -159,27 +261,38 @@ def transactions_append(
     """
     outputs = Outputs(spark, output_dir)
     table, stored = _open_facts(outputs, input_dir)
-    rows = files.loaded_payments(read_feed(spark, input_dir, "payments", folder)).select(*INSERTED_COLUMNS)
-    flagged = flag_new_keys(stored, rows, "transaction_id")
+    rows = _delivered_payments(outputs, input_dir, folder, check_keys).select(*INSERTED_COLUMNS)
+    flagged = flag_new_keys(stored, rows, FACT_KEY)
     outputs.replace(refused_inserts=flagged.where(~F.col("is_new")).drop("is_new"))
     inserted = table.append(rows_to_insert(stored, flagged))
+    refresh_databases(outputs, FACT_TABLE)
     return stored.withColumn("inserted", F.lit(False)).union(inserted.withColumn("inserted", F.lit(True)))
 
 
 def transactions_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str | None = None,
+    check_keys: bool = False,
 ) -> DataFrame:
     """Merge delivered payment files into ``card_transactions``: update known ids and insert new ones.
 
-    An empty field leaves the stored value. Returns the table with each row's ``outcome``.
+    An empty field leaves the stored value. Only the merged rows are written. Returns the table with each row's
+    ``outcome``.
     """
-    table, stored = _open_facts(Outputs(spark, output_dir), input_dir)
-    changes = files.loaded_payments(read_feed(spark, input_dir, "payments", folder))
-    flagged = flag_new_keys(stored, changes, "transaction_id")
-    merged = table.replace(update_from(stored, changes, "transaction_id").union(rows_to_insert(stored, flagged)))
+    outputs = Outputs(spark, output_dir)
+    table, stored = _open_facts(outputs, input_dir)
+    changes = _delivered_payments(outputs, input_dir, folder, check_keys)
+    touched = materialize(stored.join(changes, FACT_KEY, "left_semi"), "touched")
+    flagged = flag_new_keys(touched, changes, FACT_KEY)
+    rows = update_from(touched, changes, FACT_KEY).union(rows_to_insert(touched, flagged))
+    merged = table.change(touched.select(FACT_KEY), rows)
+    refresh_databases(outputs, FACT_TABLE)
     outcome = F.when(F.col("is_new"), "inserted").otherwise("updated")
-    outcomes = flagged.select("transaction_id", outcome.alias("outcome"))
-    return merged.join(outcomes, "transaction_id", "left").fillna({"outcome": "untouched"})
+    outcomes = flagged.select(FACT_KEY, outcome.alias("outcome"))
+    return merged.join(outcomes, FACT_KEY, "left").fillna({"outcome": "untouched"})
 
 
 def transactions_delete(
@@ -187,17 +300,20 @@ def transactions_delete(
 ) -> DataFrame:
     """Delete the listed payments from ``card_transactions``, whatever the ASCII case of their ids.
 
-    ``deletion_counts`` accounts for the rows. Returns the payments that remain.
+    Only their ids are written; the rows stay in the files until the table is compacted. ``deletion_counts`` accounts
+    for them. Returns the payments that remain.
     """
     outputs = Outputs(spark, output_dir)
     table, stored = _open_facts(outputs, input_dir)
     listed = files.ids_to_delete(read_feed(spark, input_dir, "deletions", folder))
-    remaining = table.replace(delete_listed(stored, fold_ascii_case(F.col("transaction_id")), listed))
+    deleted = materialize(listed_rows(stored.select(FACT_KEY), fold_ascii_case(F.col(FACT_KEY)), listed), "deleted")
+    remaining = table.change(deleted, stored.limit(0))
+    refresh_databases(outputs, FACT_TABLE)
     before, after = stored.count(), remaining.count()
     outputs.table("deletion_counts").replace(
         single_row(spark, rows_before=before, rows_deleted=before - after, rows_after=after)
     )
-    return remaining.select("transaction_id", "paid_at", "amount")
+    return remaining.select(FACT_KEY, "paid_at", "amount")
 
 
 def parent_stub_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -213,6 +329,7 @@ def parent_stub_backfill(spark: SparkSession, input_dir: str, output_dir: str |
         stubs = table.append(ForeignKey(key, existing).stubs(deliveries))
         rows = existing.withColumn("is_stub", F.lit(False)).union(stubs.withColumn("is_stub", F.lit(True)))
         ForeignKey(key, rows).require(deliveries)
+        refresh_databases(outputs, name)
         detail = F.col(DIMENSION_DETAILS[name])
         return rows.select(F.col(key).cast("string").alias("parent_id"), "is_stub", detail.alias("detail"))
 
@@ -241,26 +358,25 @@ def latin1_csv_round_trip(
     return csv.read_inferred(spark, export, CONTACT_TEXTS).withColumn("user_id", F.col("user_id").cast("bigint"))
 
 
+def _database(database: str | None, output_dir: str | None) -> str:
+    return database or ("payments" if output_dir else "payments_trial")
+
+
 def _open_facts(outputs: Outputs, input_dir: str) -> tuple[StoredTable, DataFrame]:
-    table = outputs.table(FACT_TABLE)
+    table = table_of(outputs, FACT_TABLE)
     return table, table.read_or_create(lambda: read_transactions(outputs.spark, input_dir))
 
 
-def _store_lines(outputs: Outputs, name: str, lines: DataFrame, schema: StructType) -> StoredTable:
-    """Add the loaded lines to a table and all others to its quarantine, leaving out what either holds already."""
-    is_loaded = F.col("status") == files.LOADED
-    table, quarantine = outputs.table(name), outputs.table(f"{name}_rejected_lines")
-    additions = [
-        (table, lines.where(is_loaded).select(*schema.names), schema.names[:1]),
-        (quarantine, lines.where(~is_loaded).select(*LINE_COLUMNS, "status"), LINE_COLUMNS),
-    ]
-    map_concurrently(outputs.spark, lambda addition: _add_new_rows(*addition), additions)
-    return table
+def _delivered_payments(outputs: Outputs, input_dir: str, folder: str | None, check_keys: bool) -> DataFrame:
+    """The payments of the delivered files. Those that fail ``check_keys`` go to ``payments_without_parent``."""
+    payments = files.loaded_payments(read_feed(outputs.spark, input_dir, "payments", folder))
+    if not check_keys:
+        return payments
+    checked = star_schema.check_foreign_keys(payments, star_schema.current_dimensions(outputs, input_dir))
+    add_new_rows(outputs.table("payments_without_parent"), checked.dropna(subset=["reason"]), FACT_KEY, "reason")
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
-def _add_new_rows(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    if table.exists():
-        stored = table.read()
-        table.append(rows_to_insert(stored, flag_new_keys(stored, materialize(rows, "additions"), *keys)))
-    else:
-        table.replace(rows)
+def _line_outcomes(lines: DataFrame, schema: StructType) -> DataFrame:
+    values = [F.when(F.col("status") == files.LOADED, F.col(name)).alias(name) for name in schema.names]
+    return lines.select(*LINE_KEY, "status", *values)

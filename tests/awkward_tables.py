@@ -255,6 +255,10 @@ CALLS = [
     call(33, "GET", "artist", {"count": 7, "artists": [{"name": "Refused"}]}, status=429),
     call(34, "GET", "artist", {"artists": {"name": "No array"}}),
     call(35, "GET", "package_search", {"result": {"count": 9, "results": [{"title": "T"}, {}]}}),
+    call(36, "GET", "package_search", {"result": {"count": 2, "results": [{"title": "é"}, {"title": 5}]}}, "bus"),
+    call(37, "GET", "package_search", '{"result": {"count": "3", "results": [{"title": "é"}, "x"]}}', "bus"),
+    call(38, "GET", "package_search", '{"result": {"count": 4, "results": [{"title": "cut"}', "bus"),
+    call(39, "GET", "package_search", {"result": {"count": 5}}, "Bus", status=500),
     call(40, "GET", "package_show", catalog_entry(("r0", "CSV")), "d1"),
     call(41, "GET", "package_show", catalog_entry(("r1", "jSoN", " n "), ("r2", "PDF")), "d1"),
     call(42, "GET", "package_show", '{"result": ', "d1"),
@@ -371,6 +375,31 @@ LINES = [
     ),
 ]
 
+DIMENSION_LINES = [
+    *file_lines(
+        "companies",
+        "1.csv",
+        "id,header,,,,,,,",
+        'C1,"open,,,,,,,',
+        'C1,"Late, ""Ltd""",,"",5" disk, padded ,,,',
+        "C1,Again,,,,,,,",
+        "c1,Renamed,,,,,,,",
+        ",No id,,,,,,,",
+        'c9,"closed"early,,,,,,,',
+        "c9,short",
+        "",
+    ),
+    *file_lines("companies", "2.csv", "only a header"),
+    *file_lines(
+        "credit_cards",
+        "1.csv",
+        "header",
+        *(f"k9,{holder},ZZ9,0000,,,,,01/02/69,," for holder in ("+7", "1" * 19, "007", "8")),
+        "c1,,,,,,,,,,",
+        "K1,,ZZ-late,,,,,,,,",
+    ),
+]
+
 AWKWARD_TABLES = {
     "card_transactions": PAYMENTS,
     "companies": COMPANIES,
@@ -384,4 +413,5 @@ AWKWARD_TABLES = {
     "client_profiles": CLIENTS,
     "api_calls": CALLS,
     "inbox_lines": LINES,
+    "dimension_lines": DIMENSION_LINES,
 }

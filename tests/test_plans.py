@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide how the jobs behave on large inputs."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tallyloom.cli import JOBS
+from tallyloom.operators.integrity import key_violations
+from tallyloom.plans.payments import star_schema
 from tallyloom.plans.scoring import candidates
 from tallyloom.sources.tables import read_table
 
@@ -31,10 +34,33 @@ def test_reports_on_a_loaded_table_do_not_look_for_copies_again(spark, awkward_d
     assert "transaction_id" not in plan_of(JOBS["top_users_by_revenue"](spark, output_dir))
 
 
+def test_a_report_on_three_days_never_opens_the_other_months_of_a_stored_table(spark, awkward_dir, output_dir):
+    JOBS["payments_star_load"](spark, awkward_dir, output_dir, database="by_month")
+    other_months = list(Path(output_dir, "card_transactions").glob("*/*=2020-0[2-9]/*.parquet"))
+    for file in other_months:
+        # Deliberately corrupted for the test: reading this file would fail.
+        file.write_bytes(b"not Parquet")
+    found = JOBS["amounts_in_range_on_dates"](spark, output_dir).collect()
+    assert other_months and [row.transaction_id for row in found] == ["last-second", "A7-C-copied"]
+
+
+def test_a_key_audit_compares_whole_rows_only_for_offending_keys(spark, small_dir):
+    violations = key_violations(read_table(spark, small_dir, "api_calls"), "call_id")
+    plan = violations._jdf.queryExecution().executedPlan().toString()
+    below_the_filter = plan[plan.index("LeftSemi") :]
+    assert not re.search("Exchange.*response_body", below_the_filter)
+
+
+def test_all_four_keys_of_the_facts_are_checked_in_one_scan(spark, small_dir, plan_of):
+    facts, dimensions = read_table(spark, small_dir, "card_transactions"), star_schema.read_dimensions(spark, small_dir)
+    assert plan_of(star_schema.broken_keys(facts, dimensions)).count("card_transactions.parquet") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
         ("amounts_in_range_on_dates", "GreaterThan(amount,350.00)"),
+        ("amounts_in_range_on_dates", "GreaterThanOrEqual(paid_at,2015-04-19"),
         ("league_extremes", "EqualTo(feed,matches)"),
         ("catalog_first_resource", "EqualTo(endpoint,package_show)"),
     ],
@@ -45,7 +71,7 @@ def test_filters_reach_the_scan(spark, small_dir, plan_of, name, pushed):
 
 @pytest.mark.parametrize("name", ["api_response_audit", "api_field_inventory", "catalog_first_resource"])
 def test_a_json_body_is_checked_once(spark, small_dir, plan_of, name):
-    assert plan_of(JOBS[name](spark, small_dir)).count(',"end of document"]') == 1
+    assert plan_of(JOBS[name](spark, small_dir)).count(',"end of ') == 1
 
 
 def test_a_crowded_vacancy_is_cut_down_before_the_shuffle(spark, small_dir, plan_of):

@@ -1,6 +1,7 @@
 """Loading and maintaining stored tables: side outputs, reruns and input from folders of files."""
 
 import json
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -10,16 +11,18 @@ from tallyloom.cli import JOBS
 from tallyloom.expected_sql import expected_sql
 from tallyloom.operators.integrity import KeyViolation
 from tallyloom.plans.payments import table_jobs
+from tallyloom.sources import store
+from tallyloom.sources.schemas import CARD_TRANSACTIONS
 from tallyloom.sources.store import Outputs
-from tests.awkward_tables import LINES, POLICIES
-from tests.support import assert_same_table, rows_of, run_sql, stored, write_inputs
+from tests.awkward_tables import DIMENSION_LINES, LINES, POLICIES, payment_line, user_line
+from tests.support import assert_same_table, file_lines, frame, rows_of, run_sql, stored, write_inputs
 
 
 @pytest.fixture(scope="module")
 def inbox(tmp_path_factory):
     """The awkward feeds as real files. A missing line is written as a blank one."""
     root, files = tmp_path_factory.mktemp("inbox"), {}
-    for line in LINES:
+    for line in LINES + DIMENSION_LINES:
         files.setdefault(line["file_name"], {})[line["line_no"]] = line["line_text"]
     for policy in POLICIES:
         files[f"policies/raises_{policy['policy_year']}.json"] = {1: policy["policy_json"]}
@@ -34,6 +37,7 @@ def inbox(tmp_path_factory):
     [
         ("payments_csv_load", {"folder": "payments"}),
         ("regional_users_load", {"american_folder": "users_american", "european_folder": "users_european"}),
+        ("dimension_csv_load", {"company_folder": "companies", "card_folder": "credit_cards"}),
         ("survey_sheet_load", {"folder": "sheets"}),
         ("salary_policy_rates", {"policy_folder": "policies"}),
         ("league_standings", {"folder": "matches"}),
@@ -51,6 +55,7 @@ def test_files_in_a_folder_give_the_same_result_as_the_table(spark, awkward_dir,
         ("payments_csv_load", "card_transactions"),
         ("regional_users_load", "cardholders"),
         ("regional_users_load", "cardholders_rejected_lines"),
+        ("dimension_csv_load", "companies_rejected_lines"),
         ("card_table_migration", "credit_cards"),
         ("transactions_append", "card_transactions"),
         ("transactions_upsert", "card_transactions"),
@@ -119,9 +124,108 @@ def test_a_dimension_loads_from_files_that_arrive_one_after_the_other(spark, emp
     for day, lines in {"first": '1,"Mug, blue",$4\nx,Bad,$1\n', "second": "1,Renamed,$5\n2,,$6\n"}.items():
         (tmp_path / day).mkdir()
         (tmp_path / day / "products.csv").write_text("id,name,price\n" + lines)
-        loaded = table_jobs.dimension_csv_load(spark, empty_dir, output_dir, table="products", folder=tmp_path / day)
+        loaded = table_jobs.keyed_csv_load(spark, empty_dir, output_dir, table="products", folder=tmp_path / day)
     assert rows_of(loaded) == [(1, "Mug, blue", "$4"), (2, None, "$6")]
-    assert rows_of(stored(spark, output_dir, "products_rejected_lines").select("line_text")) == [("x,Bad,$1",)]
+    rejected = stored(spark, output_dir, "products_rejected_lines").select("line_text", "status")
+    assert rows_of(rejected) == [("1,Renamed,$5", "duplicate"), ("x,Bad,$1", "malformed")]
+
+
+def test_a_later_line_with_a_stored_id_is_a_duplicate_even_if_its_file_sorts_first(spark, tmp_path, output_dir):
+    first = file_lines("payments", "b.csv", "header", payment_line("T1", amount="1.00"))
+    later = file_lines("payments", "a.csv", "header", payment_line("T1", amount="99.00"), payment_line("T2"))
+    for number, lines in enumerate([first, first + later, later + first]):
+        input_dir = write_inputs(tmp_path / str(number), inbox_lines=lines)
+        result = table_jobs.payments_csv_load(spark, input_dir, output_dir)
+    assert rows_of(result.select("file_name", "line_no", "status", "amount")) == [
+        ("payments/a.csv", 2, "duplicate", None),
+        ("payments/a.csv", 3, "loaded", 1.5),
+        ("payments/b.csv", 2, "loaded", 1),
+    ]
+    table, rejected = (stored(spark, output_dir, f"card_transactions{part}") for part in ("", "_rejected_lines"))
+    assert rows_of(table.select("transaction_id", "amount")) == [("T1", 1), ("T2", 1.5)]
+    assert rows_of(rejected) == [("payments/a.csv", 2, later[1]["line_text"], "duplicate")]
+
+
+def test_an_american_line_displaces_a_european_one_that_was_loaded_before(spark, tmp_path, output_dir):
+    european = file_lines("users_european", "1.csv", "header", user_line(7, "Europe"), user_line(8, "Stays"))
+    american = file_lines("users_american", "1.csv", "header", user_line(7, "America"))
+    for number, lines in enumerate([european, american, european + american]):
+        input_dir = write_inputs(tmp_path / str(number), inbox_lines=lines)
+        users = table_jobs.regional_users_load(spark, input_dir, output_dir)
+        if number:
+            assert rows_of(users.select("user_id", "first_name")) == [(7, "America"), (8, "Stays")]
+            rejected = stored(spark, output_dir, "cardholders_rejected_lines")
+            assert rows_of(rejected) == [("users_european/1.csv", 2, user_line(7, "Europe"), "duplicate")]
+
+
+def test_sql_sees_the_declared_columns_and_the_current_rows_after_every_change(spark, awkward_dir, output_dir):
+    table_jobs.payments_star_load(spark, awkward_dir, output_dir, database="current")
+    changes = {
+        "transactions_append": "card_transactions",
+        "transactions_upsert": "card_transactions",
+        "transactions_delete": "card_transactions",
+        "card_table_migration": "credit_cards",
+        "dimension_csv_load": "credit_cards",
+        "parent_stub_backfill": "cardholders",
+    }
+    for job, name in changes.items():
+        before = rows_of(spark.table(f"current.{name}"))
+        JOBS[job](spark, awkward_dir, output_dir)
+        assert repr(rows_of(spark.table(f"current.{name}"))) != repr(before)
+        assert_same_table(spark.table(f"current.{name}").toArrow(), stored(spark, output_dir, name).toArrow())
+    assert spark.table("current.card_transactions").schema == CARD_TRANSACTIONS
+    cards = spark.table("current.credit_cards")
+    assert "pan" not in cards.columns and cards.where("card_id = 'k9'").first().new_date == date(2069, 1, 2)
+
+
+def test_an_upsert_and_a_delete_write_only_what_they_change(spark, awkward_dir, output_dir):
+    table_jobs.transactions_upsert(spark, awkward_dir, output_dir)
+    table_jobs.transactions_delete(spark, awkward_dir, output_dir)
+    _, *changes = Outputs(spark, output_dir).table("card_transactions").current_folders()
+    assert [spark.read.parquet(folder).count() for folder in changes] == [3, 0]
+
+
+def test_changes_are_applied_in_order_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    table, schema = store.StoredTable(spark, tmp_path / "v7"), "id int, value string"
+    table.replace(frame(spark, schema, [(1, "a"), (2, "b")]))
+    steps = [
+        (1, [], [(2, "b")]),
+        (2, [(1, "c"), (2, "d")], [(1, "c"), (2, "d")]),
+        (1, [(1, "e")], [(1, "e"), (2, "d")]),
+    ]
+    for removed, added, expected in steps:
+        assert rows_of(table.change(frame(spark, "id int", [(removed,)]), frame(spark, schema, added))) == expected
+    assert len(table.current_folders()) == 1
+
+
+@pytest.mark.parametrize("name", ["payments_csv_load", "transactions_append", "transactions_upsert"])
+def test_inserts_can_be_held_to_the_foreign_keys(spark, tmp_path, output_dir, name):
+    lines = [payment_line("known", company_id="c1"), payment_line("orphan", company_id="c1", user_id="5")]
+    tables = {"companies": [{"company_id": "c1"}], "inbox_lines": file_lines("payments", "1.csv", "header", *lines)}
+    JOBS[name](spark, write_inputs(tmp_path / "input", **tables), output_dir, check_keys=True)
+    assert rows_of(stored(spark, output_dir, "card_transactions").select("transaction_id")) == [("known",)]
+    side_output = "card_transactions_rejected_lines" if name == "payments_csv_load" else "payments_without_parent"
+    assert [row[-1] for row in stored(spark, output_dir, side_output).collect()] == ["unknown_user"]
+
+
+def test_a_refresh_releases_facts_whose_parents_arrive_and_can_be_repeated(spark, awkward_dir, inbox, output_dir):
+    result = table_jobs.payments_star_refresh(spark, awkward_dir, output_dir, database="fresh")
+    assert rows_of(result.where("origin != 'stored'").select("transaction_id", "status", "company_name")) == [
+        ("NEW", "inserted", None),
+        ("huge", "unknown_user", 'Late, "Ltd"'),
+        ("new", "unknown_user", None),
+        ("no-card", "inserted", "Quorvane Market Ltd"),
+        ("no-user", "unknown_user", None),
+        ("undated", "unknown_user", "Quorvane Market Ltd\n"),
+        ("upper-bound", "duplicate", None),
+    ]
+    assert stored(spark, output_dir, "refused_facts").count() == 5
+    first = {name: spark.table(f"fresh.{name}").toArrow() for name in ("card_transactions", "companies", "cardholders")}
+    assert first["card_transactions"].num_rows == result.where("status in ('kept', 'inserted')").count()
+    table_jobs.payments_star_refresh(spark, awkward_dir, output_dir, database="fresh", delivery_folder=str(inbox))
+    for name, rows in first.items():
+        assert_same_table(spark.table(f"fresh.{name}").toArrow(), rows)
 
 
 def test_a_foreign_csv_file_is_imported_by_its_header(spark, tmp_path):
@@ -160,9 +264,11 @@ def test_reports_still_run_on_a_migrated_star_schema(spark, awkward_dir, output_
     assert ("c2", "last") in rows_of(JOBS["average_amount_by_iban"](spark, output_dir).select("company_id", "iban"))
 
 
-def test_the_migration_reports_each_corrected_card(spark, awkward_dir, output_dir):
-    table_jobs.card_table_migration(spark, awkward_dir, output_dir)
-    assert rows_of(stored(spark, output_dir, "iban_corrections")) == [("k1", "ZZ1", "last"), ("k3", None, " padded")]
+def test_the_migration_reports_each_corrected_card_and_a_rerun_keeps_that_report(spark, awkward_dir, output_dir):
+    for _ in range(2):
+        table_jobs.card_table_migration(spark, awkward_dir, output_dir)
+        report = stored(spark, output_dir, "iban_corrections")
+        assert rows_of(report) == [("k1", "ZZ1", "last"), ("k3", None, " padded")]
 
 
 def test_rows_outside_the_character_set_are_set_aside(spark, awkward_dir, output_dir):
