@@ -1,17 +1,19 @@
 """Reading an input table as a stream, and running queries on it."""
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from tallyloom.session import estimated_bytes
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import INPUT_TABLES
-from tallyloom.sources.store import Outputs
-from tallyloom.sources.tables import declared_columns, read_table, table_path
+from tallyloom.sources.store import COMPLETE_MARKER, READ_OPTIONS, Outputs, StoredTable
+from tallyloom.sources.tables import declared_columns, read_table, stored_by_a_job, table_path
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -24,45 +26,53 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 _POLL_SECONDS = 1
 _starting = Lock()
 
 
+class SourceReplaced(ValueError):
+    """Rows that a stream may already have counted were replaced or removed in its input."""
+
+
 class StreamRun:
     """The streaming queries of one job, with their checkpoints beside its outputs.
 
     By default they work off what has arrived, in about ``batches`` batches, and end. With ``follow`` they keep
-    waiting for new files. Either way, a later run with the same ``output_dir`` carries on where this one ended.
-    Leaving the ``with`` block waits for the queries, and stops all of them if one fails.
+    waiting for more. Either way, a later run with the same outputs carries on where this one ended.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, batches: int = BATCHES, follow: bool = False):
-        self.spark = spark
-        self.outputs = Outputs(spark, output_dir)
+    def __init__(self, outputs: Outputs, batches: int = BATCHES, follow: bool = False):
+        self.spark = outputs.spark
+        self.outputs = outputs
         self.batches = batches
         self.follow = follow
-        self._partitions = spark.sparkContext.defaultParallelism
-        self._queries: list[StreamingQuery] = []
+        self._partitions = self.spark.sparkContext.defaultParallelism
+        self._writers: list[DataStreamWriter] = []
+        self._versions_read: list[tuple[StoredTable, list[str]]] = []
 
     def read(self, input_dir: str, name: str) -> DataFrame:
         """An input table as a stream with its declared schema.
 
-        A folder is streamed where it lies, so files added to it arrive as new rows; it may start out empty. Any
-        other table is replayed from a snapshot, taken at the first run and cut into one file per batch.
+        A folder of files, which may start out empty, and a table that jobs store are streamed where they lie, so what
+        is added to them arrives as new rows. A single file cannot grow, and is cut into one file per batch. Going on
+        after that file has changed, or after stored rows were replaced or removed, raises ``SourceReplaced``.
         """
-        folder = table_path(input_dir, name)
-        if not filesystem.is_folder(self.spark, folder):
-            folder = self._snapshot(read_table(self.spark, input_dir, name), name)
-        files = len(self.spark.read.schema(INPUT_TABLES[name]).parquet(folder).inputFiles())
-        if files:
-            declared_columns(self.spark.read.parquet(folder), name)
-        files_per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
-        self._partitions = max(self._partitions, files_per_batch)
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        if stored := stored_by_a_job(self.spark, input_dir, name):
+            return self._read_stored(stored, name)
+        path = table_path(input_dir, name)
+        if filesystem.is_folder(self.spark, path):
+            self._require_same_source(name, "a folder")
+            return self._read_files(path, name)
+        table, pieces = read_table(self.spark, input_dir, name), self.outputs.folder(f"replay/{name}")
+        self._require_same_source(name, filesystem.signature(self.spark, path))
+        if not pieces.exists():
+            pieces.publish(table.write.option("maxRecordsPerFile", math.ceil(table.count() / self.batches)).parquet)
+        return self._read_files(pieces.location(), name)
 
     def write(self, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Start the query for the output ``name``. It hands ``store`` each batch's rows and number.
+        """Add the query for the output ``name``. It hands ``store`` each batch's rows and number.
 
         Of an aggregation these are the rows that changed. After a stop, ``store`` may get the last batch again.
         """
@@ -70,28 +80,64 @@ class StreamRun:
         if filesystem.exists(self.spark, self.outputs.path(name)) and not filesystem.exists(self.spark, checkpoint):
             raise FileNotFoundError(f"{name} cannot be continued without its checkpoint {checkpoint}")
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+        self._writers.append(writer if self.follow else writer.trigger(availableNow=True))
+
+    def run_to_end(self) -> bool:
+        """Run the queries, and stop all if one fails. False if a table that they follow has a new version to read."""
         # Spark never merges the partitions of a stream's state, so their number should fit the cores and the batches.
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
-        with _starting, _temporary_defaults(self.spark, defaults):
-            self._queries.append((writer if self.follow else writer.trigger(availableNow=True)).start())
-
-    def __enter__(self) -> "StreamRun":
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
+        queries = []
         try:
-            waiting = [] if error else self._queries
-            while waiting:
-                waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+            with _starting, _temporary_defaults(self.spark, defaults):
+                for writer in self._writers:
+                    queries.append(writer.start())
+            while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+                if self.follow and any(table.current_folders() != read for table, read in self._versions_read):
+                    return False
+            return True
         finally:
-            for query in self._queries:
+            for query in queries:
                 query.stop()
 
-    def _snapshot(self, table: DataFrame, name: str) -> str:
-        replay = self.outputs.folder(f"replay/{name}")
-        if not replay.exists():
-            replay.publish(table.write.option("maxRecordsPerFile", math.ceil(table.count() / self.batches)).parquet)
-        return replay.location()
+    def _read_stored(self, table: StoredTable, name: str) -> DataFrame:
+        """The complete versions are named one by one, so the files of an unfinished write are never seen."""
+        folders = table.current_folders()
+        markers = [filesystem.join(folder, COMPLETE_MARKER) for folder in (folders[0], *table.removals(folders))]
+        self._require_same_source(name, " ".join(filesystem.signature(self.spark, marker) for marker in markers))
+        self._versions_read.append((table, folders))
+        versions = ",".join(folder.rpartition("/")[2] for folder in folders)
+        files = self._read_files(filesystem.join(table.path, f"{{{versions}}}"), name, **READ_OPTIONS)
+        return table.without_removed(files, folders)
+
+    def _read_files(self, path: str, name: str, **options: str) -> DataFrame:
+        present = self.spark.read.schema(INPUT_TABLES[name]).options(**options).parquet(path)
+        if files := len(present.inputFiles()):
+            declared_columns(self.spark.read.options(**options).parquet(path), name)
+        files_per_batch = min(max(math.ceil(files / self.batches), 1), MAX_FILES_PER_BATCH)
+        self._partitions = max(self._partitions, min(files_per_batch, estimated_bytes(present) // 2**20))
+        reader = self.spark.readStream.schema(INPUT_TABLES[name]).options(**options)
+        return reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", _ANY_AGE).parquet(path)
+
+    def _require_same_source(self, name: str, source: str) -> None:
+        record, digest = self.outputs.path(f"sources/{name}"), hashlib.sha256(source.encode()).hexdigest()
+        recorded = filesystem.child_names(self.spark, record)
+        if not recorded:
+            filesystem.create_marker(self.spark, filesystem.join(record, digest))
+        elif recorded != [digest]:
+            raise SourceReplaced(f"{name} has changed other than by additions; stream it to a new output folder")
+
+
+def stream_runs(
+    spark: SparkSession, output_dir: str | None, batches: int = BATCHES, follow: bool = False
+) -> Iterator[StreamRun]:
+    """Yield a run for the body of the loop to declare its queries on, and then run them.
+
+    The body is gone through once, and again whenever a stored table that is being followed has been appended to.
+    """
+    outputs, has_ended = Outputs(spark, output_dir), False
+    while not has_ended:
+        yield (run := StreamRun(outputs, batches, follow))
+        has_ended = run.run_to_end()
 
 
 @contextmanager

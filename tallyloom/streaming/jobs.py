@@ -1,7 +1,7 @@
 """Entry points for the streams. Each returns its stored table once the stream has ended.
 
 ``batches`` is how many batches the rows that are already there are worked off in. With ``follow`` the job keeps
-running and waits for new files. Running a job again with the same ``output_dir`` resumes it.
+running and waits for new files or appends. Running a job again with the same ``output_dir`` resumes it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tallyloom.plans.sales.baskets import first_purchases
 from tallyloom.plans.scoring import candidates
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY
-from tallyloom.streaming.arrivals import BATCHES, StreamRun
+from tallyloom.streaming.arrivals import BATCHES, StreamRun, stream_runs
 from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger
 from tallyloom.streaming.totals import keep_totals
 
@@ -24,7 +24,7 @@ def stream_transactions_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, follow: bool = False
 ) -> DataFrame:
     """Land arriving payments in ``transactions_by_month``, each exactly once despite redeliveries and restarts."""
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         deliveries = run.read(input_dir, "card_transactions")
         ledger = MonthlyLedger(spark, run.outputs.path("transactions_by_month"), deliveries.schema)
         run.write("transactions_by_month", deliveries, ledger.add_new)
@@ -35,7 +35,7 @@ def stream_daily_revenue(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, follow: bool = False
 ) -> DataFrame:
     """Keep each day's payments, declines and revenue current in ``daily_revenue``; late rows correct their day."""
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         dated = run.read(input_dir, "card_transactions").where(F.col("paid_at").isNotNull())
         day = F.to_date("paid_at").alias("paid_on")
         payments = dated.select("transaction_id", "paid_at", "declined", "amount", day)
@@ -58,7 +58,7 @@ def stream_company_summary(
             }
         )
 
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         sales = run.read(input_dir, "card_transactions").where(F.col("company_id").isNotNull())
         payments = sales.select("transaction_id", "paid_at", "company_id", "amount")
         sums = {"transactions": F.count("*"), "known_amounts": F.count("amount"), "revenue": money_total("amount")}
@@ -70,7 +70,7 @@ def stream_first_purchases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, follow: bool = False
 ) -> DataFrame:
     """Keep each user's first payment in ``first_purchases``, revising it when an earlier one turns up late."""
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         firsts = first_purchases(run.read(input_dir, "card_transactions"))
         table = _keep_current(run, "first_purchases", firsts, "user_id")
     return table.read()
@@ -90,7 +90,7 @@ def stream_candidate_admission(
     A late application with a lower id displaces the last one admitted. Invalid ones go to
     ``rejected_applications``.
     """
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         applications = run.read(input_dir, "applications")
         _keep_current(run, "rejected_applications", candidates.invalid(applications), "application_id")
         valid = candidates.scored(applications).select("application_id", "vacancy_id", "score", "tier")
@@ -108,7 +108,7 @@ def stream_league_standings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, follow: bool = False
 ) -> DataFrame:
     """Keep every team's goals and points current in ``team_totals``. Other lines go to ``rejected_match_lines``."""
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         lines = run.read(input_dir, "inbox_lines").where(F.col("feed") == "matches").select(*LINE_COLUMNS)
         _keep_current(run, "rejected_match_lines", standings.rejected_lines(lines), *LINE_KEY)
         table = _keep_current(run, "team_totals", standings.team_totals(lines).drop("first_seen"), "file_name", "team")
@@ -123,7 +123,7 @@ def stream_posts_merge(
     Changes take effect in the order in which they were sent. A patch waits for its post, and nothing that arrives
     late revives a deleted one.
     """
-    with StreamRun(spark, output_dir, batches, follow) as run:
+    for run in stream_runs(spark, output_dir, batches, follow):
         calls = run.read(input_dir, "api_calls")
         merged = posts.merge(posts.listed_versions(calls), posts.logged_changes(calls))
         table = _keep_current(run, "current_posts", merged, "post_id")

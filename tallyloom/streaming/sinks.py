@@ -1,20 +1,21 @@
 """Stored tables that a stream updates. They can be given the same batch again after a stop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import month_start
-from tallyloom.operators.deduplication import last_per_key, merge_copies
+from tallyloom.operators.deduplication import last_per_key
 from tallyloom.sources import filesystem
-from tallyloom.sources.store import StoredTable
+from tallyloom.sources.store import COMPACT_AFTER, StoredTable
 
 IS_ABSENT = "is_absent"
-COMPACT_AFTER = 16
 
 _BATCH = "batch_no"
+_DAY = "paid_on"
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -23,6 +24,15 @@ def read_current(table: StoredTable, keys: Sequence[str]) -> DataFrame:
     return _latest(table.read(), keys).drop(IS_ABSENT, _BATCH)
 
 
+@contextmanager
+def held_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows of a batch once, however many steps read them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class KeyedTable:
     """A table with one row per key, to which each batch appends only the rows that it changed.
 
@@ -41,11 +51,10 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Store rows, at most one per key. A row whose optional flag ``is_absent`` is true deletes its key."""
         is_absent = F.col(IS_ABSENT) if IS_ABSENT in changes.columns else F.lit(False)
-        self.table.append(
-            changes.select(*self.columns, is_absent.alias(IS_ABSENT), F.lit(batch_no).cast("bigint").alias(_BATCH))
-        )
+        rows = changes.select(*self.columns, is_absent.alias(IS_ABSENT), F.lit(batch_no).cast("bigint").alias(_BATCH))
+        self.table.append(rows, label=f"batch-{batch_no}")
         if len(self.table.current_folders()) > self.compact_after:
-            self.table.replace(_latest(self._written(), self.keys))
+            self.table.replace(_latest(self._written(), self.keys), label=f"batch-{batch_no}")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match ``among``, which holds values of some key columns."""
@@ -54,8 +63,8 @@ class KeyedTable:
         return _latest(wanted, self.keys).select(*self.columns)
 
     def has_batch(self, batch_no: int) -> bool:
-        """Whether this batch has been stored already. Changes that add to stored values must not be repeated."""
-        return not self._written().where(F.col(_BATCH) >= batch_no).isEmpty()
+        """Whether this batch was the last one stored. Changes that add to stored values must not be repeated."""
+        return self.table.was_last_written_as(f"batch-{batch_no}")
 
     def _written(self) -> DataFrame:
         return _read_folders(self.table.spark, self.table.current_folders(), self._stored_schema)
@@ -65,33 +74,39 @@ class MonthlyLedger:
     """A plain Parquet table of payments, partitioned by ``paid_month``, that recognises the ones it holds.
 
     Copies may arrive any time apart, so every id has to be remembered. The table is that memory, which keeps it out
-    of the stream's state. Copies of a payment share their month, so a batch is checked only against the ids of the
-    months that it touches.
+    of the stream's state. Copies of a payment share their day, so a batch is checked only against the ids of the days
+    that it touches. The files are sorted by ``paid_on``, which lets the scan skip the other days of a month.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
-        self._stored_schema = StructType(list(schema)).add(_BATCH, "long").add("paid_month", "date")
+        self._stored_schema = StructType([field for field in schema if field.name != _DAY])
+        self._stored_schema.add(_BATCH, "long").add(_DAY, "date").add("paid_month", "date")
 
     def add_new(self, deliveries: DataFrame, batch_no: int) -> None:
         """Store each payment exactly once. A batch that was written in part is completed when it comes again."""
-        self.append(self.unseen(deliveries, before_batch=batch_no + 1), batch_no)
+        with held_in_memory(deliveries):
+            self.append(self.unseen(deliveries, before_batch=batch_no + 1), batch_no)
 
     def unseen(self, deliveries: DataFrame, before_batch: int) -> DataFrame:
         """The payments among ``deliveries``, once each, that no batch before ``before_batch`` has stored."""
         month = F.coalesce(month_start("paid_at").cast("string"), F.lit(_NO_MONTH))
-        stored = self.read(deliveries.agg(F.collect_set(month)).first()[0]).where(F.col(_BATCH) < before_batch)
+        months, days = deliveries.agg(F.collect_set(month), F.collect_set(F.unix_date(F.to_date("paid_at")))).first()
+        listed = ", ".join(f"date_from_unix_date({day})" for day in days) or "null"
+        stored = self.read(months).where(f"({_DAY} in ({listed}) or {_DAY} is null) and {_BATCH} < {before_batch}")
         # Joined this way, the stored ids are only scanned as long as the batch is small enough to broadcast.
         batch_ids = deliveries.select("transaction_id").distinct()
         known = stored.select("transaction_id").join(batch_ids, "transaction_id", "left_semi")
-        return merge_copies(deliveries, "transaction_id").join(known, "transaction_id", "left_anti")
+        return deliveries.distinct().join(known, "transaction_id", "left_anti")
 
     def append(self, payments: DataFrame, batch_no: int) -> None:
         """Store payments without checking them."""
-        rows = payments.withColumns({_BATCH: F.lit(batch_no).cast("bigint"), "paid_month": month_start("paid_at")})
+        batch = F.lit(batch_no).cast("bigint")
+        filing = {_BATCH: batch, _DAY: F.to_date("paid_at"), "paid_month": month_start("paid_at")}
         # Rebalancing gathers a month's few late rows into one file and splits the busy month over many tasks.
-        rows.hint("rebalance", "paid_month").write.partitionBy("paid_month").parquet(self.path, mode="append")
+        rows = payments.withColumns(filing).hint("rebalance", "paid_month").sortWithinPartitions("paid_month", _DAY)
+        rows.write.partitionBy("paid_month").parquet(self.path, mode="append")
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The stored payments. With ``months``, no other partition is even listed."""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import aliased
+from tallyloom.session import map_concurrently
 from tallyloom.streaming.arrivals import StreamRun
-from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger
+from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger, held_in_memory
 
 
 def keep_totals(
@@ -37,15 +38,14 @@ def keep_totals(
             key, *((F.col(total) + F.zeroifnull(f"held.{total}")).cast(types[total]).alias(total) for total in sums)
         )
 
+    def add_to_totals(payments: DataFrame, batch_no: int) -> None:
+        if not table.has_batch(batch_no):
+            table.upsert(complete(added_to_stored(totals_of(payments))), batch_no)
+
     def add(batch: DataFrame, batch_no: int) -> None:
         # A repeated batch finds the same payments new, whichever of the two writes it had finished.
-        payments = seen.unseen(batch, before_batch=batch_no).persist()
-        try:
-            if not table.has_batch(batch_no):
-                table.upsert(complete(added_to_stored(totals_of(payments))), batch_no)
-            seen.append(payments, batch_no)
-        finally:
-            payments.unpersist()
+        with held_in_memory(batch), held_in_memory(seen.unseen(batch, before_batch=batch_no)) as payments:
+            map_concurrently(run.spark, lambda write: write(payments, batch_no), [add_to_totals, seen.append])
 
     run.write(name, deliveries, add)
     return table

@@ -11,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallyloom.cli import JOBS
 from tallyloom.expected_sql import expected_sql
-from tallyloom.sources.schemas import INPUT_TABLES
+from tallyloom.sources.schemas import CARD_TRANSACTIONS, INPUT_TABLES
 from tallyloom.sources.store import StoredTable
-from tallyloom.streaming.arrivals import StreamRun
+from tallyloom.streaming.arrivals import SourceReplaced, StreamRun
 from tallyloom.streaming.sinks import KeyedTable, MonthlyLedger, read_current
-from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import arrow_rows, assert_same_table, frame, rows_of, run_sql
+from tests.awkward_tables import AWKWARD_TABLES, payment
+from tests.support import arrow_rows, assert_same_table, frame, rows_of, run_sql, write_inputs
 
 STREAMED_TABLES = {
     "stream_transactions_ingest": "card_transactions",
@@ -108,6 +108,65 @@ def test_a_following_stream_takes_up_files_as_they_arrive(spark, tmp_path, outpu
     assert any(Path(output_dir, "checkpoints").rglob("*.changelog"))
 
 
+def stored_payments(spark, folder):
+    """A stored table, and the function that makes rows for it from ids."""
+
+    def rows(*ids):
+        return spark.createDataFrame(arrow_rows("card_transactions", map(payment, ids)), CARD_TRANSACTIONS)
+
+    return StoredTable(spark, Path(folder, "card_transactions"), by_month_of="paid_at"), rows
+
+
+def test_appends_to_a_stored_table_are_taken_up_and_other_changes_refused(spark, tmp_path, output_dir):
+    def ingested():
+        result = JOBS["stream_transactions_ingest"](spark, str(tmp_path), output_dir)
+        return "".join(sorted(row.transaction_id for row in result.collect()))
+
+    table, rows = stored_payments(spark, tmp_path)
+    table.replace(rows("a", "b", "x"))
+    table.change(rows("x").select("transaction_id"), rows("c"))
+    assert ingested() == "abc"
+    rows("unfinished").write.parquet(f"{table.path}/v000003-added")
+    table.append(rows("d", "x"))
+    assert ingested() == "abcdx"
+    table.change(rows("a").select("transaction_id"), rows())
+    with pytest.raises(SourceReplaced):
+        ingested()
+    table.replace(rows("e"))
+    with pytest.raises(SourceReplaced):
+        ingested()
+
+
+def test_a_following_stream_takes_up_an_append_to_a_stored_table(spark, tmp_path, output_dir):
+    def wait_for(transactions):
+        deadline = time.monotonic() + 180
+        while not (totals.exists() and read_current(totals, ["paid_on"]).first().transactions == transactions):
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    table, rows = stored_payments(spark, tmp_path)
+    table.replace(rows("a"))
+    totals = StoredTable(spark, Path(output_dir, "daily_revenue"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_daily_revenue"], spark, str(tmp_path), output_dir, follow=True)
+        try:
+            wait_for(1)
+            table.append(rows("b", "c"))
+            wait_for(3)
+        finally:
+            while not job.done():
+                for query in spark.streams.active:
+                    query.stop()
+    assert job.result().first().transactions == 3
+
+
+def test_a_single_file_that_was_replaced_is_refused(spark, tmp_path, output_dir):
+    JOBS["stream_first_purchases"](spark, write_inputs(tmp_path / "in", card_transactions=[payment("a")]), output_dir)
+    replaced = write_inputs(tmp_path / "in", card_transactions=[payment("a"), payment("b")])
+    with pytest.raises(SourceReplaced, match="card_transactions"):
+        JOBS["stream_first_purchases"](spark, replaced, output_dir)
+
+
 def test_a_table_whose_checkpoint_is_gone_is_not_continued(spark, awkward_dir, output_dir):
     Path(output_dir, "first_purchases").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="without its checkpoint"):
