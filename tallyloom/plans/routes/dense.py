@@ -1,67 +1,92 @@
-"""Routes within one small matrix, computed with NumPy inside a task."""
+"""The work on one block of walks or one tile of distances, done with NumPy inside a task."""
 
 import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # The functions travel inside the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def walks(edges: pa.Table) -> pa.Table:
-    """The nearest-unvisited-town walk from every town. All walks advance together, one town per step."""
-    names, km, column_order = _as_matrices(edges)
-    size = len(names)
-    preference = km * (column_order.max() + 1) + column_order
-    walkers = np.arange(size)
-    stops, travelled = np.tile(walkers[:, None], size), np.zeros((size, size), dtype=np.int64)
-    visited, lengths = np.eye(size, dtype=bool), np.ones(size, dtype=np.int32)
-    for step in range(1, size):
-        here = stops[walkers, step - 1]
-        options = np.where(visited[walkers], np.inf, preference[here])
-        can_move = np.isfinite(options.min(axis=1))
-        walkers, here, there = walkers[can_move], here[can_move], options.argmin(axis=1)[can_move]
-        stops[walkers, step] = there
-        travelled[walkers, step] = travelled[walkers, step - 1] + km[here, there]
-        visited[walkers, there] = True
-        lengths[walkers] += 1
-    taken = np.arange(size) < lengths[:, None]
-    offsets = pa.array(np.append(0, lengths.cumsum()), pa.int32())
+def advance_walks(walks: pa.Table, exits: pa.Table) -> pa.Table:
+    """Let all ``walks`` take their nearest unvisited exit, step by step, until none has one.
+
+    ``exits`` has every ``town`` of the matrix with its nearest exits in order. A walk that ends in a town which has
+    further exits is ``stalled``.
+    """
+    names, taken = exits["town"].combine_chunks(), walks["towns"].combine_chunks()
+    roads = exits["exits"].combine_chunks()
+    bounds, km = roads.offsets.to_numpy() - roads.offsets[0].as_py(), roads.flatten().field("km").to_numpy()
+    target, stops = (pc.index_in(towns, names).to_numpy() for towns in (roads.flatten().field("dst"), taken.flatten()))
+    walk, totals = pc.list_parent_indices(taken).to_numpy(), walks["km_so_far"].combine_chunks().flatten().to_numpy()
+    visited = np.zeros((len(walks), len(names)), bool)
+    visited[walk, stops] = True
+    last = np.cumsum(np.bincount(walk)) - 1
+    here, travelled, moving, steps = stops[last], totals[last], np.arange(len(walks)), [(walk, stops, totals)]
+    while len(moving):
+        road = _first_open(visited, moving, target, bounds[here[moving]], bounds[here[moving] + 1])
+        moving, road = moving[road >= 0], road[road >= 0]
+        here[moving], visited[moving, target[road]] = target[road], True
+        travelled[moving] += km[road]
+        steps.append((moving, here[moving], travelled[moving]))
+
+    walk, stops, totals = map(np.concatenate, zip(*steps))
+    order, offsets = np.argsort(walk, kind="stable"), pa.array(np.append(0, np.cumsum(np.bincount(walk))), pa.int32())
     return pa.table(
         {
-            "file_name": pa.repeat(edges["file_name"][0], size),
-            "origin": names,
-            "towns": pa.ListArray.from_arrays(offsets, names.take(stops[taken])),
-            "km_so_far": pa.ListArray.from_arrays(offsets, travelled[taken]),
+            "file_name": walks["file_name"],
+            "origin": walks["origin"],
+            "towns": pa.ListArray.from_arrays(offsets, names.take(stops[order])),
+            "km_so_far": pa.ListArray.from_arrays(offsets, totals[order]),
+            "stalled": exits["has_more"].take(here),
         }
     )
 
 
-def shortest_distances(edges: pa.Table) -> pa.Table:
-    """The least total distance between all connected pairs of different towns, by Floyd-Warshall."""
-    names, km, _ = _as_matrices(edges)
-    for via in range(len(names)):
-        np.minimum(km, km[:, [via]] + km[[via], :], out=km)
-    np.fill_diagonal(km, np.inf)
-    origins, destinations = np.nonzero(np.isfinite(km))
+def relax_tile(key: tuple[pa.Scalar, ...], cells: pa.Table, pivot: int) -> pa.Table:
+    """One tile after the Floyd-Warshall steps through the towns of the ``pivot`` band.
+
+    ``cells`` holds the known distances from the tile's rows or that band, to the tile's columns or that band.
+    """
+    file_name, row_band, column_band = key
+    origins, destinations = (cells[end].combine_chunks().dictionary_encode() for end in ("origin", "destination"))
+    rows, columns = origins.indices.to_numpy(), destinations.indices.to_numpy()
+    km = np.full((len(origins.dictionary), len(destinations.dictionary)), np.inf)
+    km[rows, columns] = cells["shortest_km"].to_numpy()
+    row_bands, column_bands = np.zeros(km.shape[0], int), np.zeros(km.shape[1], int)
+    row_bands[rows], column_bands[columns] = cells["origin_band"].to_numpy(), cells["destination_band"].to_numpy()
+    own_column = pc.index_in(origins.dictionary, destinations.dictionary).fill_null(-1).to_numpy()
+    for via in np.flatnonzero((row_bands == pivot) & (own_column >= 0)):
+        np.minimum(km, km[:, [own_column[via]]] + km[via], out=km)
+    km[own_column >= 0, own_column[own_column >= 0]] = np.inf
+    in_tile = np.outer(row_bands == row_band.as_py(), column_bands == column_band.as_py())
+    rows, columns = np.nonzero(np.isfinite(km) & in_tile)
     return pa.table(
         {
-            "file_name": pa.repeat(edges["file_name"][0], len(origins)),
-            "origin": names.take(origins),
-            "destination": names.take(destinations),
-            "shortest_km": km[origins, destinations].astype(np.int64),
+            "file_name": pa.repeat(file_name, len(rows)),
+            "origin": origins.dictionary.take(rows),
+            "destination": destinations.dictionary.take(columns),
+            "shortest_km": km[rows, columns].astype(np.int64),
+            "bands": pa.repeat(cells["bands"][0], len(rows)),
         }
     )
 
 
-def _as_matrices(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The town names, the distances between them (infinite without an edge) and each edge's column order."""
-    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
-    src, dst = np.split(ends.indices.to_numpy(), 2)
-    shape = (len(ends.dictionary),) * 2
-    km, column_order = np.full(shape, np.inf), np.zeros(shape)
-    km[src, dst] = edges["km"].to_numpy()
-    column_order[src, dst] = edges["dst_order"].to_numpy()
-    return ends.dictionary, km, column_order
+def _first_open(
+    visited: np.ndarray, walks: np.ndarray, target: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """Each walk's first road, from ``first`` up to ``end``, to a town that it has not visited; -1 if there is none.
+
+    That is usually among the nearest, so ever more roads are looked at for ever fewer walks.
+    """
+    found, searching, seen = np.full(len(walks), -1), np.flatnonzero(first < end), 0
+    while len(searching):
+        roads = np.minimum(first[searching, None] + np.arange(seen, 2 * seen + 16), end[searching, None] - 1)
+        is_open, seen = ~visited[walks[searching, None], target[roads]], 2 * seen + 16
+        has_one = is_open.any(axis=1)
+        found[searching[has_one]] = roads[has_one, is_open[has_one].argmax(axis=1)]
+        searching = searching[~has_one & (first[searching] + seen < end[searching])]
+    return found

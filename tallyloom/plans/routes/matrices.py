@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.delimited import split_plain
 from tallyloom.functions.parsing import parse_digits
-from tallyloom.operators.deduplication import first_per_key
 from tallyloom.operators.joins import attach
 
 # Towns that cannot be reached by road.
@@ -38,9 +37,7 @@ def edges(lines: DataFrame, excluded: Sequence[str] = ISLANDS) -> DataFrame:
         & ~F.col("src").isin(no_town)
         & ~F.col("dst").isin(no_town)
     ).select("file_name", "src", "dst", "km", "dst_order", "line_no")
-    return first_per_key(usable, ["file_name", "src", "dst"], ["line_no", "dst_order"]).drop("line_no")
-
-
-def towns(edge_table: DataFrame) -> DataFrame:
-    """The ``file_name, town`` pairs that are an end of some edge."""
-    return edge_table.select("file_name", F.explode(F.array("src", "dst")).alias("town")).distinct()
+    # As one number, the place of a cell lets Spark choose by hashing instead of sorting all cells.
+    place = F.shiftleft("line_no", 31) + F.col("dst_order")
+    first_cell = [F.min_by(name, place).alias(name) for name in ("km", "dst_order")]
+    return usable.groupBy("file_name", "src", "dst").agg(*first_cell)

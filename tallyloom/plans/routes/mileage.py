@@ -7,7 +7,6 @@ from tallyloom.functions.columns import first_failed
 from tallyloom.functions.delimited import split_plain
 from tallyloom.operators.joins import attach
 from tallyloom.plans.routes.network import RoadNetwork
-from tallyloom.session import materialize
 from tallyloom.sources.text_files import LINE_KEY
 
 TRIP_FIELDS = ("employee", "matrix", "origin", "destination")
@@ -26,8 +25,7 @@ def walk_stops(network: RoadNetwork) -> DataFrame:
 def detours(network: RoadNetwork) -> DataFrame:
     """For every connected pair, how much longer the walk is than the shortest route; null if it never arrives."""
     walked = walk_stops(network).withColumnsRenamed({"town": "destination", "km_so_far": "greedy_km"}).drop("step_no")
-    # Spark would size both sides by the edges they come from, though each has a row per pair of towns.
-    compared = network.shortest_distances().join(walked.hint("merge"), ["file_name", "origin", "destination"], "left")
+    compared = network.shortest_distances().join(walked, ["file_name", "origin", "destination"], "left")
     return compared.withColumn("detour_km", F.col("greedy_km") - F.col("shortest_km"))
 
 
@@ -35,13 +33,14 @@ def trip_routes(lines: DataFrame, network: RoadNetwork) -> DataFrame:
     """The ``status``, ``route`` and ``km`` of each ``employee;matrix;origin;destination`` line.
 
     The next town never depends on the destination, so a route is the start of its origin's walk. Trips only
-    look that walk up, and their number adds no routing work.
+    look that walk up, and no walk is made from a town where none starts.
     """
     fields = split_plain(F.col("line_text"), ";")
     complete = F.when(F.array_size(fields) == len(TRIP_FIELDS), fields)
     trips = lines.select(*LINE_KEY, *(F.get(complete, index).alias(name) for index, name in enumerate(TRIP_FIELDS)))
-    walks = materialize(network.walks().withColumnRenamed("file_name", "matrix"), "walks")
-    destinations = walks.select("matrix", F.col("origin").alias("destination"), F.lit(True).alias("is_known"))
+    origins = trips.select("matrix", "origin").toDF(*network.towns.columns)
+    walks = network.walks(origins).withColumnRenamed("file_name", "matrix")
+    destinations = network.towns.toDF("matrix", "destination").withColumn("is_known", F.lit(True))
     located = attach(attach(trips, destinations, ["matrix", "destination"]), walks, ["matrix", "origin"])
 
     stops = F.array_position("towns", F.col("destination")).cast("int")

@@ -1,116 +1,110 @@
 """Nearest-town walks and shortest distances over the edges of many matrices.
 
-A matrix of up to ``max_dense_towns`` towns is solved in one task, and many matrices in parallel. A larger one
-never sits in one task: it gets the same answers from repeated joins, with the state stored between passes.
+Every matrix is cut into pieces that fit a task, and a small one is simply a single piece. Apart from these, the largest
+thing that is held in one place is a row of a matrix or one walk.
 """
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import evaluated_once
 from tallyloom.operators.joins import attach
-from tallyloom.plans.routes import dense, matrices
+from tallyloom.plans.routes import dense
 from tallyloom.session import materialize
 
-# A million cells, which take some tens of megabytes and a few seconds in a task.
-MAX_DENSE_TOWNS = 1000
+CELLS_PER_TASK = 2**21
+TOWNS_PER_BAND = 256
 
-_STEPS_PER_PASS = 8
-_PAIR = ["file_name", "origin", "destination"]
-_WALK_SCHEMA = "file_name string, origin string, towns array<string>, km_so_far array<bigint>"
-_DISTANCE_SCHEMA = "file_name string, origin string, destination string, shortest_km bigint"
+_WALK_SCHEMA = "file_name string, origin string, towns array<string>, km_so_far array<bigint>, stalled boolean"
+_DISTANCE_SCHEMA = "file_name string, origin string, destination string, shortest_km bigint, bands bigint"
 
 
 class RoadNetwork:
-    """The edges of ``matrices.edges``, stored once and divided by the size of their matrix."""
+    """The edges of ``matrices.edges``, stored as one row per town with its exits from the nearest on."""
 
-    def __init__(self, edges: DataFrame, max_dense_towns: int = MAX_DENSE_TOWNS):
-        stored = materialize(edges, "edges")
-        self.towns = matrices.towns(stored)
-        large_files = self.towns.groupBy("file_name").count().where(F.col("count") > max_dense_towns).drop("count")
-        self._small, self._large = stored, None
-        if not large_files.isEmpty():
-            large_files = materialize(large_files, "large-matrices")
-            self._small = attach(stored, large_files, ["file_name"], "left_anti")
-            self._large = materialize(attach(stored, large_files, ["file_name"], "left_semi"), "large-edges")
+    def __init__(self, edges: DataFrame):
+        ends = edges.select("*", F.explode(F.array("src", "dst")).alias("town"))
+        road = F.when(F.col("town") == F.col("src"), F.struct("km", "dst_order", "dst"))
+        exits = ends.groupBy("file_name", "town").agg(F.sort_array(F.collect_list(road)).alias("exits"))
+        self._exits = materialize(exits, "exits")
+        self._sizes = self._exits.groupBy("file_name").agg(F.count("*").alias("size"))
+        self.towns = self._exits.select("file_name", "town")
 
-    def walks(self) -> DataFrame:
-        """One row per town: the ``towns`` of its walk in order, itself first, and the ``km_so_far`` at each.
+    def walks(self, origins: DataFrame | None = None, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+        """One row per town, or per town among ``origins``: the ``towns`` of its walk and the ``km_so_far`` at each.
 
         A walk keeps taking the shortest edge to a town it has not visited, ties to the earlier column, until
         there is none. That is not a shortest path.
+
+        A task gets a block of walks and as many of each town's nearest exits as fit. In a very large matrix a walk
+        may, rarely, use those up. It then takes one step by a join with all exits and goes on in the next pass.
         """
-        small = self._small.groupBy("file_name").applyInArrow(dense.walks, _WALK_SCHEMA)
-        return small if self._large is None else small.unionByName(_walks_by_joins(self._large))
-
-    def shortest_distances(self) -> DataFrame:
-        """One row per ordered pair of different, connected towns, with its ``shortest_km``."""
-        small = self._small.groupBy("file_name").applyInArrow(dense.shortest_distances, _DISTANCE_SCHEMA)
-        return small if self._large is None else small.unionByName(_distances_by_joins(self._large))
-
-
-def _walks_by_joins(edges: DataFrame) -> DataFrame:
-    # A town's exits and a walk's towns are both no longer than the header line of their matrix.
-    exits = materialize(
-        edges.groupBy("file_name", F.col("src").alias("here")).agg(
-            F.sort_array(F.collect_list(F.struct("km", "dst_order", "dst"))).alias("exits")
-        ),
-        "exits",
-    )
-    walking = matrices.towns(edges).select(
-        "file_name",
-        F.col("town").alias("origin"),
-        F.array("town").alias("towns"),
-        F.array(F.lit(0).cast("bigint")).alias("km_so_far"),
-    )
-    finished = []
-    while not walking.isEmpty():
-        for _ in range(_STEPS_PER_PASS):
-            walking = _take_nearest_exit(walking, exits)
-        advanced = materialize(walking, "walks")
-        finished.append(advanced.where(~F.col("moved")).drop("moved"))
-        walking = advanced.where("moved")
-    return reduce(DataFrame.union, finished)
-
-
-def _take_nearest_exit(walks: DataFrame, exits: DataFrame) -> DataFrame:
-    nearest = F.get(F.array_except("exits.dst", "towns"), 0)
-    distance = F.get("exits.km", F.array_position("exits.dst", F.col("there")).cast("int") - 1)
-    moved = F.col("there").isNotNull()
-    return (
-        walks.withColumn("here", F.element_at("towns", -1))
-        .join(exits, ["file_name", "here"], "left")
-        .withColumn("there", nearest)
-        .select(
+        per_town = F.ceil(cells_per_task / F.col("size")).cast("int")
+        blocks = F.ceil(F.col("size") / per_town)
+        nearest = attach(self._exits, self._sizes, ["file_name"]).select(
+            "file_name",
+            "town",
+            F.slice("exits", 1, per_town).alias("exits"),
+            (F.size("exits") > per_town).alias("has_more"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        )
+        starts = self.towns if origins is None else self.towns.join(origins.distinct(), self.towns.columns, "left_semi")
+        walking = starts.selectExpr("file_name", "town as origin", "array(town) as towns", "array(0L) as km_so_far")
+        finished = []
+        while True:
+            dealt = attach(walking, self._sizes, ["file_name"]).withColumn("block", F.pmod(F.hash("origin"), blocks))
+            sides = [side.toDF(*side.columns).groupBy("file_name", "block") for side in (dealt, nearest)]
+            advanced = materialize(sides[0].cogroup(sides[1]).applyInArrow(dense.advance_walks, _WALK_SCHEMA), "walks")
+            finished.append(advanced.where("not stalled"))
+            if advanced.where("stalled").isEmpty():
+                return reduce(DataFrame.union, finished).drop("stalled")
+            stepped = materialize(self._take_nearest_exit(advanced.where("stalled")), "walks")
+            finished.append(stepped.where("stalled"))
+            walking = stepped.where("not stalled")
+
+    def shortest_distances(self, towns_per_band: int = TOWNS_PER_BAND) -> DataFrame:
+        """One row per ordered pair of different, connected towns, with its ``shortest_km``.
+
+        This is Floyd-Warshall by tiles. The towns of a matrix are dealt into bands, and each pass lets every tile
+        route through one band, for which it needs three other tiles.
+        """
+        banded = self._sizes.select("file_name", F.ceil(F.col("size") / towns_per_band).alias("bands"))
+        roads = attach(self._exits, banded, ["file_name"]).select("*", F.inline("exits"))
+        known = roads.selectExpr("file_name", "town as origin", "dst as destination", "km as shortest_km", "bands")
+        finished = []
+        for pivot in count():
+            relaxed = materialize(_route_through(known, pivot), "distances")
+            finished.append(relaxed.where(F.col("bands") == pivot + 1))
+            known = relaxed.where(F.col("bands") > pivot + 1)
+            if known.isEmpty():
+                return reduce(DataFrame.union, finished).drop("bands")
+
+    def _take_nearest_exit(self, walks: DataFrame) -> DataFrame:
+        """One step over all exits. The walks that are still ``stalled`` are at their end."""
+        located = attach(walks.withColumn("town", F.element_at("towns", -1)), self._exits, ["file_name", "town"])
+        there, is_stuck = F.col("there"), F.col("there").isNull()
+        total = F.element_at("km_so_far", -1) + F.get("exits.km", F.array_position("exits.dst", there).cast("int") - 1)
+        return located.withColumn("there", evaluated_once(F.get(F.array_except("exits.dst", "towns"), 0))).select(
             "file_name",
             "origin",
-            F.when(moved, F.array_append("towns", F.col("there"))).otherwise(F.col("towns")).alias("towns"),
-            F.when(moved, F.array_append("km_so_far", F.element_at("km_so_far", -1) + distance))
-            .otherwise(F.col("km_so_far"))
-            .alias("km_so_far"),
-            moved.alias("moved"),
+            F.array_compact(F.array_append("towns", there)).alias("towns"),
+            F.array_compact(F.array_append("km_so_far", total)).alias("km_so_far"),
+            is_stuck.alias("stalled"),
         )
-    )
 
 
-def _distances_by_joins(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford from all towns at once. Each pass extends only the paths that the last one improved."""
-    onward = edges.select("file_name", F.col("src").alias("destination"), "dst", "km")
-    known = improved = edges.select("file_name", "src", "dst", "km").toDF(*_PAIR, "shortest_km")
-    while not improved.isEmpty():
-        extended = (
-            improved.join(onward, ["file_name", "destination"])
-            .where(F.col("origin") != F.col("dst"))
-            .select("file_name", "origin", "dst", F.col("shortest_km") + F.col("km"))
-            .toDF(*_PAIR, "new_km")
-        )
-        best = materialize(
-            known.unionByName(extended, allowMissingColumns=True)
-            .groupBy(_PAIR)
-            .agg(F.min("shortest_km").alias("old_km"), F.min(F.least("shortest_km", "new_km")).alias("shortest_km")),
-            "distances",
-        )
-        known = best.drop("old_km")
-        improved = best.where(~F.col("shortest_km").eqNullSafe(F.col("old_km"))).drop("old_km")
-    return known
+def _route_through(known: DataFrame, pivot: int) -> DataFrame:
+    def tiles_needing(band: str) -> Column:
+        return F.explode(F.when(F.col(band) == pivot, F.expr("sequence(0, bands - 1)")).otherwise(F.array(band)))
+
+    cells = (
+        known.withColumns({f"{end}_band": F.pmod(F.hash(end), "bands") for end in ("origin", "destination")})
+        .withColumn("row_band", tiles_needing("origin_band"))
+        .withColumn("column_band", tiles_needing("destination_band"))
+    )
+    relax = dense.relax_tile
+    tiles = cells.groupBy("file_name", "row_band", "column_band")
+    return tiles.applyInArrow(lambda key, tile: relax(key, tile, pivot), _DISTANCE_SCHEMA)

@@ -1,8 +1,9 @@
-"""Both ways of solving a distance matrix, against a brute-force search."""
+"""Matrices solved whole and in pieces, against a brute-force search."""
 
 import random
 from itertools import pairwise, permutations
 
+import numpy as np
 import pytest
 
 from tallyloom.plans.routes import mileage
@@ -48,18 +49,48 @@ def shortest(roads):
     return best
 
 
-@pytest.mark.parametrize("max_dense_towns", [100, 5], ids=["in_tasks", "by_joins"])
-def test_walks(spark, max_dense_towns):
+@pytest.mark.parametrize("cells_per_task", [1000, 60], ids=["whole", "in_pieces"])
+def test_walks(spark, cells_per_task):
     expected = [(name, town, *walk(roads, town)) for name, roads in MATRICES.items() for town in towns_of(roads)]
     assert max(len(towns) for _, _, towns, _ in expected) > 9
-    assert rows_of(RoadNetwork(edge_table(spark, MATRICES), max_dense_towns).walks()) == sorted(expected)
-
-
-@pytest.mark.parametrize("max_dense_towns", [100, 5], ids=["in_tasks", "by_joins"])
-def test_shortest_distances(spark, max_dense_towns):
+    assert rows_of(RoadNetwork(edge_table(spark, MATRICES)).walks(cells_per_task=cells_per_task)) == sorted(expected)
+
+
+def test_only_the_wanted_origins_are_walked_from(spark):
+    origins = frame(spark, "file_name string, town string", [("large", "t3"), ("large", "t3"), ("small", "t9")])
+    walks = RoadNetwork(edge_table(spark, MATRICES)).walks(origins)
+    assert rows_of(walks) == [("large", "t3", *walk(MATRICES["large"], "t3"))]
+
+
+def test_a_full_matrix_of_several_tiles_matches_an_independent_search(spark):
+    size = 300
+    src, dst = np.indices((size, size))
+    km = (src * 7919 + dst * dst * 104729 + src * dst) % 997 + 1
+    edges = spark.range(size * size).selectExpr(f"id div {size} as src", f"id % {size} as dst").where("src != dst")
+    edges = edges.selectExpr(
+        "'m' as file_name",
+        "string(src)",
+        "string(dst)",
+        "(src * 7919 + dst * dst * 104729 + src * dst) % 997 + 1 as km",
+        "int(dst) as dst_order",
+    )
+    greedy, least = {5: 0}, km[5]
+    for _ in range(size - 1):
+        here, travelled = next(reversed(greedy.items()))
+        there = next(town for town in np.argsort(km[here], kind="stable") if town not in greedy)
+        greedy[there] = travelled + km[here, there]
+        least = np.minimum(least, (least[:, None] + km).min(axis=0))
+    detours = mileage.detours(RoadNetwork(edges))
+    assert detours.count() == size * (size - 1)
+    from_one_town = detours.where("origin = '5'").selectExpr("int(destination)", "shortest_km", "greedy_km")
+    assert rows_of(from_one_town) == [(town, least[town], greedy[town]) for town in range(size) if town != 5]
+
+
+@pytest.mark.parametrize("towns_per_band", [100, 3], ids=["whole", "in_pieces"])
+def test_shortest_distances(spark, towns_per_band):
     names = ["small", "medium"]
     expected = [(name, *ends, km) for name in names for ends, km in shortest(MATRICES[name]).items()]
-    assert rows_of(RoadNetwork(edge_table(spark, names), max_dense_towns).shortest_distances()) == sorted(expected)
+    assert rows_of(RoadNetwork(edge_table(spark, names)).shortest_distances(towns_per_band)) == sorted(expected)
 
 
 def test_a_trip_follows_the_nearest_towns_even_if_the_direct_road_is_shorter(spark):
