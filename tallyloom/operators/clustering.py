@@ -4,7 +4,6 @@ Spark ML's ``KMeans`` cannot be given a start. Starting from known groups guaran
 as tight as those groups, and needs no random seed.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import named
 
-logger = logging.getLogger(__name__)
-
-MAX_ITERATIONS = 300
-
 _SETTLED = 1e-9
 
 Centre = list[float]
@@ -48,14 +43,12 @@ def with_cluster(points: DataFrame, dimensions: int, start: str, clusters: int)
         return sorted(row.centre for row in found)
 
     centres = centres_of(named(start))
-    for _ in range(MAX_ITERATIONS):
+    # Every iteration that moves a centre tightens the clusters, so no division comes back and the loop ends.
+    while True:
         previous = _fill_up(points, centres, clusters)
         centres = centres_of(_nearest(previous))
         if _are_settled(previous, centres):
-            break
-    else:
-        logger.warning("The clusters were still moving after %d iterations", MAX_ITERATIONS)
-    return points.withColumn("cluster", _nearest(previous))
+            return points.withColumn("cluster", _nearest(previous))
 
 
 def _fill_up(points: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:

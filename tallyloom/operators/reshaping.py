@@ -1,16 +1,21 @@
 """Wide and long forms of a table."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BooleanType, NumericType
 
-from tallyloom.functions.columns import aliased, named, position_in
+from tallyloom.functions.columns import aliased, named
 from tallyloom.session import materialize
 
+PAGE_COLUMNS = 1000
+
 
 def clean_column_names(frame: DataFrame, by_position: Mapping[int, str] | None = None) -> DataFrame:
     """Turn the spaces in all column names into ``_``, and rename columns by their position, from 1."""
@@ -65,41 +70,48 @@ def crosstab(frame: DataFrame, row: str, column: str, count: str) -> DataFrame:
     """Two-way counts in long form, with a 0 for each empty cell. Rows with a null key are left out."""
     keyed = frame.where(named(row).isNotNull() & named(column).isNotNull())
     filled = materialize(keyed.groupBy(named(row), named(column)).agg(F.count("*").alias(count)), "cells")
-    headings = F.lit(column_headings(filled, column)).cast(f"array<{dict(frame.dtypes)[column]}>")
-    cells = filled.select(named(row)).distinct().withColumn(column, F.explode(headings))
-    return cells.join(filled, [row, column], "left").withColumn(count, F.coalesce(named(count), F.lit(0)))
-
-
-def widen(cells: DataFrame, row: str, column: str, value: str, margin: str | None = None) -> DataFrame:
+    headings = filled.select(named(column)).distinct()
+    pages = headings.count() // PAGE_COLUMNS + 1
+    paged = headings.groupBy(F.pmod(F.hash(named(column)), pages).alias("_page")).agg(F.collect_list(named(column)))
+    lines = filled.select(named(row)).distinct().withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    cells = lines.join(paged.toDF("_page", "_headings"), "_page").withColumn(column, F.explode("_headings"))
+    counted = cells.drop("_page", "_headings").join(filled, [row, column], "left")
+    return counted.withColumn(count, F.coalesce(named(count), F.lit(0)))
+
+
+def wide_pages(
+    cells: DataFrame, row: str, column: str, value: str, margin: str | None = None, page_columns: int = PAGE_COLUMNS
+) -> Iterator[DataFrame]:
     """The wide form of a two-way table: one row per ``row`` and one column per ``column`` found, both sorted.
 
-    Give ``margin`` for cells from ``with_margins``; it labels the margins, which come last.
+    The columns come in pages of ``page_columns``, each with every row, and there is at least one page. Give ``margin``
+    for cells from ``with_margins``; it labels the margins, which come last.
     """
-    headings = column_headings(cells, column)
-    labels = [*map(str, headings), *([margin] if margin else [])]
-    place = F.coalesce(position_in(named(column), headings), F.lit(len(headings) + 1))
+    headings = cells.select(named(column)).distinct().orderBy(named(column).asc_nulls_last())
+    found = (heading for (heading,) in headings.toLocalIterator() if margin or heading is not None)
+    page = list(islice(found, page_columns))
+    while True:
+        yield _wide_page(cells, row, column, value, page, margin)
+        if not (page := list(islice(found, page_columns))):
+            return
+
+
+def _wide_page(cells: DataFrame, row: str, column: str, value: str, headings: list, margin: str | None) -> DataFrame:
+    typed = pa.array(headings, to_arrow_type(cells.schema[column].dataType))
+    places = pa.table({"_heading": typed, "_place": pa.array(range(len(headings)), pa.int32())})
+    numbered = F.broadcast(cells.sparkSession.createDataFrame(places))
+    entry = F.when(F.col("_place").isNotNull(), F.struct("_place", named(value)))
     wide = (
-        cells.select(named(row).alias("_row"), place.alias("_place"), named(value).alias("_value"))
-        .groupBy("_row")
-        .pivot("_place", list(range(1, len(labels) + 1)))
-        .agg(F.first("_value", ignorenulls=True))
+        cells.join(numbered, named(column).eqNullSafe(F.col("_heading")), "left")
+        .groupBy(named(row).alias("_row"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_values"))
         .orderBy(F.col("_row").asc_nulls_last())
     )
     if margin:
         wide = wide.withColumn("_row", F.coalesce(F.col("_row").cast("string"), F.lit(margin)))
-    return wide.toDF(*_distinct_ignoring_case([row, *labels]))
-
-
-def column_headings(frame: DataFrame, column: str) -> list:
-    """The sorted values that head the columns of a two-way table.
-
-    More than ``spark.sql.pivotMaxValues`` of them cannot be laid out as columns and are an error.
-    """
-    limit = int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = frame.select(named(column)).where(named(column).isNotNull()).distinct().take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} values; raise spark.sql.pivotMaxValues or swap the axes")
-    return sorted(row[0] for row in found)
+    labels = [margin if heading is None else str(heading) for heading in headings]
+    spread = wide.selectExpr("_row", *(f"_values[{place}]" for place in range(len(headings))))
+    return spread.toDF(*_distinct_ignoring_case([row, *labels]))
 
 
 def _distinct_ignoring_case(labels: Sequence[str]) -> list[str]:

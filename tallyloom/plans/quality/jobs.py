@@ -59,14 +59,11 @@ def null_profile(spark: SparkSession, input_dir: str, *, table: str = "staff_sur
 
 
 def value_counts(
-    spark: SparkSession,
-    input_dir: str,
-    *,
-    table: str = "staff_survey",
-    columns: Sequence[str] = ("first_name", "origin_country", "city", "gender", "job_group", "job_title"),
+    spark: SparkSession, input_dir: str, *, table: str = "staff_survey", columns: Sequence[str] = ()
 ) -> DataFrame:
-    """List every value of some columns, most frequent first, to find the spellings that need unifying."""
-    counts = profiling.value_counts(read_any_table(spark, input_dir, table), columns)
+    """List every value of all text columns, or of ``columns``, by frequency, to find spellings that need unifying."""
+    rows = read_any_table(spark, input_dir, table)
+    counts = profiling.value_counts(rows, columns or [name for name, kind in rows.dtypes if kind == "string"])
     return counts.orderBy("column_name", F.desc("row_count"), "label")
 
 

@@ -1,5 +1,5 @@
 SELECT column_name, cell AS label, count(*) AS row_count
 FROM ${form_cells}
-WHERE cell IS NOT NULL AND column_name IN ('first_name', 'origin_country', 'city', 'gender', 'job_group', 'job_title')
+WHERE cell IS NOT NULL AND column_name IN (SELECT column_name FROM (DESCRIBE staff_survey) WHERE column_type = 'VARCHAR')
 GROUP BY ALL
 ORDER BY column_name, row_count DESC, label

@@ -1,14 +1,20 @@
-"""Entry points that summarise the cleaned employees."""
+"""Entry points that summarise the cleaned employees.
+
+A wide table with very many columns goes on in ``<name>_page_2`` and so on. ``<name>_pages`` says how many there are.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.imputation import with_group_statistic
-from tallyloom.operators.reshaping import crosstab, widen
+from tallyloom.operators.reshaping import crosstab, wide_pages
 from tallyloom.plans.staff import enrichment, summaries
 from tallyloom.plans.staff.inputs import read_enriched, read_reported, read_salaried
 from tallyloom.session import materialize
 from tallyloom.sources.store import Outputs
+from tallyloom.sources.tables import single_row
 
 
 def salary_by_gender(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -22,8 +28,8 @@ def salary_pivot_margins(spark: SparkSession, input_dir: str, output_dir: str |
     Returns the long form and writes the wide one to ``salary_pivot``.
     """
     cells = materialize(summaries.salary_cells(read_salaried(spark, input_dir)), "cells")
-    wide = widen(cells, "gender", "origin_country", "mean_salary", margin=summaries.MARGIN_LABEL)
-    Outputs(spark, output_dir).replace(salary_pivot=wide)
+    pages = wide_pages(cells, "gender", "origin_country", "mean_salary", margin=summaries.MARGIN_LABEL)
+    _store_pages(Outputs(spark, output_dir), "salary_pivot", pages)
     return summaries.label_margins(cells)
 
 
@@ -51,10 +57,17 @@ def job_group_crosstab(spark: SparkSession, input_dir: str, output_dir: str | No
     Returns the long form and writes the wide one to ``job_group_table``.
     """
     cells = crosstab(read_reported(spark, input_dir), "job_title", "job_group", "employees")
-    Outputs(spark, output_dir).replace(job_group_table=widen(cells, "job_title", "job_group", "employees"))
+    pages = wide_pages(cells, "job_title", "job_group", "employees")
+    _store_pages(Outputs(spark, output_dir), "job_group_table", pages)
     return cells
 
 
 def survey_long_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe every numeric measure of the employees side by side."""
     return enrichment.measure_statistics(read_enriched(spark, input_dir))
+
+
+def _store_pages(outputs: Outputs, name: str, pages: Iterable[DataFrame]) -> None:
+    for number, page in enumerate(pages, start=1):
+        outputs.table(name if number == 1 else f"{name}_page_{number}").replace(page)
+    outputs.table(f"{name}_pages").replace(single_row(outputs.spark, pages=number))

@@ -101,7 +101,8 @@ def test_margins_match_a_pandas_pivot_table(table, local):
     expected = local.dropna().assign(third=local.id % 3).pivot_table("value", "team", "third", margins=True)
     known = table.dropna().withColumn("third", F.col("id") % 3)
     cells = reshaping.with_margins(known, "team", "third", mean=F.avg("value"))
-    wide = reshaping.widen(cells, "team", "third", "mean", margin="All").toPandas().set_index("team")
+    pages = reshaping.wide_pages(cells, "team", "third", "mean", margin="All", page_columns=3)
+    wide = pd.concat([page.toPandas().set_index("team") for page in pages], axis=1)
     assert list(wide.index) == list(expected.index)
     assert list(wide.columns) == ["0", "1", "2", "All"]
     np.testing.assert_allclose(wide.to_numpy(float), expected.to_numpy(), atol=1e-12)
@@ -109,15 +110,10 @@ def test_margins_match_a_pandas_pivot_table(table, local):
 
 def test_wide_columns_that_differ_only_in_case_stay_apart(spark):
     cells = frame(spark, "row string, heading string, n int", [("r", "A", 1), ("r", "a", 2), ("r", "ROW", 3)])
-    wide = reshaping.widen(cells, "row", "heading", "n")
+    (wide,) = reshaping.wide_pages(cells, "row", "heading", "n")
     assert wide.first().asDict() == {"row": "r", "A": 1, "ROW (2)": 3, "a (2)": 2}
 
 
-def test_too_many_headings_are_refused_instead_of_collected(spark):
-    with pytest.raises(ValueError, match="more than 10000 values"):
-        reshaping.column_headings(spark.range(10_001), "id")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spread_spark, table, how):
     lookup = frame(spread_spark, "team string, coach string", [("hot", "x"), ("a", None), (None, "y"), ("idle", "z")])
