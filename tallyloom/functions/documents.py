@@ -26,10 +26,10 @@ _STRICT_JSON = {
     "maxStringLen": str(2**31 - 1),
 }
 _TEXTS = ArrayType(StringType())
-_END_OF_DOCUMENT = "end of document"
 
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
 _NAME_OR_STRING = rf'("{_INSIDE_QUOTES}"(?=\s*+:))|("){_INSIDE_QUOTES}(")'
+_NUMBER_MEMBER_OR_STRING = rf'(("){_INSIDE_QUOTES}"\s*+:\s*+)(-?\d[\d.eE+-]*+)|("{_INSIDE_QUOTES}")'
 _OBJECT_IN_A_STRING_ELEMENT = rf'([\[,]\s*+)"(?: |\\[ntr])*+\{{{_INSIDE_QUOTES}"(?=\s*+[,\]])'
 
 # The type of a value in an outline by its first character. Anything else starts a number.
@@ -39,8 +39,10 @@ _TYPE_BY_FIRST_CHARACTER = {"": "string", "{": "object", "[": "array", "t": "boo
 def is_complete(text: Column, shape: str) -> Column:
     """Whether ``text`` is one complete, valid JSON value of that ``shape`` and nothing more."""
     # Spark stops reading after the first value. With a known second one behind it, leftovers make the parse fail.
-    followed = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_DOCUMENT}"]'))
-    return text.rlike(rf"\A\s*+{shape}") & (F.get(read_as(followed, _TEXTS), 1) == _END_OF_DOCUMENT)
+    # That value holds a hash of the text, so the text cannot supply it itself.
+    digest = F.xxhash64(text).cast("string")
+    followed = F.concat(F.lit("["), text, F.lit(',"end of '), digest, F.lit('"]'))
+    return text.rlike(rf"\A\s*+{shape}") & F.get(read_as(followed, _TEXTS), 1).endswith(digest)
 
 
 def read_as(document: Column, schema: DataType) -> Column:
@@ -72,6 +74,11 @@ def outline(document: Column) -> Column:
     return F.regexp_replace(document, _NAME_OR_STRING, "$1$2$3")
 
 
+def with_exact_numbers(outlined: Column) -> Column:
+    """An ``outline`` in which members that are numbers keep all their digits, instead of passing through a double."""
+    return F.regexp_replace(outlined, _NUMBER_MEMBER_OR_STRING, "$1$2$3$2$4")
+
+
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean`` or ``number``, for the text of a value in an ``outline``."""
     kind = look_up(F.substring(value, 1, 1), _TYPE_BY_FIRST_CHARACTER)

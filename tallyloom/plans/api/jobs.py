@@ -7,8 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tallyloom.plans.api import artists, audit, open_data, posts, responses
+from tallyloom.plans.report_runs import Report, ReportRun
+from tallyloom.session import materialize
 from tallyloom.sources.csv_files import CsvFormat
 from tallyloom.sources.schemas import BIGINT, FLAG, TEXT, record
 from tallyloom.sources.store import Outputs
@@ -76,6 +79,16 @@ def catalog_search_results(spark: SparkSession, input_dir: str) -> DataFrame:
     return open_data.search_results(_read_calls(spark, input_dir))
 
 
+def catalog_search_words(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show for each word searched in the catalog how often it was answered and how many datasets it finds.
+
+    ``catalog_titles`` lists every title found with its call and search word.
+    """
+    searches = materialize(open_data.searches(_read_calls(spark, input_dir)), "searches")
+    Outputs(spark, output_dir).table("catalog_titles").replace(open_data.found_titles(searches))
+    return open_data.search_words(searches)
+
+
 def catalog_first_resource(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report each catalogued dataset's first resource and whether it is CSV or JSON."""
     return open_data.first_resources(_read_calls(spark, input_dir))
@@ -88,5 +101,27 @@ def open_data_export(spark: SparkSession, input_dir: str, output_dir: str | None
     return csv.read(spark, export, records.schema)
 
 
+def api_report_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the call log into all its audits, tables and exports, and return the manifest.
+
+    Starting the run again with the same ``output_dir`` redoes only the unfinished outputs.
+    """
+    run = ReportRun(spark, output_dir, job="api_report_run", input_dir=input_dir)
+    root, records = run.outputs.root, open_data.dataset_records
+    return run.write(
+        [
+            Report("api_response_audit", "calls", partial(api_response_audit, spark, input_dir)),
+            Report("api_field_inventory", "filled", partial(api_field_inventory, spark, input_dir)),
+            Report("api_posts_merge", "user_id", partial(api_posts_merge, spark, input_dir, root)),
+            Report("artist_search_summary", "total_hits", partial(artist_search_summary, spark, input_dir)),
+            Report("artist_search_table", "score", partial(artist_search_table, spark, input_dir, root)),
+            Report("catalog_search_words", "titles_found", partial(catalog_search_words, spark, input_dir, root)),
+            Report("catalog_first_resource", "resource_count", partial(catalog_first_resource, spark, input_dir)),
+            Report("open_data_export", "injured", lambda: records(_read_calls(spark, input_dir)), open_data.EXPORT),
+        ],
+        total_type=DecimalType(38, 0),
+    )
+
+
 def _read_calls(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "api_calls")

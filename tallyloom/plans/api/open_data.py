@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import holds
-from tallyloom.functions.documents import JSON_OBJECT, read_as, records_at
+from tallyloom.functions.documents import JSON_OBJECT, outline, read_as, records_at
 from tallyloom.functions.text import empty_as_null, fold_ascii_case
 from tallyloom.operators.deduplication import last_per_key
 from tallyloom.operators.joins import attach
+from tallyloom.operators.ranking import group_key
+from tallyloom.operators.records import with_document
 from tallyloom.plans.api import responses
 from tallyloom.session import materialize
 from tallyloom.sources.schemas import BIGINT, TEXT, record
@@ -20,16 +22,48 @@ SEARCH = record(result=record(count=BIGINT))
 SEARCH_RESULT = record(title=TEXT)
 RESOURCE = record(id=TEXT, name=TEXT, format=TEXT)
 INCIDENT = record(_id=BIGINT, district=TEXT, street=TEXT, occurred_on=TEXT, injured=BIGINT)
+EXPORT = record(
+    dataset_id=TEXT, record_id=BIGINT, resource_id=TEXT, district=TEXT, street=TEXT, occurred_on=TEXT, injured=BIGINT
+)
 
 USABLE_FORMATS = ("csv", "json")
 
 
 def search_results(calls: DataFrame) -> DataFrame:
-    """One row per catalog search and dataset found, with the search's total number of hits."""
-    searches = responses.answered(calls, "package_search", JSON_OBJECT).withColumn(
-        "total_hits", read_as(F.col("document"), SEARCH)["result"]["count"]
+    """One row per catalog search and dataset found, with the search's word and its total number of hits."""
+    found = searches(calls).select("*", F.posexplode("titles").alias("index", "title"))
+    return found.select("call_id", "search_word", "total_hits", (F.col("index") + 1).alias("item_no"), "title")
+
+
+def searches(calls: DataFrame) -> DataFrame:
+    """Every catalog search once, failed ones included. In its ``titles``, one that is no JSON text is null."""
+    body, document = F.when(responses.is_ok(), F.col("response_body")).alias("body"), F.col("document")
+    attempts = calls.where(responses.is_get("package_search")).select("call_id", "call_target", body).distinct()
+    results, shapes = (records_at(each, SEARCH_RESULTS_PATH, SEARCH_RESULT) for each in (document, outline(document)))
+    return with_document(attempts, "body", JSON_OBJECT).select(
+        "call_id",
+        F.col("call_target").alias("search_word"),
+        document.isNotNull().alias("is_answered"),
+        read_as(document, SEARCH)["result"]["count"].alias("total_hits"),
+        F.zip_with(results, shapes, lambda found, shape: F.when(shape["title"] == "", found["title"])).alias("titles"),
+    )
+
+
+def found_titles(made: DataFrame) -> DataFrame:
+    """Every title of the ``searches``, with its call and search word."""
+    return made.select("call_id", "search_word", F.explode(F.array_compact("titles")).alias("title"))
+
+
+def search_words(made: DataFrame) -> DataFrame:
+    """Per word of the ``searches``: their number, how many were answered, the latest count and the distinct titles."""
+    word = group_key(["search_word"]).alias("word")
+    outcomes = made.groupBy(word).agg(
+        F.count("*").alias("searches"),
+        F.count_if("is_answered").alias("answered"),
+        F.max_by("total_hits", F.when(F.col("is_answered"), F.col("call_id"))).alias("latest_count"),
     )
-    return responses.records(searches, SEARCH_RESULTS_PATH, SEARCH_RESULT, "call_id", "total_hits")
+    titles = found_titles(made).groupBy(word).agg(F.count_distinct("title").alias("titles_found"))
+    return outcomes.join(titles, "word", "left").fillna({"titles_found": 0}).select("word.*", "*").drop("word")
 
 
 def first_resources(calls: DataFrame) -> DataFrame:

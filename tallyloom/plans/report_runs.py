@@ -6,22 +6,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from tallyloom.functions.numbers import MONEY_TOTAL
 from tallyloom.operators.reshaping import union_tagged
 from tallyloom.session import map_concurrently
+from tallyloom.sources.csv_files import CsvFormat
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import single_row
 
 
 @dataclass(frozen=True)
 class Report:
-    """One output of a run. The sum of its ``control`` column lets a reader check that it arrived whole."""
+    """One output of a run. The sum of its ``control`` column lets a reader check that it arrived whole.
+
+    It is a Parquet table, or CSV files if it has a ``csv_schema`` to read them back by.
+    """
 
     name: str
     control: str | None
     build: Callable[[], DataFrame]
+    csv_schema: StructType | None = None
 
 
 class ReportRun:
@@ -46,10 +51,18 @@ class ReportRun:
         """Write the unfinished reports side by side, then a manifest of all of them as read back."""
 
         def write_and_count(report: Report) -> DataFrame:
-            stored = self.outputs.table(report.name).read_or_create(report.build)
-            total = F.coalesce(F.sum(report.control), F.lit(0)) if report.control else F.lit(0)
-            return stored.agg(F.count("*").alias("row_count"), total.cast(total_type).alias("control_total"))
+            total = F.zeroifnull(F.sum(F.col(report.control).cast(total_type))) if report.control else F.lit(0)
+            figures = F.count("*").alias("row_count"), total.cast(total_type).alias("control_total")
+            return self._written(report).agg(*figures)
 
         totals = map_concurrently(self.spark, write_and_count, reports)
         manifest = union_tagged({report.name: total for report, total in zip(reports, totals)}, "report")
         return self.outputs.table("manifest").replace(manifest.select("report", "row_count", "control_total"))
+
+    def _written(self, report: Report) -> DataFrame:
+        if not report.csv_schema:
+            return self.outputs.table(report.name).read_or_create(report.build)
+        export, csv = self.outputs.folder(report.name), CsvFormat()
+        if not export.exists():
+            export.publish(lambda folder: csv.write(report.build(), folder))
+        return csv.read(self.spark, export.location(), report.csv_schema)
