@@ -3,13 +3,15 @@
 Declined payments and negative amounts count everywhere, and a payment delivered several times counts once.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import calendar_parts
 from tallyloom.operators.imputation import Statistic
 from tallyloom.plans.report_runs import Report, ReportRun
-from tallyloom.plans.sales import baskets, products, revenue
+from tallyloom.plans.sales import baskets, products, revenue, users
 from tallyloom.session import materialize
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_deliveries, read_table, read_transactions
@@ -89,6 +91,25 @@ def first_purchase_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     return baskets.first_purchase_flags(read_deliveries(spark, input_dir))
 
 
+def user_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow the users won in each month through later months, to see how far revenue rests on returning users."""
+    return users.cohort_retention(read_transactions(spark, input_dir, "user_id", "paid_at", "amount"))
+
+
+def user_purchase_recency(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: date = users.AS_OF
+) -> DataFrame:
+    """Find the users who have stopped buying: write ``purchase_recency`` with each one's last purchase.
+
+    ``recency_distribution`` counts the users by the time since then.
+    """
+    outputs, transactions = Outputs(spark, output_dir), read_transactions(spark, input_dir, "user_id", "paid_at")
+    recency = users.purchase_recency(transactions, read_table(spark, input_dir, "cardholders", "user_id"), as_of)
+    stored = outputs.table("purchase_recency").replace(recency)
+    outputs.table("recency_distribution").replace(users.recency_distribution(stored))
+    return stored
+
+
 def product_revenue_top(spark: SparkSession, input_dir: str, *, top: int = products.TOP_PRODUCTS) -> DataFrame:
     """Find the products that earn most at list price."""
     lines = baskets.basket_lines(read_transactions(spark, input_dir, "product_ids")).withColumn("line_count", F.lit(1))
