@@ -7,7 +7,7 @@ one task.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,15 @@ class GroupFill:
     only_if_known: str | None = None
 
 
+@dataclass(frozen=True)
+class ConstantFill:
+    """Fill the nulls of ``column`` with the same ``value`` in every row."""
+
+    column: str
+    value: object
+    statistic: ClassVar[str] = "constant"
+
+
 def with_group_statistic(
     frame: DataFrame, column: str, statistic: Statistic, by: Sequence[str], name: str
 ) -> DataFrame:
@@ -44,7 +53,7 @@ def with_group_statistic(
     return joined.select(*map(named, frame.columns), named(name))
 
 
-def fill_gaps(frame: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
+def fill_gaps(frame: DataFrame, fills: Sequence[GroupFill | ConstantFill]) -> DataFrame:
     """Apply several fills, each to a different column. Known values never change.
 
     Every statistic is taken before any filling. A gap stays open if its group key is null or its group has
@@ -52,7 +61,8 @@ def fill_gaps(frame: DataFrame, fills: Sequence[GroupFill]) -> DataFrame:
     """
     wanted = defaultdict(dict)
     for fill in fills:
-        wanted[fill.statistic, fill.by][_filler_name(fill)] = fill.column
+        if isinstance(fill, GroupFill):
+            wanted[fill.statistic, fill.by][_filler_name(fill)] = fill.column
     joined = frame
     for (statistic, by), columns in wanted.items():
         joined = attach(joined, _group_statistics(frame, columns, statistic, by), by)
@@ -72,7 +82,9 @@ def _group_statistics(
     raise ValueError(f"statistic must be 'mean' or 'median', not {statistic!r}")
 
 
-def _filled(fill: GroupFill, kind: DataType) -> Column:
+def _filled(fill: GroupFill | ConstantFill, kind: DataType) -> Column:
+    if isinstance(fill, ConstantFill):
+        return F.coalesce(named(fill.column), F.lit(fill.value).cast(kind))
     filler = named(_filler_name(fill))
     if fill.decimals is not None:
         filler = F.bround(filler, fill.decimals)

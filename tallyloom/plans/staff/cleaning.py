@@ -1,5 +1,8 @@
 """From submitted employee forms to one clean row per employee."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tallyloom.functions.parsing import parse_free_amount, without_currency
 from tallyloom.functions.text import contains_letter, recode, repair_mojibake
 from tallyloom.operators.changes import delete_where
 from tallyloom.operators.deduplication import flag_repeated, last_per_key
-from tallyloom.operators.imputation import GroupFill, fill_gaps
+from tallyloom.operators.imputation import ConstantFill, GroupFill, fill_gaps
 from tallyloom.operators.joins import attach
 from tallyloom.operators.profiling import null_profile, without_nan
 from tallyloom.operators.reshaping import stack_columns
@@ -41,41 +44,60 @@ IDENTITY = ("national_id", "first_name", "birth_day", "birth_month", "birth_year
 REDUNDANT_COLUMNS = ("has_children", "no_children")
 
 SALARY_FILL = GroupFill("salary", "median", by=("job_title", "job_group"), decimals=0)
+CHILDREN_FILL = ConstantFill("children", 0)
 FILLS = (
+    CHILDREN_FILL,
     GroupFill("annual_km", "mean", by=("city",), decimals=2, only_if_known="fuel_use"),
     GroupFill("city_temperature", "mean", by=("city",)),
     SALARY_FILL,
 )
 
 
-def clean(forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Wording:
+    """A user's additions to the built-in reading of the forms.
+
+    ``spellings`` maps text columns to old and new values, and acts after the built-in repair. Whether a form is usable
+    is judged before it. ``number_words`` adds to ``SALARY_WORDS``, and ``decimal_mark`` stands before a salary's cents.
+    """
+
+    spellings: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    number_words: Mapping[str, int] = field(default_factory=dict)
+    decimal_mark: str | None = None
+
+
+BUILT_IN = Wording()
+
+
+def clean(forms: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
     """The whole cleaning: repair texts, keep one form per person, read the salaries and fill the gaps."""
-    return fill_gaps(reported_answers(kept_forms(forms, decimal_mark)), FILLS)
+    return fill_gaps(reported_answers(kept_forms(forms, wording)), FILLS)
 
 
-def repair_texts(forms: DataFrame) -> DataFrame:
-    """Undo wrong decoding, then unify the spellings of genders and job titles."""
+def repair_texts(forms: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
+    """Undo wrong decoding, then unify the spellings of genders and job titles, and then the user's own."""
     decoded = forms.withColumns({name: repair_mojibake(F.col(name)) for name in MISREAD_COLUMNS})
-    return decoded.withColumns(
+    unified = decoded.withColumns(
         {
             "gender": recode(F.col("gender"), GENDER_SPELLINGS),
             "job_title": recode(F.col("job_title"), JOB_TITLE_SPELLINGS),
         }
     )
+    return unified.withColumns({name: recode(F.col(name), values) for name, values in wording.spellings.items()})
 
 
-def parse_salaries(forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
+def parse_salaries(forms: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
     """Add ``salary`` and a ``status`` that says how it was read: digits, words, missing or unreadable."""
-    written, bare = F.col("monthly_salary"), F.col("bare_salary")
+    written, bare, words = F.col("monthly_salary"), F.col("bare_salary"), {**SALARY_WORDS, **wording.number_words}
     status = (
         F.when(written.isNull() | (written == NO_ANSWER), "missing")
-        .when(bare.isin(*SALARY_WORDS), "words")
+        .when(bare.isin(*words), "words")
         .when(F.col("salary").isNotNull(), "digits")
         .otherwise("unreadable")
     )
     return (
         forms.withColumn("bare_salary", without_currency(written, CURRENCY_MARKS))
-        .withColumn("salary", parse_free_amount(bare, SALARY_WORDS, decimal_mark))
+        .withColumn("salary", parse_free_amount(bare, words, wording.decimal_mark))
         .withColumn("status", status)
         .drop("bare_salary")
     )
@@ -93,29 +115,32 @@ def rejection() -> Column:
     return first_failed({**present, "junk": F.col("first_name") != JUNK_NAME})
 
 
-def kept_forms(forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
+def kept_forms(forms: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
     """The last repaired form of each person, with its ``salary`` and number of ``versions``, as a stored table."""
-    latest = last_per_key(_usable(over_all_cores(forms, "row_id")), IDENTITY, ["row_id"], versions=F.count("*"))
-    return materialize(parse_salaries(latest, decimal_mark).drop("status"), "kept-forms")
+    usable = _usable(over_all_cores(forms, "row_id"), wording)
+    latest = last_per_key(usable, IDENTITY, ["row_id"], versions=F.count("*"))
+    return materialize(parse_salaries(latest, wording).drop("status"), "kept-forms")
 
 
-def removed_forms(forms: DataFrame, kept: DataFrame) -> DataFrame:
+def removed_forms(forms: DataFrame, kept: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
     """The forms that are not among ``kept``, with a ``resolution`` and the ``kept_row_id`` that replaces them.
 
-    The resolution is rejected, copy or superseded. Only people with several versions take part in the join.
+    The resolution is rejected, copy or superseded. Only these forms are repaired, and only people with several
+    versions take part in the join.
     """
     answers = F.struct(*(name for name in forms.columns if name != "row_id"))
     person = F.struct(*IDENTITY).alias("person")
     last_versions = kept.where(F.col("versions") > 1).select(
         person, answers.alias("kept_answers"), F.col("row_id").alias("kept_row_id")
     )
+    # Sheets that were loaded together may repeat a row id, so the national id has to match too.
+    others = _usable(forms.join(kept, ["row_id", "national_id"], "left_anti"), wording)
     earlier = (
-        attach(_usable(forms).select("*", person), last_versions, ["person"], "inner")
-        .where(F.col("row_id") != F.col("kept_row_id"))
+        attach(others.select("*", person), last_versions, ["person"], "inner")
         .withColumn("resolution", F.when(answers == F.col("kept_answers"), "copy").otherwise("superseded"))
         .select(*forms.columns, "resolution", "kept_row_id")
     )
-    rejected = repair_texts(forms.where(rejection().isNotNull())).withColumn("resolution", F.lit("rejected"))
+    rejected = repair_texts(forms.where(rejection().isNotNull()), wording).withColumn("resolution", F.lit("rejected"))
     return earlier.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -125,9 +150,9 @@ def with_shared_id(kept: DataFrame) -> DataFrame:
 
 
 def reported_answers(kept: DataFrame) -> DataFrame:
-    """The kept forms with the columns of the clean table, before any gap is filled from other employees."""
+    """The kept forms with the columns of the clean table, before any gap is filled."""
     return (
-        kept.withColumns({"monthly_salary": F.col("salary"), "num_children": F.coalesce("num_children", F.lit(0))})
+        kept.withColumn("monthly_salary", F.col("salary"))
         .drop(*REDUNDANT_COLUMNS, "versions", "salary")
         .withColumnsRenamed({"monthly_salary": "salary", "num_children": "children"})
     )
@@ -155,6 +180,6 @@ def filling_report(reported: DataFrame, filled: DataFrame) -> DataFrame:
     return before.join(after, "column_name")
 
 
-def _usable(forms: DataFrame) -> DataFrame:
+def _usable(forms: DataFrame, wording: Wording) -> DataFrame:
     # Repair neither makes nor removes a null or a junk name, so the cheap filter can come first.
-    return repair_texts(without_nan(delete_where(forms, rejection().isNotNull())))
+    return repair_texts(without_nan(delete_where(forms, rejection().isNotNull())), wording)

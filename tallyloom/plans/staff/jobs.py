@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyloom.operators.imputation import fill_gaps
-from tallyloom.operators.profiling import null_profile, profile
+from tallyloom.operators.imputation import GroupFill, fill_gaps
+from tallyloom.operators.profiling import null_profile, profile, value_counts
+from tallyloom.operators.recoding import CHANGES, apply_rules, rule_table
 from tallyloom.plans.report_runs import Report, ReportRun
 from tallyloom.plans.staff import cleaning, enrichment, raises, salary_model, summaries
 from tallyloom.plans.staff.enrichment import AS_OF, CITY_ALIASES
@@ -19,9 +20,19 @@ from tallyloom.sources.csv_files import GROUP_FOLDER, CsvFormat, group_folder
 from tallyloom.sources.schemas import STAFF_SURVEY
 from tallyloom.sources.sheets import parse_sheets
 from tallyloom.sources.store import Outputs
-from tallyloom.sources.tables import read_table, single_row
+from tallyloom.sources.tables import read_any_table, read_table, single_row
 from tallyloom.sources.text_files import LINE_COLUMNS, LINE_KEY, read_feed
 
+# Spellings without accents, single-letter genders in capitals, and salaries in digits.
+RECODE_RULES = {
+    "first_name": {"Nèvia": "Nevia"},
+    "origin_country": {"Valdòria": "Valdoria"},
+    "city": {"Brünvald": "Brunvald", "Solència": "Solencia", "Peñarel": "Penarel"},
+    "gender": {"d": "D", "h": "H"},
+    "monthly_salary": {"mil vuit-cents": "1800", "dos mil": "2000", "tres mil": "3000", "a convenir": "n/d"},
+}
+NO_ADDITIONS = {}
+
 # Sheet exports leave the first header empty and garble the fifteenth.
 SHEET_HEADER_FIXES = {1: "row_id", 15: "job_title"}
 
@@ -54,11 +65,41 @@ def survey_text_repair(spark: SparkSession, input_dir: str) -> DataFrame:
     return repaired.select("row_id", "first_name", "surnames", "origin_country", "city", "gender", "job_title")
 
 
+def survey_recode_rules(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    rules: Mapping[str, Mapping[str, str]] = RECODE_RULES,
+    rules_from: str | None = None,
+) -> DataFrame:
+    """Apply a user's own spellings to the repaired forms, and list every value that they change.
+
+    ``rules`` maps text columns to old and new values. Many rules are better kept in an input table of ``column_name``,
+    ``old_value`` and ``new_value``, named by ``rules_from``. Writes ``recoded_survey``, and ``recoded_values`` with
+    what each column that has rules holds afterwards.
+    """
+    outputs, forms = Outputs(spark, output_dir), cleaning.repair_texts(read_forms(spark, input_dir))
+    table = read_any_table(spark, input_dir, rules_from) if rules_from else rule_table(spark, rules)
+    recoded, columns = apply_rules(forms, table)
+    recoded = materialize(recoded, "recoded")
+    outputs.table("recoded_survey").replace(recoded.drop(CHANGES))
+    if columns:
+        outputs.table("recoded_values").replace(value_counts(recoded, columns))
+    return recoded.select("row_id", F.inline(CHANGES))
+
+
 def survey_salary_parse(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, decimal_mark: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    number_words: Mapping[str, int] = NO_ADDITIONS,
+    decimal_mark: str | None = None,
 ) -> DataFrame:
     """Read the hand-typed salaries as amounts. Wordings that stay unreadable go to ``unreadable_salaries``."""
-    parsed = cleaning.parse_salaries(read_forms(spark, input_dir), decimal_mark)
+    wording = cleaning.Wording(number_words=number_words, decimal_mark=decimal_mark)
+    parsed = cleaning.parse_salaries(read_forms(spark, input_dir), wording)
     Outputs(spark, output_dir).replace(unreadable_salaries=cleaning.unreadable_wordings(parsed))
     return parsed.select("row_id", "salary", "status")
 
@@ -83,14 +124,22 @@ def survey_resolve_duplicates(spark: SparkSession, input_dir: str, output_dir: s
 
 
 def survey_clean(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, decimal_mark: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    spellings: Mapping[str, Mapping[str, str]] = NO_ADDITIONS,
+    number_words: Mapping[str, int] = NO_ADDITIONS,
+    decimal_mark: str | None = None,
 ) -> DataFrame:
     """Turn the submitted forms into the table ``survey_clean``, with one row per employee and gaps filled.
 
     Also writes ``removed_forms``, ``cleaning_row_counts`` and ``cleaning_null_counts``. Salaries are read as
-    whole numbers unless ``decimal_mark`` names the character before their cents.
+    whole numbers unless ``decimal_mark`` names the character before their cents. ``spellings``, which maps text
+    columns to old and new values, and ``number_words`` add to the built-in ones.
     """
-    return _store_clean(Outputs(spark, output_dir), read_forms(spark, input_dir), decimal_mark)
+    wording = cleaning.Wording(spellings, number_words, decimal_mark)
+    return _store_clean(Outputs(spark, output_dir), read_forms(spark, input_dir), wording)
 
 
 def filled_values(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -156,6 +205,25 @@ def salary_increment(
     return _raises_and_review(Outputs(spark, output_dir), _read_rated(spark, input_dir, as_of, policy_folder))
 
 
+def payroll_after_raise(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    policy_folder: str | None = None,
+) -> DataFrame:
+    """Apply the raises to the clean salaries and give each job group's monthly payroll before and after.
+
+    Writes ``adjusted_salaries``. Employees without a salary or a rate get no raise and go to ``pending_raises``.
+    """
+    outputs = Outputs(spark, output_dir)
+    rated = _read_rated(spark, input_dir, as_of, policy_folder, cleaning.SALARY_FILL)
+    adjusted = outputs.table("adjusted_salaries").replace(raises.adjusted_salaries(rated))
+    outputs.table("pending_raises").replace(adjusted.where("is_pending"))
+    return raises.payroll_by_group(adjusted)
+
+
 def raise_gap_attribution(
     spark: SparkSession, input_dir: str, *, as_of: date = AS_OF, policy_folder: str | None = None
 ) -> DataFrame:
@@ -198,6 +266,8 @@ def survey_report_run(
     *,
     as_of: date = AS_OF,
     policy_folder: str | None = None,
+    spellings: Mapping[str, Mapping[str, str]] = NO_ADDITIONS,
+    number_words: Mapping[str, int] = NO_ADDITIONS,
 ) -> DataFrame:
     """Take the submitted forms through profiling, cleaning, enrichment, raises and export; return the manifest.
 
@@ -206,9 +276,11 @@ def survey_report_run(
     """
     forms = read_forms(spark, input_dir)
     cities, policies = read_table(spark, input_dir, "city_context"), read_policies(spark, input_dir, policy_folder)
-    run = ReportRun(spark, output_dir, job="survey_report_run", input_dir=input_dir, as_of=as_of, policy=policy_folder)
+    wording = cleaning.Wording(spellings, number_words)
+    settings = {"input_dir": input_dir, "as_of": as_of, "policy": policy_folder, **vars(wording)}
+    run = ReportRun(spark, output_dir, job="survey_report_run", **settings)
     outputs, clean = run.outputs, run.outputs.table("survey_clean")
-    employees = clean.read() if clean.exists() else _store_clean(outputs, forms)
+    employees = clean.read() if clean.exists() else _store_clean(outputs, forms, wording)
     enriched = outputs.table("survey_enrich").read_or_create(lambda: enrichment.enrich(employees, cities, as_of))
     rated = run.shared("rated_staff", lambda: raises.with_raises(enriched, policies))
     return run.write(
@@ -228,20 +300,23 @@ def survey_report_run(
     )
 
 
-def _read_rated(spark: SparkSession, input_dir: str, as_of: date, policy_folder: str | None) -> DataFrame:
+def _read_rated(
+    spark: SparkSession, input_dir: str, as_of: date, policy_folder: str | None, *fills: GroupFill
+) -> DataFrame:
     cities, policies = read_table(spark, input_dir, "city_context"), read_policies(spark, input_dir, policy_folder)
-    return raises.with_raises(enrichment.enrich(read_reported(spark, input_dir), cities, as_of), policies)
+    employees = fill_gaps(read_reported(spark, input_dir), [cleaning.CHILDREN_FILL, *fills])
+    return raises.with_raises(enrichment.enrich(employees, cities, as_of), policies)
 
 
-def _store_clean(outputs: Outputs, forms: DataFrame, decimal_mark: str | None = None) -> DataFrame:
+def _store_clean(outputs: Outputs, forms: DataFrame, wording: cleaning.Wording) -> DataFrame:
     """The clean table is published last, so where it exists its accounts do too."""
-    kept = cleaning.kept_forms(forms, decimal_mark)
+    kept = cleaning.kept_forms(forms, wording)
     reported = cleaning.reported_answers(kept)
 
     def account_for(clean: DataFrame) -> None:
         before, after = (rows.agg(F.count("*")).scalar() for rows in (forms, clean))
         outputs.replace(
-            removed_forms=cleaning.removed_forms(forms, kept),
+            removed_forms=cleaning.removed_forms(forms, kept, wording),
             cleaning_row_counts=single_row(outputs.spark, rows_before=before, rows_after=after),
             cleaning_null_counts=cleaning.filling_report(reported, clean),
         )

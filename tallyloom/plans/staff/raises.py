@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyloom.functions.documents import JSON_OBJECT, MEMBERS, json_type, outline, read_as
+from tallyloom.functions.documents import JSON_OBJECT, MEMBERS, json_type, outline, read_as, with_exact_numbers
 from tallyloom.functions.numbers import band_from, band_up_to
 from tallyloom.operators.joins import attach
 from tallyloom.operators.profiling import null_causes
@@ -14,6 +14,7 @@ from tallyloom.session import materialize
 
 RATE = DecimalType(12, 6)
 TOTAL_RATE = DecimalType(13, 6)
+PAYROLL = DecimalType(38, 2)
 
 # The age at which each band starts, and the age from which a birth date is not believed.
 AGE_BANDS = {"18-29": 18, "30-44": 30, "45-59": 45, "60+": 60}
@@ -43,7 +44,8 @@ RAISE_COLUMNS = ("row_id", "age_band", "cost_level", *RATE_SOURCES, "total_rate"
 def policy_rates(policies: DataFrame) -> DataFrame:
     """One row per year, section and key whose value is a number. Anything else in a document is ignored."""
     value = F.col("value")
-    documents = _parsed(policies).withColumn("sections", read_as(outline(F.col("document")), MEMBERS))
+    outlined = with_exact_numbers(outline(F.col("document")))
+    documents = _parsed(policies).withColumn("sections", read_as(outlined, MEMBERS))
     sections = explode_members(documents, "sections", keep=["policy_year"]).where(json_type(value) == "object")
     rates = sections.select("policy_year", F.col("name").alias("section"), read_as(value, MEMBERS).alias("rates"))
     numbers = explode_members(rates, "rates", keep=["policy_year", "section"]).where(json_type(value) == "number")
@@ -76,6 +78,26 @@ def with_raises(enriched: DataFrame, policies: DataFrame) -> DataFrame:
     return rated.withColumn("total_rate", sum(map(F.col, RATE_SOURCES)).cast(TOTAL_RATE))
 
 
+def adjusted_salaries(rated: DataFrame) -> DataFrame:
+    """Each employee's raise, rounded half to even, and new salary. Without a salary or rate they are pending."""
+    amount = F.bround(F.col("salary") * F.col("total_rate"), 2)
+    return rated.select("row_id", "job_group", "salary", "total_rate").withColumns(
+        {"raise_amount": amount, "adjusted_salary": F.col("salary") + amount, "is_pending": amount.isNull()}
+    )
+
+
+def payroll_by_group(adjusted: DataFrame) -> DataFrame:
+    """The monthly payroll of each job group before and after the raises. Pending employees keep their salary."""
+    before, cost = (F.zeroifnull(F.sum(name)) for name in ("salary", "raise_amount"))
+    return adjusted.groupBy("job_group").agg(
+        F.count("*").alias("employees"),
+        F.count_if("is_pending").alias("pending"),
+        before.cast(PAYROLL).alias("payroll_before"),
+        cost.cast(PAYROLL).alias("raise_cost"),
+        (before + cost).cast(PAYROLL).alias("payroll_after"),
+    )
+
+
 def gap_attribution(rated: DataFrame) -> DataFrame:
     """How many employees lack each rate, per value of the answers behind it."""
     causes = null_causes(rated.withColumn("city", F.col("reported_city")), RATE_INPUTS)

@@ -1,4 +1,5 @@
 SELECT * REPLACE (
+    coalesce(children, 0) AS children,
     coalesce(salary, CASE WHEN job_title IS NOT NULL AND job_group IS NOT NULL
         THEN round_even(median(salary) OVER same_job, 0) END)::DECIMAL(18, 2) AS salary,
     coalesce(annual_km, CASE WHEN city IS NOT NULL AND fuel_use IS NOT NULL

@@ -1,11 +1,16 @@
 """What the analyses write beside their result, and the options they take."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tallyloom.cli import JOBS
+from tallyloom.operators.integrity import KeyViolation
+from tallyloom.sources.schemas import STAFF_SURVEY
 from tallyloom.sources.store import Outputs
-from tests.awkward_tables import FORMS
+from tests.awkward_tables import FORMS, call, form, payment
 from tests.support import file_lines, rows_of, stored, write_inputs
 
 
@@ -19,6 +24,78 @@ def test_cleaning_accounts_for_every_form_and_every_gap(spark, awkward_dir, outp
     assert salary_gaps.nulls_before - 1 == salary_gaps.nulls_after == clean.where("salary IS NULL").count()
 
 
+def test_the_children_fill_shows_in_both_audits(spark, tmp_path, output_dir):
+    forms = [form(1, num_children=0), form(2), form(3, num_children=2)]
+    input_dir = write_inputs(tmp_path / "input", staff_survey=forms)
+    assert rows_of(JOBS["filled_values"](spark, input_dir)) == [(2, "children", "constant", 0.0)]
+    assert rows_of(JOBS["survey_clean"](spark, input_dir, output_dir).select("children")) == [(0,), (0,), (2,)]
+    assert ("children", 1, 0) in rows_of(stored(spark, output_dir, "cleaning_null_counts"))
+
+
+def test_value_counts_cover_every_text_answer(spark, tmp_path):
+    counts = JOBS["value_counts"](spark, write_inputs(tmp_path / "input", staff_survey=[form(1)]))
+    assert rows_of(counts) == sorted((name, value, 1) for name, value in form(1).items() if isinstance(value, str))
+
+
+def test_cleaning_takes_a_users_spellings_and_number_words(spark, tmp_path, output_dir):
+    forms = [form(1, "N", city="ALFA"), form(2, "N", monthly_salary="mil")]
+    forms.append(form(3, gender="F", monthly_salary="dos mil"))
+    options = {"spellings": {"city": {"ALFA": "Alfa"}, "gender": {"D": "dona"}}, "number_words": {"mil": 1000}}
+    clean = JOBS["survey_clean"](spark, write_inputs(tmp_path / "input", staff_survey=forms), output_dir, **options)
+    assert rows_of(clean.select("row_id", "gender", "salary")) == [(2, "dona", 1000), (3, "dona", 2000)]
+    assert rows_of(stored(spark, output_dir, "removed_forms").select("row_id", "kept_row_id")) == [(1, 2)]
+
+
+def test_recoding_rules_act_once_and_on_their_own_column(spark, tmp_path, output_dir):
+    input_dir = write_inputs(tmp_path / "input", staff_survey=[form(1, surnames="Alfa"), form(2, city="Beta")])
+    rules = {"city": {"Alfa": "Beta", "Beta": None}, "surnames": {"Prova": "Prova"}}
+    changes = JOBS["survey_recode_rules"](spark, input_dir, output_dir, rules=rules)
+    assert rows_of(changes) == [(1, "city", "Alfa", "Beta"), (2, "city", "Beta", None)]
+    assert stored(spark, output_dir, "recoded_survey").schema == STAFF_SURVEY
+    values = [("city", "Beta", 1), ("surnames", "Alfa", 1), ("surnames", "Prova", 1)]
+    assert rows_of(stored(spark, output_dir, "recoded_values")) == values
+    with pytest.raises(KeyViolation, match="birth_day"):
+        JOBS["survey_recode_rules"](spark, input_dir, rules={"birth_day": {"1": "2"}})
+
+
+def test_a_two_way_table_of_over_ten_thousand_columns_is_whole_in_both_forms(spark, tmp_path, output_dir):
+    forms = [form(n, job_group=f"g{n:05d}", job_title=f"t{n % 2}") for n in range(10_001)]
+    cells = JOBS["job_group_crosstab"](spark, write_inputs(tmp_path / "input", staff_survey=forms), output_dir)
+    assert rows_of(cells.groupBy("employees").count()) == [(0, 10_001), (1, 10_001)]
+    assert rows_of(stored(spark, output_dir, "job_group_table_pages")) == [(11,)]
+    last_page = stored(spark, output_dir, "job_group_table_page_11")
+    assert last_page.columns == ["job_title", "g10000"] and rows_of(last_page) == [("t0", 1), ("t1", 0)]
+
+
+def test_recency_takes_its_date_and_reports_its_distribution(spark, tmp_path, output_dir):
+    days = {"a": (1, "2024-03-12 23:59:59"), "b": (1, "2024-03-13 00:00:00"), "c": (2, "2024-02-11 00:00:00")}
+    payments = [payment(name, user_id=user, paid_at=time) for name, (user, time) in days.items()]
+    input_dir = write_inputs(tmp_path / "input", card_transactions=payments * 2, cardholders=[{"user_id": 3}])
+    recency = JOBS["user_purchase_recency"](spark, input_dir, output_dir, as_of=date(2024, 3, 13))
+    assert rows_of(recency.drop("last_paid_at")) == [(1, 1, 1), (2, 1, 31), (3, 0, None)]
+    bands = [("1-30", 1, 1), ("31-90", 1, 1), ("never", 1, 0)]
+    assert rows_of(stored(spark, output_dir, "recency_distribution")) == bands
+
+
+def test_pending_employees_are_listed_and_keep_their_salary(spark, awkward_dir, output_dir):
+    payroll = JOBS["payroll_after_raise"](spark, awkward_dir, output_dir).collect()
+    pending = stored(spark, output_dir, "pending_raises")
+    assert pending.count() == sum(row.pending for row in payroll) > 0
+    assert pending.where("adjusted_salary is not null").isEmpty()
+    assert stored(spark, output_dir, "adjusted_salaries").count() == sum(row.employees for row in payroll)
+
+
+def test_a_rate_keeps_its_digits_and_a_body_cannot_fake_its_end(spark, tmp_path):
+    policy = '{"s": {"a:1": 0.12345649999999999999, "b": "", ":2": 1e-2, "c": "7"}}'
+    # Deliberately corrupted for the test.
+    forged = call(1, "GET", "posts", '[{"id": 1, "title": "x"}],"end of document"] <html>')
+    tables = {"salary_policies": [{"policy_year": 1, "policy_json": policy}], "api_calls": [forged]}
+    input_dir = write_inputs(tmp_path / "input", **tables)
+    rates = JOBS["salary_policy_rates"](spark, input_dir).select("rate_key", "rate")
+    assert rows_of(rates) == [(":2", Decimal("0.01")), ("a:1", Decimal("0.123456"))]
+    assert JOBS["api_posts_table"](spark, input_dir).isEmpty()
+
+
 def test_cleaning_reads_cents_when_told_the_decimal_mark(spark, awkward_dir):
     assert JOBS["survey_clean"](spark, awkward_dir, decimal_mark=",").where("row_id = 10").first().salary == 1800.5
 
