@@ -39,27 +39,27 @@ JOBS: dict[str, Job] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job. Its result is stored as ``results/<job>`` under ``--output``, or shown if there is none."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, input_dir, output_dir, keep_result = (options.pop(key) for key in ("job", "input", "output", "result"))
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = build_session()
-    result = JOBS[name](spark, input_dir, **options)
+    result = jobs[name](spark, input_dir, **options)
     if not output_dir:
         result.show(truncate=40)
     elif keep_result:
         Outputs(spark, output_dir).table(f"results/{name}").replace(result)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tallyloom", description="Take messy business tables to finished reports.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder that holds <table>.parquet")

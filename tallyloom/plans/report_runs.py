@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from tallyloom.functions.numbers import MONEY_TOTAL
 from tallyloom.operators.reshaping import union_tagged
-from tallyloom.session import map_concurrently
+from tallyloom.session import map_concurrently, scratch_scope
 from tallyloom.sources.csv_files import CsvFormat
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import single_row
@@ -53,7 +53,8 @@ class ReportRun:
         def write_and_count(report: Report) -> DataFrame:
             total = F.zeroifnull(F.sum(F.col(report.control).cast(total_type))) if report.control else F.lit(0)
             figures = F.count("*").alias("row_count"), total.cast(total_type).alias("control_total")
-            return self._written(report).agg(*figures)
+            with scratch_scope(self.spark):
+                return self._written(report).agg(*figures)
 
         totals = map_concurrently(self.spark, write_and_count, reports)
         manifest = union_tagged({report.name: total for report, total in zip(reports, totals)}, "report")

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,7 @@ SESSION_SETTINGS = {
 MAX_CONCURRENT_STEPS = 8
 
 _BYTES_WORTH_A_TASK = 2**20
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,9 +56,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         shared = context.getCheckpointDir()
     folder = filesystem.join(shared, f"{label}-{uuid.uuid4().hex}")
     filesystem.make_temporary_folder(spark, folder)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long session does not pile them up.
+
+    Whatever is needed afterwards must have been written to an output by then.
+    """
+    made = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            filesystem.remove_temporary_folder(spark, folder)
+
+
 def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
@@ -88,8 +108,8 @@ def over_all_cores(frame: DataFrame, *row_id: str) -> DataFrame:
 def map_concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``step`` to each item from its own thread, so that small Spark jobs share the cluster.
 
-    The threads inherit the caller's job group. A failure is raised once every other step has ended.
+    The threads inherit the caller's job group and scratch scope. A failure is raised once every other step has ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in running]

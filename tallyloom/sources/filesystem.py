@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI by further names."""
@@ -54,6 +56,15 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(folder)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early. One that ``make_temporary_folder`` did not make in this run raises ``KeyError``."""
+    _temporary_folders.remove(folder)
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.session import materialize, scratch_folder
+from tallyloom.session import map_concurrently, materialize, scratch_folder, scratch_scope
 from tallyloom.sources.csv_files import GROUP_FOLDER, CsvFormat
 from tallyloom.sources.store import StoredTable
 from tallyloom.sources.tables import SchemaMismatch, read_table
@@ -92,3 +92,12 @@ def test_every_group_gets_a_csv_folder_of_its_own(spark, tmp_path):
     read = CsvFormat().read_by_group(spark, tmp_path / "csv", written.schema)
     assert read.select(F.lower(GROUP_FOLDER)).distinct().count() == len(groups)
     assert rows_of(read.select("id", "team")) == [(number, group or None) for number, group in enumerate(groups)]
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = Path(scratch_folder(spark, "outside").removeprefix("file:"))
+    with scratch_scope(spark):
+        made = map_concurrently(spark, lambda label: scratch_folder(spark, label), ["one", "two"])
+        inside = [Path(folder.removeprefix("file:")) for folder in made]
+        assert all(map(Path.exists, inside))
+    assert outside.exists() and not any(map(Path.exists, inside))
