@@ -13,11 +13,13 @@ from tallyloom.llm import (
     decontamination,
     quality_rules,
     repeated_passages,
+    revisits,
     sentence_pieces,
     simhash,
     suffix_tree,
     surrogates,
     token_files,
+    warc_files,
 )
 from tallyloom.llm.documents import in_fold
 from tallyloom.session import scratch_folder
@@ -96,6 +98,11 @@ def repeated_passage_removal(spark: SparkSession, input_dir: str, *, window: int
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def archive_revisits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every "not modified" revisit in a folder of WARC files the page that it confirms."""
+    return revisits.resolve_revisits(warc_files.read_warc(spark, input_dir))
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """``doc_id``, whether its label was ``held_out``, its ``score`` and the ``predicted`` label."""
     held_out = in_fold(0, 5)

@@ -69,10 +69,11 @@ TITLES = {
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _ALPHANUMERIC = r"\p{L}\p{N}"
+_DOMAIN = rf"(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}"
 
 # The shapes that identify a value by themselves, in the order in which they are tried.
 SHAPES = {
-    "email": rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
+    "email": rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@{_DOMAIN}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d\d-\d{4}",
@@ -87,10 +88,11 @@ _ASSIGNED_SECRET = (
     r"(?<=[=:\"']|[=:] )(?<=(?i:token|secret|password|passwd|api_key|apikey)[\"']?\s?[=:]\s?[\"']?)"
     r"(?=[A-Za-z_+/-]{0,255}+\d|[A-Za-z]{24})[A-Za-z0-9_+/-]{8,}+"
 )
+_QUOTED_HEX_KEY = r"(?<=[\"'])[0-9a-fA-F]{32,}+"
 _STARTS, _ENDS = f"(?<![{_ALPHANUMERIC}])", f"(?![{_ALPHANUMERIC}])"
 # Most words are only letters up to a space or comma, and can be passed over without trying every shape.
 _NO_PLAIN_WORD = r"(?!\p{L}{1,23}+[.,]?+\s)"
-_VALUE = f"{_NO_PLAIN_WORD}(?:{'|'.join([*SHAPES.values(), _ASSIGNED_SECRET])})"
+_VALUE = f"{_NO_PLAIN_WORD}(?:{'|'.join([*SHAPES.values(), _ASSIGNED_SECRET, _QUOTED_HEX_KEY])})"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 
 
@@ -130,7 +132,7 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_of_mention(mention: Column, names: Column) -> Column:
-    """A kind of name, a key of ``SHAPES``, or ``SECRET`` for a value that only its assignment gives away."""
+    """A kind of name, a key of ``SHAPES``, or ``SECRET`` for a value that only its surroundings give away."""
     shapes = [F.when(mention.rlike(rf"\A(?:{shape})\z"), kind) for kind, shape in SHAPES.items()]
     as_name = F.filter(names, lambda name: mention.isin(name["word"], F.upper(name["word"])))
     return F.coalesce(F.get(as_name, 0)["kind"], *shapes, F.lit(SECRET))

@@ -7,7 +7,7 @@ Everything on the executors is a built-in Spark function.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -110,7 +110,8 @@ def judge(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float =
 
     A text fails the base test if it has fewer than ``MIN_WORDS`` words, as a null or empty one does, or if more than
     ``MAX_REPEAT_PERCENT`` of them repeat. Any other is kept if its probability reaches ``threshold``. The model is
-    estimated from the votes on all rows, repeated ones included.
+    estimated from the votes on all rows, repeated ones included. It finds two classes even in a corpus that is clean
+    throughout, so a text that no rule calls bad is kept whatever its probability.
     """
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules")
@@ -130,7 +131,7 @@ def judge(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float =
     return measured.withColumns(
         {
             "base_failed": base_failed,
-            "kept": ~base_failed & (probability >= threshold),
+            "kept": ~base_failed & ((probability >= threshold) | ~F.array_contains(F.array(*votes), BAD)),
             "quality_probability": probability,
             "votes": F.struct(*aliased(dict(zip(rules, votes)))),
         }
@@ -181,9 +182,8 @@ def _words_in_repeated_triples(words: Column) -> Column:
 
     starts = F.sequence(F.lit(0), F.size(words) - 3)
     tagged = F.transform(starts, lambda start: F.shiftleft(F.hash(*triple(start)).cast("bigint"), 32) + start)
-    suspects = F.transform(
-        _with_equal_neighbour(tagged, lambda tag: F.shiftright(tag, 32)), lambda tag: tag.bitwiseAND(2**31 - 1).cast("int")
-    )
+    clashing = _with_equal_neighbour(tagged, lambda tag: F.shiftright(tag, 32))
+    suspects = F.transform(clashing, lambda tag: tag.bitwiseAND(2**31 - 1).cast("int"))
     spelled = F.transform(
         suspects, lambda start: F.struct(F.concat_ws(" ", *triple(start)).alias("triple"), start.alias("start"))
     )
@@ -192,7 +192,7 @@ def _words_in_repeated_triples(words: Column) -> Column:
     return F.when(F.size(words) < 3, 0).otherwise(F.size(F.array_distinct(covered)))
 
 
-def _with_equal_neighbour(items: Column, key) -> Column:
+def _with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose ``key``, which must lead their order, is not unique."""
 
     def keep_equal(ordered: Column) -> Column:

@@ -37,6 +37,7 @@ PROTECTED_HEADERS = (
 # Query parameters that only track where a visitor came from.
 TRACKING_PARAMETERS = r"(?i)^(?:utm_[^=]*|fbclid|gclid|msclkid)(?:=|$)"
 
+_REVISITS_PER_PIECE = 500
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#@]*+@)?([^/?#]*+)([^?#]*+)\??([^#]*+)"
 
 
@@ -60,27 +61,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Of responses at the same time, the one with the highest record id counts. Repeated responses count once, and a
     repeated revisit is answered again. A URL may have any share of the records.
     """
-    identity = [F.col("record_id").cast("string"), "target_uri", "warc_date"]
+    record_id = F.col("record_id").cast("string")
     headers = F.filter(F.coalesce("http_headers", F.array()), lambda header: header["name"].isNotNull())
     # Tells apart records that share an id, or have none, without reading their payloads.
     version = F.xxhash64("target_uri", "http_headers").alias("version")
-    source = F.struct(F.col("warc_date").alias("date"), identity[0].alias("id"), version)
+    source = F.struct(F.col("warc_date").alias("date"), record_id.alias("id"), version)
     is_revisit = holds(F.lower("warc_type") == "revisit")
     is_full = (F.lower("warc_type") == "response") & (F.col("http_status") == 200) & F.col("payload").isNotNull()
     not_modified = F.coalesce(F.col("profile").endswith("/server-not-modified"), F.col("http_status") == 304)
 
     events = records.where(is_revisit | (is_full & F.col("warc_date").isNotNull())).select(
-        identity[0],
+        record_id,
         canonical_url(F.col("target_uri")).alias("canonical_url"),
         "warc_date",
         not_modified.alias("not_modified"),
         F.when(is_revisit, headers).alias("new_headers"),
         F.when(~is_revisit, source).alias("source"),
     )
-    matched = materialize(_with_latest_source(events), "revisits")
     responses = records.where(is_full).select(source.alias("source"), headers.alias("old_headers"), "payload")
-    pages = responses.groupBy("source").agg(F.max(F.struct("payload", "old_headers")).alias("page"))
-    joined = attach(matched, pages.select("source", "page.*"), ["source"])
+    joined = _with_pages(_with_latest_source(events), responses)
 
     tags, dates = _agree("etag"), _agree("last-modified")
     problem = first_failed(
@@ -171,3 +170,19 @@ def _with_latest_source(events: DataFrame) -> DataFrame:
     revisits = sliced.withColumn("nearby", F.max("source").over(so_far)).where(F.col("source").isNull())
     source = F.when(F.col("canonical_url").isNotNull(), F.coalesce("nearby", "carried"))
     return revisits.join(carried, place, "left").withColumn("source", source).select(events.columns)
+
+
+def _with_pages(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the headers and the payload of each revisit's ``source``, shuffling the payloads just once.
+
+    The revisits of a popular response are dealt into pieces, and each piece gets its own copy of the page.
+    """
+    numbered = materialize(revisits.withColumn("serial", F.monotonically_increasing_id()), "revisits")
+    sizes = numbered.groupBy("source").agg(F.ceil(F.count("*") / _REVISITS_PER_PIECE).alias("pieces"))
+    popular = materialize(sizes.where("pieces > 1"), "popular")
+    pieces, serial = F.coalesce("pieces", F.lit(1)), F.col("serial")
+    piece = F.when(F.col("source").isNull(), serial).otherwise(serial % pieces)
+    copies = attach(responses, popular, ["source"]).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    pages = copies.groupBy("source", "piece").agg(F.max(F.struct("payload", "old_headers")).alias("page"))
+    dealt = attach(numbered, popular, ["source"]).withColumn("piece", piece)
+    return dealt.join(pages.select("source", "piece", "page.*"), ["source", "piece"], "left")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import decontamination, sentence_pieces, simhash, surrogates
 from tallyloom.llm.documents import without
 from tallyloom.llm.jobs import PIECE_MODEL, classify_quality, surrogate_key, tokenizer_file
+from tallyloom.session import scratch_scope
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_any_table
 
@@ -60,6 +61,7 @@ def run_stages(
         table = outputs.table(name)
         is_resuming = is_resuming and table.exists()
         if not is_resuming:
-            table.replace(stage(spark, docs, input_dir))
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, input_dir))
         docs = table.read()
     return docs

@@ -151,7 +151,7 @@ def _candidate(key: str, attempt: int) -> Column:
             .when(kind == "card", let(scrambled_between(r"\d"), _with_luhn_digit))
             .when(kind == "iban", let(scrambled_between("[A-Z]{2}"), _with_iban_digits))
             .when(kind == "ipv4", _ipv4(entity, extra, draw))
-            .when(kind == "ipv6", _ipv6(entity, extra, draw))
+            .when((kind == "ipv6") | entity.rlike(r"\A[0-9a-f]{16,}\z"), _hexadecimal(entity, extra, draw))
             .when(kind == "access_key", scrambled_between("AKIA|[a-z]+[_-]"))
             .otherwise(scrambled_between(""))
         )
@@ -210,7 +210,7 @@ def _ipv4(entity: Column, extra: int, draw: Draw) -> Column:
     return F.concat_ws(".", F.transform(octets, octet).cast("array<string>"))
 
 
-def _ipv6(entity: Column, extra: int, draw: Draw) -> Column:
+def _hexadecimal(entity: Column, extra: int, draw: Draw) -> Column:
     def replace(character: Column, at: Column) -> Column:
         return F.when(character == ":", character).otherwise(_pick("0123456789abcdef", at, draw))
 

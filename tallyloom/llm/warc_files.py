@@ -67,8 +67,8 @@ def _records(stream: BinaryIO, path: str) -> Iterator[tuple[str, str, bytes]]:
         if line.strip():
             head += line
         elif head:
-            length = re.search(rb"(?im)^Content-Length:\s*(\d+)", head)
-            if not head.startswith(b"WARC/") or not length or len(block := stream.read(int(length[1]))) < int(length[1]):
+            length = re.match(rb"(?is)WARC/.*?\nContent-Length:\s*(\d+)", head)
+            if not length or len(block := stream.read(int(length[1]))) < int(length[1]):
                 break
             response = re.match(rb"(?s)HTTP/.*?(?:\r?\n\r?\n|\Z)", block)
             http_head = response[0] if response else b""

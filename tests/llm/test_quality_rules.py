@@ -37,7 +37,8 @@ def test_the_sample_matches_its_sql_and_its_labels(spark, sample_dir):
     expected = run_on_documents(sample_dir, expected_sql("base_quality_measures"))
     assert_same_table(verdicts.select(BASE).toArrow(), expected)
     truth = dict(table_rows(sample_dir, "labels", "doc_id", "quality"))
-    judged = [(truth[row.doc_id], row.kept) for row in verdicts.where("not base_failed").collect() if row.doc_id in truth]
+    voted_on = verdicts.where("not base_failed").collect()
+    judged = [(truth[row.doc_id], row.kept) for row in voted_on if row.doc_id in truth]
     for label, least in ((1, 0.99), (0, 0.9)):
         kept = [verdict for quality, verdict in judged if quality == label]
         assert kept.count(label) / len(kept) > least
@@ -46,7 +47,8 @@ def test_the_sample_matches_its_sql_and_its_labels(spark, sample_dir):
 def test_accuracies_are_recovered_from_agreement_alone():
     draw, accuracies = random.Random(3), [0.95, 0.85, 0.75, 0.6, 0.5]
     truths = draw.choices([1, -1], [0.7, 0.3], k=30_000)
-    votes = (tuple(draw.choices([truth, -truth, 0], [right, 1 - right, 0.4])[0] for right in accuracies) for truth in truths)
+    odds = [[right, 1 - right, 0.4] for right in accuracies]
+    votes = (tuple(draw.choices([truth, -truth, 0], each)[0] for each in odds) for truth in truths)
     model = quality_rules.estimate(Counter(votes), len(accuracies))
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
@@ -54,7 +56,8 @@ def test_accuracies_are_recovered_from_agreement_alone():
 
 def test_one_bad_vote_can_be_outvoted(spark):
     rows = [(n, prose(n, 90).replace(" ", "### ") if n % 4 == 0 else prose(n, 90)) for n in range(40)]
-    judged = {row.doc_id: row for row in quality_rules.judge(corpus(spark, [*rows, (41, prose(41, 90)[:-1])])).collect()}
+    rows.append((41, prose(41, 90).removesuffix(".")))
+    judged = {row.doc_id: row for row in quality_rules.judge(corpus(spark, rows)).collect()}
     assert judged[41].votes.finished_lines == quality_rules.BAD
     assert {n for n, row in judged.items() if not row.kept} == set(range(0, 40, 4))
 

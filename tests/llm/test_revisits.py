@@ -67,7 +67,7 @@ def test_every_outcome(spark):
 def test_only_permitted_headers_are_merged(spark):
     kept = [("Content-Length", "4"), ("Content-Type", "text/html"), ("X-Hop", "old")]
     updates = [*TAG, ("set-cookie", "c"), ("set-cookie", "d"), ("Expires", "0")]
-    barred = [("Content-Length", "0"), ("Connection", "close, X-Hop"), ("X-Hop", "new"), ("Transfer-Encoding", "chunked")]
+    barred = [("Content-Length", "0"), ("Connection", "close, X-Hop"), ("X-Hop", "new"), ("Keep-Alive", "max=5")]
     records = [response("a", 1, [("Set-Cookie", "a"), *kept, *TAG]), revisit("b", 2, barred + updates)]
     assert list(map(tuple, resolve_revisits(frame(spark, RECORDS, records)).first().http_headers)) == kept + updates
 
@@ -89,6 +89,12 @@ def test_a_hot_url_matches_a_plain_search_across_slices(spread_spark):
     assert in_order(result.select("record_id", "source_record_id").collect()) == in_order(expected)
 
 
+def test_every_revisit_of_a_popular_response_gets_its_page(spread_spark):
+    records = [response("page", 0), *(revisit(f"r{n}", 1) for n in range(1700))]
+    result = resolve_revisits(frame(spread_spark, RECORDS, records))
+    assert in_order(result.groupBy("outcome", "payload").count().collect()) == [("resolved", b"page", 1700)]
+
+
 def test_canonical_urls(spark):
     cases = {
         " <HTTPS://user@Example.ORG:443?b=%2f&utm_source=x&a=1#top> ": "https://example.org/?a=1&b=%2F",

@@ -45,7 +45,8 @@ def test_null_ids_decode_to_the_empty_text(spark, model):
 def test_the_sample_digests_match_the_library(spark, processor, sample_dir):
     def digests(text):
         ids = processor.encode(text or "")
-        return len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), processor.decode(ids)))
+        listed, decoded = ",".join(map(str, ids)), processor.decode(ids)
+        return len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (listed, decoded))
 
     expected = [(doc_id, *digests(text)) for doc_id, text in table_rows(sample_dir, "documents", "doc_id", "text")]
     assert in_order(jobs.sentence_piece_round_trip(spark, sample_dir).collect()) == in_order(expected)
