@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_STEPS = 8
+# Nothing reads the _SUCCESS file of a scratch table, and outputs have a marker of their own.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _BYTES_WORTH_A_TASK = 2**20
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
@@ -84,7 +86,7 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = frame.sparkSession
     path = filesystem.join(scratch_folder(spark, label), "rows")
-    frame.write.parquet(path)
+    frame.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

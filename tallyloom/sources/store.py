@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of, named
-from tallyloom.session import map_concurrently, scratch_folder
+from tallyloom.session import WRITE_OPTIONS, map_concurrently, scratch_folder
 from tallyloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -175,10 +175,10 @@ class StoredTable(VersionedFolder):
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         if not self.by_month_of:
-            rows.write.parquet(folder)
+            rows.write.options(**WRITE_OPTIONS).parquet(folder)
             return
         filed = rows.withColumn(_MONTH, F.date_format(named(self.by_month_of), "yyyy-MM"))
-        filed.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(folder)
+        filed.hint("rebalance", _MONTH).write.options(**WRITE_OPTIONS).partitionBy(_MONTH).parquet(folder)
         if not any(name.startswith(_MONTH) for name in filesystem.child_names(self.spark, folder)):
             # Without rows no month has a file, and the columns would be forgotten.
             rows.limit(0).write.parquet(folder, mode="append")
