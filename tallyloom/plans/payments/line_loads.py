@@ -61,6 +61,7 @@ def load_lines(
     displacing = new.where(F.col("gives_way") & (line != F.col("origin")))
     displaced = displacing.select("origin.*", F.lit(DUPLICATE).alias("status"))
     quarantine_lines(outputs, name, judged.where(~is_loaded).unionByName(displaced, allowMissingColumns=True))
+    _release(outputs.table(f"{name}_rejected_lines"), new)
     origins.change(known_origins.select(key).join(new, key, "left_semi"), new.select(key, line.alias("origin")))
     table.change(new.where("gives_way").select(key), _as_stored(new.select(*schema.names), stored))
     refresh_databases(outputs, name)
@@ -81,6 +82,14 @@ def add_new_rows(table: StoredTable, rows: DataFrame, *keys: str) -> None:
         table.replace(rows)
 
 
+def _release(quarantine: StoredTable, loaded: DataFrame) -> None:
+    """Take out the lines that load now, because their missing parent has arrived or their rival was deleted."""
+    held = quarantine.read()
+    released = materialize(held.join(loaded, list(LINE_COLUMNS), "left_semi").select(*LINE_COLUMNS), "released")
+    if not released.isEmpty():
+        quarantine.change(released, held.limit(0))
+
+
 def _as_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Delivered rows with the columns of their table. Cards for a migrated table are migrated as well."""
     return conform(migrate_cards(rows) if MIGRATED_COLUMN in stored.columns else rows, stored.schema)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.text import fold_ascii_case
 from tallyloom.operators.changes import flag_new_keys, listed_rows, rows_to_insert, update_from
+from tallyloom.operators.deduplication import first_per_key
 from tallyloom.operators.integrity import ForeignKey, require_primary_key
 from tallyloom.operators.joins import attach
 from tallyloom.operators.reshaping import clean_column_names, union_tagged
@@ -82,9 +83,10 @@ def payments_star_refresh(
 ) -> DataFrame:
     """Bring a delivery of companies, users, cards and payments into the star schema, keeping all its keys.
 
-    The dimensions are extended first; stored rows never change. The facts that the load quarantined are then offered
-    again, and after them the delivered ones. Refused lines go to ``<table>_rejected_lines`` and refused facts to
-    ``refused_facts``. ``delivery_folder`` may hold the files, in one subfolder per feed.
+    The dimensions are extended first; stored rows never change. The facts in ``transactions_quarantine`` are then
+    offered again, and after them the delivered ones. Those that still lack a parent wait there for the next delivery.
+    Every refusal is recorded in ``refused_facts`` or ``<table>_rejected_lines``. ``delivery_folder`` may hold the
+    files, in one subfolder per feed.
 
     Returns every fact that was stored or offered, with its origin, its status and the details of its parents.
     """
@@ -110,12 +112,15 @@ def payments_star_refresh(
 
     delivered, *extended = map_concurrently(spark, take_in, [FACT_TABLE, *DIMENSION_KEYS])
     dimensions, stored = dict(zip(DIMENSION_KEYS, extended)), table.read()
-    waiting = outputs.table("transactions_quarantine").read_or_create(lambda: stored.limit(0)).drop("reason")
+    quarantine = outputs.table("transactions_quarantine")
+    waiting = quarantine.read_or_create(lambda: stored.withColumn("reason", F.lit("")).limit(0)).drop("reason")
     offers = star_schema.judge_offers(stored, {"quarantine": waiting, "delivery": delivered}, dimensions)
     is_inserted = F.col("status") == star_schema.INSERTED
     refused = offers.where(~is_inserted).withColumnRenamed("status", "reason")
     add_new_rows(outputs.table("refused_facts"), refused, FACT_KEY, "origin", "reason")
     table.append(offers.where(is_inserted).select(*stored.columns))
+    orphans = refused.where(F.col("reason") != files.DUPLICATE).join(offers.where(is_inserted), FACT_KEY, "left_anti")
+    quarantine.replace(first_per_key(orphans, [FACT_KEY], [F.col("origin") == "delivery"]).drop("origin"))
     register_database(outputs, database, [*DIMENSION_KEYS, FACT_TABLE])
 
     facts = stored.withColumns({"origin": F.lit("stored"), "status": F.lit("kept")}).unionByName(offers)

@@ -209,6 +209,15 @@ def test_inserts_can_be_held_to_the_foreign_keys(spark, tmp_path, output_dir, na
     assert [row[-1] for row in stored(spark, output_dir, side_output).collect()] == ["unknown_user"]
 
 
+def test_a_line_leaves_the_quarantine_when_it_can_be_loaded(spark, tmp_path, output_dir):
+    lines = file_lines("payments", "1.csv", "header", payment_line("early", company_id="c1"))
+    for companies in ([], [{"company_id": "c1"}]):
+        input_dir = write_inputs(tmp_path / str(len(companies)), companies=companies, inbox_lines=lines)
+        table_jobs.payments_csv_load(spark, input_dir, output_dir, check_keys=True)
+        assert stored(spark, output_dir, "card_transactions").count() == len(companies)
+        assert stored(spark, output_dir, "card_transactions_rejected_lines").count() == 1 - len(companies)
+
+
 def test_a_refresh_releases_facts_whose_parents_arrive_and_can_be_repeated(spark, awkward_dir, inbox, output_dir):
     result = table_jobs.payments_star_refresh(spark, awkward_dir, output_dir, database="fresh")
     assert rows_of(result.where("origin != 'stored'").select("transaction_id", "status", "company_name")) == [
@@ -221,6 +230,8 @@ def test_a_refresh_releases_facts_whose_parents_arrive_and_can_be_repeated(spark
         ("upper-bound", "duplicate", None),
     ]
     assert stored(spark, output_dir, "refused_facts").count() == 5
+    waiting = stored(spark, output_dir, "transactions_quarantine").collect()
+    assert sorted(row.transaction_id for row in waiting) == ["huge", "new", "no-user", "undated"]
     first = {name: spark.table(f"fresh.{name}").toArrow() for name in ("card_transactions", "companies", "cardholders")}
     assert first["card_transactions"].num_rows == result.where("status in ('kept', 'inserted')").count()
     table_jobs.payments_star_refresh(spark, awkward_dir, output_dir, database="fresh", delivery_folder=str(inbox))
