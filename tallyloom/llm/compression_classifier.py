@@ -1,12 +1,12 @@
-"""Scoring the quality of a text by which of two zstandard dictionaries compresses it better.
+"""Scoring the quality of a text by which zstandard dictionaries compress it better.
 
-One dictionary is built from good texts and one from bad. The difference of the two compressed sizes is divided by
+Dictionaries are built from good texts and from bad ones. The difference of the two compressed sizes is divided by
 the root of their sum, with which its noise grows, and goes through a logistic calibration. A text that mostly repeats
 itself needs neither dictionary, so the calibration is also told how far the text compresses with the worse one.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.blocks import text_blocks
 from tallyloom.llm.documents import id_and_text
-from tallyloom.session import materialize
+from tallyloom.session import map_concurrently, materialize
 
 LEVEL = 3
 PASSAGE_CHARS = 2048
@@ -29,10 +29,10 @@ _NEWTON_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the weights of a constant, the size difference and the compression ratio."""
+    """The dictionaries of each label, and the weights of a constant, the size difference and the compression ratio."""
 
-    good_dictionary: bytes
-    bad_dictionary: bytes
+    good_dictionaries: tuple[bytes, ...]
+    bad_dictionaries: tuple[bytes, ...]
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
 
@@ -46,9 +46,10 @@ def fit(
 ) -> CompressionClassifier:
     """Learn from the documents whose ``label`` in ``labels`` is 1 (good) or 0 (bad).
 
-    At most ``max_examples`` documents of each label are used, chosen by the hash of their id. Half of them supply a
-    dictionary with at most ``max_passages`` passages of ``PASSAGE_CHARS`` characters. The other half, which the
-    dictionaries have not seen, are compressed whole for the calibration, weighted back to the true label shares.
+    At most ``max_examples`` documents of each label are used, chosen by the hash of their id. Each half supplies a
+    dictionary with at most ``max_passages`` passages of ``PASSAGE_CHARS`` characters. For the calibration, they are
+    compressed whole with the other half's dictionaries and weighted back to the true label shares. Scoring averages
+    the sizes under both halves.
 
     A null or contradictory label is ignored. Without labels every score is 0.5; with only one kind, near that label.
     """
@@ -60,14 +61,17 @@ def fit(
     texts = _among(id_and_text(docs), chosen[0] + chosen[1])
     examples = materialize(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "examples")
 
-    bad, good = (_dictionary(_among(examples, ids[::2]), max_passages, dictionary_bytes) for ids in chosen)
-    classifier = CompressionClassifier(good, bad)
-    unseen = [ids[1::2] for ids in chosen]
-    measured = score(_among(examples, unseen[0] + unseen[1]), classifier).toArrow().sort_by("doc_id")
-    is_good = np.isin(measured["doc_id"].to_numpy(), unseen[1])
-    stands_for = np.array([population.get(kind, 0) / max(len(unseen[kind]), 1) for kind in (0, 1)])
+    def learn_half(half: int) -> tuple[bytes, bytes, pa.Table]:
+        bad, good = (_dictionary(_among(examples, ids[half::2]), max_passages, dictionary_bytes) for ids in chosen)
+        unseen = _among(examples, [doc_id for ids in chosen for doc_id in ids[1 - half :: 2]])
+        return good, bad, score(unseen, CompressionClassifier((good,), (bad,))).toArrow()
+
+    good, bad, halves = zip(*map_concurrently(docs.sparkSession, learn_half, (0, 1)))
+    measured = pa.concat_tables(halves).sort_by("doc_id")
+    is_good = np.isin(measured["doc_id"].to_numpy(), chosen[1])
+    stands_for = np.array([population.get(kind, 0) / max(len(chosen[kind]), 1) for kind in (0, 1)])
     features = _features(measured["size_difference"].to_numpy(), measured["compression_ratio"].to_numpy())
-    return replace(classifier, weights=_calibrate(features, is_good, stands_for[is_good.astype(int)]))
+    return CompressionClassifier(good, bad, _calibrate(features, is_good, stands_for[is_good.astype(int)]))
 
 
 def score(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
@@ -77,10 +81,10 @@ def score(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = [_compressor(classifier.good_dictionary), _compressor(classifier.bad_dictionary)]
+        sides = [list(map(_compressor, own)) for own in (classifier.good_dictionaries, classifier.bad_dictionaries)]
         for block in text_blocks(batches):
             texts = block["text"].cast(pa.binary()).to_pylist()
-            good, bad = (np.array([len(each.compress(text)) for text in texts]) for each in compressors)
+            good, bad = (np.mean([[len(each.compress(text)) for text in texts] for each in side], 0) for side in sides)
             difference = (bad - good) / np.sqrt(bad + good)
             ratio = (np.maximum(good, bad) + _IMAGINED_BYTES / 2) / np.add(list(map(len, texts)), _IMAGINED_BYTES)
             probability = _logistic(_features(difference, ratio) @ classifier.weights)

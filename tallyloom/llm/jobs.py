@@ -22,8 +22,7 @@ from tallyloom.llm import (
     warc_files,
 )
 from tallyloom.llm.documents import in_fold
-from tallyloom.session import scratch_folder
-from tallyloom.sources import filesystem
+from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_any_table
 
 QUALITY_THRESHOLD = 0.3
@@ -61,11 +60,11 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str, *, shingle: int =
 def token_file_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, tokenizer_dir: str = "", end_id: int = 2
 ) -> DataFrame:
-    """Write the corpus as token files, and read back each document's place, length and checksum."""
-    folder = filesystem.join(output_dir or scratch_folder(spark, "output"), "tokens")
+    """Write the corpus as token files in ``tokens``, and read back each document's place, length and checksum."""
     docs, tokenizer = _documents(spark, input_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    token_files.write_tokens(docs, folder, tokenizer, end_id)
-    stored = token_files.read_documents(spark, folder)
+    export = Outputs(spark, output_dir).folder("tokens")
+    written = export.publish(lambda folder: token_files.write_tokens(docs, folder, tokenizer, end_id))
+    stored = token_files.read_documents(spark, written)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
