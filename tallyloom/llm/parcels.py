@@ -15,7 +15,6 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.llm.blocks import BLOCK_BYTES, bytes_of, offsets_of, run_offsets, strings_of, text_blocks
 
@@ -58,7 +57,13 @@ def unpack(parcel: bytes) -> list[np.ndarray | pa.Array]:
         return np.frombuffer(raw, np.uint8, count, position - count)
 
     def numbers(kind: np.dtype, count: int) -> np.ndarray:
-        return take(kind.itemsize * count).reshape(kind.itemsize, count).T.ravel().view(kind)
+        if kind.kind != "u":
+            return take(kind.itemsize * count).reshape(kind.itemsize, count).T.ravel().view(kind)
+        plane = take(count)
+        values, longer = (plane & 127).astype(kind), np.flatnonzero(plane > 127)
+        if len(longer):
+            values[longer] |= numbers(kind, len(longer)) << 7
+        return values
 
     def strings(count: int) -> pa.Array:
         offsets = offsets_of(numbers(np.dtype(np.uint32), count))
@@ -161,8 +166,15 @@ def id_columns(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
-    """The first byte of every number, then the second and so on: the high bytes of small numbers compress away."""
-    return list(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T))
+    """The first byte of every number, then the second and so on, because bytes of one rank are alike.
+
+    Unsigned numbers are mostly small. They give seven bits to each plane, and the eighth says whether more follow.
+    """
+    if numbers.dtype.kind != "u":
+        return list(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T))
+    is_longer = numbers > 127
+    plane = numbers.astype(np.uint8) & 127 | is_longer.view(np.uint8) << 7
+    return [plane, *(_byte_planes(numbers[is_longer] >> 7) if is_longer.any() else [])]
 
 
 def _table_and_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:

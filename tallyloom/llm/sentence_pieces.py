@@ -31,6 +31,8 @@ from tallyloom.llm.parcels import Parcels, bucket_of, concatenate, deal, id_colu
 
 MARKER = "▁"
 
+_OCCURS_ONCE = 0
+
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``token_ids``, as the library's ``encode`` gives them without begin or end ids.
@@ -89,13 +91,16 @@ def _require_word_bound_pieces(processor: SentencePieceProcessor) -> None:
 def _ask_for_chunks(block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels]:
     chunks, offsets = split_chunks(block["text"])
     distinct, codes = distinct_with_codes(chunks)
-    # Numbered from the most frequent on, the positions compress to little more than their entropy.
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-    distinct, codes = distinct.take(by_frequency), inverse(by_frequency).astype(np.uint32)[codes]
+    # Numbered from the most frequent on, the positions compress to little more than their entropy. The chunks that
+    # occur once come last and in the order of the text, so they need no number of their own.
+    frequency = np.bincount(codes)
+    by_frequency = np.argsort(-frequency, kind="stable")
+    numbers = np.where(frequency > 1, inverse(by_frequency) + 1, _OCCURS_ONCE).astype(np.uint32)[codes]
+    distinct = distinct.take(by_frequency)
     bucket = bucket_of(xxh64(distinct), buckets)
     order, shares = deal(bucket)
     questions = [(number, pack(distinct.take(order[share]))) for number, share in shares]
-    return pack(*id_columns(block["doc_id"]), np.diff(offsets), codes, bucket), questions
+    return pack(*id_columns(block["doc_id"]), np.diff(offsets), numbers, bucket), questions
 
 
 def _open_chunk_table(model: bytes, _: Iterable[bytes]) -> Callable[[bytes], bytes]:
@@ -116,7 +121,9 @@ def _open_chunk_table(model: bytes, _: Iterable[bytes]) -> Callable[[bytes], byt
 
 
 def _place_ids(layout: bytes, answers: list[bytes]) -> pa.Table:
-    doc_ids, missing, chunk_counts, codes, bucket = unpack(layout)
+    doc_ids, missing, chunk_counts, numbers, bucket = unpack(layout)
+    codes, single = numbers - 1, np.flatnonzero(numbers == _OCCURS_ONCE)
+    codes[single] = np.arange(len(bucket) - len(single), len(bucket))
     lengths, ids = concatenate([[np.zeros(0, np.uint32), np.zeros(0, np.int32)], *map(unpack, answers)])
     placed = as_lists(ids, offsets_of(lengths)).take(inverse(deal(bucket)[0])).take(codes)
     offsets = placed.offsets.to_numpy()[offsets_of(chunk_counts)]
