@@ -1,26 +1,30 @@
 """Shuffling word-sized items without paying for a Spark row each.
 
 A row per word would make a shuffle many times the size of the corpus. A block of texts therefore deals its distinct
-items into buckets, one per shuffle partition, and sends each bucket a single compressed parcel. An item that a third
-of the corpus shares thus arrives once per block.
+items into buckets, and sends each bucket a single compressed parcel. An item that a third of the corpus shares thus
+arrives once per block.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.blocks import BLOCK_BYTES, bytes_of, offsets_of, run_offsets, strings_of, text_blocks
+from tallyloom.llm.blocks import BLOCK_BYTES, bytes_of, even_cuts, offsets_of, run_offsets, strings_of, text_blocks
 
 Parcels = Sequence[tuple[int, bytes]]
 
 PARCEL_SCHEMA = "bucket int, parcel binary"
+# Dealt over more buckets than this, the parcels of a block would cost more to pack than their few items to process.
+FAN_OUT = 4096
 
 _TRIP_SCHEMA = f"{PARCEL_SCHEMA}, block bigint, layout binary"
 _STRINGS = 0
@@ -79,8 +83,19 @@ def concatenate(tables: Sequence[Sequence[np.ndarray | pa.Array]]) -> list[np.nd
 
 
 def bucket_count(frame: DataFrame) -> int:
-    """The number of buckets, which ``spark.sql.shuffle.partitions`` sets like for any other shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket per shuffle partition, but beyond ``FAN_OUT`` only one per core of the cluster."""
+    return min(_shuffle_partitions(frame), max(FAN_OUT, frame.sparkSession.sparkContext.defaultParallelism))
+
+
+def fan_outs(frame: DataFrame, bytes_per_bucket: int) -> list[int]:
+    """Into how many to deal at each hop, to end with a bucket per ``bytes_per_bucket`` of the frame's files."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    known = sum(size for size in sizes if size != frame.sparkSession._jconf.defaultSizeInBytes())
+    hops = [max(math.ceil(known / bytes_per_bucket), bucket_count(frame))]
+    while hops[-1] > FAN_OUT:
+        hops[-1:] = FAN_OUT, math.ceil(hops[-1] / FAN_OUT)
+    return hops
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -102,8 +117,23 @@ def parcel_batch(parcels: Parcels) -> pa.RecordBatch:
 
 
 def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
-    """Shuffle parcels so that each task receives those of one bucket."""
-    return parcels.repartitionById(buckets, "bucket")
+    """Shuffle parcels so that a task receives one bucket or, if there are too many, one bucket after the other."""
+    partitions = min(buckets, _shuffle_partitions(parcels))
+    shuffled = parcels.repartitionById(partitions, parcels["bucket"] % partitions)
+    return shuffled if buckets == partitions else shuffled.sortWithinPartitions("bucket")
+
+
+def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list]]]:
+    """The buckets delivered to a task, each with its parcels unpacked and put together in piles of a bounded size."""
+
+    def piles() -> Iterator[tuple[int, list]]:
+        for batch in batches:
+            for first, end in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist()):
+                own = batch["parcel"][first:end]
+                for start, stop in even_cuts(pc.binary_length(own).to_numpy(), BLOCK_BYTES):
+                    yield batch["bucket"][first].as_py(), concatenate(list(map(unpack, own[start:stop].to_pylist())))
+
+    return ((bucket, map(itemgetter(1), own)) for bucket, own in groupby(piles(), itemgetter(0)))
 
 
 def round_trip(
@@ -165,6 +195,10 @@ def id_columns(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)
 
 
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     """The first byte of every number, then the second and so on, because bytes of one rank are alike.
 

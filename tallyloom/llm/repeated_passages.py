@@ -3,9 +3,12 @@
 A window's minimiser is the lowest hash among its short phrases, so equal windows have the same one and neighbouring
 windows mostly do. Consecutive windows that share a minimiser travel to its bucket as one string, a *run*. There the
 windows are sorted and compared word for word. Hashes only decide where a window goes, never whether it repeats.
+
+The number of buckets follows the size of the input, so that each fits in memory. Very many are reached in two hops.
 """
 
 import functools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,7 +24,6 @@ from tallyloom.llm.blocks import (
     BLOCK_BYTES,
     as_lists,
     distinct_with_codes,
-    even_cuts,
     index_ranges,
     join_words,
     mix,
@@ -37,16 +39,18 @@ from tallyloom.llm.blocks import (
 from tallyloom.llm.documents import id_and_text
 from tallyloom.llm.parcels import (
     PARCEL_SCHEMA,
-    bucket_count,
     bucket_of,
     concatenate,
     deal,
     deliver,
+    each_bucket,
+    fan_outs,
     pack,
     parcel_batch,
-    unpack,
 )
 
+_INPUT_BYTES_PER_BUCKET = 16 * 2**20
+_SHELVES = 127
 _COMMON_IN_A_BLOCK = 4
 _BYTES_BEFORE_FOLDING = 64 * 2**20
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -55,12 +59,12 @@ _SPANS = "array<struct<start: int, stop: int>>"
 class _Runs(NamedTuple):
     """Runs of ``length`` words, each from ``start`` on in the document ``(rank, variant)``.
 
-    A run that is known to repeat an earlier one has lost its ``text``. Runs that share a minimiser share a ``shelf``,
-    by which a bucket is worked through in parts.
+    A run that is known to repeat an earlier one has lost its ``text``. The ``route``, which the minimiser decides,
+    names the bucket of each hop ahead and then a shelf, by which the last bucket is worked through in parts.
     """
 
     text: pa.Array
-    shelf: np.ndarray
+    route: np.ndarray
     rank: np.ndarray
     variant: np.ndarray
     start: np.ndarray
@@ -88,9 +92,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, phrase: int = 5, common_ph
     texts = id_and_text(docs).withColumns(
         {"rank": F.coalesce("doc_id", F.lit(2**63 - 1)), "variant": F.hash("text", F.isnull("doc_id"))}
     )
-    buckets, common = bucket_count(docs), _common_phrases(texts, phrase, common_phrases)
-    send = functools.partial(_send_runs, window, phrase, common, buckets)
-    runs = deliver(texts.drop("doc_id").mapInArrow(send, PARCEL_SCHEMA), buckets)
+    hops, common = fan_outs(docs, _INPUT_BYTES_PER_BUCKET), _common_phrases(texts, phrase, common_phrases)
+    send = functools.partial(_send_runs, window, phrase, common, hops)
+    runs = deliver(texts.drop("doc_id").mapInArrow(send, PARCEL_SCHEMA), hops[0])
+    for hop in range(1, len(hops)):
+        forwarded = runs.mapInArrow(functools.partial(_forward_runs, hops[hop]), PARCEL_SCHEMA)
+        runs = deliver(forwarded, math.prod(hops[: hop + 1]))
     spans = runs.mapInArrow(functools.partial(_find_repeats, window), "rank bigint, variant int, start int, stop int")
     removed = spans.groupBy("rank", "variant").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     marked = texts.join(removed, ["rank", "variant"], "left").select("doc_id", "text", "spans")
@@ -116,7 +123,7 @@ def _common_phrases(texts: DataFrame, phrase: int, limit: int) -> np.ndarray:
 
 
 def _send_runs(
-    window: int, phrase: int, common: np.ndarray, buckets: int, batches: Iterator[pa.RecordBatch]
+    window: int, phrase: int, common: np.ndarray, hops: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     common_index = pd.Index(common)
     for block in text_blocks(batches):
@@ -130,14 +137,24 @@ def _send_runs(
         length = np.diff(edges) + window - 1
         runs = _Runs(
             join_words(words.take(index_ranges(start, length)), offsets_of(length)),
-            (minimiser // np.uint64(buckets)).astype(np.uint8),
+            minimiser % np.uint64(math.prod(hops) * _SHELVES),
             block["rank"].to_numpy()[text],
             block["variant"].to_numpy()[text],
             (start - offsets[text]).astype(np.int32),
             length.astype(np.int32),
         )
-        runs, (order, shares) = _fold_copies(runs), deal(bucket_of(minimiser, buckets))
-        yield parcel_batch([(bucket, pack(*runs.take(order[share]))) for bucket, share in shares])
+        yield _deal_runs(runs, 0, hops[0])
+
+
+def _forward_runs(fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket, piles in each_bucket(batches):
+        yield from (_deal_runs(_Runs(*pile), bucket * fan_out, fan_out) for pile in piles)
+
+
+def _deal_runs(runs: _Runs, first_bucket: int, fan_out: int) -> pa.RecordBatch:
+    order, shares = deal(bucket_of(runs.route, fan_out))
+    dealt = _fold_copies(runs._replace(route=runs.route // np.uint64(fan_out))).take(order)
+    return parcel_batch([(first_bucket + at, pack(*(column[share] for column in dealt))) for at, share in shares])
 
 
 def _fold_copies(runs: _Runs) -> _Runs:
@@ -156,27 +173,26 @@ def _is_later(group: np.ndarray, *place: np.ndarray) -> np.ndarray:
 
 
 def _find_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, piles in each_bucket(batches):
+        yield from _repeats_in_bucket(window, map(_Runs._make, piles))
+
+
+def _repeats_in_bucket(window: int, arriving: Iterator[_Runs]) -> Iterator[pa.RecordBatch]:
     """Report the repeats among a bucket's runs. However many copies of a run arrive, few are held at a time."""
     held, limit = [], _BYTES_BEFORE_FOLDING
-    for runs in _arriving_runs(batches):
+    for runs in arriving:
         if sum(part.text.nbytes for part in held) > limit:
             runs, held = _fold_copies(_Runs(*concatenate([*held, runs]))), []
             limit = max(limit, 2 * runs.text.nbytes)
         is_copy = pc.binary_length(runs.text).to_numpy() == 0
         yield _spans(*(column[is_copy] for column in runs[2:]))
         held.append(runs.take(np.flatnonzero(~is_copy)))
-    parts = min(sum(runs.text.nbytes for runs in held) // BLOCK_BYTES + 1, 255)
+    parts = min(sum(runs.text.nbytes for runs in held) // BLOCK_BYTES + 1, _SHELVES)
     for part in range(parts if held else 0):
-        shelved = [runs.take(np.flatnonzero(runs.shelf % parts == part)) for runs in held]
+        shelved = [runs.take(np.flatnonzero(runs.route % parts == part)) for runs in held]
         yield _later_windows(_Runs(*concatenate(shelved)), window)
 
 
-def _arriving_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Runs]:
-    for batch in batches:
-        for start, stop in even_cuts(pc.binary_length(batch["parcel"]).to_numpy(), BLOCK_BYTES):
-            yield _Runs(*concatenate([unpack(parcel) for parcel in batch["parcel"][start:stop].to_pylist()]))
-
-
 def _later_windows(runs: _Runs, window: int) -> pa.RecordBatch:
     """Sort the windows by hash to set aside those that are unique, and then the rest by their words."""
     words, offsets = split_words(runs.text)

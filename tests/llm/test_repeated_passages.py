@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tallyloom.expected_sql import expected_sql
-from tallyloom.llm import jobs, repeated_passages
+from tallyloom.llm import jobs, parcels, repeated_passages
 from tests.llm.support import corpus, in_order, odd_rows, prose, run_on_documents, words
 from tests.support import assert_same_table
 
@@ -46,10 +46,14 @@ def test_odd_rows_copies_and_a_passage_that_many_share(spark):
     assert removal(spark, rows) == plain_removal(rows, 20)
 
 
-def test_a_bucket_that_is_folded_and_worked_through_in_parts_gives_the_same(spark, monkeypatch):
+def test_buckets_that_are_reached_in_hops_folded_and_worked_through_in_parts_give_the_same(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(parcels, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(repeated_passages, "_INPUT_BYTES_PER_BUCKET", 400)
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 500)
     monkeypatch.setattr(repeated_passages, "_BYTES_BEFORE_FOLDING", 100)
     rows = [(n, f"{prose(n, 30)} {prose(n % 4, 50)}") for n in range(40)]
+    assert len(parcels.fan_outs(corpus(spark, rows), 400)) == 3
     assert removal(spark, rows) == plain_removal(rows, 20)
 
 
