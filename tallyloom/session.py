@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     # Streams and iterative jobs run the same plans many times. These two let them reuse the generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Twenty years of monthly folders are listed sooner one by one than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_STEPS = 8

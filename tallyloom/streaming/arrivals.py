@@ -26,6 +26,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Writing a small batch is mostly opening files, one per month, which is worth spreading over the cores.
+BATCH_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 # By default Spark passes over a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 _POLL_SECONDS = 1
@@ -85,7 +88,7 @@ class StreamRun:
     def run_to_end(self) -> bool:
         """Run the queries, and stop all if one fails. False if a table that they follow has a new version to read."""
         # Spark never merges the partitions of a stream's state, so their number should fit the cores and the batches.
-        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
+        defaults = {**STATE_SETTINGS, **BATCH_SETTINGS, "spark.sql.shuffle.partitions": str(self._partitions)}
         queries = []
         try:
             with _starting, _temporary_defaults(self.spark, defaults):

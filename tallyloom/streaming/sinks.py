@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions.dates import month_start
 from tallyloom.operators.deduplication import last_per_key
+from tallyloom.session import WRITE_OPTIONS
 from tallyloom.sources import filesystem
 from tallyloom.sources.store import COMPACT_AFTER, StoredTable
 
@@ -86,19 +87,18 @@ class MonthlyLedger:
 
     def add_new(self, deliveries: DataFrame, batch_no: int) -> None:
         """Store each payment exactly once. A batch that was written in part is completed when it comes again."""
-        with held_in_memory(deliveries):
-            self.append(self.unseen(deliveries, before_batch=batch_no + 1), batch_no)
+        with held_in_memory(deliveries.distinct()) as payments:
+            self.append(self.unseen(payments, before_batch=batch_no + 1), batch_no)
 
-    def unseen(self, deliveries: DataFrame, before_batch: int) -> DataFrame:
-        """The payments among ``deliveries``, once each, that no batch before ``before_batch`` has stored."""
+    def unseen(self, payments: DataFrame, before_batch: int) -> DataFrame:
+        """Those of the distinct ``payments`` that no batch before ``before_batch`` has stored."""
         month = F.coalesce(month_start("paid_at").cast("string"), F.lit(_NO_MONTH))
-        months, days = deliveries.agg(F.collect_set(month), F.collect_set(F.unix_date(F.to_date("paid_at")))).first()
+        months, days = payments.agg(F.collect_set(month), F.collect_set(F.unix_date(F.to_date("paid_at")))).first()
         listed = ", ".join(f"date_from_unix_date({day})" for day in days) or "null"
         stored = self.read(months).where(f"({_DAY} in ({listed}) or {_DAY} is null) and {_BATCH} < {before_batch}")
         # Joined this way, the stored ids are only scanned as long as the batch is small enough to broadcast.
-        batch_ids = deliveries.select("transaction_id").distinct()
-        known = stored.select("transaction_id").join(batch_ids, "transaction_id", "left_semi")
-        return deliveries.distinct().join(known, "transaction_id", "left_anti")
+        known = stored.select("transaction_id").join(payments, "transaction_id", "left_semi")
+        return payments.join(known, "transaction_id", "left_anti")
 
     def append(self, payments: DataFrame, batch_no: int) -> None:
         """Store payments without checking them."""
@@ -106,7 +106,7 @@ class MonthlyLedger:
         filing = {_BATCH: batch, _DAY: F.to_date("paid_at"), "paid_month": month_start("paid_at")}
         # Rebalancing gathers a month's few late rows into one file and splits the busy month over many tasks.
         rows = payments.withColumns(filing).hint("rebalance", "paid_month").sortWithinPartitions("paid_month", _DAY)
-        rows.write.partitionBy("paid_month").parquet(self.path, mode="append")
+        rows.write.options(**WRITE_OPTIONS).partitionBy("paid_month").parquet(self.path, mode="append")
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The stored payments. With ``months``, no other partition is even listed."""

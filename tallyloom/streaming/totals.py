@@ -44,7 +44,7 @@ def keep_totals(
 
     def add(batch: DataFrame, batch_no: int) -> None:
         # A repeated batch finds the same payments new, whichever of the two writes it had finished.
-        with held_in_memory(batch), held_in_memory(seen.unseen(batch, before_batch=batch_no)) as payments:
+        with held_in_memory(batch.distinct()) as arrived, held_in_memory(seen.unseen(arrived, batch_no)) as payments:
             map_concurrently(run.spark, lambda write: write(payments, batch_no), [add_to_totals, seen.append])
 
     run.write(name, deliveries, add)
