@@ -77,7 +77,8 @@ def fit(
 def score(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """``doc_id``, the probability ``score`` of the good label, ``size_difference`` and ``compression_ratio``.
 
-    A null or empty text has no difference and the ratio 0.5, and is scored from that like any other.
+    A null or empty text has no difference and the ratio 0.5, and is scored from that like any other. Every row is
+    scored whole, also a repeated one or one without an id. Other columns are ignored, and no rows give no rows.
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

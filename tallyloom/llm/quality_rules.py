@@ -112,6 +112,8 @@ def judge(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float =
     ``MAX_REPEAT_PERCENT`` of them repeat. Any other is kept if its probability reaches ``threshold``. The model is
     estimated from the votes on all rows, repeated ones included. It finds two classes even in a corpus that is clean
     throughout, so a text that no rule calls bad is kept whatever its probability.
+
+    Every row is measured whole, also one without an id. Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"Give between 1 and {MAX_RULES} rules")

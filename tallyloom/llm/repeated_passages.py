@@ -82,7 +82,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, phrase: int = 5, common_ph
     with one space between them. A text with fewer words than a window loses none.
 
     A null id comes last. Different texts under one id are ordered by their hashes, and a repeated row is the same
-    document, with the same result, again.
+    document, with the same result, again. A null text has no words, other columns are ignored, and no rows give no
+    rows.
 
     ``phrase`` is the number of words in a minimiser. The ``common_phrases`` most frequent phrases serve as one only
     where a window has no other, so that they do not crowd a bucket. Neither setting affects the result.

@@ -34,8 +34,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, **opti
     """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id reachable over links of up to ``distance`` bits.
 
     Equal fingerprints are reduced to one before the search, so a group of copies may have any size. A row without an
-    id links nothing; it takes the component of its fingerprint, or null if no other row has it. ``options`` tune
-    ``hamming_join.link`` and do not affect the result.
+    id links nothing; it takes the component of its fingerprint, or null if no other row has it. Null and empty texts
+    share the fingerprint 0. A repeated row is answered again, other columns are ignored, and no rows give no rows.
+
+    ``options`` tune ``hamming_join.link`` and do not affect the result.
     """
     printed = materialize(fingerprints(docs, shingle), "fingerprints")
     points = materialize(printed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "points")

@@ -136,6 +136,8 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two base-10 log
     probabilities: ``base_score`` by the root alone and ``score`` by the tree. A null or empty text is one end token.
+    Every row is scored whole, also a repeated one or one without an id. Other columns are ignored, and no rows give
+    no rows. Each token's term of ``score`` has single precision.
     """
     tree, buckets = model.tree, bucket_count(docs)
 

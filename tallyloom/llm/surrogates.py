@@ -43,7 +43,8 @@ _LISTED_NAME_ATTEMPTS = 1
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with all its columns, and every mention in ``text`` replaced. ``key`` must be kept secret.
 
-    A text without mentions, an empty one and null stay as they are. Null and repeated ids make no difference.
+    A text without mentions, an empty one and null stay as they are. Null and repeated ids make no difference, the
+    other columns pass through whatever their names, and no rows give no rows.
     """
     replaced = _replace(docs, key)
     own = (F.col("text") if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns)

@@ -40,7 +40,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     """Encode each text without special tokens, append ``end_id``, and write the stream to a new ``folder``.
 
     A null or empty text is just the end id. Rows that share an id are all written, in the order of their texts, and
-    those without an id come last. ``percentile`` says how much of a block must fit its width.
+    those without an id come last. Other columns are ignored, and no rows give a folder that reads as empty.
+
+    ``percentile`` says how much of a block must fit its width.
     """
     if not 0 <= end_id < 2**32 or not 0 <= percentile <= 100:
         raise ValueError("end_id must be an unsigned 32-bit number, and percentile between 0 and 100")
