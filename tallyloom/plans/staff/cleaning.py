@@ -117,8 +117,8 @@ def rejection() -> Column:
 
 def kept_forms(forms: DataFrame, wording: Wording = BUILT_IN) -> DataFrame:
     """The last repaired form of each person, with its ``salary`` and number of ``versions``, as a stored table."""
-    usable = _usable(over_all_cores(forms, "row_id"), wording)
-    latest = last_per_key(usable, IDENTITY, ["row_id"], versions=F.count("*"))
+    usable = delete_where(over_all_cores(forms, "row_id"), rejection().isNotNull())
+    latest = last_per_key(repair_texts(without_nan(usable), wording), IDENTITY, ["row_id"], versions=F.count("*"))
     return materialize(parse_salaries(latest, wording).drop("status"), "kept-forms")
 
 
@@ -129,19 +129,16 @@ def removed_forms(forms: DataFrame, kept: DataFrame, wording: Wording = BUILT_IN
     versions take part in the join.
     """
     answers = F.struct(*(name for name in forms.columns if name != "row_id"))
-    person = F.struct(*IDENTITY).alias("person")
+    person = F.struct(*IDENTITY)
     last_versions = kept.where(F.col("versions") > 1).select(
-        person, answers.alias("kept_answers"), F.col("row_id").alias("kept_row_id")
+        person.alias("person"), answers.alias("kept_answers"), F.col("row_id").alias("kept_row_id")
     )
     # Sheets that were loaded together may repeat a row id, so the national id has to match too.
-    others = _usable(forms.join(kept, ["row_id", "national_id"], "left_anti"), wording)
-    earlier = (
-        attach(others.select("*", person), last_versions, ["person"], "inner")
-        .withColumn("resolution", F.when(answers == F.col("kept_answers"), "copy").otherwise("superseded"))
-        .select(*forms.columns, "resolution", "kept_row_id")
-    )
-    rejected = repair_texts(forms.where(rejection().isNotNull()), wording).withColumn("resolution", F.lit("rejected"))
-    return earlier.unionByName(rejected, allowMissingColumns=True)
+    others = forms.join(kept, ["row_id", "national_id"], "left_anti").withColumn("is_junk", rejection().isNotNull())
+    repaired = repair_texts(without_nan(others), wording).select("*", F.when(~F.col("is_junk"), person).alias("person"))
+    resolution = F.when(F.col("is_junk"), "rejected").when(answers == F.col("kept_answers"), "copy")
+    resolved = attach(repaired, last_versions, ["person"]).withColumn("resolution", resolution.otherwise("superseded"))
+    return resolved.select(*forms.columns, "resolution", "kept_row_id")
 
 
 def with_shared_id(kept: DataFrame) -> DataFrame:
@@ -178,8 +175,3 @@ def filling_report(reported: DataFrame, filled: DataFrame) -> DataFrame:
         for name, rows in (("nulls_before", reported), ("nulls_after", filled))
     )
     return before.join(after, "column_name")
-
-
-def _usable(forms: DataFrame, wording: Wording) -> DataFrame:
-    # Repair neither makes nor removes a null or a junk name, so the cheap filter can come first.
-    return repair_texts(without_nan(delete_where(forms, rejection().isNotNull())), wording)
