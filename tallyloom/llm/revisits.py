@@ -183,6 +183,8 @@ def _with_pages(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     pieces, serial = F.coalesce("pieces", F.lit(1)), F.col("serial")
     piece = F.when(F.col("source").isNull(), serial).otherwise(serial % pieces)
     copies = attach(responses, popular, ["source"]).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    pages = copies.groupBy("source", "piece").agg(F.max(F.struct("payload", "old_headers")).alias("page"))
-    dealt = attach(numbered, popular, ["source"]).withColumn("piece", piece)
-    return dealt.join(pages.select("source", "piece", "page.*"), ["source", "piece"], "left")
+    # The two structs differ in which fields may be null. Joining on them would cast one, and shuffle the pages again.
+    key = F.col("source").cast("string").alias("key")
+    pages = copies.select("*", key).groupBy("key", "piece").agg(F.max(F.struct("payload", "old_headers")).alias("page"))
+    dealt = attach(numbered, popular, ["source"]).select("*", key, piece.alias("piece"))
+    return dealt.join(pages.select("key", "piece", "page.*"), ["key", "piece"], "left")

@@ -93,6 +93,8 @@ def test_every_revisit_of_a_popular_response_gets_its_page(spread_spark):
     records = [response("page", 0), *(revisit(f"r{n}", 1) for n in range(1700))]
     result = resolve_revisits(frame(spread_spark, RECORDS, records))
     assert in_order(result.groupBy("outcome", "payload").count().collect()) == [("resolved", b"page", 1700)]
+    shuffles_by_page = result._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(key#")
+    assert shuffles_by_page == 2
 
 
 def test_canonical_urls(spark):
