@@ -83,11 +83,11 @@ def pseudonymised_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, input_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Encode every document with SentencePiece and decode it again, giving digests of the ids and of the text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return sentence_pieces.encode(_documents(spark, input_dir), model).select(
+    return sentence_pieces.encode(_documents(spark, input_dir), model, decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode("token_ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -31,20 +31,29 @@ from tallyloom.llm.parcels import Parcels, bucket_of, concatenate, deal, id_colu
 
 MARKER = "▁"
 
+_ENCODED = "doc_id bigint, token_ids array<int>"
 _OCCURS_ONCE = 0
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, decode_again: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids``, as the library's ``encode`` gives them without begin or end ids.
 
     A null or empty text has no ids. The model is read from ``model_path`` once and sent to the executors. One whose
-    pieces span words raises ``ValueError``.
+    pieces span words raises ``ValueError``. ``decode_again`` adds ``decoded``, which is what ``decode`` gives for the
+    ids, but spares sending them to a second worker.
     """
     model = Path(model_path).read_bytes()
     _require_word_bound_pieces(SentencePieceProcessor(model_proto=model))
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     segment = functools.partial(_open_chunk_table, model)
-    return round_trip(texts, _ask_for_chunks, segment, _place_ids, "doc_id bigint, token_ids array<int>")
+    if not decode_again:
+        return round_trip(texts, _ask_for_chunks, segment, _place_ids, _ENCODED)
+
+    def place_and_decode(layout: bytes, answers: list[bytes]) -> pa.Table:
+        rows, processor = _place_ids(layout, answers), SentencePieceProcessor(model_proto=model)
+        return rows.append_column("decoded", _decoded(processor, rows["token_ids"].chunk(0)))
+
+    return round_trip(texts, _ask_for_chunks, segment, place_and_decode, f"{_ENCODED}, decoded string")
 
 
 def decode(token_ids: Column | str, model_path: str) -> Column:
@@ -53,11 +62,7 @@ def decode(token_ids: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for lists in batches:
-            ids, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
-            texts = (processor.decode(ids[start:stop].tolist()) for start, stop in pairwise(offsets))
-            yield pa.array(texts, pa.string(), size=len(lists))
+        yield from map(functools.partial(_decoded, SentencePieceProcessor(model_proto=model)), batches)
 
     return decode_pieces(token_ids)
 
@@ -80,6 +85,11 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings_of(content[~is_cut], offsets_of(lengths)), np.searchsorted(starts, offsets)
 
 
+def _decoded(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.Array:
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
+    return pa.array([processor.decode(ids[start:stop].tolist()) for start, stop in pairwise(offsets)], pa.string())
+
+
 def _require_word_bound_pieces(processor: SentencePieceProcessor) -> None:
     pieces = map(processor.id_to_piece, range(processor.get_piece_size()))
     if crossing := next((piece for piece in pieces if re.search(f"[^{MARKER}]{MARKER}", piece)), None):
