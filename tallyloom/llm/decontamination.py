@@ -4,7 +4,7 @@ A mask says which of a few consecutive tokens a seed hashes. The default masks a
 wherever 2 substitutions fall among 13 tokens, one mask fits around them. Equal seeds of the benchmark and the corpus
 are joined, and each hit is verified on the tokens around it, which are compared by their 64-bit hashes.
 
-A token is a word in NFKC form and folded case, without anything but its letters, marks and digits.
+A token is a word in NFKC form and lower case, without anything but its letters, marks and digits.
 """
 
 import functools
@@ -18,17 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import aliased, any_of, evaluated_once
 from tallyloom.llm.blocks import as_lists, distinct_with_codes, offsets_of, split_words, text_blocks, xxh64
-from tallyloom.llm.documents import id_and_text, let, without
+from tallyloom.llm.documents import id_and_text, without
 from tallyloom.operators.joins import attach
 from tallyloom.session import materialize
 
 MASKS = ("1111111", "1110100111", "11001110101")
+# The positions around a seed must fit the bits of one number.
+MAX_LENGTH = 32
 
 _SIEVE_BITS_PER_SEED = 512
 _MAX_SIEVE_ADDRESS_BITS = 28
 _SEEDS_PER_BATCH = 2**15
-_OUTSIDE = 0
+_SEED_SCHEMA = "id bigint, n_tokens bigint, place bigint, seed bigint, around array<bigint>, inside bigint"
 
 
 def find_overlaps(
@@ -45,11 +48,16 @@ def find_overlaps(
     reach = length - min(map(len, masks))
     seeds_of = functools.partial(_seeds, masks=masks, before=reach, after=length)
     item_seeds = seeds_of(id_and_text(benchmark, "item_id"), sieve=None)
-    needed = F.least("n_tokens", F.lit(length)).alias("needed")
-    passages = item_seeds.groupBy("seed", F.col("around").alias("expected"), needed).agg(F.min("id").alias("item_id"))
-    passages = materialize(passages, "benchmark-seeds")
+    needed = F.least("n_tokens", F.lit(length))
+    passage = aliased({"expected": F.col("around"), "inside_item": F.col("inside"), "needed": needed})
+    passages = materialize(item_seeds.groupBy("seed", *passage).agg(F.min("id").alias("item_id")), "item-seeds")
     sifted = materialize(seeds_of(id_and_text(docs), sieve=_sieve(passages)), "corpus-seeds")
-    hits = attach(sifted, passages, ["seed"], "inner").where(_overlaps(length, substitutions, reach))
+    # A passage that many texts share, or one text repeats, is verified once.
+    context = F.xxhash64("seed", "around").alias("context")
+    contexts = materialize(sifted.select("seed", "around", "inside").distinct(), "contexts")
+    verified = _verify(attach(contexts, passages, ["seed"], "inner"), length, substitutions, reach)
+    found = materialize(verified.select(context, "item_id").distinct(), "verified")
+    hits = attach(sifted.select("id", "place", context), found, ["context"], "inner")
     return hits.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
         F.count("*").alias("seeds"), F.min("place").alias("first_hit"), F.max("place").alias("last_hit")
     )
@@ -70,6 +78,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def _require_complete(masks: Sequence[str], length: int, substitutions: int) -> None:
+    if length > MAX_LENGTH:
+        raise ValueError(f"length must be at most {MAX_LENGTH}")
     if not masks or not all(re.fullmatch("1([01]*1)?", mask) and len(mask) <= length for mask in masks):
         raise ValueError(f"A mask is up to {length} ones and zeros, and begins and ends with a one")
     placements = [{shift + at for at in _hashed(mask)} for mask in masks for shift in range(length - len(mask) + 1)]
@@ -94,7 +104,10 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _seeds(texts: DataFrame, sieve: np.ndarray | None, masks: Sequence[str], before: int, after: int) -> DataFrame:
-    """Each seed that passes the ``sieve``, with its ``place`` and the hashes of the tokens ``around`` it."""
+    """Each seed that passes the ``sieve``, with its ``place`` and the hashes of the tokens ``around`` it.
+
+    The bits of ``inside`` say which of those positions lie within the text.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -110,18 +123,19 @@ def _seeds(texts: DataFrame, sieve: np.ndarray | None, masks: Sequence[str], bef
                     first, end = offsets[text], offsets[text + 1]
                     near = starts[:, None] + np.arange(-before, after)
                     inside = (near >= first[:, None]) & (near < end[:, None])
-                    around = np.where(inside, tokens.view(np.int64)[near * inside], _OUTSIDE)
+                    around = np.where(inside, tokens.view(np.int64)[near * inside], 0)
                     columns = {
                         "id": block.column(0).take(text),
                         "n_tokens": end - first,
                         "place": starts - first,
                         "seed": seeds[starts].view(np.int64),
                         "around": as_lists(around.ravel(), np.arange(len(starts) + 1) * (before + after)),
+                        "inside": inside @ 2 ** np.arange(before + after),
                     }
                     yield pa.record_batch(columns).filter(starts + len(mask) <= end)
 
     valid = texts.withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(find, "id bigint, n_tokens bigint, place bigint, seed bigint, around array<bigint>")
+    return valid.mapInArrow(find, _SEED_SCHEMA)
 
 
 def _sieve(seeds: DataFrame) -> np.ndarray:
@@ -158,20 +172,16 @@ def _sift(seeds: np.ndarray, sieve: np.ndarray) -> np.ndarray:
     return passed[is_set(seeds[passed], second)]
 
 
-def _overlaps(length: int, substitutions: int, reach: int) -> Column:
-    """Whether ``length`` aligned tokens around a hit hold enough of the item, with few enough differences."""
-    marks = F.zip_with(
-        "around",
-        "expected",
-        lambda own, other: F.when((own == _OUTSIDE) | (other == _OUTSIDE), "-").when(own == other, "=").otherwise("x"),
-    )
-    allowed = F.when(F.col("needed") == length, substitutions).otherwise(0)
-
-    def is_close(stretch: Column) -> Column:
-        aligned, equal = F.length(F.translate(stretch, "-", "")), F.length(F.translate(stretch, "-x", ""))
-        return (aligned >= F.col("needed")) & (aligned - equal <= allowed)
+def _verify(candidates: DataFrame, length: int, substitutions: int, reach: int) -> DataFrame:
+    """The hits around which ``length`` aligned tokens hold enough of the item, with few enough differences."""
+    differs = [F.col("around")[at] != F.col("expected")[at] for at in range(reach + length)]
+    differences = sum(F.shiftleft(flag.cast("bigint"), at) for at, flag in enumerate(differs))
+    aligned, needed = F.col("inside").bitwiseAND(F.col("inside_item")), F.col("needed")
+    allowed = F.when(needed == length, substitutions).otherwise(0)
 
-    def has_close_stretch(line: Column) -> Column:
-        return F.exists(F.sequence(F.lit(1), F.lit(reach + 1)), lambda at: is_close(F.substring(line, at, length)))
+    def is_close(start: int) -> Column:
+        compared = aligned.bitwiseAND(2**length - 1 << start)
+        return (F.bit_count(compared) >= needed) & (F.bit_count(compared.bitwiseAND(F.col("differences"))) <= allowed)
 
-    return let(F.array_join(marks, ""), has_close_stretch)
+    marked = candidates.withColumn("differences", evaluated_once(differences))
+    return marked.where(any_of(map(is_close, range(reach + 1))))

@@ -58,6 +58,12 @@ def test_odd_rows_and_items(spark):
     assert kept.columns == corpus(spark, []).columns and kept.count() == len(rows) - 3
 
 
+def test_a_passage_that_repeats_without_end_is_found_from_its_first_token_to_its_last(spark):
+    docs, items = corpus(spark, [(1, "a " * 100_000)]), frame(spark, BENCHMARK, [(2, "a " * 20)])
+    seeds = sum(100_000 - len(mask) + 1 for mask in decontamination.MASKS)
+    assert in_order(decontamination.find_overlaps(docs, items).collect()) == [(1, 2, seeds, 0, 100_000 - 7)]
+
+
 def test_empty_tables(spark):
     assert flagged(spark, odd_rows(), []) == flagged(spark, [], [(1, " ".join(ITEM))]) == {}
 
