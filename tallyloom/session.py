@@ -97,6 +97,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(frame: DataFrame) -> int | None:
+    """The size of all the tables that ``frame`` is computed from; None if Spark does not know one of them."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    return None if frame.sparkSession._jconf.defaultSizeInBytes() in sizes else sum(sizes)
+
+
 def over_all_cores(frame: DataFrame, *row_id: str) -> DataFrame:
     """Spread an input that has too few splits to occupy every core, ahead of costly work on each row.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of, named
-from tallyloom.session import WRITE_OPTIONS, map_concurrently, scratch_folder
+from tallyloom.session import WRITE_OPTIONS, map_concurrently, scratch_folder, source_bytes
 from tallyloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -178,7 +178,12 @@ class StoredTable(VersionedFolder):
             rows.write.options(**WRITE_OPTIONS).parquet(folder)
             return
         filed = rows.withColumn(_MONTH, F.date_format(named(self.by_month_of), "yyyy-MM"))
-        filed.hint("rebalance", _MONTH).write.options(**WRITE_OPTIONS).partitionBy(_MONTH).parquet(folder)
+        # Rebalancing splits a busy month, but would leave one task to write every month's file of a small table.
+        size = source_bytes(rows)
+        is_small = size is not None and size < self.spark._jconf.filesMaxPartitionBytes()
+        cores = self.spark.sparkContext.defaultParallelism
+        gathered = filed.repartition(cores, _MONTH) if is_small else filed.hint("rebalance", _MONTH)
+        gathered.write.options(**WRITE_OPTIONS).partitionBy(_MONTH).parquet(folder)
         if not any(name.startswith(_MONTH) for name in filesystem.child_names(self.spark, folder)):
             # Without rows no month has a file, and the columns would be forgotten.
             rows.limit(0).write.parquet(folder, mode="append")

@@ -93,8 +93,8 @@ class MonthlyLedger:
     def unseen(self, payments: DataFrame, before_batch: int) -> DataFrame:
         """Those of the distinct ``payments`` that no batch before ``before_batch`` has stored."""
         month = F.coalesce(month_start("paid_at").cast("string"), F.lit(_NO_MONTH))
-        months, days = payments.agg(F.collect_set(month), F.collect_set(F.unix_date(F.to_date("paid_at")))).first()
-        listed = ", ".join(f"date_from_unix_date({day})" for day in days) or "null"
+        months, days = payments.agg(F.collect_set(month), F.collect_set(F.to_date("paid_at").cast("string"))).first()
+        listed = ", ".join(f"DATE '{day}'" for day in days) or "null"
         stored = self.read(months).where(f"({_DAY} in ({listed}) or {_DAY} is null) and {_BATCH} < {before_batch}")
         # Joined this way, the stored ids are only scanned as long as the batch is small enough to broadcast.
         known = stored.select("transaction_id").join(payments, "transaction_id", "left_semi")
