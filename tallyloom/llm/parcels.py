@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tallyloom.llm.blocks import BLOCK_BYTES, bytes_of, even_cuts, offsets_of, run_offsets, strings_of, text_blocks
+from tallyloom.session import source_bytes
 
 Parcels = Sequence[tuple[int, bytes]]
 
@@ -89,10 +90,7 @@ def bucket_count(frame: DataFrame) -> int:
 
 def fan_outs(frame: DataFrame, bytes_per_bucket: int) -> list[int]:
     """Into how many to deal at each hop, to end with a bucket per ``bytes_per_bucket`` of the frame's files."""
-    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
-    known = sum(size for size in sizes if size != frame.sparkSession._jconf.defaultSizeInBytes())
-    hops = [max(math.ceil(known / bytes_per_bucket), bucket_count(frame))]
+    hops = [max(math.ceil((source_bytes(frame) or 0) / bytes_per_bucket), bucket_count(frame))]
     while hops[-1] > FAN_OUT:
         hops[-1:] = FAN_OUT, math.ceil(hops[-1] / FAN_OUT)
     return hops
