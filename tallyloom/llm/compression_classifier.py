@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.blocks import text_blocks
-from tallyloom.llm.documents import id_and_text
+from tallyloom.llm.documents import id_and_text, text_or_empty
 from tallyloom.session import map_concurrently, materialize
 
 LEVEL = 3
@@ -82,20 +82,35 @@ def score(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = [list(map(_compressor, own)) for own in (classifier.good_dictionaries, classifier.bad_dictionaries)]
         for block in text_blocks(batches):
-            texts = block["text"].cast(pa.binary()).to_pylist()
-            good, bad = (np.mean([[len(each.compress(text)) for text in texts] for each in side], 0) for side in sides)
-            difference = (bad - good) / np.sqrt(bad + good)
-            ratio = (np.maximum(good, bad) + _IMAGINED_BYTES / 2) / np.add(list(map(len, texts)), _IMAGINED_BYTES)
-            probability = _logistic(_features(difference, ratio) @ classifier.weights)
-            columns = {"score": probability, "size_difference": difference, "compression_ratio": ratio}
-            yield pa.record_batch({"doc_id": block["doc_id"], **columns})
+            yield pa.record_batch({"doc_id": block["doc_id"], **_measure(classifier, block["text"])})
 
     schema = "doc_id bigint, score double, size_difference double, compression_ratio double"
     return id_and_text(docs).mapInArrow(compress, schema)
 
 
+def keep_good(docs: DataFrame, classifier: CompressionClassifier, threshold: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``score`` reaches ``threshold``. Nothing is shuffled."""
+
+    @F.arrow_udf("double")
+    def quality(texts: pa.Array) -> pa.Array:
+        return pa.array(_measure(classifier, texts)["score"])
+
+    return docs.where(quality(text_or_empty()) >= threshold)
+
+
+def _measure(classifier: CompressionClassifier, texts: pa.Array) -> dict[str, np.ndarray]:
+    raw = texts.cast(pa.binary()).to_pylist()
+    good, bad = (
+        np.mean([[len(compressor.compress(text)) for text in raw] for compressor in map(_compressor, dictionaries)], 0)
+        for dictionaries in (classifier.good_dictionaries, classifier.bad_dictionaries)
+    )
+    difference = (bad - good) / np.sqrt(bad + good)
+    ratio = (np.maximum(good, bad) + _IMAGINED_BYTES / 2) / np.add(list(map(len, raw)), _IMAGINED_BYTES)
+    probability = _logistic(_features(difference, ratio) @ classifier.weights)
+    return {"score": probability, "size_difference": difference, "compression_ratio": ratio}
+
+
 def _choose(labelled: DataFrame, limit: int) -> list[int]:
     return labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).toArrow()["doc_id"].to_pylist()
 

@@ -11,8 +11,12 @@ WORD = f"[^{SPACES}]+"
 
 def id_and_text(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Just the id, as ``bigint``, and the text, with null read as empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return rows.select(F.col(id_column).cast("bigint"), text.alias("text"))
+    return rows.select(F.col(id_column).cast("bigint"), text_or_empty().alias("text"))
+
+
+def text_or_empty() -> Column:
+    """The column ``text``, with null read as empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

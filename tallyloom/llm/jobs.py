@@ -25,6 +25,9 @@ from tallyloom.llm.documents import in_fold
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_any_table
 
+# What is kept out of training, as a fold and the number of folds.
+HELD_OUT_LABELS = (0, 5)
+HELD_OUT_TEXTS = (2, 7)
 QUALITY_THRESHOLD = 0.3
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -40,7 +43,7 @@ def quality_scores(spark: SparkSession, input_dir: str, *, threshold: float = QU
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its log probability under a suffix tree learnt from six sevenths of the corpus."""
-    docs, held_out = _documents(spark, input_dir), in_fold(2, 7)
+    docs, held_out = _documents(spark, input_dir), in_fold(*HELD_OUT_TEXTS)
     scored = suffix_tree.score(docs, suffix_tree.fit(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
@@ -104,10 +107,14 @@ def archive_revisits(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def classify_quality(docs: DataFrame, labels: DataFrame, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """``doc_id``, whether its label was ``held_out``, its ``score`` and the ``predicted`` label."""
-    held_out = in_fold(0, 5)
-    scored = compression_classifier.score(docs, compression_classifier.fit(docs, labels.where(~held_out)))
+    scored = compression_classifier.score(docs, fit_quality(docs, labels))
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", in_fold(*HELD_OUT_LABELS).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> compression_classifier.CompressionClassifier:
+    """The quality classifier, learnt from the labels that are not held out."""
+    return compression_classifier.fit(docs, labels.where(~in_fold(*HELD_OUT_LABELS)))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str = "") -> str:

@@ -1,7 +1,8 @@
 """Operators as stages of a pipeline: functions of a session, the documents so far and the input folder.
 
-A stage that filters or rewrites keeps every column of its input, nulls included. Rows that share a ``doc_id``, or
-have none, are dropped together if one of them is. No documents in give no documents out.
+A stage that filters or rewrites keeps every column of its input, whatever its name and with its nulls. A null text
+counts as empty, and long texts are processed whole. Rows that share a ``doc_id``, or have none, are dropped together if
+one of them is a near duplicate or contaminated. No documents in give no documents out.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,9 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import decontamination, sentence_pieces, simhash, surrogates
-from tallyloom.llm.documents import without
-from tallyloom.llm.jobs import PIECE_MODEL, classify_quality, surrogate_key, tokenizer_file
+from tallyloom.llm import compression_classifier, decontamination, sentence_pieces, simhash, surrogates
+from tallyloom.llm.jobs import PIECE_MODEL, QUALITY_THRESHOLD, fit_quality, surrogate_key, tokenizer_file
 from tallyloom.session import scratch_scope
 from tallyloom.sources.store import Outputs
 from tallyloom.sources.tables import read_any_table
@@ -21,8 +21,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier, learnt from ``labels``, rejects."""
-    verdicts = classify_quality(docs, read_any_table(spark, input_dir, "labels"))
-    return without(docs, verdicts.where(F.col("predicted") == 0))
+    classifier = fit_quality(docs, read_any_table(spark, input_dir, "labels"))
+    return compression_classifier.keep_good(docs, classifier, QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -41,6 +41,15 @@ def test_without_usable_labels_every_odd_row_scores_one_half(spark):
     assert in_order(scored.select("doc_id", "score").collect()) == in_order((n, 0.5) for n, _ in odd_rows())
 
 
+def test_the_filter_keeps_whole_rows_by_the_same_scores(spark):
+    docs = corpus(spark, odd_rows())
+    classifier = compression_classifier.CompressionClassifier((prose(9, 500).encode(),), (b"again " * 9,), (0, 1, 0))
+    good = [row.doc_id for row in compression_classifier.score(docs, classifier).collect() if row.score >= 0.6]
+    kept = compression_classifier.keep_good(docs, classifier, 0.6).collect()
+    assert 0 < len(kept) < docs.count()
+    assert in_order(kept) == in_order(row for row in docs.collect() if row.doc_id in good)
+
+
 def test_one_kind_of_label_keeps_everything_and_no_rows_give_none(spark):
     docs, labels = corpus(spark, odd_rows()), frame(spark, LABELS, [(n, 1) for n in range(-3, 15)] * 2)
     classifier = compression_classifier.fit(docs, labels)
