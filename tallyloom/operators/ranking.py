@@ -24,6 +24,20 @@ def with_place(frame: DataFrame, order: Order, within: Sequence[str] = ()) -> Da
     return _with_offsets(frame, order, within, F.lit(1)).select(*map(named, frame.columns), _place())
 
 
+def sorted_with_place(frame: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
+    """``with_place``, with the rows in order of group and place, so that written files need no further sort.
+
+    Each slice becomes the partition of its own number and is numbered there.
+    """
+    sliced = sort_into_slices(frame, order, within)
+    # Only the first group of a slice can have begun in an earlier one, so there is at most one such row per slice.
+    continued = slice_offsets(sliced, F.lit(1)).where(F.col(TOTAL_BEFORE) > 0)
+    slices = frame.sparkSession._jconf.numShufflePartitions()
+    gathered = sliced.join(F.broadcast(continued), [GROUP, SLICE], "left").repartitionById(slices, SLICE)
+    place = F.row_number().over(Window.partitionBy(SLICE, GROUP).orderBy(_SERIAL)) + F.zeroifnull(TOTAL_BEFORE)
+    return gathered.select(*map(named, frame.columns), place.alias("place"))
+
+
 def with_cumulative_share(frame: DataFrame, amount: str, order: Order) -> DataFrame:
     """Add ``place``, the running total ``cumulative_<amount>`` of a money column and ``cumulative_pct``."""
     running = f"cumulative_{amount}"

@@ -26,7 +26,7 @@ def league_standings(
     """
     lines = read_feed(spark, input_dir, "matches", folder)
     return Outputs(spark, output_dir).replace(
-        league_tables=standings.table(standings.team_totals(lines)).orderBy("file_name", "place"),
+        league_tables=standings.table(standings.team_totals(lines)),
         matches_quarantine=standings.rejected_lines(lines),
     )["league_tables"]
 

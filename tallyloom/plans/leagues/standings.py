@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.delimited import split_plain
 from tallyloom.functions.text import matches_whole, strip
-from tallyloom.operators.ranking import with_place
+from tallyloom.operators.ranking import sorted_with_place, with_place
 from tallyloom.sources.text_files import LINE_KEY
 
 POINTS_FOR_WIN, POINTS_FOR_DRAW = 3, 1
@@ -57,7 +57,7 @@ def team_totals(lines: DataFrame) -> DataFrame:
 
 def table(totals: DataFrame) -> DataFrame:
     """The ``team_totals`` with each team's ``place`` in its league, by points alone."""
-    return with_place(totals, [F.desc("points"), "first_seen"], within=["file_name"]).drop("first_seen")
+    return sorted_with_place(totals, [F.desc("points"), "first_seen"], within=["file_name"]).drop("first_seen")
 
 
 def roster(totals: DataFrame) -> DataFrame:

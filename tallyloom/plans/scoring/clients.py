@@ -12,7 +12,7 @@ from tallyloom.functions.columns import first_failed, look_up
 from tallyloom.functions.numbers import MONEY, decimal_literal
 from tallyloom.functions.text import secret_violations
 from tallyloom.operators.deduplication import last_per_key
-from tallyloom.operators.ranking import with_place
+from tallyloom.operators.ranking import sorted_with_place, with_place
 from tallyloom.session import materialize
 
 FACTOR = DecimalType(3, 2)
@@ -111,7 +111,7 @@ def insurance_prices(profiles: DataFrame, tiers: Mapping[int, Tier] = TIERS) ->
         .withColumn("price", price.cast(MONEY))
         .drop("age")
     )
-    return with_place(priced, [F.desc("fraud_rate"), F.desc("price"), "entry_id"]).drop("entry_id"), rejected
+    return sorted_with_place(priced, [F.desc("fraud_rate"), F.desc("price"), "entry_id"]).drop("entry_id"), rejected
 
 
 def access_code_violations(profiles: DataFrame, min_length: int = MIN_CODE_LENGTH) -> DataFrame:

@@ -65,7 +65,7 @@ def insurance_pricing(
     if strict:
         require_empty(rejected.where(F.col("reason") == "unknown_tier"), "Some clients have an unknown insurance code")
     outputs = Outputs(spark, output_dir)
-    return outputs.replace(insurance_prices=prices.orderBy("place"), insurance_quarantine=rejected)["insurance_prices"]
+    return outputs.replace(insurance_prices=prices, insurance_quarantine=rejected)["insurance_prices"]
 
 
 def patient_triage(
@@ -82,7 +82,7 @@ def patient_triage(
     """
     lines = read_feed(spark, input_dir, "triage", folder)
     return Outputs(spark, output_dir).replace(
-        triage_queues=triage.queues(lines, weights).orderBy("file_name", "place"),
+        triage_queues=triage.queues(lines, weights),
         triage_quarantine=triage.invalid_lines(lines),
     )["triage_queues"]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.delimited import split_plain
 from tallyloom.functions.text import matches_whole, normalize_tokens, strip, token_weight_sum
-from tallyloom.operators.ranking import with_place
+from tallyloom.operators.ranking import sorted_with_place
 from tallyloom.sources.text_files import LINE_KEY
 
 # The risk that each symptom adds.
@@ -33,7 +33,7 @@ def queues(lines: DataFrame, weights: Mapping[str, int] = SYMPTOM_WEIGHTS) -> Da
     scored = records.withColumns(
         {"symptoms": F.array_join("symptoms", ","), "risk": token_weight_sum(F.col("symptoms"), weights)}
     )
-    return with_place(scored, [F.desc("risk"), "line_no"], within=["file_name"])
+    return sorted_with_place(scored, [F.desc("risk"), "line_no"], within=["file_name"])
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from tallyloom.cli import JOBS
 from tallyloom.operators.integrity import key_violations
 from tallyloom.plans.payments import star_schema
-from tallyloom.plans.scoring import candidates
+from tallyloom.plans.scoring import candidates, triage
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.text_files import read_feed
 
 
 @pytest.fixture
@@ -29,6 +30,14 @@ def test_copies_are_removed_on_the_needed_columns_only(spark, small_dir, plan_of
     assert "TakeOrderedAndProject" in plan
 
 
+def test_queues_come_out_in_order_without_a_second_range_sort(spread_spark, small_dir, plan_of):
+    queues = triage.queues(read_feed(spread_spark, small_dir, "triage", None))
+    plan = plan_of(queues)
+    assert "rangepartitioning" not in plan and "SortMergeJoin" not in plan
+    places = [(row.file_name, row.place) for row in queues.collect()]
+    assert len(places) > 50 and places == sorted(set(places))
+
+
 def test_reports_on_a_loaded_table_do_not_look_for_copies_again(spark, awkward_dir, output_dir, plan_of):
     JOBS["payments_csv_load"](spark, awkward_dir, output_dir)
     assert "transaction_id" not in plan_of(JOBS["top_users_by_revenue"](spark, output_dir))
