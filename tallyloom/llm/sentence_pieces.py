@@ -30,6 +30,8 @@ from tallyloom.llm.documents import id_and_text
 from tallyloom.llm.parcels import Parcels, bucket_of, concatenate, deal, id_columns, pack, round_trip, unpack
 
 MARKER = "▁"
+# About 300 MB. A bucket with more distinct words forgets its latest ones, and segments them again if they come back.
+CHUNKS_PER_BUCKET = 2**21
 
 _ENCODED = "doc_id bigint, token_ids array<int>"
 _OCCURS_ONCE = 0
@@ -41,11 +43,14 @@ def encode(docs: DataFrame, model_path: str, decode_again: bool = False) -> Data
     A null or empty text has no ids. The model is read from ``model_path`` once and sent to the executors. One whose
     pieces span words raises ``ValueError``. ``decode_again`` adds ``decoded``, which is what ``decode`` gives for the
     ids, but spares sending them to a second worker.
+
+    Every row is encoded whole, also a repeated one or one without an id. Other columns are ignored, and no rows give
+    no rows.
     """
     model = Path(model_path).read_bytes()
     _require_word_bound_pieces(SentencePieceProcessor(model_proto=model))
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    segment = functools.partial(_open_chunk_table, model)
+    segment = functools.partial(_open_chunk_table, model, CHUNKS_PER_BUCKET)
     if not decode_again:
         return round_trip(texts, _ask_for_chunks, segment, _place_ids, _ENCODED)
 
@@ -113,7 +118,7 @@ def _ask_for_chunks(block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels
     return pack(*id_columns(block["doc_id"]), np.diff(offsets), numbers, bucket), questions
 
 
-def _open_chunk_table(model: bytes, _: Iterable[bytes]) -> Callable[[bytes], bytes]:
+def _open_chunk_table(model: bytes, capacity: int, _: Iterable[bytes]) -> Callable[[bytes], bytes]:
     """A bucket's share of the table of distinct chunks, which fills as they are asked for."""
     processor, table = SentencePieceProcessor(model_proto=model), {}
 
@@ -125,6 +130,8 @@ def _open_chunk_table(model: bytes, _: Iterable[bytes]) -> Callable[[bytes], byt
             bounds = pairwise((4 * offsets_of(list(map(len, segmented)))).tolist())
             table.update(zip(new, (flat[start:stop] for start, stop in bounds)))
         found = [table[chunk] for chunk in chunks]
+        while len(table) > capacity:
+            table.popitem()
         return pack(np.fromiter(map(len, found), np.uint32) // 4, np.frombuffer(b"".join(found), np.int32))
 
     return answer

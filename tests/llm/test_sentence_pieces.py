@@ -38,6 +38,12 @@ def test_encoding_and_decoding_match_the_library(spread_spark, processor, model,
     assert in_order(got) == in_order((doc_id, ids, processor.decode(ids)) for doc_id, ids in expected)
 
 
+def test_a_full_chunk_table_changes_no_id(spread_spark, processor, model, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "CHUNKS_PER_BUCKET", 3)
+    encoded = sentence_pieces.encode(corpus(spread_spark, odd_rows()), model).collect()
+    assert in_order(encoded) == in_order((doc_id, processor.encode(text or "")) for doc_id, text in odd_rows())
+
+
 def test_null_ids_decode_to_the_empty_text(spark, model):
     assert frame(spark, "ids array<int>", [(None,)]).select(sentence_pieces.decode("ids", model)).first()[0] == ""
 
