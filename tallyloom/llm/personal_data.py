@@ -66,6 +66,9 @@ TITLES = {
     SURNAME: r"Dr\.|Prof\.",
 }
 
+# The words that end an English street address.
+STREET_TYPES = "Avenue|Boulevard|Drive|Lane|Road|Street|Terrace"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _ALPHANUMERIC = r"\p{L}\p{N}"
@@ -79,8 +82,11 @@ SHAPES = {
     "national_id": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}|{_HEXTET}(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}",
+    "mac_address": "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
-    "access_key": r"AKIA[A-Z0-9]{16}|(?:gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9_-]{20,255}",
+    "access_key": r"AKIA[A-Z0-9]{16}|(?:gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9_-]{20,}+"
+    r"|(?<![_-])eyJ[A-Za-z0-9_-]{8,}+(?:\.[A-Za-z0-9_-]{8,}+){2}",
+    "street_address": rf"[1-9]\d{{0,4}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}} (?:{STREET_TYPES})",
 }
 SECRET = "secret"
 

@@ -3,7 +3,7 @@
 Mentions that differ only in spelling, such as a card number with and without spaces, are one entity. An entity gets
 the same surrogate throughout the corpus, no two entities share one, and none equals a real entity of the corpus.
 
-Everything on the executors is a built-in Spark function.
+Everything on the executors is a built-in Spark function. The key is in no query plan, so Spark does not log it.
 """
 
 from collections.abc import Callable
@@ -20,6 +20,7 @@ from tallyloom.llm.personal_data import (
     NAME_KINDS,
     SCRIPTS,
     SECRET,
+    STREET_TYPES,
     SURNAME,
     kind_of_mention,
     mention_pattern,
@@ -35,6 +36,7 @@ Draw = Callable[[Column | int, Column | int], Column]
 
 _GROUPED_KINDS = ("iban", "card", "national_id", "phone")
 _CASE_SENSITIVE_KINDS = ("access_key", SECRET)
+_CAPITALISED_KINDS = (*NAME_KINDS, "street_address")
 _GROUP_MEMBER = "[0-9A-Z+]"
 _FEMININE_ENDING = "(?iu)(?<=ов|ев|ин)а$"
 _LISTED_NAME_ATTEMPTS = 1
@@ -70,8 +72,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         raise ValueError("Surrogates need a secret key")
     waiting = materialize(entities.select("kind", "entity").distinct(), "entities")
     taken, settled = [waiting.select(F.col("entity").alias("surrogate"))], []
+    # A literal would be printed with every plan, and the rows of a table are not.
+    secret = entities.sparkSession.sql("VALUES (?)", args=[key]).scalar()
     for attempt in count():
-        candidates = waiting.withColumn("surrogate", evaluated_once(_candidate(key, attempt)))
+        keyed = waiting.withColumn("digest", _digest(secret, attempt))
+        candidates = keyed.withColumn("surrogate", evaluated_once(_candidate(attempt)))
         claims = candidates.groupBy("surrogate").agg(F.min(F.struct("kind", "entity")).alias("owner"))
         winners = claims.join(reduce(DataFrame.union, taken), "surrogate", "left_anti")
         settled.append(materialize(winners.select("owner.*", "surrogate"), "surrogates"))
@@ -128,37 +133,40 @@ def _spelled_like(mention: Column, surrogate: Column) -> Column:
         F.when(kind.isin(*_GROUPED_KINDS), _interleave(F.split(mention, _GROUP_MEMBER), F.split(surrogate, "")))
         .when(kind.isin(*_CASE_SENSITIVE_KINDS), surrogate)
         .when(mention == F.upper(mention), F.upper(F.concat_ws("", surrogate, ending)))
-        .when(kind.isin(*NAME_KINDS), F.initcap(F.concat_ws("", surrogate, ending)))
+        .when(kind.isin(*_CAPITALISED_KINDS), F.initcap(F.concat_ws("", surrogate, ending)))
         .otherwise(surrogate)
     )
 
 
-def _candidate(key: str, attempt: int) -> Column:
-    """A surrogate for ``kind`` and ``entity`` that cannot be foreseen or traced back without the key."""
+def _digest(key: Column, attempt: int) -> Column:
+    """A hash of ``kind`` and ``entity`` that cannot be foreseen or traced back without the key."""
+    message = F.concat_ws("\n", key, "kind", F.lit(attempt), "entity")
+    return F.sha2(F.concat(key, F.sha2(message, 256)), 256)
+
+
+def _candidate(attempt: int) -> Column:
+    """A surrogate for ``kind`` and ``entity``, drawn from their ``digest``."""
     kind, entity, extra = F.col("kind"), F.col("entity"), attempt // ATTEMPTS_PER_LENGTH
 
-    def generate(digest: Column) -> Column:
-        def draw(label: Column | int, bound: Column | int) -> Column:
-            return F.pmod(F.xxhash64(digest, F.lit(label)), F.lit(bound)).cast("int")
-
-        def scrambled_between(head: str, tail: str = "") -> Column:
-            parts = [F.regexp_extract(entity, rf"\A({head})(.*)({tail})\z", group) for group in (1, 2, 3)]
-            return F.concat(parts[0], _scramble(F.concat(parts[1], F.lit("0" * extra)), draw), parts[2])
-
-        return (
-            F.when(kind.isin(*NAME_KINDS), _name(kind, entity, attempt, draw))
-            .when(kind == "email", scrambled_between("", r"\.[^.]+"))
-            .when(kind == "phone", scrambled_between(r"\+\d|"))
-            .when(kind == "card", let(scrambled_between(r"\d"), _with_luhn_digit))
-            .when(kind == "iban", let(scrambled_between("[A-Z]{2}"), _with_iban_digits))
-            .when(kind == "ipv4", _ipv4(entity, extra, draw))
-            .when((kind == "ipv6") | entity.rlike(r"\A[0-9a-f]{16,}\z"), _hexadecimal(entity, extra, draw))
-            .when(kind == "access_key", scrambled_between("AKIA|[a-z]+[_-]"))
-            .otherwise(scrambled_between(""))
-        )
+    def draw(label: Column | int, bound: Column | int) -> Column:
+        return F.pmod(F.xxhash64("digest", F.lit(label)), F.lit(bound)).cast("int")
 
-    message = F.concat_ws("\n", F.lit(key), kind, F.lit(attempt), entity)
-    return let(F.sha2(F.concat(F.lit(key), F.sha2(message, 256)), 256), generate)
+    def scrambled_between(head: str, tail: str = "") -> Column:
+        parts = [F.regexp_extract(entity, rf"\A({head})(.*)({tail})\z", group) for group in (1, 2, 3)]
+        return F.concat(parts[0], _scramble(F.concat(parts[1], F.lit("0" * extra)), draw), parts[2])
+
+    return (
+        F.when(kind.isin(*NAME_KINDS), _name(kind, entity, attempt, draw))
+        .when(kind == "email", scrambled_between("", r"\.[^.]+"))
+        .when(kind == "phone", scrambled_between(r"\+\d|"))
+        .when(kind == "card", let(scrambled_between(r"\d"), _with_luhn_digit))
+        .when(kind == "iban", let(scrambled_between("[A-Z]{2}"), _with_iban_digits))
+        .when(kind == "street_address", _street_address(entity, extra, draw))
+        .when(kind == "ipv4", _ipv4(entity, extra, draw))
+        .when(kind.isin("ipv6", "mac_address") | entity.rlike(r"\A[0-9a-f]{16,}\z"), _hexadecimal(entity, extra, draw))
+        .when(kind == "access_key", scrambled_between("AKIA|eyJ|[a-z]+[_-]"))
+        .otherwise(scrambled_between(""))
+    )
 
 
 def _pick(letters: Column | str, label: Column | int, draw: Draw) -> Column:
@@ -198,6 +206,24 @@ def _name(kind: Column, entity: Column, attempt: int, draw: Draw) -> Column:
     return F.coalesce(*others, in_script("Latin"))
 
 
+def _street_address(entity: Column, extra: int, draw: Draw) -> Column:
+    """Another house number of the same length, in a street of the same type whose name can still be pronounced."""
+    latin = SCRIPTS["Latin"]
+
+    def replace(character: Column, at: Column) -> Column:
+        letters = (
+            F.when(at == 0, digits[1:])
+            .when(character.rlike(r"\d"), digits)
+            .when(character.rlike(f"[{latin.consonants}]"), latin.consonants)
+            .when(character.rlike(r"\p{L}"), latin.vowels)
+            .otherwise(character)
+        )
+        return _pick(letters, at, draw)
+
+    place, street_type = (F.regexp_extract(entity, rf"(?i)(.*)( (?:{STREET_TYPES}))\z", group) for group in (1, 2))
+    return F.concat_ws("", F.transform(F.split(F.concat(F.lit("0" * extra), place), ""), replace), street_type)
+
+
 def _ipv4(entity: Column, extra: int, draw: Draw) -> Column:
     """Octets with as many digits as before; once those run out, any octets, and at last more than four."""
 
