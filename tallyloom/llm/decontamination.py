@@ -2,7 +2,8 @@
 
 A mask says which of a few consecutive tokens a seed hashes. The default masks are complete for the default test:
 wherever 2 substitutions fall among 13 tokens, one mask fits around them. Equal seeds of the benchmark and the corpus
-are joined, and each hit is verified on the tokens around it, which are compared by their 64-bit hashes.
+are joined, and each hit is verified on the tokens around it, which are compared by their 64-bit hashes. A seed that
+very many items share, as in a prompt template, is verified by looking its surroundings up instead of item by item.
 
 A token is a word in NFKC form and lower case, without anything but its letters, marks and digits.
 """
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import aliased, any_of, evaluated_once
+from tallyloom.functions.columns import aliased, any_of, evaluated_once, holds
 from tallyloom.llm.blocks import as_lists, distinct_with_codes, offsets_of, split_words, text_blocks, xxh64
 from tallyloom.llm.documents import id_and_text, without
 from tallyloom.operators.joins import attach
@@ -27,22 +28,32 @@ from tallyloom.session import materialize
 MASKS = ("1111111", "1110100111", "11001110101")
 # The positions around a seed must fit the bits of one number.
 MAX_LENGTH = 32
+# About as many comparisons as looking a hit up takes keys, with the default test.
+CROWD = 512
 
 _SIEVE_BITS_PER_SEED = 512
 _MAX_SIEVE_ADDRESS_BITS = 28
 _SEEDS_PER_BATCH = 2**15
+_CONTEXT = ["seed", "around", "inside"]
 _SEED_SCHEMA = "id bigint, n_tokens bigint, place bigint, seed bigint, around array<bigint>, inside bigint"
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, length: int = 13, substitutions: int = 2, masks: Sequence[str] = MASKS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    length: int = 13,
+    substitutions: int = 2,
+    masks: Sequence[str] = MASKS,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Where ``length`` consecutive tokens of a text equal those of a benchmark item in all but ``substitutions``.
 
     ``benchmark`` has ``item_id`` and ``text``. A shorter item must occur whole and unchanged, and one that is shorter
     than every mask is no evidence and is ignored. Returns one row per ``doc_id`` and ``item_id``, with the number of
-    verified ``seeds`` and the token positions ``first_hit`` and ``last_hit``. A passage that several items share is
-    reported for the lowest id. Masks that could miss an overlap raise ``ValueError``.
+    verified ``seeds`` and the token positions ``first_hit`` and ``last_hit``. Where several items match a text in
+    the very same tokens, the lowest id stands for them. Masks that could miss an overlap raise ``ValueError``.
+
+    A hit is compared with at most ``crowd`` passages, and else looked up. That does not affect the result.
     """
     _require_complete(masks, length, substitutions)
     reach = length - min(map(len, masks))
@@ -53,18 +64,20 @@ def find_overlaps(
     passages = materialize(item_seeds.groupBy("seed", *passage).agg(F.min("id").alias("item_id")), "item-seeds")
     sifted = materialize(seeds_of(id_and_text(docs), sieve=_sieve(passages)), "corpus-seeds")
     # A passage that many texts share, or one text repeats, is verified once.
-    context = F.xxhash64("seed", "around").alias("context")
-    contexts = materialize(sifted.select("seed", "around", "inside").distinct(), "contexts")
-    verified = _verify(attach(contexts, passages, ["seed"], "inner"), length, substitutions, reach)
-    found = materialize(verified.select(context, "item_id").distinct(), "verified")
-    hits = attach(sifted.select("id", "place", context), found, ["context"], "inner")
+    contexts = materialize(sifted.select(_CONTEXT).distinct(), "contexts")
+    found = materialize(_match(contexts, passages, length, substitutions, reach, crowd).distinct(), "verified")
+    hits = attach(sifted.select("id", "place", _context()), found, ["context"], "inner")
     return hits.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
         F.count("*").alias("seeds"), F.min("place").alias("first_hit"), F.max("place").alias("last_hit")
     )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``doc_id``, ``contaminated`` and the sorted ``item_ids`` found. Rows that share an id are judged together."""
+    """``doc_id``, ``contaminated`` and the sorted ``item_ids`` found. Rows that share an id are judged together.
+
+    So are those without an id. A null or empty text is clean and a long one is searched whole. A repeated row is
+    answered again, other columns are ignored, and no rows give no rows. An empty benchmark leaves every text clean.
+    """
     found = find_overlaps(docs, benchmark, **options).groupBy(F.col("doc_id").alias("found_id"))
     items = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     joined = docs.select("doc_id").join(items, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
@@ -172,6 +185,53 @@ def _sift(seeds: np.ndarray, sieve: np.ndarray) -> np.ndarray:
     return passed[is_set(seeds[passed], second)]
 
 
+def _context() -> Column:
+    return F.xxhash64("seed", "around").alias("context")
+
+
+def _match(
+    contexts: DataFrame, passages: DataFrame, length: int, substitutions: int, reach: int, crowd: int
+) -> DataFrame:
+    """Each ``context`` that matches a passage of its seed, with the lowest ``item_id`` of each view that they share.
+
+    Comparing settles a context that matches one item or none. The rest, and those of crowded seeds, are looked up.
+    """
+    crowded = passages.groupBy("seed").count().where(F.col("count") > crowd).select("seed")
+    pairs = attach(contexts, passages.join(crowded, "seed", "left_anti"), ["seed"], "inner")
+    items = [F.min("item_id").alias("item_id"), (F.min("item_id") < F.max("item_id")).alias("is_shared")]
+    compared = materialize(_verify(pairs, length, substitutions, reach).groupBy(_CONTEXT).agg(*items), "compared")
+    settled = compared.where(~holds(F.col("is_shared"))).select(_context(), "item_id")
+    rest = compared.where("is_shared").select(_CONTEXT).union(attach(contexts, crowded, ["seed"], "left_semi"))
+    if rest.isEmpty():
+        return settled
+
+    rest = materialize(rest, "contexts")
+    wanted = passages.join(rest.select("seed").distinct(), "seed", "left_semi")
+    views = functools.partial(_views, length=length, substitutions=substitutions, reach=reach)
+    offered = views(wanted.withColumnsRenamed({"expected": "around", "inside_item": "inside"}))
+    lowest = offered.where("size = needed").groupBy("seed", "view").agg(F.min("item_id").alias("item_id"))
+    asked = views(rest.withColumn("context", _context())).select("context", "seed", "view")
+    found = attach(asked, materialize(lowest, "views"), ["seed", "view"], "inner")
+    return settled.union(found.select(settled.columns))
+
+
+def _views(seeds: DataFrame, length: int, substitutions: int, reach: int) -> DataFrame:
+    """One row per run of ``size`` tokens around a seed and per choice of substituted positions in it.
+
+    ``view`` hashes the other tokens, so two runs match exactly if they have a view in common.
+    """
+    choices = ", ".join(f"{sum(2**at for at in changed)}L" for changed in combinations(range(length), substitutions))
+    runs = (
+        seeds.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(reach))))
+        .withColumn("size", F.explode(F.sequence(F.lit(length - reach), F.lit(length))))
+        .withColumn("run", F.expr("shiftleft(shiftleft(1L, size) - 1, start)"))
+        .where("(run & inside) = run")
+        .withColumn("changed", F.expr(f"explode(if(size = {length}, array({choices}), array(0L)))"))
+    )
+    kept = F.expr("filter(around, (token, at) -> bit_get(run ^ shiftleft(changed, start), at) = 1)")
+    return runs.withColumn("view", F.xxhash64("run", "changed", kept))
+
+
 def _verify(candidates: DataFrame, length: int, substitutions: int, reach: int) -> DataFrame:
     """The hits around which ``length`` aligned tokens hold enough of the item, with few enough differences."""
     differs = [F.col("around")[at] != F.col("expected")[at] for at in range(reach + length)]

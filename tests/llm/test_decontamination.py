@@ -12,8 +12,8 @@ BENCHMARK = "item_id bigint, text string"
 ITEM = [f"item{n}" for n in range(13)]
 
 
-def flagged(spark, rows, items):
-    result = decontamination.flag_contaminated(corpus(spark, rows), frame(spark, BENCHMARK, items)).collect()
+def flagged(spark, rows, items, **options):
+    result = decontamination.flag_contaminated(corpus(spark, rows), frame(spark, BENCHMARK, items), **options).collect()
     assert in_order([row.doc_id] for row in result) == in_order([n] for n, _ in rows)
     return {row.doc_id: row.item_ids for row in result if row.contaminated}
 
@@ -25,7 +25,8 @@ def test_every_two_substitutions_are_found_and_no_three(spark):
     assert flagged(spark, rows, [(7, " ".join(ITEM))]) == {n: [7] for n in range(78)}
 
 
-def test_overlaps_equal_a_comparison_of_all_windows(spread_spark):
+@pytest.mark.parametrize("crowd", [decontamination.CROWD, 0], ids=["compared", "looked up"])
+def test_overlaps_equal_a_comparison_of_all_windows(spread_spark, crowd):
     draw = random.Random(5)
     docs, items = ([draw.choices("abc", k=draw.randrange(13, 50)) for _ in range(size)] for size in (120, 8))
     expected = {
@@ -35,11 +36,24 @@ def test_overlaps_equal_a_comparison_of_all_windows(spread_spark):
         if (sliding_window_view(doc, 13)[:, None] != sliding_window_view(item, 13)).sum(axis=2).min() <= 2
     }
     docs, items = (list(enumerate(map(" ".join, texts))) for texts in (docs, items))
-    found = decontamination.find_overlaps(corpus(spread_spark, docs), frame(spread_spark, BENCHMARK, items))
+    docs, items = corpus(spread_spark, docs), frame(spread_spark, BENCHMARK, items)
+    found = decontamination.find_overlaps(docs, items, crowd=crowd)
     assert {(row.doc_id, row.item_id) for row in found.collect()} == expected
     assert len(expected) > 20
 
 
+@pytest.mark.parametrize("crowd", [decontamination.CROWD, 8], ids=["compared", "looked up"])
+def test_a_template_that_all_items_share_is_no_evidence_or_is_named_once(spark, crowd):
+    def around(template, own):
+        return f"{own}a {own}b {own}c {own}d {template} {own}e {own}f {own}g {own}h"
+
+    brief, long = "pick the best one of the answers below", " ".join(ITEM[:11])
+    items = [(n, around(brief if n < 40 else long, f"q{n}")) for n in range(80)] + [(80, f"now {brief}")]
+    rows = [(n, around(brief, f"d{n}")) for n in range(40)]
+    rows += [(40, around(long, "d")), (41, items[7][1]), (42, f"so now {brief}"), (43, long)]
+    assert flagged(spark, rows, items, crowd=crowd) == {40: [40], 41: [7], 42: [80]}
+
+
 def test_odd_rows_and_items(spark):
     short = "which of these nine short words is not here"
     items = [(1, " ".join(ITEM)), (5, " ".join(ITEM)), (2, None), (3, "one"), (4, short), (4, short), (6, "")]
