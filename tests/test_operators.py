@@ -49,6 +49,14 @@ def test_places_run_through_the_slices_of_every_group(table, local):
     assert rows_of(placed.select("id", "place")) == expected
 
 
+def test_sorted_places_come_in_the_order_of_group_and_place(table, local):
+    by_value = local.dropna(subset="value").sort_values(["value", "id"], ascending=[False, True])
+    known = by_value.sort_values("team", kind="stable", na_position="first")
+    expected = list(zip(known.id, known.groupby("team", dropna=False).cumcount() + 1))
+    placed = ranking.sorted_with_place(table.dropna(subset=["value"]), [F.desc("value"), "id"], ["team"])
+    assert list(map(tuple, placed.select("id", "place").collect())) == expected
+
+
 @pytest.mark.parametrize("limit", [3, 1200])
 def test_top_per_group_below_and_above_the_limit_that_spark_pushes_down(spread_spark, limit):
     numbers = spread_spark.range(4000).withColumn("parity", F.col("id") % 2)
