@@ -5,10 +5,12 @@ items into buckets, and sends each bucket a single compressed parcel. An item th
 arrives once per block.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,18 @@ PARCEL_SCHEMA = "bucket int, parcel binary"
 # Dealt over more buckets than this, the parcels of a block would cost more to pack than their few items to process.
 FAN_OUT = 4096
 
+_TABLE_BYTES_PER_BUCKET = 8 * 2**20
 _TRIP_SCHEMA = f"{PARCEL_SCHEMA}, block bigint, layout binary"
 _STRINGS = 0
 
 
+class Table(NamedTuple):
+    """Stored ``rows``, and the function that deals a batch of them into a given number of buckets."""
+
+    rows: DataFrame
+    deal: Callable[[pa.RecordBatch, int], Parcels]
+
+
 def pack(*columns: np.ndarray | pa.Array) -> bytes:
     """Compress arrays of numbers and of strings, of any lengths, into one parcel."""
     header, planes = [len(columns)], []
@@ -121,17 +131,32 @@ def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
     return shuffled if buckets == partitions else shuffled.sortWithinPartitions("bucket")
 
 
+def relay(parcels: DataFrame, hops: Sequence[int], forward: Callable[[list, int], Parcels]) -> DataFrame:
+    """Deliver parcels that were dealt into ``hops[0]`` buckets, splitting every bucket again at each further hop.
+
+    ``forward(pile, hop)`` deals a pile of unpacked parcels into ``hops[hop]`` parts.
+    """
+
+    def split(hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, piles in each_bucket(batches):
+            for pile in piles:
+                yield parcel_batch([(bucket * hops[hop] + part, parcel) for part, parcel in forward(pile, hop)])
+
+    arrived = deliver(parcels, hops[0])
+    for hop in range(1, len(hops)):
+        arrived = deliver(arrived.mapInArrow(functools.partial(split, hop), PARCEL_SCHEMA), math.prod(hops[: hop + 1]))
+    return arrived
+
+
 def each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[list]]]:
     """The buckets delivered to a task, each with its parcels unpacked and put together in piles of a bounded size."""
 
-    def piles() -> Iterator[tuple[int, list]]:
-        for batch in batches:
-            for first, end in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist()):
-                own = batch["parcel"][first:end]
-                for start, stop in even_cuts(pc.binary_length(own).to_numpy(), BLOCK_BYTES):
-                    yield batch["bucket"][first].as_py(), concatenate(list(map(unpack, own[start:stop].to_pylist())))
+    def piles(own: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for parcels in map(itemgetter("parcel"), own):
+            for start, stop in even_cuts(pc.binary_length(parcels).to_numpy(), BLOCK_BYTES):
+                yield concatenate(list(map(unpack, parcels[start:stop].to_pylist())))
 
-    return ((bucket, map(itemgetter(1), own)) for bucket, own in groupby(piles(), itemgetter(0)))
+    return ((bucket, piles(own)) for bucket, own in _rows_by_bucket(batches))
 
 
 def round_trip(
@@ -140,7 +165,7 @@ def round_trip(
     open_bucket: Callable[[Iterable[bytes]], Callable[[bytes], bytes]],
     finish: Callable[[bytes, list[bytes]], pa.Table],
     schema: str,
-    table: DataFrame | None = None,
+    table: Table | None = None,
 ) -> DataFrame:
     """Join the items of every text to a table of any size, and bring the results back to their positions.
 
@@ -148,9 +173,12 @@ def round_trip(
     2. ``open_bucket(parcels)`` reads a bucket's share of ``table`` and returns the function that answers a question.
     3. ``finish(layout, answers)`` gets the answers in the order of the buckets and returns rows of ``schema``.
 
-    The layout rides along with the questions in equal parts, so the texts are read once and never shuffled.
+    The layout rides along with the questions in equal parts, so the texts are read once and never shuffled. The number
+    of buckets follows the stored size of ``table``, and a task opens one at a time, so each fits in memory.
     """
-    buckets = bucket_count(texts)
+    table_rows, deal_table = table or (None, None)
+    table_bytes = (source_bytes(table_rows) or 0) if table else 0
+    buckets = max(bucket_count(texts), math.ceil(table_bytes / _TABLE_BYTES_PER_BUCKET))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for serial, block in enumerate(text_blocks(batches, 2 * BLOCK_BYTES)):
@@ -161,7 +189,14 @@ def round_trip(
             number = np.full(len(rows), TaskContext.get().partitionId() << 32 | serial)
             yield rows.append_column("block", pa.array(number)).append_column("layout", pa.array(shares, pa.binary()))
 
+    def send_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (parcel_batch(deal_table(rows, buckets)) for rows in batches)
+
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in _rows_by_bucket(batches):
+            yield from reply_in_bucket(own)
+
+    def reply_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answer = None
         for is_question, parts in groupby(_table_and_questions(batches), itemgetter(0)):
             if not is_question:
@@ -184,7 +219,8 @@ def round_trip(
     if table is None:
         arrived = deliver(questions, buckets)
     else:
-        arrived = deliver(questions.unionByName(table, allowMissingColumns=True), buckets).sortWithinPartitions("block")
+        both = questions.unionByName(table_rows.mapInArrow(send_table, PARCEL_SCHEMA), allowMissingColumns=True)
+        arrived = deliver(both, buckets).sortWithinPartitions("bucket", "block")
     return arrived.mapInArrow(reply, _TRIP_SCHEMA).groupBy("block").applyInArrow(receive, schema)
 
 
@@ -209,6 +245,16 @@ def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     return [plane, *(_byte_planes(numbers[is_longer] >> 7) if is_longer.any() else [])]
 
 
+def _rows_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The buckets delivered to a task, each with its rows."""
+    pieces = (
+        batch.slice(first, end - first)
+        for batch in batches
+        for first, end in pairwise(run_offsets(batch["bucket"].to_numpy()).tolist())
+    )
+    return groupby(pieces, lambda piece: piece["bucket"][0].as_py())
+
+
 def _table_and_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
     """Label rows by whether they are questions. The parcels of a table have no block and are sorted first."""
     for batch in batches:

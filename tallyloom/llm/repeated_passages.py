@@ -39,14 +39,15 @@ from tallyloom.llm.blocks import (
 from tallyloom.llm.documents import id_and_text
 from tallyloom.llm.parcels import (
     PARCEL_SCHEMA,
+    Parcels,
     bucket_of,
     concatenate,
     deal,
-    deliver,
     each_bucket,
     fan_outs,
     pack,
     parcel_batch,
+    relay,
 )
 
 _INPUT_BYTES_PER_BUCKET = 16 * 2**20
@@ -95,10 +96,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, phrase: int = 5, common_ph
     )
     hops, common = fan_outs(docs, _INPUT_BYTES_PER_BUCKET), _common_phrases(texts, phrase, common_phrases)
     send = functools.partial(_send_runs, window, phrase, common, hops)
-    runs = deliver(texts.drop("doc_id").mapInArrow(send, PARCEL_SCHEMA), hops[0])
-    for hop in range(1, len(hops)):
-        forwarded = runs.mapInArrow(functools.partial(_forward_runs, hops[hop]), PARCEL_SCHEMA)
-        runs = deliver(forwarded, math.prod(hops[: hop + 1]))
+    sent = texts.drop("doc_id").mapInArrow(send, PARCEL_SCHEMA)
+    runs = relay(sent, hops, lambda pile, hop: _deal_runs(_Runs(*pile), hops[hop]))
     spans = runs.mapInArrow(functools.partial(_find_repeats, window), "rank bigint, variant int, start int, stop int")
     removed = spans.groupBy("rank", "variant").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     marked = texts.join(removed, ["rank", "variant"], "left").select("doc_id", "text", "spans")
@@ -144,18 +143,13 @@ def _send_runs(
             (start - offsets[text]).astype(np.int32),
             length.astype(np.int32),
         )
-        yield _deal_runs(runs, 0, hops[0])
+        yield parcel_batch(_deal_runs(runs, hops[0]))
 
 
-def _forward_runs(fan_out: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, piles in each_bucket(batches):
-        yield from (_deal_runs(_Runs(*pile), bucket * fan_out, fan_out) for pile in piles)
-
-
-def _deal_runs(runs: _Runs, first_bucket: int, fan_out: int) -> pa.RecordBatch:
+def _deal_runs(runs: _Runs, fan_out: int) -> Parcels:
     order, shares = deal(bucket_of(runs.route, fan_out))
     dealt = _fold_copies(runs._replace(route=runs.route // np.uint64(fan_out))).take(order)
-    return parcel_batch([(first_bucket + at, pack(*(column[share] for column in dealt))) for at, share in shares])
+    return [(bucket, pack(*(column[share] for column in dealt))) for bucket, share in shares]
 
 
 def _fold_copies(runs: _Runs) -> _Runs:

@@ -4,10 +4,12 @@ A text is its words, with A to Z in lower case, and then an end token, which als
 of the tree is a context, the tokens just before a position, and its parent is that context without the oldest token.
 
 The tree has a proven size and is sent to every task. The counts of what follows each context grow with the corpus and
-stay a table with one row per word. Contexts are told apart by 64-bit hashes, words by their text.
+stay a table with one row per word. They are summed, and later looked up, in buckets whose number follows the data, so
+a task's memory does not. Contexts are told apart by 64-bit hashes, words by their text.
 """
 
 import functools
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -35,14 +37,16 @@ from tallyloom.llm.documents import id_and_text
 from tallyloom.llm.parcels import (
     PARCEL_SCHEMA,
     Parcels,
-    bucket_count,
+    Table,
     bucket_of,
     concatenate,
     deal,
-    deliver,
+    each_bucket,
+    fan_outs,
     id_columns,
     pack,
     parcel_batch,
+    relay,
     round_trip,
     unpack,
 )
@@ -53,6 +57,7 @@ ROOT = 0
 DISCOUNT = 0.75
 BACKOFF_WEIGHTS = (0.02, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
 
+_INPUT_BYTES_PER_BUCKET = 32 * 2**20
 _PAIRS_BEFORE_MERGING = 2**20
 
 
@@ -139,14 +144,12 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     Every row is scored whole, also a repeated one or one without an id. Other columns are ignored, and no rows give
     no rows. Each token's term of ``score`` has single precision.
     """
-    tree, buckets = model.tree, bucket_count(docs)
+    tree = model.tree
 
-    def send_retained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in map(_stored_pairs, batches):
-            words, place, shares = _dealt_words(pairs.words, xxh64(pairs.words), buckets)
-            kept = tree.retained[pairs.node]
-            needed, _ = _tally(words, place[pairs.word[kept]], pairs.node[kept], pairs.count[kept])
-            yield parcel_batch(_parcels(needed, shares))
+    def deal_retained(rows: pa.RecordBatch, buckets: int) -> Parcels:
+        pairs = _stored_pairs(rows)
+        kept = tree.retained[pairs.node]
+        return _dealt_pairs(_Pairs(pairs.words, *(column[kept] for column in pairs[1:])), xxh64(pairs.words), buckets)
 
     return round_trip(
         id_and_text(docs),
@@ -154,7 +157,7 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
         functools.partial(_open_counts, tree),
         functools.partial(_add_up, tree),
         "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-        table=model.counts.mapInArrow(send_retained, PARCEL_SCHEMA),
+        table=Table(model.counts, deal_retained),
     )
 
 
@@ -224,30 +227,38 @@ def _deepest_nodes(tree: Tree, hashes: np.ndarray, codes: np.ndarray) -> np.ndar
 
 
 def _count_pairs(texts: DataFrame, tree: Tree) -> DataFrame:
-    buckets = bucket_count(texts)
+    hops = fan_outs(texts, _INPUT_BYTES_PER_BUCKET)
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
             words, codes, _ = _tokens(block)
             hashes = xxh64(words)
-            words, place, shares = _dealt_words(words, hashes, buckets)
+            words, place, shares = _dealt_words(words, hashes, hops[0])
             keys, count = np.unique(_pair_keys(place[codes], _deepest_nodes(tree, hashes, codes)), return_counts=True)
             yield parcel_batch(_parcels(_Pairs(words, keys >> 32, keys.astype(np.int32), count), shares))
 
-    def count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, *level = _merge(parcel.as_py() for batch in batches for parcel in batch["parcel"])
-        levels = [level]
-        # A token was counted at its deepest node, and also follows every suffix of that context.
-        while (below_root := levels[-1][1] != ROOT).any():
-            word, node, count = (column[below_root] for column in levels[-1])
-            levels.append([word, tree.parent[node], count])
-        pairs, _ = _tally(words, *concatenate(levels))
-        offsets = offsets_of(np.bincount(pairs.word))
-        nodes, counts = as_lists(pairs.node, offsets), as_lists(pairs.count, offsets)
-        yield pa.record_batch({"word": words, "nodes": nodes, "counts": counts})
+    def forward(pile: list, hop: int) -> Parcels:
+        pairs = _merge([pile])
+        return _dealt_pairs(pairs, xxh64(pairs.words) // np.uint64(math.prod(hops[:hop])), hops[hop])
+
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_with_suffixes(tree, _merge(piles)) for _, piles in each_bucket(batches))
+
+    parcels = relay(texts.select("text").mapInArrow(count_blocks, PARCEL_SCHEMA), hops, forward)
+    return parcels.mapInArrow(count_buckets, "word string, nodes array<int>, counts array<bigint>")
 
-    parcels = deliver(texts.select("text").mapInArrow(count_blocks, PARCEL_SCHEMA), buckets)
-    return parcels.mapInArrow(count_bucket, "word string, nodes array<int>, counts array<bigint>")
+
+def _with_suffixes(tree: Tree, deepest: _Pairs) -> pa.RecordBatch:
+    """Rows of the stored counts. A token was counted at its deepest node, and also follows every suffix of it."""
+    words, *level = deepest
+    levels = [level]
+    while (below_root := levels[-1][1] != ROOT).any():
+        word, node, count = (column[below_root] for column in levels[-1])
+        levels.append([word, tree.parent[node], count])
+    pairs, _ = _tally(words, *concatenate(levels))
+    offsets = offsets_of(np.bincount(pairs.word))
+    nodes, counts = as_lists(pairs.node, offsets), as_lists(pairs.count, offsets)
+    return pa.record_batch({"word": words, "nodes": nodes, "counts": counts})
 
 
 def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
@@ -308,7 +319,7 @@ def _ask_for_pairs(tree: Tree, block: pa.RecordBatch, buckets: int) -> tuple[byt
 
 
 def _open_counts(tree: Tree, parcels: Iterable[bytes]) -> Callable[[bytes], bytes]:
-    known = _merge(parcels)
+    known = _merge(map(unpack, parcels))
     count_of, index = _count_finder(known), pd.Index(known.words.cast(pa.binary()).to_numpy(zero_copy_only=False))
 
     def answer(question: bytes) -> bytes:
@@ -369,6 +380,12 @@ def _dealt_words(
     return words.take(order), inverse(order), shares
 
 
+def _dealt_pairs(pairs: _Pairs, hashes: np.ndarray, buckets: int) -> Parcels:
+    """Parcels that take each word's pairs to the bucket of its hash."""
+    words, place, shares = _dealt_words(pairs.words, hashes, buckets)
+    return _parcels(_tally(words, place[pairs.word], pairs.node, pairs.count)[0], shares)
+
+
 def _parcels(pairs: _Pairs, shares: list[tuple[int, slice]]) -> Parcels:
     pairs_per_word = np.bincount(pairs.word).astype(np.uint32)
     offsets = offsets_of(pairs_per_word)
@@ -380,8 +397,8 @@ def _parcels(pairs: _Pairs, shares: list[tuple[int, slice]]) -> Parcels:
     ]
 
 
-def _merge(parcels: Iterable[bytes]) -> _Pairs:
-    """Sum parcels of counted pairs as they arrive, in memory that follows the number of distinct pairs."""
+def _merge(unpacked: Iterable[list]) -> _Pairs:
+    """Sum unpacked parcels of counted pairs as they arrive, in memory that follows the number of distinct pairs."""
 
     def summed(tables: list) -> _Pairs:
         words, pairs_per_word, node, count = concatenate(tables)
@@ -389,8 +406,8 @@ def _merge(parcels: Iterable[bytes]) -> _Pairs:
         return _tally(distinct, np.repeat(codes, pairs_per_word), node, count)[0]
 
     waiting, size = [[pa.array([], pa.string()), *np.zeros((3, 0), np.int32)]], 0
-    for parcel in parcels:
-        waiting.append(unpack(parcel))
+    for parcel in unpacked:
+        waiting.append(parcel)
         size += len(waiting[-1][2])
         if size > max(_PAIRS_BEFORE_MERGING, len(waiting[0][2])):
             pairs = summed(waiting)

@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyloom.llm import jobs, suffix_tree
+from tallyloom.llm import jobs, parcels, suffix_tree
 from tallyloom.llm.suffix_tree import BACKOFF_WEIGHTS, DISCOUNT
-from tests.llm.support import corpus, in_order, lower_words, odd_rows, table_rows
+from tallyloom.session import source_bytes
+from tests.llm.support import corpus, in_order, lower_words, odd_rows, prose, table_rows
 
 
 class PlainTree:
@@ -76,6 +77,21 @@ def test_scores_equal_those_of_a_plain_implementation(spread_spark):
     assert [(row[0], row[1:]) for row in got] == [(row[0], pytest.approx(row[1:], rel=1e-6)) for row in expected]
 
 
+def test_more_buckets_than_tasks_reached_in_hops_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    monkeypatch.setattr(parcels, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(parcels, "_TABLE_BYTES_PER_BUCKET", 400)
+    monkeypatch.setattr(suffix_tree, "_INPUT_BYTES_PER_BUCKET", 400)
+    rows = [(n, f"{chain_text(n, 60)} {prose(n, 30)}") for n in range(25)]
+    docs, settings = corpus(spark, rows), {"max_depth": 2, "min_share": 1e-3, "min_count": 4, "min_divergence": 0.01}
+    model, plain = suffix_tree.fit(docs, **settings), PlainTree([text for _, text in rows], **settings)
+    assert len(parcels.fan_outs(docs, 400)) >= 3 and source_bytes(model.counts) > 16 * 400
+    assert model.counts.count() == len(plain.after[()])
+    scored = [*rows, (99, "never seen 1 2")]
+    got = sorted(suffix_tree.score(corpus(spark, scored), model).collect())
+    assert got == [pytest.approx((n, *plain.score(text)), rel=1e-6) for n, text in scored]
+
+
 def test_the_plain_distributions_sum_to_one():
     plain = PlainTree([chain_text(n, 200) for n in range(10)], 3, 1e-3, 4, 0.01)
     for context in plain.backoff:
