@@ -38,6 +38,8 @@ PROTECTED_HEADERS = (
 TRACKING_PARAMETERS = r"(?i)^(?:utm_[^=]*|fbclid|gclid|msclkid)(?:=|$)"
 
 _REVISITS_PER_PIECE = 500
+# The escapes of letters, digits and ``-._~``, which mean the same as those characters (RFC 3986, section 2.3).
+_NEEDLESS_ESCAPE = "(?i)^%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _URL = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*+)://(?:[^/?#@]*+@)?([^/?#]*+)([^?#]*+)\??([^#]*+)"
 
 
@@ -105,24 +107,26 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of the same resource; null for anything without a scheme and a host.
 
-    Scheme and host go to lower case and percent escapes to upper case. User, default port, fragment and tracking
-    parameters are dropped, the other parameters are sorted, and an empty path becomes ``/``.
+    Scheme and host go to lower case. Needless percent escapes are decoded and the others go to upper case. User,
+    default port, fragment and tracking parameters are dropped, and the other parameters are sorted. ``.`` and ``..``
+    in the path are resolved, and an empty path becomes ``/``.
     """
 
     def rebuild(trimmed: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(trimmed, _URL, group) for group in range(1, 5))
         origin = F.lower(F.concat(scheme, F.lit("://"), F.nullif(host, F.lit(""))))
-        origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
+        origin = F.regexp_replace(origin, r"^(http://.*):(?:80)?$|^(https://.*):(?:443)?$", "$1$2")
         parameters = F.filter(F.split(query, "&"), lambda each: (each != "") & ~each.rlike(TRACKING_PARAMETERS))
         query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)\A(?=.)", "?")
-        return F.concat(origin, F.regexp_replace(path, r"\A\z", "/"), query)
+        return F.concat(origin, let(path, _resolved_path), query)
 
-    def upper_escape(piece: Column) -> Column:
-        raised = F.concat(F.upper(F.left(piece, F.lit(3))), F.substr(piece, F.lit(4)))
-        return F.when(piece.rlike("^%[0-9a-fA-F]{2}"), raised).otherwise(piece)
+    def respell_escape(piece: Column) -> Column:
+        decoded, raised = F.unhex(F.substring(piece, 2, 2)).cast("string"), F.upper(F.left(piece, F.lit(3)))
+        escape = F.when(piece.rlike(_NEEDLESS_ESCAPE), decoded).otherwise(raised)
+        return F.when(piece.rlike("^%[0-9a-fA-F]{2}"), F.concat(escape, F.substr(piece, F.lit(4)))).otherwise(piece)
 
     pieces = F.split(F.btrim(url, F.lit(" \t\r\n<>")), "(?=%)")
-    return let(F.array_join(F.transform(pieces, upper_escape), ""), rebuild)
+    return let(F.array_join(F.transform(pieces, respell_escape), ""), rebuild)
 
 
 def merge_headers(stored: Column, new: Column) -> Column:
@@ -144,6 +148,20 @@ def merge_headers(stored: Column, new: Column) -> Column:
     return let(let(F.concat(F.array(*map(F.lit, PROTECTED_HEADERS)), per_connection), permitted), updated)
 
 
+def _resolved_path(path: Column) -> Column:
+    """The path from the root, without the segments ``.`` and ``..`` (RFC 3986, section 5.2.4)."""
+
+    def follow(folder: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin(".", "./"), folder)
+            .when(segment.isin("..", "../"), F.regexp_replace(folder, r"(?<=/)[^/]*+/\z", ""))
+            .otherwise(F.concat(folder, segment))
+        )
+
+    followed = F.aggregate(F.split(F.substr(path, F.lit(2)), "(?<=/)"), F.lit("/"), follow)
+    return F.when(path == "", "/").when(path.contains("/."), followed).otherwise(path)
+
+
 def _header(headers: Column, name: str) -> Column:
     return F.trim(F.get(F.filter(headers, lambda header: F.lower(header["name"]) == name), 0)["value"])
 

@@ -101,6 +101,11 @@ def test_canonical_urls(spark):
     cases = {
         " <HTTPS://user@Example.ORG:443?b=%2f&utm_source=x&a=1#top> ": "https://example.org/?a=1&b=%2F",
         "http://example.org:443/Path/%?gclid=1": "http://example.org:443/Path/%",
+        "http://example.org:/%7euser/%41%2d%5f%5b%60%40%2520": "http://example.org/~user/A-_%5B%60%40%2520",
+        "http://example.org/a/b/c/./../../g?up=../x": "http://example.org/a/g?up=../x",
+        "http://example.org/../../a/%2e%2E/b/.": "http://example.org/b/",
+        "http://example.org/a//../b/..": "http://example.org/a/",
+        "http://example.org//.well-known/...//a./": "http://example.org//.well-known/...//a./",
         "http:///path": None,
         "not a url": None,
         "": None,
