@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.blocks import BLOCK_BYTES
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_VALIDATORS = ("ETag", "Last-Modified")
 _PARTS = ("warc_head", "http_head", "payload")
 
 
@@ -21,6 +22,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     A task holds one file, of up to 2 GB, and unpacks it record by record. The payload of a record without an HTTP
     response is its whole block. A missing or unreadable header gives null, and a damaged file fails the job.
+
+    Some crawlers store a revisit without its HTTP headers and put the validators in ``WARC-Etag`` and
+    ``WARC-Last-Modified``. Each of these stands in for its HTTP header where that is missing.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     records = files.mapInArrow(_split_files, "warc_head string, http_head string, payload binary")
@@ -32,7 +36,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         name, value = (F.btrim(F.split(line, ":", 2)[part], F.lit(" \t")) for part in (0, 1))
         return F.struct(name.alias("name"), value.alias("value"))
 
-    lines = F.split(F.regexp_replace("http_head", r"\r?\n[ \t]+", " "), r"\r?\n")
+    def stand_in(name: str) -> Column:
+        is_missing = ~F.col("http_head").rlike(f"(?im)^{name}[ \t]*:")
+        return F.when(is_missing, F.concat(F.lit(f"{name}:"), field(f"WARC-{name}")))
+
+    http_lines = F.split(F.regexp_replace("http_head", r"\r?\n[ \t]+", " "), r"\r?\n")
+    lines = F.concat(http_lines, F.array(*map(stand_in, _VALIDATORS)))
     return records.select(
         field("WARC-Record-ID").alias("record_id"),
         field("WARC-Type").alias("warc_type"),

@@ -119,8 +119,8 @@ def test_an_empty_table(spark):
     assert resolve_revisits(frame(spark, RECORDS, [])).isEmpty()
 
 
-def warc_record(kind, day, block):
-    fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: <urn:{day}>\r\nWARC-Target-URI: {URL}\r\n"
+def warc_record(kind, day, block, more_fields=""):
+    fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: <urn:{day}>\r\nWARC-Target-URI: {URL}\r\n{more_fields}"
     head = f"WARC/1.1\r\n{fields}WARC-Date: 2024-01-0{day}T00:00:00Z\r\nContent-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
@@ -135,6 +135,18 @@ def test_a_revisit_is_resolved_across_archive_files(spark, tmp_path):
     assert list(map(tuple, row.http_headers)) == [("X-Long", "one two"), ("ETag", '"a:b"')]
 
 
+def test_validators_in_a_records_own_headers_count_only_where_the_http_headers_lack_them(spark, tmp_path):
+    stated = f'WARC-Profile: {NOT_MODIFIED}\r\nWARC-Etag: "1"\r\n'
+    records = [
+        warc_record("response", 1, b'HTTP/1.1 200 OK\r\nETag: "1"\r\n\r\npage'),
+        warc_record("revisit", 2, b"", stated),
+        warc_record("revisit", 3, b'HTTP/1.1 304 Not Modified\r\netag: "2"\r\n\r\n', stated),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    result = resolve_revisits(read_warc(spark, str(tmp_path))).select("record_id", "outcome", "http_headers")
+    assert in_order(result.collect()) == [("urn:2", "resolved", TAG), ("urn:3", "validator_mismatch", None)]
+
+
 def test_a_truncated_archive_is_refused(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(warc_record("response", 1, b"HTTP/1.1 200 OK\r\n\r\npage")[:-8])
     with pytest.raises(PythonException, match="damaged record"):
