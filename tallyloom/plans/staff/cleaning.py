@@ -169,9 +169,10 @@ def filled_values(reported: DataFrame) -> DataFrame:
 
 
 def filling_report(reported: DataFrame, filled: DataFrame) -> DataFrame:
-    """The nulls of every column before and after filling."""
+    """The nulls of every column before and after filling. Only the columns that have a fill are read twice."""
     before, after = (
         null_profile(rows).select("column_name", F.col("null_count").alias(name))
-        for name, rows in (("nulls_before", reported), ("nulls_after", filled))
+        for name, rows in (("gaps", reported.select(*(fill.column for fill in FILLS))), ("nulls_after", filled))
     )
-    return before.join(after, "column_name")
+    nulls_before = F.coalesce("gaps", "nulls_after").alias("nulls_before")
+    return after.join(before, "column_name", "left").select("column_name", nulls_before, "nulls_after")
