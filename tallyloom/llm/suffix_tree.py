@@ -3,9 +3,10 @@
 A text is its words, with A to Z in lower case, and then an end token, which also stands before its first word. A node
 of the tree is a context, the tokens just before a position, and its parent is that context without the oldest token.
 
-The tree has a proven size and is sent to every task. The counts of what follows each context grow with the corpus and
-stay a table with one row per word. They are summed, and later looked up, in buckets whose number follows the data, so
-a task's memory does not. Contexts are told apart by 64-bit hashes, words by their text.
+The commonest contexts form the trunk, which has a proven size and is sent to every task. The counts of what follows
+them stay a table with one row per word. All other contexts lie in the branches (``suffix_branches``), a table with one
+row per context. Both tables grow with the corpus. They are summed, and later looked up, in buckets whose number follows
+the data. Contexts are told apart by 64-bit hashes, and the words of the trunk by their text.
 """
 
 import functools
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm import suffix_branches
 from tallyloom.llm.blocks import (
     BLOCK_BYTES,
     as_lists,
@@ -50,20 +52,21 @@ from tallyloom.llm.parcels import (
     round_trip,
     unpack,
 )
+from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, NO_WORD, Windows, best_backoff, discounted_share
 from tallyloom.session import materialize
 
 END = "\n"
 ROOT = 0
-DISCOUNT = 0.75
-BACKOFF_WEIGHTS = (0.02, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
 
 _INPUT_BYTES_PER_BUCKET = 32 * 2**20
+# A window takes more memory than a counted pair, so windows are dealt into this many times the buckets.
+_WINDOW_WEIGHT = 4
 _PAIRS_BEFORE_MERGING = 2**20
 
 
 @dataclass(frozen=True)
 class Tree:
-    """One entry per node, parents first. ``backoff`` is the weight of the parent's distribution in the node's own."""
+    """The trunk's nodes, parents first. ``backoff`` is the weight of the parent's distribution in the node's own."""
 
     key: np.ndarray
     depth: np.ndarray
@@ -89,17 +92,20 @@ class Tree:
 
         With ``left_out`` 1, this is how it would be had one occurrence of the token not been counted.
         """
-        kept = np.maximum(count - left_out - DISCOUNT, 0)
-        mass = self.total[node] - DISCOUNT * self.distinct[node] - np.maximum(count - DISCOUNT, 0) + kept
         add_one = (count - left_out + 1) / (self.total[ROOT] - left_out + self.distinct[ROOT] + 1)
-        return np.where(node == ROOT, add_one, kept / np.maximum(mass, 1 - DISCOUNT))
+        return np.where(node == ROOT, add_one, discounted_share(count, self.total[node], self.distinct[node], left_out))
 
 
 class SuffixTreeModel(NamedTuple):
-    """The tree, and a table of each ``word`` with the ``nodes`` that it follows and its ``counts`` there."""
+    """The trunk, and a table of each ``word`` with the ``nodes`` that it follows and its ``counts`` there.
+
+    ``branches`` has a row for every retained context outside the trunk.
+    """
 
     tree: Tree
     counts: DataFrame
+    branches: DataFrame
+    max_depth: int
 
 
 class _Pairs(NamedTuple):
@@ -112,28 +118,31 @@ class _Pairs(NamedTuple):
 
 
 def fit(
-    docs: DataFrame, max_depth: int = 4, min_share: float = 5e-5, min_count: int = 8, min_divergence: float = 0.01
+    docs: DataFrame, max_depth: int = 4, trunk_share: float = 5e-5, min_count: int = 8, min_divergence: float = 0.01
 ) -> SuffixTreeModel:
     """Learn from every token of ``docs``. A repeated row counts again, and no rows give probability 1 to any text.
 
-    A context of up to ``max_depth`` tokens is tested if it stands before ``min_share`` of all tokens, and at least
-    ``min_count``. It is retained if its smoothed distribution diverges from its parent's by ``min_divergence`` nats a
-    token. The divergence is estimated by leaving each occurrence out in turn, because sparse counts always differ
-    from their parent's. The same estimate chooses the weight of the parent.
+    Every context of up to ``max_depth`` tokens that occurs ``min_count`` times is tested. It is retained if its
+    smoothed distribution diverges from its parent's by ``min_divergence`` nats a token. The divergence is estimated by
+    leaving each occurrence out in turn, because sparse counts always differ from their parent's. The same estimate
+    chooses the weight of the parent.
 
-    The tree has at most ``2 * max_depth / min_share`` nodes beside the root.
+    ``trunk_share`` does not affect which contexts are retained, only where they are kept. Those that stand before this
+    share of all tokens are in the trunk, which has at most ``2 * max_depth / trunk_share`` nodes beside the root.
     """
-    if max_depth < 0 or not 0 < min_share <= 1:
-        raise ValueError("max_depth must not be negative, and min_share must be above 0 and at most 1")
+    if max_depth < 0 or not 0 < trunk_share <= 1:
+        raise ValueError("max_depth must not be negative, and trunk_share must be above 0 and at most 1")
     texts = id_and_text(docs)
-    tree = _candidate_tree(texts, max_depth, min_share, min_count)
+    tree = _candidate_tree(texts, max_depth, trunk_share, min_count)
     counts = materialize(_count_pairs(texts, tree), "next-words")
     tree = _with_totals(tree, counts)
-    is_frequent = tree.total >= max(min_count, min_share * tree.total[ROOT])
+    is_frequent = tree.total >= min_count
     for depth in range(1, max_depth + 1):
         if (tested := is_frequent & (tree.depth == depth)).any():
             tree = _retain_divergent(tree, counts, tested, min_divergence)
-    return SuffixTreeModel(tree, counts)
+    counted = materialize(_count_branches(texts, tree, max_depth, min_count), "branch-counts")
+    branches = materialize(_retain_branches(tree, counts, counted, min_divergence), "branches")
+    return SuffixTreeModel(tree, counts, branches, max_depth)
 
 
 def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -146,18 +155,20 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     tree = model.tree
 
-    def deal_retained(rows: pa.RecordBatch, buckets: int) -> Parcels:
-        pairs = _stored_pairs(rows)
-        kept = tree.retained[pairs.node]
-        return _dealt_pairs(_Pairs(pairs.words, *(column[kept] for column in pairs[1:])), xxh64(pairs.words), buckets)
+    def deal_model(rows: pa.RecordBatch, buckets: int) -> Parcels:
+        words, contexts = rows.filter(rows["word"].is_valid()), rows.filter(rows["word"].is_null())
+        return [*_deal_retained(tree, words, buckets), *suffix_branches.deal_contexts(contexts, buckets)]
 
+    # Empty lists, because Spark is far slower to hand Python a long run of null ones.
+    trunk = model.counts.withColumns({"next_words": F.array(), "next_counts": F.array()})
+    branches = model.branches.withColumns({"nodes": F.array(), "counts": F.array()})
     return round_trip(
         id_and_text(docs),
-        functools.partial(_ask_for_pairs, tree),
-        functools.partial(_open_counts, tree),
+        functools.partial(_ask_for_tokens, tree, model.max_depth),
+        functools.partial(_open_model, tree),
         functools.partial(_add_up, tree),
         "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-        table=Table(model.counts, deal_retained),
+        table=Table(trunk.unionByName(branches, allowMissingColumns=True), deal_model),
     )
 
 
@@ -182,11 +193,11 @@ def _longer_contexts(
     return positions, keys, mix(keys, hashes[codes[positions - depth]])
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> Tree:
-    """A tree that holds every frequent context, and some that exact counts will show not to be.
+def _candidate_tree(texts: DataFrame, max_depth: int, trunk_share: float, min_count: int) -> Tree:
+    """A trunk that holds every context that reaches ``trunk_share`` and ``min_count``, and some rarer ones.
 
-    A block reports only the contexts that reach half of ``min_share`` in it. What goes unreported is therefore less
-    than half of ``min_share`` of all tokens, and a frequent context keeps more than the other half.
+    A block reports only the contexts that reach half of ``trunk_share`` in it. What goes unreported is therefore less
+    than half of ``trunk_share`` of all tokens, and a frequent context keeps more than the other half.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,14 +210,14 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, min_coun
                 context, distinct = pd.factorize(keys)
                 seen, parent = np.bincount(context), np.empty_like(distinct)
                 parent[context] = parents
-                often = seen >= min_share / 2 * len(codes)
+                often = seen >= trunk_share / 2 * len(codes)
                 columns = {"key": distinct.view(np.int64), "parent": parent.view(np.int64), "seen": seen}
                 yield pa.record_batch({"depth": np.full(len(seen), depth), **columns}).filter(often)
                 positions, keys = positions[often[context]], keys[often[context]]
 
     reports = texts.select("text").mapInArrow(report, "depth bigint, key bigint, parent bigint, seen bigint")
     contexts = materialize(reports.groupBy("depth", "key", "parent").agg(F.sum("seen").alias("seen")), "contexts")
-    unreported = min_share / 2 * (contexts.agg(F.max("seen")).first()[0] or 0)
+    unreported = trunk_share / 2 * (contexts.agg(F.max("seen")).first()[0] or 0)
     found = contexts.where((F.col("depth") > 0) & (F.col("seen") >= max(unreported, min_count - unreported)))
     nodes = found.toArrow().sort_by([("depth", "ascending"), ("key", "ascending")])
     key, depth, parent = (np.append(0, nodes[name].to_numpy()) for name in ("key", "depth", "parent"))
@@ -289,7 +300,7 @@ def _retain_divergent(tree: Tree, counts: DataFrame, tested: np.ndarray, min_div
     node = sums["node"].to_numpy()
     divergence = np.array([sums[name].to_numpy() for name in names]) / tree.total[node]
     backoff = tree.backoff.copy()
-    backoff[node] = np.where(divergence.max(0) >= min_divergence, np.take(BACKOFF_WEIGHTS, divergence.argmax(0)), 1)
+    backoff[node] = best_backoff(divergence, min_divergence)
     return replace(tree, backoff=backoff)
 
 
@@ -307,35 +318,150 @@ def _probability(
     return probability
 
 
-def _ask_for_pairs(tree: Tree, block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels]:
+def _windows(
+    tree: Tree, max_depth: int, words: pa.Array, codes: np.ndarray, nodes: np.ndarray
+) -> tuple[Windows, np.ndarray]:
+    """The windows of the tokens whose context goes on beyond their deepest node in the trunk, and their positions."""
+
+    def goes_on(positions: np.ndarray, depth: np.ndarray) -> np.ndarray:
+        return (depth < max_depth) & ((depth == 0) | (codes.take(positions - depth, mode="wrap") != len(words) - 1))
+
+    positions = np.flatnonzero(goes_on(np.arange(len(codes)), tree.depth[nodes]))
+    tokens, depth, is_open = [codes[positions]], tree.depth[nodes[positions]], np.ones(len(positions), bool)
+    for _ in range(max(max_depth, 1)):
+        depth += 1
+        tokens.append(np.where(is_open, codes.take(positions - depth, mode="wrap"), len(words)))
+        is_open &= goes_on(positions, depth)
+    words = pa.concat_arrays([words, pa.array([NO_WORD])])
+    return Windows(words, nodes[positions], np.column_stack(tokens).T), positions
+
+
+def _count_branches(texts: DataFrame, tree: Tree, max_depth: int, min_count: int) -> DataFrame:
+    """The packed ``counts`` of each bucket of branches."""
+    hops = fan_outs(texts, _INPUT_BYTES_PER_BUCKET // _WINDOW_WEIGHT)
+
+    def dealt(windows: Windows, hop: int) -> Parcels:
+        shares = suffix_branches.deal_windows(windows, tree.key, hops[hop], math.prod(hops[:hop]))
+        return [(bucket, pack(*windows.columns(own))) for bucket, own in shares.items()]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, 2 * BLOCK_BYTES):
+            words, codes, _ = _tokens(block)
+            windows, _ = _windows(tree, max_depth, words, codes, _deepest_nodes(tree, xxh64(words), codes))
+            yield parcel_batch(dealt(windows, 0))
+
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, piles in each_bucket(batches):
+            windows = Windows.of(concatenate(list(piles)))
+            yield pa.record_batch({"counts": [suffix_branches.count(windows, tree.key, min_count)]})
+
+    sent = texts.select("text").mapInArrow(send, PARCEL_SCHEMA)
+    return relay(sent, hops, lambda pile, hop: dealt(Windows.of(pile), hop)).mapInArrow(count_buckets, "counts binary")
+
+
+def _retain_branches(tree: Tree, counts: DataFrame, counted: DataFrame, min_divergence: float) -> DataFrame:
+    """Fetch what the ``counted`` branches inherit from the trunk, and keep their divergent contexts."""
+
+    def ask(block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels]:
+        packed = block["text"].to_pylist()
+        wanted = [suffix_branches.trunk_pairs(unpack(each)) for each in packed]
+        words, node = concatenate(wanted)
+        words, codes = distinct_with_codes(words)
+        questions, pair = _pair_questions(words, xxh64(words), codes, tree.states()[node], buckets)
+        offsets = offsets_of([len(node) for _, node in wanted])
+        layout = pack(pair.astype(np.uint32), offsets, *(np.frombuffer(each, np.int8) for each in packed))
+        return layout, [(bucket, pack(*columns)) for bucket, columns in questions.items()]
+
+    def open_bucket(parcels: Iterable[bytes]) -> Callable[[bytes], bytes]:
+        look_up = _open_counts(tree, map(unpack, parcels), left_out=1)
+        return lambda question: pack(look_up(*unpack(question))[1])
+
+    def finish(layout: bytes, answers: list[bytes]) -> pa.Table:
+        pair, offsets, *packed = unpack(layout)
+        inherited = np.concatenate([np.zeros(0), *(unpack(answer)[0] for answer in answers)])[pair]
+        return pa.Table.from_batches(
+            rows
+            for each, own in zip(packed, np.split(inherited, offsets[1:-1]))
+            for rows in suffix_branches.retain_divergent(unpack(each.tobytes()), own, min_divergence)
+        )
+
+    # The packed counts take the place of the texts: they are cut into blocks by their size and ride along.
+    table = Table(counts, functools.partial(_deal_retained, tree))
+    return round_trip(counted.toDF("text"), ask, open_bucket, finish, suffix_branches.SCHEMA, table)
+
+
+def _deal_retained(tree: Tree, rows: pa.RecordBatch, buckets: int) -> Parcels:
+    pairs = _stored_pairs(rows)
+    kept = tree.retained[pairs.node]
+    return _dealt_pairs(_Pairs(pairs.words, *(column[kept] for column in pairs[1:])), xxh64(pairs.words), buckets)
+
+
+def _pair_questions(
+    words: pa.Array, hashes: np.ndarray, codes: np.ndarray, nodes: np.ndarray, buckets: int
+) -> tuple[dict[int, list], np.ndarray]:
+    """Each bucket's distinct pairs of a word and a node, and the place of every given pair among all of them."""
+    words, place, shares = _dealt_words(words, hashes, buckets)
+    pairs, pair = _tally(words, place[codes], nodes)
+    pairs_per_word, node = np.bincount(pairs.word).astype(np.uint32), pairs.node.astype(np.uint32)
+    offsets = offsets_of(pairs_per_word)
+    questions = {
+        bucket: [words[share], pairs_per_word[share], node[offsets[share.start] : offsets[share.stop]]]
+        for bucket, share in shares
+    }
+    return questions, pair
+
+
+def _ask_for_tokens(tree: Tree, max_depth: int, block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels]:
+    """Ask the bucket of each token's word about the trunk, and the bucket of its branch about the longer contexts."""
     words, codes, offsets = _tokens(block)
     hashes = xxh64(words)
-    words, place, shares = _dealt_words(words, hashes, buckets)
-    pairs, pair = _tally(words, place[codes], tree.states()[_deepest_nodes(tree, hashes, codes)])
-    # A sum does not depend on the order of its terms, and the gaps between sorted numbers compress well.
-    gaps = np.diff(np.sort(owners(offsets) * len(pairs.word) + pair), prepend=0).astype(np.uint32)
-    uncounted = pairs._replace(count=np.zeros(len(pairs.word), np.uint8))
-    return pack(*id_columns(block["doc_id"]), gaps), _parcels(uncounted, shares)
+    nodes = _deepest_nodes(tree, hashes, codes)
+    pairs, pair = _pair_questions(words, hashes, codes, tree.states()[nodes], buckets)
+    windows, positions = _windows(tree, max_depth, words, codes, nodes)
+    shares, nothing = suffix_branches.deal_windows(windows, tree.key, buckets), np.zeros(0, np.uint32)
+    questions = [
+        (bucket, pack(*pairs.get(bucket, [words[:0], nothing, nothing]), *windows.columns(shares.get(bucket, nothing))))
+        for bucket in sorted({*pairs, *shares})
+    ]
+    # A sum does not depend on the order of its terms, so the tokens are listed as their branches will answer.
+    asked = positions[np.concatenate([nothing, *shares.values()])]
+    order = np.append(asked, np.delete(np.arange(len(codes)), positions))
+    text, pair = (column[order].astype(np.uint32) for column in (owners(offsets), pair))
+    return pack(*id_columns(block["doc_id"]), text, pair), questions
 
 
-def _open_counts(tree: Tree, parcels: Iterable[bytes]) -> Callable[[bytes], bytes]:
-    known = _merge(map(unpack, parcels))
+def _open_counts(tree: Tree, unpacked: Iterable[list], left_out: int) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+    """The function that gives the count of each word asked for, and the trunk's probability of each pair."""
+    known = _merge(unpacked)
     count_of, index = _count_finder(known), pd.Index(known.words.cast(pa.binary()).to_numpy(zero_copy_only=False))
 
-    def answer(question: bytes) -> bytes:
-        words, pairs_per_word, node, _ = unpack(question)
+    def look_up(words: pa.Array, pairs_per_word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         word = index.get_indexer(words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-        log_probability = np.log10(_probability(tree, count_of, np.repeat(word, pairs_per_word), node))
-        return pack(pairs_per_word, count_of(word, ROOT), log_probability.astype(np.float32))
+        return count_of(word, ROOT), _probability(tree, count_of, np.repeat(word, pairs_per_word), node, left_out)
+
+    return look_up
+
+
+def _open_model(tree: Tree, parcels: Iterable[bytes]) -> Callable[[bytes], bytes]:
+    words, contexts = [], []
+    for columns in map(unpack, parcels):
+        (words if isinstance(columns[0], pa.Array) else contexts).append(columns)
+    in_trunk, in_branches = _open_counts(tree, words, left_out=0), suffix_branches.open_contexts(contexts, tree.key)
+
+    def answer(question: bytes) -> bytes:
+        words, pairs_per_word, node, *windows = unpack(question)
+        count, probability = in_trunk(words, pairs_per_word, node)
+        terms = np.log10(probability), *in_branches(Windows.of(windows))
+        return pack(pairs_per_word, count, *(term.astype(np.float32) for term in terms))
 
     return answer
 
 
 def _add_up(tree: Tree, layout: bytes, answers: list[bytes]) -> pa.Table:
-    doc_ids, missing, gaps = unpack(layout)
-    pairs_per_word, word_count, log_probability = concatenate(list(map(unpack, answers)))
-    count = np.repeat(word_count, pairs_per_word)
-    text, pair = np.divmod(np.cumsum(gaps, dtype=np.int64), len(count))
+    doc_ids, missing, text, pair = unpack(layout)
+    pairs_per_word, word_count, by_trunk, added, weight = concatenate(list(map(unpack, answers)))
+    count, log_probability = np.repeat(word_count, pairs_per_word), by_trunk[pair].astype(np.float64)
+    log_probability[: len(added)] = np.log10(added + weight * 10 ** log_probability[: len(added)])
     return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=missing),
@@ -343,7 +469,7 @@ def _add_up(tree: Tree, layout: bytes, answers: list[bytes]) -> pa.Table:
             "n_known": np.bincount(text, (count > 0)[pair]).astype(np.int64),
             "train_tokens": np.full(len(doc_ids), tree.total[ROOT]),
             "base_score": np.bincount(text, np.log10(tree.own_probability(ROOT, count, left_out=0))[pair]),
-            "score": np.bincount(text, log_probability[pair]),
+            "score": np.bincount(text, log_probability),
         }
     )
 

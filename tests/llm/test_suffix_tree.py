@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallyloom.llm import jobs, parcels, suffix_tree
-from tallyloom.llm.suffix_tree import BACKOFF_WEIGHTS, DISCOUNT
+from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, DISCOUNT
 from tallyloom.session import source_bytes
 from tests.llm.support import corpus, in_order, lower_words, odd_rows, prose, table_rows
 
@@ -14,14 +14,14 @@ from tests.llm.support import corpus, in_order, lower_words, odd_rows, prose, ta
 class PlainTree:
     """The same model, written with dictionaries."""
 
-    def __init__(self, texts, max_depth, min_share, min_count, min_divergence):
+    def __init__(self, texts, max_depth, min_count, min_divergence):
         self.max_depth, self.after, self.backoff = max_depth, defaultdict(Counter), {}
         for context, token in (event for text in texts for event in self.events(text)):
             for start in range(len(context) + 1):
                 self.after[context[start:]][token] += 1
         self.totals = {context: counts.total() for context, counts in self.after.items()}
         for context in sorted(self.after, key=len)[1:]:
-            if self.totals[context] >= max(min_count, min_share * self.totals[()]):
+            if self.totals[context] >= min_count:
                 divergence, weight = max((self.divergence(context, weight), -weight) for weight in BACKOFF_WEIGHTS)
                 if divergence >= min_divergence:
                     self.backoff[context] = -weight
@@ -67,24 +67,45 @@ def chain_text(seed, length):
 def test_scores_equal_those_of_a_plain_implementation(spread_spark):
     training = [*odd_rows(), *((100 + n, chain_text(n, 120)) for n in range(30))]
     scored = [*training, (500, chain_text(99, 50)), (501, "never seen 1 2 3")]
-    settings = {"max_depth": 3, "min_share": 4e-4, "min_count": 4, "min_divergence": 0.01}
-    model = suffix_tree.fit(corpus(spread_spark, training), **settings)
+    settings = {"max_depth": 3, "min_count": 4, "min_divergence": 0.01}
+    model = suffix_tree.fit(corpus(spread_spark, training), trunk_share=4e-4, **settings)
     plain = PlainTree([text for _, text in training], **settings)
-    assert model.tree.retained.sum() - 1 == len(plain.backoff)
+    assert model.tree.retained.sum() - 1 + model.branches.count() == len(plain.backoff)
     assert max(map(len, plain.backoff)) >= 2 and not model.tree.retained.all()
     got = in_order(suffix_tree.score(corpus(spread_spark, scored), model).collect())
     expected = in_order((n, *plain.score(text)) for n, text in scored)
     assert [(row[0], row[1:]) for row in got] == [(row[0], pytest.approx(row[1:], rel=1e-6)) for row in expected]
 
 
+def test_a_context_is_retained_by_its_count_however_small_its_share(spark):
+    rows = [*((n, "again " * 50_000) for n in range(8)), *((10 + n, "rare pair") for n in range(8))]
+    model, plain = suffix_tree.fit(corpus(spark, rows)), PlainTree([text for _, text in rows], 4, 8, 0.01)
+    assert ("rare",) in plain.backoff
+    [got] = suffix_tree.score(corpus(spark, [(1, "a rare pair")]), model).collect()
+    assert got == pytest.approx((1, *plain.score("a rare pair")), rel=1e-6)
+
+
+@pytest.mark.parametrize("trunk_share", [1, 0.02])
+def test_the_size_of_the_trunk_does_not_affect_the_scores(spark, monkeypatch, trunk_share):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    rows = [*odd_rows()[:16], *((100 + n, f"{chain_text(n, 120)} {prose(n % 5, 30)}") for n in range(30))]
+    model = suffix_tree.fit(corpus(spark, rows), trunk_share=trunk_share, min_count=4)
+    plain = PlainTree([text for _, text in rows], 4, 4, 0.01)
+    assert model.branches.count() == len(plain.backoff) - (model.tree.retained.sum() - 1) > 100
+    scored = [*rows, (500, chain_text(99, 50)), (501, "never seen 1 2 3")]
+    got = sorted(suffix_tree.score(corpus(spark, scored), model).collect())
+    assert got == [pytest.approx((n, *plain.score(text)), rel=1e-6) for n, text in scored]
+
+
 def test_more_buckets_than_tasks_reached_in_hops_give_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(parcels, "FAN_OUT", 3)
     monkeypatch.setattr(parcels, "BLOCK_BYTES", 300)
     monkeypatch.setattr(parcels, "_TABLE_BYTES_PER_BUCKET", 400)
     monkeypatch.setattr(suffix_tree, "_INPUT_BYTES_PER_BUCKET", 400)
     rows = [(n, f"{chain_text(n, 60)} {prose(n, 30)}") for n in range(25)]
-    docs, settings = corpus(spark, rows), {"max_depth": 2, "min_share": 1e-3, "min_count": 4, "min_divergence": 0.01}
-    model, plain = suffix_tree.fit(docs, **settings), PlainTree([text for _, text in rows], **settings)
+    docs, settings = corpus(spark, rows), {"max_depth": 2, "min_count": 4, "min_divergence": 0.01}
+    model = suffix_tree.fit(docs, trunk_share=1e-3, **settings)
+    plain = PlainTree([text for _, text in rows], **settings)
     assert len(parcels.fan_outs(docs, 400)) >= 3 and source_bytes(model.counts) > 16 * 400
     assert model.counts.count() == len(plain.after[()])
     scored = [*rows, (99, "never seen 1 2")]
@@ -93,7 +114,7 @@ def test_more_buckets_than_tasks_reached_in_hops_give_the_same_scores(spark, mon
 
 
 def test_the_plain_distributions_sum_to_one():
-    plain = PlainTree([chain_text(n, 200) for n in range(10)], 3, 1e-3, 4, 0.01)
+    plain = PlainTree([chain_text(n, 200) for n in range(10)], 3, 4, 0.01)
     for context in plain.backoff:
         assert sum(plain.probability(context, token) for token in [*plain.after[()], "unknown"]) == pytest.approx(1)
 
@@ -101,7 +122,7 @@ def test_the_plain_distributions_sum_to_one():
 def test_contexts_help_on_held_out_documents_and_the_base_is_add_one(spark, sample_dir):
     texts = dict(table_rows(sample_dir, "documents", "doc_id", "text"))
     held_out = {n for n in texts if zlib.crc32(str(n).encode()) % 7 == 2}
-    root = PlainTree([text for n, text in texts.items() if n not in held_out], 0, 1, 1, 0)
+    root = PlainTree([text for n, text in texts.items() if n not in held_out], 0, 1, 0)
     rows = jobs.language_model_scores(spark, sample_dir).collect()
     assert sorted(row[:6] for row in rows) == [
         pytest.approx((n, n in held_out, *root.score(text)[:4]), rel=1e-11) for n, text in sorted(texts.items())
