@@ -4,13 +4,14 @@ A mask says which of a few consecutive tokens a seed hashes. The default masks a
 wherever 2 substitutions fall among 13 tokens, one mask fits around them. Equal seeds of the benchmark and the corpus
 are joined, and each hit is verified on the tokens around it, which are compared by their 64-bit hashes. A seed that
 very many items share, as in a prompt template, is verified by looking its surroundings up instead of item by item.
+A shorter item has a solid mask of its own, as long as the run of tokens that its substitutions must leave unchanged.
 
 A token is a word in NFKC form and lower case, without anything but its letters, marks and digits.
 """
 
 import functools
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -48,21 +49,27 @@ def find_overlaps(
 ) -> DataFrame:
     """Where ``length`` consecutive tokens of a text equal those of a benchmark item in all but ``substitutions``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A shorter item must occur whole and unchanged, and one that is shorter
-    than every mask is no evidence and is ignored. Returns one row per ``doc_id`` and ``item_id``, with the number of
-    verified ``seeds`` and the token positions ``first_hit`` and ``last_hit``. Where several items match a text in
-    the very same tokens, the lowest id stands for them. Masks that could miss an overlap raise ``ValueError``.
+    ``benchmark`` has ``item_id`` and ``text``. A shorter item must occur whole, with its share of ``substitutions``
+    rounded down: by default one from 7 tokens on and none below. So an item of one token matches every text that holds
+    this token, and only an item without tokens matches nothing. Masks that could miss an overlap raise ``ValueError``.
+
+    Returns one row per ``doc_id`` and ``item_id``, with the number of verified ``seeds`` and the token positions
+    ``first_hit`` and ``last_hit``. Where several items match a text in the very same tokens, the lowest id stands for
+    them.
 
     A hit is compared with at most ``crowd`` passages, and else looked up. That does not affect the result.
     """
     _require_complete(masks, length, substitutions)
-    reach = length - min(map(len, masks))
-    seeds_of = functools.partial(_seeds, masks=masks, before=reach, after=length)
-    item_seeds = seeds_of(id_and_text(benchmark, "item_id"), sieve=None)
+    sizes_of = _sizes_by_mask(masks, length, substitutions)
+    reach = max(max(sizes) - len(mask) for mask, sizes in sizes_of.items())
+    seeds_of = functools.partial(_seeds, before=reach, after=length)
+    item_seeds = seeds_of(id_and_text(benchmark, "item_id"), sieve=None, masks=sizes_of)
     needed = F.least("n_tokens", F.lit(length))
     passage = aliased({"expected": F.col("around"), "inside_item": F.col("inside"), "needed": needed})
     passages = materialize(item_seeds.groupBy("seed", *passage).agg(F.min("id").alias("item_id")), "item-seeds")
-    sifted = materialize(seeds_of(id_and_text(docs), sieve=_sieve(passages)), "corpus-seeds")
+    present = _sizes(passages)
+    in_use = {mask: sizes for mask, sizes in sizes_of.items() if present.intersection(sizes)}
+    sifted = materialize(seeds_of(id_and_text(docs), sieve=_sieve(passages), masks=in_use), "corpus-seeds")
     # A passage that many texts share, or one text repeats, is verified once.
     contexts = materialize(sifted.select(_CONTEXT).distinct(), "contexts")
     found = materialize(_match(contexts, passages, length, substitutions, reach, crowd).distinct(), "verified")
@@ -101,6 +108,18 @@ def _require_complete(masks: Sequence[str], length: int, substitutions: int) ->
             raise ValueError(f"No mask fits around substitutions at the positions {changed} of {length} tokens")
 
 
+def _sizes_by_mask(masks: Sequence[str], length: int, substitutions: int) -> dict[str, list[int]]:
+    """Each mask with the sizes of the overlaps it finds. ``k`` substitutions leave one of ``k + 1`` parts whole."""
+    sizes_of = {mask: [length] for mask in masks}
+    for size in range(1, length):
+        sizes_of.setdefault("1" * (size // (size * substitutions // length + 1)), []).append(size)
+    return sizes_of
+
+
+def _sizes(passages: DataFrame) -> set[int]:
+    return {row.needed for row in passages.select("needed").distinct().collect()}
+
+
 def _hashed(mask: str) -> list[int]:
     return [at for at, flag in enumerate(mask) if flag == "1"]
 
@@ -116,21 +135,29 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return xxh64(tokens)[codes[is_token]], offsets_of(is_token)[offsets]
 
 
-def _seeds(texts: DataFrame, sieve: np.ndarray | None, masks: Sequence[str], before: int, after: int) -> DataFrame:
+def _seeds(
+    texts: DataFrame, sieve: np.ndarray | None, masks: Mapping[str, list[int]], before: int, after: int
+) -> DataFrame:
     """Each seed that passes the ``sieve``, with its ``place`` and the hashes of the tokens ``around`` it.
 
-    The bits of ``inside`` say which of those positions lie within the text.
+    The bits of ``inside`` say which of those positions lie within the text. Without a sieve the texts are items, and
+    each is seeded with the masks for its size.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens, offsets = _token_hashes(block["text"])
-            for number, mask in enumerate(masks):
-                seeds = np.full(max(len(tokens) - len(mask) + 1, 0), number, np.uint64)
+            lengths = np.diff(offsets)
+            for mask, sizes in masks.items():
+                seeds = np.full(max(len(tokens) - len(mask) + 1, 0), int(mask, 2), np.uint64)
                 for at in _hashed(mask):
                     seeds ^= tokens[at : at + len(seeds)]
                     seeds *= np.uint64(0x9E3779B97F4A7C15)
-                passed = np.arange(len(seeds)) if sieve is None else _sift(seeds, sieve)
+                if sieve is None:
+                    is_seeded = np.isin(np.minimum(lengths, after), sizes)
+                    passed = np.flatnonzero(np.repeat(is_seeded, lengths)[: len(seeds)])
+                else:
+                    passed = _sift(seeds, sieve)
                 for starts in np.array_split(passed, len(passed) // _SEEDS_PER_BATCH + 1):
                     text = np.searchsorted(offsets, starts, side="right") - 1
                     first, end = offsets[text], offsets[text + 1]
@@ -207,7 +234,7 @@ def _match(
 
     rest = materialize(rest, "contexts")
     wanted = passages.join(rest.select("seed").distinct(), "seed", "left_semi")
-    views = functools.partial(_views, length=length, substitutions=substitutions, reach=reach)
+    views = functools.partial(_views, sizes=_sizes(wanted), length=length, substitutions=substitutions, reach=reach)
     offered = views(wanted.withColumnsRenamed({"expected": "around", "inside_item": "inside"}))
     lowest = offered.where("size = needed").groupBy("seed", "view").agg(F.min("item_id").alias("item_id"))
     asked = views(rest.withColumn("context", _context())).select("context", "seed", "view")
@@ -215,18 +242,23 @@ def _match(
     return settled.union(found.select(settled.columns))
 
 
-def _views(seeds: DataFrame, length: int, substitutions: int, reach: int) -> DataFrame:
+def _views(seeds: DataFrame, sizes: set[int], length: int, substitutions: int, reach: int) -> DataFrame:
     """One row per run of ``size`` tokens around a seed and per choice of substituted positions in it.
 
     ``view`` hashes the other tokens, so two runs match exactly if they have a view in common.
     """
-    choices = ", ".join(f"{sum(2**at for at in changed)}L" for changed in combinations(range(length), substitutions))
+
+    def choices(size: int) -> str:
+        changes = combinations(range(size), size * substitutions // length)
+        bits = ", ".join(f"{sum(2**at for at in changed)}L" for changed in changes)
+        return f"named_struct('size', {size}, 'choices', array({bits}))"
+
     runs = (
         seeds.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(reach))))
-        .withColumn("size", F.explode(F.sequence(F.lit(length - reach), F.lit(length))))
+        .selectExpr("*", f"inline(array({', '.join(map(choices, sorted(sizes)))}))")
         .withColumn("run", F.expr("shiftleft(shiftleft(1L, size) - 1, start)"))
         .where("(run & inside) = run")
-        .withColumn("changed", F.expr(f"explode(if(size = {length}, array({choices}), array(0L)))"))
+        .withColumn("changed", F.explode("choices"))
     )
     kept = F.expr("filter(around, (token, at) -> bit_get(run ^ shiftleft(changed, start), at) = 1)")
     return runs.withColumn("view", F.xxhash64("run", "changed", kept))
@@ -237,7 +269,7 @@ def _verify(candidates: DataFrame, length: int, substitutions: int, reach: int)
     differs = [F.col("around")[at] != F.col("expected")[at] for at in range(reach + length)]
     differences = sum(F.shiftleft(flag.cast("bigint"), at) for at, flag in enumerate(differs))
     aligned, needed = F.col("inside").bitwiseAND(F.col("inside_item")), F.col("needed")
-    allowed = F.when(needed == length, substitutions).otherwise(0)
+    allowed = F.floor(needed * substitutions / length)
 
     def is_close(start: int) -> Column:
         compared = aligned.bitwiseAND(2**length - 1 << start)

@@ -51,7 +51,20 @@ def test_a_template_that_all_items_share_is_no_evidence_or_is_named_once(spark,
     items = [(n, around(brief if n < 40 else long, f"q{n}")) for n in range(80)] + [(80, f"now {brief}")]
     rows = [(n, around(brief, f"d{n}")) for n in range(40)]
     rows += [(40, around(long, "d")), (41, items[7][1]), (42, f"so now {brief}"), (43, long)]
-    assert flagged(spark, rows, items, crowd=crowd) == {40: [40], 41: [7], 42: [80]}
+    one_word_off = {n: [80] for n in range(40)}
+    assert flagged(spark, rows, items, crowd=crowd) == one_word_off | {40: [40], 41: [7, 80], 42: [80]}
+
+
+@pytest.mark.parametrize("crowd", [decontamination.CROWD, 0], ids=["compared", "looked up"])
+def test_a_short_item_is_found_with_its_share_of_the_substitutions_and_no_more(spark, crowd):
+    items, rows, expected = {size: [f"s{size}w{at}" for at in range(size)] for size in range(1, 13)}, [], {}
+    for size, item in items.items():
+        for changed in (changed for count in range(3) for changed in combinations(range(size), count)):
+            n, passage = len(rows), " ".join("other" if at in changed else word for at, word in enumerate(item))
+            rows.append((n, f"{prose(n, n % 3)} {passage} {prose(n, n % 2)}"))
+            if len(changed) <= (size >= 7):
+                expected[n] = [size]
+    assert flagged(spark, rows, [(size, " ".join(item)) for size, item in items.items()], crowd=crowd) == expected
 
 
 def test_odd_rows_and_items(spark):
@@ -67,9 +80,9 @@ def test_odd_rows_and_items(spark):
         (25, " ".join(ITEM[1:])),
         (None, short),
     ]
-    assert flagged(spark, rows, items) == {20: [1], 21: [4], None: [4]}
+    assert flagged(spark, rows, items) == {1: [3], 2: [3], 5: [3], 20: [1], 21: [4], 22: [4], None: [4]}
     kept = decontamination.drop_contaminated(corpus(spark, rows), frame(spark, BENCHMARK, items))
-    assert kept.columns == corpus(spark, []).columns and kept.count() == len(rows) - 3
+    assert kept.columns == corpus(spark, []).columns and kept.count() == len(rows) - 7
 
 
 def test_a_passage_that_repeats_without_end_is_found_from_its_first_token_to_its_last(spark):
