@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import aliased, any_of, evaluated_once, holds
+from tallyloom.functions.columns import aliased, any_of, evaluated_once
 from tallyloom.llm.blocks import as_lists, distinct_with_codes, offsets_of, split_words, text_blocks, xxh64
 from tallyloom.llm.documents import id_and_text, without
 from tallyloom.operators.joins import attach
@@ -54,8 +54,7 @@ def find_overlaps(
     this token, and only an item without tokens matches nothing. Masks that could miss an overlap raise ``ValueError``.
 
     Returns one row per ``doc_id`` and ``item_id``, with the number of verified ``seeds`` and the token positions
-    ``first_hit`` and ``last_hit``. Where several items match a text in the very same tokens, the lowest id stands for
-    them.
+    ``first_hit`` and ``last_hit``. Where several items match a text in the very same tokens, each has its row.
 
     A hit is compared with at most ``crowd`` passages, and else looked up. That does not affect the result.
     """
@@ -66,7 +65,7 @@ def find_overlaps(
     item_seeds = seeds_of(id_and_text(benchmark, "item_id"), sieve=None, masks=sizes_of)
     needed = F.least("n_tokens", F.lit(length))
     passage = aliased({"expected": F.col("around"), "inside_item": F.col("inside"), "needed": needed})
-    passages = materialize(item_seeds.groupBy("seed", *passage).agg(F.min("id").alias("item_id")), "item-seeds")
+    passages = materialize(item_seeds.select("seed", *passage, F.col("id").alias("item_id")).distinct(), "item-seeds")
     present = _sizes(passages)
     in_use = {mask: sizes for mask, sizes in sizes_of.items() if present.intersection(sizes)}
     sifted = materialize(seeds_of(id_and_text(docs), sieve=_sieve(passages), masks=in_use), "corpus-seeds")
@@ -94,7 +93,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id has no overlap."""
-    return without(docs, find_overlaps(docs, benchmark, **options))
+    # Under one id, a passage that many items share is one overlap and not one per item.
+    return without(docs, find_overlaps(docs, benchmark.withColumn("item_id", F.lit(0)), **options))
 
 
 def _require_complete(masks: Sequence[str], length: int, substitutions: int) -> None:
@@ -219,16 +219,14 @@ def _context() -> Column:
 def _match(
     contexts: DataFrame, passages: DataFrame, length: int, substitutions: int, reach: int, crowd: int
 ) -> DataFrame:
-    """Each ``context`` that matches a passage of its seed, with the lowest ``item_id`` of each view that they share.
+    """Each ``context`` with the ``item_id`` of every passage of its seed that it matches.
 
-    Comparing settles a context that matches one item or none. The rest, and those of crowded seeds, are looked up.
+    The contexts of crowded seeds are looked up, and the others compared.
     """
     crowded = passages.groupBy("seed").count().where(F.col("count") > crowd).select("seed")
     pairs = attach(contexts, passages.join(crowded, "seed", "left_anti"), ["seed"], "inner")
-    items = [F.min("item_id").alias("item_id"), (F.min("item_id") < F.max("item_id")).alias("is_shared")]
-    compared = materialize(_verify(pairs, length, substitutions, reach).groupBy(_CONTEXT).agg(*items), "compared")
-    settled = compared.where(~holds(F.col("is_shared"))).select(_context(), "item_id")
-    rest = compared.where("is_shared").select(_CONTEXT).union(attach(contexts, crowded, ["seed"], "left_semi"))
+    settled = _verify(pairs, length, substitutions, reach).select(_context(), "item_id")
+    rest = attach(contexts, crowded, ["seed"], "left_semi")
     if rest.isEmpty():
         return settled
 
@@ -236,9 +234,14 @@ def _match(
     wanted = passages.join(rest.select("seed").distinct(), "seed", "left_semi")
     views = functools.partial(_views, sizes=_sizes(wanted), length=length, substitutions=substitutions, reach=reach)
     offered = views(wanted.withColumnsRenamed({"expected": "around", "inside_item": "inside"}))
-    lowest = offered.where("size = needed").groupBy("seed", "view").agg(F.min("item_id").alias("item_id"))
+    sharing = offered.where("size = needed").groupBy("seed", "view")
+    items = sharing.agg(F.sort_array(F.collect_set(F.struct("item_id"))).alias("items"))
+    groups = materialize(items.withColumn("group", F.xxhash64(F.size("items"), "items")), "views")
     asked = views(rest.withColumn("context", _context())).select("context", "seed", "view")
-    found = attach(asked, materialize(lowest, "views"), ["seed", "view"], "inner")
+    # A context reaches the same group of items through many views, and the group is spelled out only once for it.
+    reached = attach(asked, groups.drop("items"), ["seed", "view"], "inner").select("context", "group").distinct()
+    members = groups.dropDuplicates(["group"]).select("group", F.inline("items"))
+    found = attach(materialize(reached, "groups"), members, ["group"], "inner")
     return settled.union(found.select(settled.columns))
 
 

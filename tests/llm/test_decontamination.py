@@ -43,7 +43,7 @@ def test_overlaps_equal_a_comparison_of_all_windows(spread_spark, crowd):
 
 
 @pytest.mark.parametrize("crowd", [decontamination.CROWD, 8], ids=["compared", "looked up"])
-def test_a_template_that_all_items_share_is_no_evidence_or_is_named_once(spark, crowd):
+def test_a_template_that_all_items_share_is_no_evidence_or_names_them_all(spark, crowd):
     def around(template, own):
         return f"{own}a {own}b {own}c {own}d {template} {own}e {own}f {own}g {own}h"
 
@@ -52,7 +52,7 @@ def test_a_template_that_all_items_share_is_no_evidence_or_is_named_once(spark,
     rows = [(n, around(brief, f"d{n}")) for n in range(40)]
     rows += [(40, around(long, "d")), (41, items[7][1]), (42, f"so now {brief}"), (43, long)]
     one_word_off = {n: [80] for n in range(40)}
-    assert flagged(spark, rows, items, crowd=crowd) == one_word_off | {40: [40], 41: [7, 80], 42: [80]}
+    assert flagged(spark, rows, items, crowd=crowd) == one_word_off | {40: [*range(40, 80)], 41: [7, 80], 42: [80]}
 
 
 @pytest.mark.parametrize("crowd", [decontamination.CROWD, 0], ids=["compared", "looked up"])
@@ -67,6 +67,13 @@ def test_a_short_item_is_found_with_its_share_of_the_substitutions_and_no_more(s
     assert flagged(spark, rows, [(size, " ".join(item)) for size, item in items.items()], crowd=crowd) == expected
 
 
+@pytest.mark.parametrize("crowd", [decontamination.CROWD, 0], ids=["compared", "looked up"])
+def test_an_item_within_another_and_a_copy_of_it_are_named_too(spark, crowd):
+    passage = " ".join(ITEM)
+    items = [(1, f"before {passage} after"), (2, passage), (3, passage), (4, prose(1, 20))]
+    assert flagged(spark, [(9, passage)], items, crowd=crowd) == {9: [1, 2, 3]}
+
+
 def test_odd_rows_and_items(spark):
     short = "which of these nine short words is not here"
     items = [(1, " ".join(ITEM)), (5, " ".join(ITEM)), (2, None), (3, "one"), (4, short), (4, short), (6, "")]
@@ -80,7 +87,7 @@ def test_odd_rows_and_items(spark):
         (25, " ".join(ITEM[1:])),
         (None, short),
     ]
-    assert flagged(spark, rows, items) == {1: [3], 2: [3], 5: [3], 20: [1], 21: [4], 22: [4], None: [4]}
+    assert flagged(spark, rows, items) == {1: [3], 2: [3], 5: [3], 20: [1, 5], 21: [4], 22: [4], None: [4]}
     kept = decontamination.drop_contaminated(corpus(spark, rows), frame(spark, BENCHMARK, items))
     assert kept.columns == corpus(spark, []).columns and kept.count() == len(rows) - 7
 
