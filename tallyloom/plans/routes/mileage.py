@@ -25,7 +25,8 @@ def walk_stops(network: RoadNetwork) -> DataFrame:
 def detours(network: RoadNetwork) -> DataFrame:
     """For every connected pair, how much longer the walk is than the shortest route; null if it never arrives."""
     walked = walk_stops(network).withColumnsRenamed({"town": "destination", "km_so_far": "greedy_km"}).drop("step_no")
-    compared = network.shortest_distances().join(walked, ["file_name", "origin", "destination"], "left")
+    # Spark takes the stops to be as small as the compressed walks they come from, and would send all to every task.
+    compared = network.shortest_distances().join(walked.hint("merge"), ["file_name", "origin", "destination"], "left")
     return compared.withColumn("detour_km", F.col("greedy_km") - F.col("shortest_km"))
 
 

@@ -86,6 +86,14 @@ def test_a_full_matrix_of_several_tiles_matches_an_independent_search(spark):
     assert rows_of(from_one_town) == [(town, least[town], greedy[town]) for town in range(size) if town != 5]
 
 
+def test_detours_do_not_send_the_stops_of_all_walks_to_every_task(spark, capsys):
+    detours = mileage.detours(RoadNetwork(edge_table(spark, ["medium"])))
+    assert len(detours.collect()) == len(shortest(MATRICES["medium"]))
+    detours.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("towns_per_band", [100, 3], ids=["whole", "in_pieces"])
 def test_shortest_distances(spark, towns_per_band):
     names = ["small", "medium"]
