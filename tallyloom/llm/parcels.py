@@ -41,8 +41,8 @@ class Table(NamedTuple):
     deal: Callable[[pa.RecordBatch, int], Parcels]
 
 
-def pack(*columns: np.ndarray | pa.Array) -> bytes:
-    """Compress arrays of numbers and of strings, of any lengths, into one parcel."""
+def pack(*columns: np.ndarray | pa.Array, level: int = 3) -> bytes:
+    """Compress arrays of numbers and of strings, of any lengths, into one parcel, at a ``level`` of Zstandard."""
     header, planes = [len(columns)], []
     for column in columns:
         if isinstance(column, pa.Array):
@@ -53,7 +53,7 @@ def pack(*columns: np.ndarray | pa.Array) -> bytes:
             header += [ord(column.dtype.char), len(column)]
             planes += _byte_planes(column)
     planes.insert(0, np.array(header, np.uint32))
-    stream = zstandard.ZstdCompressor(level=3).compressobj(size=sum(plane.nbytes for plane in planes))
+    stream = zstandard.ZstdCompressor(level=level).compressobj(size=sum(plane.nbytes for plane in planes))
     # A compression block of its own gives a plane its own entropy code, which pays unless the plane is tiny.
     parts = [
         stream.compress(plane) + (stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) if plane.nbytes > 256 else b"")

@@ -1,8 +1,8 @@
 """The branches of a suffix tree: all contexts that are too rare for its trunk, and too many to send to every task.
 
 A branch is a context whose parent is in the trunk, with all longer contexts that end in it. It stands before a small
-share of the tokens, so one task can count, test and look up a whole branch. Contexts and the words that follow them are
-stored as 64-bit hashes.
+share of the tokens, so one task can count, test and look up a whole branch. Contexts are stored as 64-bit hashes, and
+words as their numbers (``word_numbers``).
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,64 +12,77 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.llm.blocks import as_lists, distinct_with_codes, mix, offsets_of, owners, run_offsets, xxh64
+from tallyloom.llm.blocks import as_lists, mix, offsets_of, owners, run_offsets
 from tallyloom.llm.parcels import Parcels, bucket_of, concatenate, deal, pack
+from tallyloom.llm.word_numbers import NO_WORD, narrow, widen
 
 SCHEMA = "branch bigint, context bigint, backoff double, next_words array<bigint>, next_counts array<bigint>"
 DISCOUNT = 0.75
 BACKOFF_WEIGHTS = (0.02, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.95)
-NO_WORD = ""
+# Word numbers hardly repeat in longer runs, so a thorough search for repeats gains nothing when they are packed.
+PACK_LEVEL = 1
+
+_SIEVE_CONTEXTS_PER_CELL = 8
+_MAX_SIEVE_CELLS = 2**22
+# The bits of a context's hash that choose its cell in the sieve, and those that choose its marks there.
+_CELL_SHIFT = 40
+_MARK_SHIFTS = (22, 28, 34)
+_WINDOWS_IN_CPU_CACHE = 2**14
 
 
 class Windows(NamedTuple):
-    """Positions, each with the deepest ``node`` of the trunk before it and a column of ``tokens``.
+    """Positions, each with the deepest ``node`` of the trunk before it and a row of ``tokens``.
 
-    That column holds places in ``words``: the position's own token, then those before the node's context from the
-    newest to the oldest, filled up with ``NO_WORD``.
+    That row holds word numbers: the position's own token, then those before the node's context from the newest to the
+    oldest, filled up with ``NO_WORD``.
     """
 
-    words: pa.Array
     node: np.ndarray
     tokens: np.ndarray
 
     def columns(self, positions: np.ndarray) -> list:
-        """Some of the positions, with only the words they need, in a form that ``pack`` takes."""
-        codes, used = pd.factorize(self.tokens[:, positions].T.ravel())
-        tokens = codes.astype(np.uint32).reshape(-1, len(self.tokens)).T
-        sizes = np.array([len(used), len(positions)])
-        return [sizes, self.words.take(used), self.node[positions].astype(np.uint32), *tokens]
+        """Some of the positions, in a form that ``pack`` takes. Neighbours in one branch name it once."""
+        node, tokens = self.node[positions], self.tokens.take(positions, axis=0)
+        runs = run_offsets(node, tokens[:, 1])
+        branches = [np.diff(runs).astype(np.uint32), node[runs[:-1]].astype(np.uint32), *narrow(tokens[runs[:-1], 1])]
+        return [*branches, *(part for numbers in (tokens[:, 0], *tokens.T[2:]) for part in narrow(numbers))]
 
     @classmethod
     def of(cls, columns: Sequence) -> "Windows":
         """The inverse of ``columns``, also for several results put end to end."""
-        sizes, words, node, *tokens = columns
-        distinct, codes = distinct_with_codes(words)
-        first_word = np.repeat(offsets_of(sizes[::2])[:-1], sizes[1::2])
-        return cls(distinct, node, np.array([codes[first_word + row] for row in tokens]))
+        sizes, node, *narrowed = columns
+        newest, own, *older = map(widen, narrowed[::2], narrowed[1::2])
+        return cls(np.repeat(node, sizes), np.array([own, np.repeat(newest, sizes), *older]).T)
 
 
 def deal_windows(windows: Windows, trunk_keys: np.ndarray, buckets: int, dealt: int = 1) -> dict[int, np.ndarray]:
-    """The positions for each bucket, branch by branch. Earlier hops have told ``dealt`` buckets apart."""
-    branch = mix(trunk_keys[windows.node], xxh64(windows.words)[windows.tokens[1]])
-    by_branch = np.argsort(branch)
-    order, shares = deal(bucket_of(branch[by_branch] // np.uint64(dealt), buckets))
-    return {bucket: by_branch[order[share]] for bucket, share in shares}
+    """The positions for each bucket, with like ones side by side. Earlier hops have told ``dealt`` buckets apart."""
+    own, newest = windows.tokens[:, 0], windows.tokens[:, 1]
+    bucket = bucket_of(mix(trunk_keys[windows.node], newest) // np.uint64(dealt), buckets)
+    alike = np.argsort(windows.node.astype(np.uint64) << 40 | (newest & 0xFFFFF) << 20 | own & 0xFFFFF)
+    order, shares = deal(bucket[alike])
+    return {bucket: alike[order[share]] for bucket, share in shares}
 
 
 def count(windows: Windows, trunk_keys: np.ndarray, min_count: int) -> bytes:
     """Count what follows each context that occurs ``min_count`` times. ``windows`` must hold whole branches.
 
-    Packs the words, each branch's node, and four columns per level: the contexts, their numbers of pairs, and each
-    pair's source and count. A source is a word at the first level, and the parent's pair with that word further down.
+    Packs the hashes of unranked words, each branch's node, and four columns per level: the contexts, their numbers of
+    pairs, and each pair's source and count. A source is a word at the first level, and the parent's pair with that word
+    further down.
     """
-    hashes, is_word = xxh64(windows.words), pc.binary_length(windows.words).to_numpy() > 0
-    rows, keys, source = np.arange(len(windows.node)), trunk_keys[windows.node], windows.tokens[0]
+    rows, keys = np.arange(len(windows.node)), trunk_keys[windows.node]
+    source, words = pd.factorize(windows.tokens[:, 0], sort=True)
     nodes, levels = [], []
-    for older in windows.tokens[1:]:
-        keys = mix(keys, hashes[older[rows]])
+    for older in windows.tokens.T[1:]:
+        word = older[rows]
+        goes_on = np.flatnonzero(word != NO_WORD)
+        rows, keys, source = (column[goes_on] for column in (rows, mix(keys, word), source))
         context, _ = pd.factorize(keys)
-        often = (np.bincount(context) >= min_count)[context] & is_word[older[rows]]
+        often = np.flatnonzero((np.bincount(context) >= min_count)[context])
         rows, keys, source, context = (column[often] for column in (rows, keys, source, context))
         pairs, source, counts = np.unique(context << 32 | source, return_inverse=True, return_counts=True)
         offsets, example = run_offsets(pairs >> 32), np.empty(len(pairs), np.int64)
@@ -77,25 +90,30 @@ def count(windows: Windows, trunk_keys: np.ndarray, min_count: int) -> bytes:
         nodes.append(windows.node[rows[example[offsets[:-1]]]])
         levels += [keys[example[offsets[:-1]]].view(np.int64)]
         levels += [column.astype(np.uint32) for column in (np.diff(offsets), pairs, counts)]
-    return pack(windows.words, nodes[0], *levels)
+    levels[2], hashes = narrow(words[levels[2]])
+    return pack(hashes, nodes[0], *levels, level=PACK_LEVEL)
+
 
+def trunk_pairs(counted: list) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the trunk's node from which each repeated pair of the first level of unpacked counts inherits.
 
-def trunk_pairs(counted: list) -> tuple[pa.Array, np.ndarray]:
-    """The word and the trunk's node from which each pair of the first level of unpacked counts inherits."""
-    words, node, _, sizes, word, *_ = counted
-    return words.take(word), np.repeat(node, sizes)
+    A pair that occurs once has no share when that occurrence is left out, so what it inherits does not affect the test.
+    """
+    hashes, node, _, sizes, ranks, counts, *_ = counted
+    return widen(ranks, hashes)[counts > 1], np.repeat(node, sizes)[counts > 1]
 
 
-def retain_divergent(counted: list, inherited: np.ndarray, min_divergence: float) -> Iterator[pa.RecordBatch]:
+def retain_divergent(counted: list, from_trunk: np.ndarray, min_divergence: float) -> Iterator[pa.RecordBatch]:
     """The contexts of unpacked counts that pass the divergence test, as rows of ``SCHEMA``.
 
-    ``inherited`` is the probability of each of the ``trunk_pairs`` with one occurrence left out.
+    ``from_trunk`` is the probability of each of the ``trunk_pairs`` with one occurrence left out.
     """
-    words, _, *levels = counted
+    hashes, _, *levels = counted
     for at in range(0, len(levels), 4):
         keys, sizes, source, counts = (column.astype(np.int64) for column in levels[at : at + 4])
         if at == 0:
-            word, branch = xxh64(words).view(np.int64)[source], np.repeat(keys, sizes)
+            word, branch, inherited = widen(source, hashes).view(np.int64), np.repeat(keys, sizes), np.ones(len(counts))
+            inherited[counts > 1] = from_trunk
         else:
             word, branch, inherited = word[source], branch[source], inherited[source]
         offsets = offsets_of(sizes)
@@ -128,9 +146,9 @@ def deal_contexts(rows: pa.RecordBatch, buckets: int) -> Parcels:
     def parcel(own: pa.RecordBatch) -> bytes:
         sizes = pc.list_value_length(own["next_words"]).to_numpy()
         word, counts = (own[name].flatten().to_numpy() for name in ("next_words", "next_counts"))
-        codes, words = pd.factorize(word)
-        small = (column.astype(np.uint32) for column in (sizes, counts, codes))
-        return pack(own["context"].to_numpy(), own["backoff"].to_numpy(), *small, words)
+        small = (column.astype(np.uint32) for column in (sizes, counts))
+        weight = np.searchsorted(BACKOFF_WEIGHTS, own["backoff"].to_numpy()).astype(np.uint8)
+        return pack(own["context"].to_numpy(), weight, *small, *narrow(word.view(np.uint64)), level=PACK_LEVEL)
 
     order, shares = deal(bucket_of(rows["branch"].to_numpy().view(np.uint64), buckets))
     return [(bucket, parcel(rows.take(order[share]))) for bucket, share in shares]
@@ -138,24 +156,59 @@ def deal_contexts(rows: pa.RecordBatch, buckets: int) -> Parcels:
 
 def open_contexts(unpacked: list, trunk_keys: np.ndarray) -> Callable[[Windows], tuple[np.ndarray, np.ndarray]]:
     """The function that gives positions the probability that their branch adds, and the weight left to the trunk."""
-    tables = [[*columns, words[codes]] for *columns, codes, words in unpacked]
-    keys, backoff, sizes, counts, word = concatenate([np.zeros((5, 0), np.int64), *tables])
-    keys, context = keys.view(np.uint64), owners(offsets_of(sizes))
+    keys, choice, sizes, counts, ranks, hashes = concatenate([np.zeros((6, 0), np.int64), *unpacked])
+    keys, backoff, context = keys.view(np.uint64), np.take(BACKOFF_WEIGHTS, choice), owners(offsets_of(sizes))
     share = discounted_share(counts, np.bincount(context, counts)[context], sizes[context], left_out=0)
-    contexts, pairs = pd.Index(keys), pd.Index(mix(word.view(np.uint64), keys[context]))
+    contexts, pairs = pd.Index(keys), pd.Index(mix(widen(ranks, hashes), keys[context]))
     share = np.append(share, 0)
 
     def look_up(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        hashes, wanted = xxh64(windows.words), trunk_keys[windows.node]
+        wanted = trunk_keys[windows.node]
         added, weight = np.zeros(len(wanted)), np.ones(len(wanted))
-        for older in windows.tokens[1:]:
-            wanted = mix(wanted, hashes[older])
+        for older in windows.tokens.T[1:]:
+            wanted = mix(wanted, older)
             found = contexts.get_indexer(wanted)
             rows = np.flatnonzero(found >= 0)
-            own = share[pairs.get_indexer(mix(hashes[windows.tokens[0, rows]], wanted[rows]))]
+            own = share[pairs.get_indexer(mix(windows.tokens[rows, 0], wanted[rows]))]
             passed_on = backoff[found[rows]]
             added[rows] = (1 - passed_on) * own + passed_on * added[rows]
             weight[rows] *= passed_on
         return added, weight
 
     return look_up
+
+
+def sieve_of(branches: DataFrame) -> np.ndarray:
+    """A Bloom filter of the contexts in rows of ``SCHEMA``, of at most 32 MB."""
+    size = min(1 << (branches.count() // _SIEVE_CONTEXTS_PER_CELL).bit_length(), _MAX_SIEVE_CELLS)
+    cell = (F.shiftrightunsigned("context", _CELL_SHIFT) % size).cast("int").alias("cell")
+    marks = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(context, {shift}) % 64))" for shift in _MARK_SHIFTS)
+    cells = branches.groupBy(cell).agg(F.bit_or(F.expr(marks)).alias("marks")).toArrow()
+    sieve = np.zeros(size, np.int64)
+    sieve[cells["cell"].to_numpy()] = cells["marks"].to_numpy()
+    return sieve.view(np.uint64)
+
+
+def sift(windows: Windows, trunk_keys: np.ndarray, sieve: np.ndarray) -> tuple[Windows, np.ndarray, np.ndarray]:
+    """Cut each window to the longest of its contexts that passes the ``sieve``, as every retained one does.
+
+    Returns the distinct windows that are left, the positions that have one, and the place of each one's window.
+    """
+    longest, length = trunk_keys[windows.node], np.zeros(len(windows.node), np.int32)
+    for start in range(0, len(length), _WINDOWS_IN_CPU_CACHE):
+        part = slice(start, start + _WINDOWS_IN_CPU_CACHE)
+        keys = longest[part]
+        for level, older in enumerate(windows.tokens[part].T[1:], start=1):
+            keys = mix(keys, older)
+            cell, passes = sieve.take((keys >> _CELL_SHIFT & len(sieve) - 1).view(np.int64)), older != NO_WORD
+            for shift in _MARK_SHIFTS:
+                passes &= (cell >> (keys >> shift & 63) & 1).astype(bool)
+            rows = np.flatnonzero(passes)
+            length[part][rows], longest[part][rows] = level, keys[rows]
+    positions = np.flatnonzero(length)
+    place, distinct = pd.factorize(mix(windows.tokens[positions, 0], longest[positions]))
+    example = np.empty(len(distinct), np.int64)
+    example[place] = positions
+    tokens = windows.tokens.take(example, axis=0)
+    tokens[np.arange(tokens.shape[1]) > length[example, None]] = NO_WORD
+    return Windows(windows.node[example], tokens), positions, place

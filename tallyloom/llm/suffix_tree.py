@@ -52,8 +52,9 @@ from tallyloom.llm.parcels import (
     round_trip,
     unpack,
 )
-from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, NO_WORD, Windows, best_backoff, discounted_share
-from tallyloom.session import materialize
+from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, PACK_LEVEL, Windows, best_backoff, discounted_share
+from tallyloom.llm.word_numbers import NO_WORD, Ranking
+from tallyloom.session import materialize, materialize_and_release
 
 END = "\n"
 ROOT = 0
@@ -62,6 +63,8 @@ _INPUT_BYTES_PER_BUCKET = 32 * 2**20
 # A window takes more memory than a counted pair, so windows are dealt into this many times the buckets.
 _WINDOW_WEIGHT = 4
 _PAIRS_BEFORE_MERGING = 2**20
+# Each further wave lowers the disk that scoring takes, but sends the model to its buckets again.
+_SCORING_WAVES = 2
 
 
 @dataclass(frozen=True)
@@ -99,13 +102,14 @@ class Tree:
 class SuffixTreeModel(NamedTuple):
     """The trunk, and a table of each ``word`` with the ``nodes`` that it follows and its ``counts`` there.
 
-    ``branches`` has a row for every retained context outside the trunk.
+    ``branches`` has a row for every retained context outside the trunk, with words numbered by ``ranking``.
     """
 
     tree: Tree
     counts: DataFrame
     branches: DataFrame
     max_depth: int
+    ranking: Ranking
 
 
 class _Pairs(NamedTuple):
@@ -134,15 +138,16 @@ def fit(
         raise ValueError("max_depth must not be negative, and trunk_share must be above 0 and at most 1")
     texts = id_and_text(docs)
     tree = _candidate_tree(texts, max_depth, trunk_share, min_count)
-    counts = materialize(_count_pairs(texts, tree), "next-words")
+    counts = materialize_and_release(_count_pairs(texts, tree), "next-words")
     tree = _with_totals(tree, counts)
     is_frequent = tree.total >= min_count
     for depth in range(1, max_depth + 1):
         if (tested := is_frequent & (tree.depth == depth)).any():
             tree = _retain_divergent(tree, counts, tested, min_divergence)
-    counted = materialize(_count_branches(texts, tree, max_depth, min_count), "branch-counts")
-    branches = materialize(_retain_branches(tree, counts, counted, min_divergence), "branches")
-    return SuffixTreeModel(tree, counts, branches, max_depth)
+    ranking = Ranking.of(counts.select("word", F.col("counts")[ROOT].alias("count")), int(tree.total[ROOT]))
+    counted = materialize_and_release(_count_branches(texts, tree, ranking, max_depth, min_count), "branch-counts")
+    branches = materialize_and_release(_retain_branches(tree, ranking, counts, counted, min_divergence), "branches")
+    return SuffixTreeModel(tree, counts, branches, max_depth, ranking)
 
 
 def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -152,8 +157,10 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     probabilities: ``base_score`` by the root alone and ``score`` by the tree. A null or empty text is one end token.
     Every row is scored whole, also a repeated one or one without an id. Other columns are ignored, and no rows give
     no rows. Each token's term of ``score`` has single precision.
+
+    This call scores the texts in waves and stores the results, so only one wave's shuffles lie on disk at a time.
     """
-    tree = model.tree
+    tree, sieve = model.tree, suffix_branches.sieve_of(model.branches)
 
     def deal_model(rows: pa.RecordBatch, buckets: int) -> Parcels:
         words, contexts = rows.filter(rows["word"].is_valid()), rows.filter(rows["word"].is_null())
@@ -162,14 +169,19 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     # Empty lists, because Spark is far slower to hand Python a long run of null ones.
     trunk = model.counts.withColumns({"next_words": F.array(), "next_counts": F.array()})
     branches = model.branches.withColumns({"nodes": F.array(), "counts": F.array()})
-    return round_trip(
-        id_and_text(docs),
-        functools.partial(_ask_for_tokens, tree, model.max_depth),
-        functools.partial(_open_model, tree),
-        functools.partial(_add_up, tree),
-        "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-        table=Table(trunk.unionByName(branches, allowMissingColumns=True), deal_model),
-    )
+
+    def score_wave(wave: int) -> DataFrame:
+        scored = round_trip(
+            id_and_text(docs).where(F.pmod(F.xxhash64("doc_id", "text"), _SCORING_WAVES) == wave),
+            functools.partial(_ask_for_tokens, tree, model.ranking, sieve, model.max_depth),
+            functools.partial(_open_model, tree),
+            functools.partial(_add_up, tree),
+            "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
+            table=Table(trunk.unionByName(branches, allowMissingColumns=True), deal_model),
+        )
+        return materialize_and_release(scored, "scores")
+
+    return functools.reduce(DataFrame.union, map(score_wave, range(_SCORING_WAVES)))
 
 
 def _tokens(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -319,36 +331,35 @@ def _probability(
 
 
 def _windows(
-    tree: Tree, max_depth: int, words: pa.Array, codes: np.ndarray, nodes: np.ndarray
+    tree: Tree, max_depth: int, numbers: np.ndarray, codes: np.ndarray, nodes: np.ndarray
 ) -> tuple[Windows, np.ndarray]:
     """The windows of the tokens whose context goes on beyond their deepest node in the trunk, and their positions."""
-
-    def goes_on(positions: np.ndarray, depth: np.ndarray) -> np.ndarray:
-        return (depth < max_depth) & ((depth == 0) | (codes.take(positions - depth, mode="wrap") != len(words) - 1))
-
-    positions = np.flatnonzero(goes_on(np.arange(len(codes)), tree.depth[nodes]))
-    tokens, depth, is_open = [codes[positions]], tree.depth[nodes[positions]], np.ones(len(positions), bool)
-    for _ in range(max(max_depth, 1)):
-        depth += 1
-        tokens.append(np.where(is_open, codes.take(positions - depth, mode="wrap"), len(words)))
-        is_open &= goes_on(positions, depth)
-    words = pa.concat_arrays([words, pa.array([NO_WORD])])
-    return Windows(words, nodes[positions], np.column_stack(tokens).T), positions
-
-
-def _count_branches(texts: DataFrame, tree: Tree, max_depth: int, min_count: int) -> DataFrame:
+    ends = np.flatnonzero(codes == len(numbers) - 1)
+    lengths = np.diff(ends, prepend=-1)
+    reach, depth = np.minimum(np.arange(len(codes)) - np.repeat(ends - lengths, lengths), max_depth), tree.depth[nodes]
+    positions, words = np.flatnonzero(depth < reach), numbers[codes]
+    start, beyond = positions - depth[positions], (reach - depth)[positions]
+    tokens = np.empty((len(positions), 1 + max(max_depth, 1)), np.uint64)
+    tokens[:, 0] = words[positions]
+    for level in range(1, tokens.shape[1]):
+        tokens[:, level] = np.where(level <= beyond, words.take(start - level, mode="wrap"), NO_WORD)
+    return Windows(nodes[positions], tokens), positions
+
+
+def _count_branches(texts: DataFrame, tree: Tree, ranking: Ranking, max_depth: int, min_count: int) -> DataFrame:
     """The packed ``counts`` of each bucket of branches."""
     hops = fan_outs(texts, _INPUT_BYTES_PER_BUCKET // _WINDOW_WEIGHT)
 
     def dealt(windows: Windows, hop: int) -> Parcels:
         shares = suffix_branches.deal_windows(windows, tree.key, hops[hop], math.prod(hops[:hop]))
-        return [(bucket, pack(*windows.columns(own))) for bucket, own in shares.items()]
+        return [(bucket, pack(*windows.columns(own), level=PACK_LEVEL)) for bucket, own in shares.items()]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
             words, codes, _ = _tokens(block)
-            windows, _ = _windows(tree, max_depth, words, codes, _deepest_nodes(tree, xxh64(words), codes))
-            yield parcel_batch(dealt(windows, 0))
+            hashes = xxh64(words)
+            nodes = _deepest_nodes(tree, hashes, codes)
+            yield parcel_batch(dealt(_windows(tree, max_depth, ranking.numbers_of(hashes), codes, nodes)[0], 0))
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, piles in each_bucket(batches):
@@ -359,22 +370,33 @@ def _count_branches(texts: DataFrame, tree: Tree, max_depth: int, min_count: int
     return relay(sent, hops, lambda pile, hop: dealt(Windows.of(pile), hop)).mapInArrow(count_buckets, "counts binary")
 
 
-def _retain_branches(tree: Tree, counts: DataFrame, counted: DataFrame, min_divergence: float) -> DataFrame:
+def _retain_branches(
+    tree: Tree, ranking: Ranking, counts: DataFrame, counted: DataFrame, min_divergence: float
+) -> DataFrame:
     """Fetch what the ``counted`` branches inherit from the trunk, and keep their divergent contexts."""
 
     def ask(block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels]:
         packed = block["text"].to_pylist()
         wanted = [suffix_branches.trunk_pairs(unpack(each)) for each in packed]
         words, node = concatenate(wanted)
-        words, codes = distinct_with_codes(words)
-        questions, pair = _pair_questions(words, xxh64(words), codes, tree.states()[node], buckets)
+        codes, numbers = pd.factorize(words)
+        hashes = ranking.hashes_of(numbers)
+        questions, pair = _pair_questions(hashes.view(np.int64), hashes, codes, tree.states()[node], buckets)
         offsets = offsets_of([len(node) for _, node in wanted])
         layout = pack(pair.astype(np.uint32), offsets, *(np.frombuffer(each, np.int8) for each in packed))
         return layout, [(bucket, pack(*columns)) for bucket, columns in questions.items()]
 
     def open_bucket(parcels: Iterable[bytes]) -> Callable[[bytes], bytes]:
-        look_up = _open_counts(tree, map(unpack, parcels), left_out=1)
-        return lambda question: pack(look_up(*unpack(question))[1])
+        known = _merge(map(unpack, parcels))
+        count_of = _count_finder(known)
+        hashes, place = np.unique(xxh64(known.words).view(np.int64), return_index=True)
+
+        def answer(question: bytes) -> bytes:
+            wanted, pairs_per_word, node = unpack(question)
+            word = np.repeat(place[np.searchsorted(hashes, wanted)], pairs_per_word)
+            return pack(_probability(tree, count_of, word, node, left_out=1))
+
+        return answer
 
     def finish(layout: bytes, answers: list[bytes]) -> pa.Table:
         pair, offsets, *packed = unpack(layout)
@@ -397,7 +419,7 @@ def _deal_retained(tree: Tree, rows: pa.RecordBatch, buckets: int) -> Parcels:
 
 
 def _pair_questions(
-    words: pa.Array, hashes: np.ndarray, codes: np.ndarray, nodes: np.ndarray, buckets: int
+    words: pa.Array | np.ndarray, hashes: np.ndarray, codes: np.ndarray, nodes: np.ndarray, buckets: int
 ) -> tuple[dict[int, list], np.ndarray]:
     """Each bucket's distinct pairs of a word and a node, and the place of every given pair among all of them."""
     words, place, shares = _dealt_words(words, hashes, buckets)
@@ -411,33 +433,39 @@ def _pair_questions(
     return questions, pair
 
 
-def _ask_for_tokens(tree: Tree, max_depth: int, block: pa.RecordBatch, buckets: int) -> tuple[bytes, Parcels]:
+def _ask_for_tokens(
+    tree: Tree, ranking: Ranking, sieve: np.ndarray, max_depth: int, block: pa.RecordBatch, buckets: int
+) -> tuple[bytes, Parcels]:
     """Ask the bucket of each token's word about the trunk, and the bucket of its branch about the longer contexts."""
     words, codes, offsets = _tokens(block)
     hashes = xxh64(words)
     nodes = _deepest_nodes(tree, hashes, codes)
     pairs, pair = _pair_questions(words, hashes, codes, tree.states()[nodes], buckets)
-    windows, positions = _windows(tree, max_depth, words, codes, nodes)
+    windows, positions = _windows(tree, max_depth, ranking.numbers_of(hashes), codes, nodes)
+    windows, sifted, window = suffix_branches.sift(windows, tree.key, sieve)
     shares, nothing = suffix_branches.deal_windows(windows, tree.key, buckets), np.zeros(0, np.uint32)
     questions = [
-        (bucket, pack(*pairs.get(bucket, [words[:0], nothing, nothing]), *windows.columns(shares.get(bucket, nothing))))
+        (bucket, pack(*own_pairs, *windows.columns(shares.get(bucket, nothing)), level=PACK_LEVEL))
         for bucket in sorted({*pairs, *shares})
+        for own_pairs in [pairs.get(bucket, [words[:0], nothing, nothing])]
     ]
-    # A sum does not depend on the order of its terms, so the tokens are listed as their branches will answer.
-    asked = positions[np.concatenate([nothing, *shares.values()])]
-    order = np.append(asked, np.delete(np.arange(len(codes)), positions))
-    text, pair = (column[order].astype(np.uint32) for column in (owners(offsets), pair))
-    return pack(*id_columns(block["doc_id"]), text, pair), questions
+    # The terms are numbered as they will be answered: first those of the pairs, then those of the windows.
+    asked, window = positions[sifted], inverse(np.concatenate([nothing, *shares.values()]))[window]
+    pair_of_window, term = np.empty(len(windows.node), np.int32), pair.copy()
+    pair_of_window[window], term[asked] = pair[asked], pair.max() + 1 + window
+    # A sum does not depend on the order of its terms, so their uses are sorted and only the small gaps are sent.
+    gaps = np.diff(np.sort(term * len(block) + owners(offsets)), prepend=0).view(np.uint64)
+    return pack(*id_columns(block["doc_id"]), pair_of_window, gaps, level=PACK_LEVEL), questions
 
 
-def _open_counts(tree: Tree, unpacked: Iterable[list], left_out: int) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+def _open_counts(tree: Tree, unpacked: Iterable[list]) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
     """The function that gives the count of each word asked for, and the trunk's probability of each pair."""
     known = _merge(unpacked)
     count_of, index = _count_finder(known), pd.Index(known.words.cast(pa.binary()).to_numpy(zero_copy_only=False))
 
     def look_up(words: pa.Array, pairs_per_word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         word = index.get_indexer(words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-        return count_of(word, ROOT), _probability(tree, count_of, np.repeat(word, pairs_per_word), node, left_out)
+        return count_of(word, ROOT), _probability(tree, count_of, np.repeat(word, pairs_per_word), node)
 
     return look_up
 
@@ -446,22 +474,24 @@ def _open_model(tree: Tree, parcels: Iterable[bytes]) -> Callable[[bytes], bytes
     words, contexts = [], []
     for columns in map(unpack, parcels):
         (words if isinstance(columns[0], pa.Array) else contexts).append(columns)
-    in_trunk, in_branches = _open_counts(tree, words, left_out=0), suffix_branches.open_contexts(contexts, tree.key)
+    in_trunk, in_branches = _open_counts(tree, words), suffix_branches.open_contexts(contexts, tree.key)
 
     def answer(question: bytes) -> bytes:
         words, pairs_per_word, node, *windows = unpack(question)
         count, probability = in_trunk(words, pairs_per_word, node)
         terms = np.log10(probability), *in_branches(Windows.of(windows))
-        return pack(pairs_per_word, count, *(term.astype(np.float32) for term in terms))
+        return pack(pairs_per_word, count, *(term.astype(np.float32) for term in terms), level=PACK_LEVEL)
 
     return answer
 
 
 def _add_up(tree: Tree, layout: bytes, answers: list[bytes]) -> pa.Table:
-    doc_ids, missing, text, pair = unpack(layout)
+    doc_ids, missing, pair_of_window, gaps = unpack(layout)
     pairs_per_word, word_count, by_trunk, added, weight = concatenate(list(map(unpack, answers)))
-    count, log_probability = np.repeat(word_count, pairs_per_word), by_trunk[pair].astype(np.float64)
-    log_probability[: len(added)] = np.log10(added + weight * 10 ** log_probability[: len(added)])
+    count, by_trunk = np.repeat(word_count, pairs_per_word), by_trunk.astype(np.float64)
+    term, text = np.divmod(np.cumsum(gaps.view(np.int64)), len(doc_ids))
+    pair = np.append(np.arange(len(by_trunk)), pair_of_window)[term]
+    log_probability = np.append(by_trunk, np.log10(added + weight * 10 ** by_trunk[pair_of_window]))[term]
     return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=missing),
@@ -489,18 +519,20 @@ def _tally(
 def _count_finder(pairs: _Pairs) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """The function that looks up counts, which are 0 for the pairs that are not listed."""
     keys, counts = np.append(_pair_keys(pairs.word, pairs.node), np.iinfo(np.int64).max), np.append(pairs.count, 0)
+    first_pair = offsets_of(np.bincount(pairs.word, minlength=len(pairs.words)))
 
     def count_of(word: np.ndarray, node: np.ndarray) -> np.ndarray:
-        wanted = _pair_keys(word, node)
-        place = np.searchsorted(keys, wanted)
+        wanted, place = _pair_keys(word, node), first_pair[word]
+        further = np.flatnonzero(keys[place] < wanted)
+        place[further] = np.searchsorted(keys, wanted[further])
         return np.where(keys[place] == wanted, counts[place], 0)
 
     return count_of
 
 
 def _dealt_words(
-    words: pa.Array, hashes: np.ndarray, buckets: int
-) -> tuple[pa.Array, np.ndarray, list[tuple[int, slice]]]:
+    words: pa.Array | np.ndarray, hashes: np.ndarray, buckets: int
+) -> tuple[pa.Array | np.ndarray, np.ndarray, list[tuple[int, slice]]]:
     """The words sorted by bucket, the new place of each, and every bucket's slice."""
     order, shares = deal(bucket_of(hashes, buckets))
     return words.take(order), inverse(order), shares

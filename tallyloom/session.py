@@ -37,6 +37,7 @@ MAX_CONCURRENT_STEPS = 8
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _BYTES_WORTH_A_TASK = 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
@@ -92,6 +93,20 @@ def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_and_release(frame: DataFrame, label: str = "step") -> DataFrame:
+    """``materialize``, after which Spark frees the step's shuffle files without waiting for a garbage collection.
+
+    Spark has only a setting of the session for this, so it also holds for queries that other threads start meanwhile.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(frame, label)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The size by which Spark plans with ``frame``. For a stored table it follows from the size of the files."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,14 +1,19 @@
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from tallyloom.llm import jobs, parcels, suffix_tree
+from tallyloom.llm import jobs, parcels, suffix_branches, suffix_tree, word_numbers
+from tallyloom.llm.blocks import mix
 from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, DISCOUNT
 from tallyloom.session import source_bytes
 from tests.llm.support import corpus, in_order, lower_words, odd_rows, prose, table_rows
+from tests.support import frame
 
 
 class PlainTree:
@@ -64,6 +69,11 @@ def chain_text(seed, length):
     return " ".join(map(str, tokens))
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def test_scores_equal_those_of_a_plain_implementation(spread_spark):
     training = [*odd_rows(), *((100 + n, chain_text(n, 120)) for n in range(30))]
     scored = [*training, (500, chain_text(99, 50)), (501, "never seen 1 2 3")]
@@ -113,6 +123,36 @@ def test_more_buckets_than_tasks_reached_in_hops_give_the_same_scores(spark, mon
     assert got == [pytest.approx((n, *plain.score(text)), rel=1e-6) for n, text in scored]
 
 
+def test_unranked_words_and_a_full_sieve_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(word_numbers, "MAX_RANKED_WORDS", 3)
+    monkeypatch.setattr(suffix_branches, "_MAX_SIEVE_CELLS", 1)
+    rows = [(n, f"{chain_text(n, 120)} {prose(n % 5, 30)}") for n in range(30)]
+    model = suffix_tree.fit(corpus(spark, rows), trunk_share=0.2, min_count=4)
+    plain = PlainTree([text for _, text in rows], 4, 4, 0.01)
+    assert len(model.ranking.hashes) == 3 and suffix_branches.sieve_of(model.branches).tolist() == [2**64 - 1]
+    scored = [*rows, (99, "never seen 1 2 3")]
+    got = sorted(suffix_tree.score(corpus(spark, scored), model).collect())
+    assert got == [pytest.approx((n, *plain.score(text)), rel=1e-6) for n, text in scored]
+
+
+def test_a_window_is_sent_once_and_only_as_far_as_its_longest_retained_context(spark):
+    root, tokens = np.zeros(1, np.uint64), np.array([[5, 6, 7, 8], [5, 9, 7, 8], [5, 6, 7, 9], [4, 6, 7, 8]], np.uint64)
+    retained = mix(mix(root, tokens[0, 1]), tokens[0, 2]).view(np.int64).item()
+    sieve = suffix_branches.sieve_of(frame(spark, "context bigint", [(retained,)]))
+    left, positions, place = suffix_branches.sift(suffix_branches.Windows(np.zeros(4, int), tokens), root, sieve)
+    assert left.tokens.tolist() == [[5, 6, 7, word_numbers.NO_WORD], [4, 6, 7, word_numbers.NO_WORD]]
+    assert (positions.tolist(), place.tolist()) == ([0, 2, 3], [0, 0, 1])
+
+
+def test_the_shuffles_of_fitting_and_scoring_do_not_pile_up_on_disk(spark):
+    rows, earlier = [(n, prose(n, 2000)) for n in range(100)], shuffle_files(spark)
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    scores = suffix_tree.score(docs, suffix_tree.fit(docs, trunk_share=1))
+    assert len(scores.collect()) == len(rows)
+    time.sleep(1)  # Spark removes the files in the background.
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - earlier) < sum(len(text) for _, text in rows) / 10
+
+
 def test_the_plain_distributions_sum_to_one():
     plain = PlainTree([chain_text(n, 200) for n in range(10)], 3, 4, 0.01)
     for context in plain.backoff:
