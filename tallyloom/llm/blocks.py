@@ -15,6 +15,8 @@ import xxhash
 BLOCK_BYTES = 4 * 2**20
 XXH64_SEED = 42  # The seed of Spark's xxhash64.
 
+_ITEMS_IN_CPU_CACHE = 2**14
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of about ``size`` bytes of text. A longer text stays whole."""
@@ -30,6 +32,11 @@ def even_cuts(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.unique([*np.searchsorted(before, marks), len(weights)]).tolist())
 
 
+def cached_parts(items: int) -> Iterator[slice]:
+    """Consecutive slices, so short that the steps of a calculation on one of them stay within the CPU's cache."""
+    return (slice(start, start + _ITEMS_IN_CPU_CACHE) for start in range(0, items, _ITEMS_IN_CPU_CACHE))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of characters between ASCII white space, and their offsets."""
     trimmed = pc.ascii_trim_whitespace(texts).cast(pa.string())
@@ -84,6 +91,16 @@ def mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64: one to one, with every bit affecting all others."""
+    mixed = numbers ^ numbers >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
+
+
 def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every ``width`` consecutive values, doubling the span with each pass. The halves may overlap."""
     span = 1
@@ -128,3 +145,74 @@ def inverse(order: np.ndarray) -> np.ndarray:
     places = np.empty_like(order)
     places[order] = np.arange(len(order))
     return places
+
+
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit ``keys`` sorted, and the stable order that sorts them.
+
+    NumPy sorts numbers many times faster than it finds their order, so each key carries its index in its lowest bits.
+    """
+    index_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0)
+    tagged = keys >> lost_bits
+    tagged <<= index_bits
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    tagged.sort()
+    order = tagged.view(np.int64) & (1 << index_bits) - 1
+    if not lost_bits:
+        tagged >>= index_bits
+        return tagged, order
+    ordered = keys.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    # Only keys that differ in nothing but the lost bits are out of order, which a stable sort is quick to mend.
+    mended = np.argsort(ordered, kind="stable")
+    return ordered[mended], order[mended]
+
+
+def group_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sort pairs of indexes. Returns both halves of the distinct pairs, the order, and each pair's offsets in it."""
+    bits = int(second.max(initial=0)).bit_length()
+    keys = np.left_shift(first, bits, dtype=np.int64)
+    keys |= second
+    keys, order = sort_with_order(keys.view(np.uint64))
+    offsets = run_offsets(keys)
+    distinct = keys.view(np.int64).take(offsets[:-1])
+    return distinct >> bits, distinct & (1 << bits) - 1, order, offsets
+
+
+def first_appearances(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct unsigned 64-bit key first appears, in ascending order, and every key's place among those."""
+    keys, order = sort_with_order(keys)
+    repeats = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    runs = run_offsets(keys.take(repeats))
+    later, earliest = order.take(repeats), np.repeat(order.take(repeats.take(runs[:-1]) - 1), np.diff(runs))
+    is_first = np.ones(len(keys), bool)
+    is_first[later] = False
+    first, place = np.flatnonzero(is_first), np.empty(len(keys), np.int64)
+    place[first] = np.arange(len(first))
+    place[later] = place.take(earliest)
+    return first, place
+
+
+def hash_finder(hashes: np.ndarray, values: np.ndarray, missing: float) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that gives the value of each wanted hash, or ``missing``.
+
+    The top bits of a hash say where to start in the sorted ``hashes``. All searches then take their few steps side by
+    side, so that they do not wait for the memory one after the other.
+    """
+    hashes, order = sort_with_order(hashes)
+    bits = max(len(hashes).bit_length(), 1)
+    first = np.zeros(1 + (1 << bits), np.min_scalar_type(len(hashes)))
+    np.cumsum(np.bincount((hashes >> 64 - bits).view(np.int64), minlength=1 << bits), out=first[1:])
+    hashes, values = np.append(hashes, ~np.uint64(0)), np.append(missing, values.take(order))
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        place = first.take((wanted >> 64 - bits).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(hashes.take(place) < wanted)
+        while len(behind):
+            place[behind] = further = place.take(behind) + 1
+            behind = behind.compress(hashes.take(further) < wanted.take(behind))
+        return values.take((place + 1) * (hashes.take(place) == wanted), mode="wrap")
+
+    return find

@@ -30,6 +30,7 @@ PARCEL_SCHEMA = "bucket int, parcel binary"
 FAN_OUT = 4096
 
 _TABLE_BYTES_PER_BUCKET = 8 * 2**20
+_TABLE_BYTES_PER_DEAL = 16 * 2**20
 _TRIP_SCHEMA = f"{PARCEL_SCHEMA}, block bigint, layout binary"
 _STRINGS = 0
 
@@ -75,9 +76,12 @@ def unpack(parcel: bytes) -> list[np.ndarray | pa.Array]:
         if kind.kind != "u":
             return take(kind.itemsize * count).reshape(kind.itemsize, count).T.ravel().view(kind)
         plane = take(count)
-        values, longer = (plane & 127).astype(kind), np.flatnonzero(plane > 127)
-        if len(longer):
-            values[longer] |= numbers(kind, len(longer)) << 7
+        longer = np.flatnonzero(plane > 127)
+        if not len(longer):
+            return plane.astype(kind)
+        values = np.zeros(count, kind)
+        values[longer] = numbers(kind, len(longer)) << 7
+        values |= plane & 127
         return values
 
     def strings(count: int) -> pa.Array:
@@ -190,7 +194,7 @@ def round_trip(
             yield rows.append_column("block", pa.array(number)).append_column("layout", pa.array(shares, pa.binary()))
 
     def send_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (parcel_batch(deal_table(rows, buckets)) for rows in batches)
+        return (parcel_batch(deal_table(rows, buckets)) for rows in _joined(batches, _TABLE_BYTES_PER_DEAL))
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, own in _rows_by_bucket(batches):
@@ -233,6 +237,19 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they hold ``size`` bytes, because a small one gives parcels that are mostly overhead."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, held = [], 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     """The first byte of every number, then the second and so on, because bytes of one rank are alike.
 
@@ -241,8 +258,8 @@ def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
     if numbers.dtype.kind != "u":
         return list(np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T))
     is_longer = numbers > 127
-    plane = numbers.astype(np.uint8) & 127 | is_longer.view(np.uint8) << 7
-    return [plane, *(_byte_planes(numbers[is_longer] >> 7) if is_longer.any() else [])]
+    plane = numbers.astype(np.uint8) | is_longer.view(np.uint8) * 128
+    return [plane, *(_byte_planes(numbers.compress(is_longer) >> 7) if is_longer.any() else [])]
 
 
 def _rows_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:

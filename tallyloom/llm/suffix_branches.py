@@ -6,18 +6,31 @@ words as their numbers (``word_numbers``).
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import chain
+from typing import Literal, NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.blocks import as_lists, mix, offsets_of, owners, run_offsets
+from tallyloom.llm.blocks import (
+    as_lists,
+    cached_parts,
+    first_appearances,
+    group_pairs,
+    hash_finder,
+    index_ranges,
+    mix,
+    offsets_of,
+    owners,
+    run_offsets,
+    sort_with_order,
+)
 from tallyloom.llm.parcels import Parcels, bucket_of, concatenate, deal, pack
-from tallyloom.llm.word_numbers import NO_WORD, narrow, widen
+from tallyloom.llm.word_numbers import NO_WORD, blank_unless, compact, narrow, widen
 
 SCHEMA = "branch bigint, context bigint, backoff double, next_words array<bigint>, next_counts array<bigint>"
 DISCOUNT = 0.75
@@ -30,7 +43,34 @@ _MAX_SIEVE_CELLS = 2**22
 # The bits of a context's hash that choose its cell in the sieve, and those that choose its marks there.
 _CELL_SHIFT = 40
 _MARK_SHIFTS = (22, 28, 34)
-_WINDOWS_IN_CPU_CACHE = 2**14
+
+
+@dataclass(frozen=True)
+class TextRows:
+    """The ``tokens`` of windows, read from the ``words`` of their texts only when some rows are asked for.
+
+    Each row starts at its ``position``, skips the ``depth`` tokens of its node, and goes on for ``length`` more.
+    """
+
+    words: np.ndarray
+    position: np.ndarray
+    depth: np.ndarray
+    length: np.ndarray
+    shape: tuple[int, int]
+
+    def take(self, rows: np.ndarray, axis: Literal[0]) -> np.ndarray:
+        """Whole rows, as an array gives them."""
+        return self[rows, :]
+
+    def __getitem__(self, at: tuple[np.ndarray | slice, slice]) -> np.ndarray:
+        """Some rows, up to some column."""
+        rows, width = at[0], at[1].stop or self.shape[1]
+        position, length = self.position[rows].astype(np.int64), self.length[rows]
+        start, tokens = position - self.depth[rows], np.empty((width, len(position)), np.uint64)
+        self.words.take(position, out=tokens[0], mode="wrap")
+        for level, older in enumerate(tokens[1:], start=1):
+            blank_unless(self.words.take(start - level, out=older, mode="wrap"), level <= length)
+        return tokens.T
 
 
 class Windows(NamedTuple):
@@ -41,14 +81,14 @@ class Windows(NamedTuple):
     """
 
     node: np.ndarray
-    tokens: np.ndarray
+    tokens: np.ndarray | TextRows
 
     def columns(self, positions: np.ndarray) -> list:
         """Some of the positions, in a form that ``pack`` takes. Neighbours in one branch name it once."""
-        node, tokens = self.node[positions], self.tokens.take(positions, axis=0)
-        runs = run_offsets(node, tokens[:, 1])
-        branches = [np.diff(runs).astype(np.uint32), node[runs[:-1]].astype(np.uint32), *narrow(tokens[runs[:-1], 1])]
-        return [*branches, *(part for numbers in (tokens[:, 0], *tokens.T[2:]) for part in narrow(numbers))]
+        node, (own, newest, *older) = self.node.take(positions), self.tokens.take(positions, axis=0).T
+        runs = run_offsets(node, newest)
+        branches = [np.diff(runs).astype(np.uint32), node[runs[:-1]].astype(np.uint32), *narrow(newest[runs[:-1]])]
+        return [*branches, *(part for numbers in (own, *older) for part in narrow(numbers))]
 
     @classmethod
     def of(cls, columns: Sequence) -> "Windows":
@@ -60,38 +100,43 @@ class Windows(NamedTuple):
 
 def deal_windows(windows: Windows, trunk_keys: np.ndarray, buckets: int, dealt: int = 1) -> dict[int, np.ndarray]:
     """The positions for each bucket, with like ones side by side. Earlier hops have told ``dealt`` buckets apart."""
-    own, newest = windows.tokens[:, 0], windows.tokens[:, 1]
-    bucket = bucket_of(mix(trunk_keys[windows.node], newest) // np.uint64(dealt), buckets)
-    alike = np.argsort(windows.node.astype(np.uint64) << 40 | (newest & 0xFFFFF) << 20 | own & 0xFFFFF)
-    order, shares = deal(bucket[alike])
+    bucket, likeness = np.empty(len(windows.node), np.min_scalar_type(buckets)), np.empty(len(windows.node), np.uint64)
+    for part in cached_parts(len(bucket)):
+        node, (own, newest) = windows.node[part], windows.tokens[part, :2].T
+        bucket[part] = bucket_of(mix(trunk_keys.take(node), newest) // np.uint64(dealt), buckets)
+        likeness[part] = node.astype(np.uint64) << 28 | (newest & 0x3FFFF) << 10 | np.minimum(own, 0x3FF)
+    _, alike = sort_with_order(likeness)
+    order, shares = deal(bucket.take(alike))
     return {bucket: alike[order[share]] for bucket, share in shares}
 
 
-def count(windows: Windows, trunk_keys: np.ndarray, min_count: int) -> bytes:
-    """Count what follows each context that occurs ``min_count`` times. ``windows`` must hold whole branches.
+def count(columns: Sequence, trunk_keys: np.ndarray, min_count: int) -> bytes:
+    """Count what follows each context that occurs ``min_count`` times, from the ``Windows.columns`` of whole branches.
 
     Packs the hashes of unranked words, each branch's node, and four columns per level: the contexts, their numbers of
     pairs, and each pair's source and count. A source is a word at the first level, and the parent's pair with that word
     further down.
     """
-    rows, keys = np.arange(len(windows.node)), trunk_keys[windows.node]
-    source, words = pd.factorize(windows.tokens[:, 0], sort=True)
-    nodes, levels = [], []
-    for older in windows.tokens.T[1:]:
-        word = older[rows]
-        goes_on = np.flatnonzero(word != NO_WORD)
-        rows, keys, source = (column[goes_on] for column in (rows, mix(keys, word), source))
-        context, _ = pd.factorize(keys)
-        often = np.flatnonzero((np.bincount(context) >= min_count)[context])
-        rows, keys, source, context = (column[often] for column in (rows, keys, source, context))
-        pairs, source, counts = np.unique(context << 32 | source, return_inverse=True, return_counts=True)
-        offsets, example = run_offsets(pairs >> 32), np.empty(len(pairs), np.int64)
-        example[source] = np.arange(len(source))
-        nodes.append(windows.node[rows[example[offsets[:-1]]]])
-        levels += [keys[example[offsets[:-1]]].view(np.int64)]
-        levels += [column.astype(np.uint32) for column in (np.diff(offsets), pairs, counts)]
-    levels[2], hashes = narrow(words[levels[2]])
-    return pack(hashes, nodes[0], *levels, level=PACK_LEVEL)
+    run_sizes, node, *narrowed = columns
+    coded, run = map(compact, narrowed[::2], narrowed[1::2]), owners(offsets_of(run_sizes))
+    newest, (source, own_numbers) = next(coded), next(coded)
+    # The first level's column has a row per run of windows, and those of the others a row per window.
+    rows, context, keys, levels = run, node.take(run), trunk_keys, []
+    for older, numbers_of in chain([newest], coded):
+        parent, oldest, order, offsets = group_pairs(context, older.take(rows))
+        seen = np.diff(offsets)
+        often = np.flatnonzero((seen >= min_count) & (oldest != NO_WORD))
+        parent, starts, seen = (column[often] for column in (parent, offsets, seen))
+        keys, context = mix(keys[parent], numbers_of(oldest[often])), owners(offsets_of(seen))
+        kept = order.take(index_ranges(starts, seen))
+        context_of_pair, sources, order, offsets = group_pairs(context, source.take(kept))
+        rows, source = (rows.take(kept) if levels else kept).take(order), owners(offsets)
+        if not levels:
+            sources, hashes = narrow(own_numbers(sources))
+            levels += [hashes, parent.astype(np.uint32)]
+        sizes, counts = np.diff(run_offsets(context_of_pair)), np.diff(offsets)
+        levels += [keys.view(np.int64), *(column.astype(np.uint32) for column in (sizes, sources, counts))]
+    return pack(*levels, level=PACK_LEVEL)
 
 
 def trunk_pairs(counted: list) -> tuple[np.ndarray, np.ndarray]:
@@ -142,16 +187,17 @@ def best_backoff(divergence: np.ndarray, min_divergence: float) -> np.ndarray:
 
 def deal_contexts(rows: pa.RecordBatch, buckets: int) -> Parcels:
     """Parcels that take rows of ``SCHEMA`` to the buckets of their branches."""
+    context, sizes = rows["context"].to_numpy(), pc.list_value_length(rows["next_words"]).to_numpy()
+    word, counts = (rows[name].flatten().to_numpy() for name in ("next_words", "next_counts"))
+    weight, offsets = np.searchsorted(BACKOFF_WEIGHTS, rows["backoff"].to_numpy()).astype(np.uint8), offsets_of(sizes)
 
-    def parcel(own: pa.RecordBatch) -> bytes:
-        sizes = pc.list_value_length(own["next_words"]).to_numpy()
-        word, counts = (own[name].flatten().to_numpy() for name in ("next_words", "next_counts"))
-        small = (column.astype(np.uint32) for column in (sizes, counts))
-        weight = np.searchsorted(BACKOFF_WEIGHTS, own["backoff"].to_numpy()).astype(np.uint8)
-        return pack(own["context"].to_numpy(), weight, *small, *narrow(word.view(np.uint64)), level=PACK_LEVEL)
+    def parcel(own: np.ndarray) -> bytes:
+        pairs = index_ranges(offsets[own], sizes[own])
+        small = (column.astype(np.uint32) for column in (sizes[own], counts.take(pairs)))
+        return pack(context[own], weight[own], *small, *narrow(word.take(pairs).view(np.uint64)), level=PACK_LEVEL)
 
     order, shares = deal(bucket_of(rows["branch"].to_numpy().view(np.uint64), buckets))
-    return [(bucket, parcel(rows.take(order[share]))) for bucket, share in shares]
+    return [(bucket, parcel(order[share])) for bucket, share in shares]
 
 
 def open_contexts(unpacked: list, trunk_keys: np.ndarray) -> Callable[[Windows], tuple[np.ndarray, np.ndarray]]:
@@ -159,19 +205,21 @@ def open_contexts(unpacked: list, trunk_keys: np.ndarray) -> Callable[[Windows],
     keys, choice, sizes, counts, ranks, hashes = concatenate([np.zeros((6, 0), np.int64), *unpacked])
     keys, backoff, context = keys.view(np.uint64), np.take(BACKOFF_WEIGHTS, choice), owners(offsets_of(sizes))
     share = discounted_share(counts, np.bincount(context, counts)[context], sizes[context], left_out=0)
-    contexts, pairs = pd.Index(keys), pd.Index(mix(widen(ranks, hashes), keys[context]))
-    share = np.append(share, 0)
+    backoff_of = hash_finder(keys, backoff, 1)
+    share_of = hash_finder(mix(widen(ranks, hashes), keys[context]), share, 0)
 
     def look_up(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        wanted = trunk_keys[windows.node]
-        added, weight = np.zeros(len(wanted)), np.ones(len(wanted))
-        for older in windows.tokens.T[1:]:
-            wanted = mix(wanted, older)
-            found = contexts.get_indexer(wanted)
-            rows = np.flatnonzero(found >= 0)
-            own = share[pairs.get_indexer(mix(windows.tokens[rows, 0], wanted[rows]))]
-            passed_on = backoff[found[rows]]
-            added[rows] = (1 - passed_on) * own + passed_on * added[rows]
+        (own, *before), wanted = windows.tokens.T, trunk_keys.take(windows.node)
+        open_rows, added, weight = np.arange(len(own)), np.zeros(len(own)), np.ones(len(own))
+        for older in before:
+            word = older.take(open_rows)
+            goes_on = np.flatnonzero(word != NO_WORD)
+            open_rows, wanted = open_rows.take(goes_on), mix(wanted.take(goes_on), word.take(goes_on))
+            passed_on = backoff_of(wanted)
+            retained = np.flatnonzero(passed_on < 1)
+            rows, passed_on = open_rows.take(retained), passed_on.take(retained)
+            own_share = share_of(mix(own.take(rows), wanted.take(retained)))
+            added[rows] = (1 - passed_on) * own_share + passed_on * added[rows]
             weight[rows] *= passed_on
         return added, weight
 
@@ -194,21 +242,23 @@ def sift(windows: Windows, trunk_keys: np.ndarray, sieve: np.ndarray) -> tuple[W
 
     Returns the distinct windows that are left, the positions that have one, and the place of each one's window.
     """
-    longest, length = trunk_keys[windows.node], np.zeros(len(windows.node), np.int32)
-    for start in range(0, len(length), _WINDOWS_IN_CPU_CACHE):
-        part = slice(start, start + _WINDOWS_IN_CPU_CACHE)
-        keys = longest[part]
-        for level, older in enumerate(windows.tokens[part].T[1:], start=1):
+    longest, length = trunk_keys.take(windows.node), np.zeros(len(windows.node), np.int32)
+    for part in cached_parts(len(length)):
+        keys, (own, *before) = longest[part], windows.tokens[part, :].T
+        for level, older in enumerate(before, start=1):
             keys = mix(keys, older)
             cell, passes = sieve.take((keys >> _CELL_SHIFT & len(sieve) - 1).view(np.int64)), older != NO_WORD
             for shift in _MARK_SHIFTS:
-                passes &= (cell >> (keys >> shift & 63) & 1).astype(bool)
-            rows = np.flatnonzero(passes)
+                passes = passes & cell >> (keys >> shift & 63)
+            rows = np.flatnonzero(passes != 0)
             length[part][rows], longest[part][rows] = level, keys[rows]
-    positions = np.flatnonzero(length)
-    place, distinct = pd.factorize(mix(windows.tokens[positions, 0], longest[positions]))
-    example = np.empty(len(distinct), np.int64)
-    example[place] = positions
-    tokens = windows.tokens.take(example, axis=0)
-    tokens[np.arange(tokens.shape[1]) > length[example, None]] = NO_WORD
+        longest[part] = mix(own, longest[part])
+    positions = np.flatnonzero(length > 0)
+    first, place = first_appearances(longest.take(positions))
+    example = positions.take(first)
+    tokens = np.empty((len(example), windows.tokens.shape[1]), np.uint64)
+    for part in cached_parts(len(example)):
+        columns = windows.tokens[example[part], :].T
+        blank_unless(columns, np.arange(len(columns))[:, None] <= length[example[part]])
+        tokens[part] = columns.T
     return Windows(windows.node[example], tokens), positions, place

@@ -27,13 +27,15 @@ from tallyloom.llm.blocks import (
     BLOCK_BYTES,
     as_lists,
     distinct_with_codes,
+    group_pairs,
+    hash_finder,
+    index_ranges,
     inverse,
     mix,
     offsets_of,
     owners,
-    split_words,
+    scramble,
     text_blocks,
-    xxh64,
 )
 from tallyloom.llm.documents import id_and_text
 from tallyloom.llm.parcels import (
@@ -52,11 +54,11 @@ from tallyloom.llm.parcels import (
     round_trip,
     unpack,
 )
-from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, PACK_LEVEL, Windows, best_backoff, discounted_share
-from tallyloom.llm.word_numbers import NO_WORD, Ranking
+from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, PACK_LEVEL, TextRows, Windows, best_backoff, discounted_share
+from tallyloom.llm.word_codes import tokens_of, word_hashes
+from tallyloom.llm.word_numbers import Ranking
 from tallyloom.session import materialize, materialize_and_release
 
-END = "\n"
 ROOT = 0
 
 _INPUT_BYTES_PER_BUCKET = 32 * 2**20
@@ -83,6 +85,7 @@ class Tree:
         """Whether each node predicts anything of its own."""
         return (self.backoff < 1) | (self.depth == 0)
 
+    @functools.cached_property
     def states(self) -> np.ndarray:
         """For each node, its longest suffix that is retained."""
         state = np.arange(len(self.key))
@@ -91,12 +94,15 @@ class Tree:
         return state
 
     def own_probability(self, node: np.ndarray, count: np.ndarray, left_out: int) -> np.ndarray:
-        """A token's share of its node's discounted counts; at the root, of its counts plus one.
+        """A token's share of the discounted counts of its node, which is not the root.
 
         With ``left_out`` 1, this is how it would be had one occurrence of the token not been counted.
         """
-        add_one = (count - left_out + 1) / (self.total[ROOT] - left_out + self.distinct[ROOT] + 1)
-        return np.where(node == ROOT, add_one, discounted_share(count, self.total[node], self.distinct[node], left_out))
+        return discounted_share(count, self.total[node], self.distinct[node], left_out)
+
+    def root_probability(self, count: np.ndarray, left_out: int) -> np.ndarray:
+        """The same at the root, where every count is raised by one instead."""
+        return (count - left_out + 1) / (self.total[ROOT] - left_out + self.distinct[ROOT] + 1)
 
 
 class SuffixTreeModel(NamedTuple):
@@ -163,7 +169,8 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     tree, sieve = model.tree, suffix_branches.sieve_of(model.branches)
 
     def deal_model(rows: pa.RecordBatch, buckets: int) -> Parcels:
-        words, contexts = rows.filter(rows["word"].is_valid()), rows.filter(rows["word"].is_null())
+        kinds = rows["word"].is_valid(), rows["word"].is_null()
+        words, contexts = (rows.filter(kind) if kind.false_count else rows for kind in kinds)
         return [*_deal_retained(tree, words, buckets), *suffix_branches.deal_contexts(contexts, buckets)]
 
     # Empty lists, because Spark is far slower to hand Python a long run of null ones.
@@ -184,25 +191,30 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     return functools.reduce(DataFrame.union, map(score_wave, range(_SCORING_WAVES)))
 
 
-def _tokens(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens of a block, of which the end is the last; every token's place among them; the offsets."""
-    words, offsets = split_words(pc.ascii_lower(block["text"]))
-    distinct, codes = distinct_with_codes(words)
-    with_ends = np.insert(codes, offsets[1:], len(distinct))
-    return pa.concat_arrays([distinct, pa.array([END])]), with_ends, offsets + np.arange(len(offsets))
+def _extensible(positions: np.ndarray) -> np.ndarray:
+    """Of the ascending positions with a frequent context of some length, those whose next longer one may be frequent.
 
+    A context is no commoner than itself without its newest token, and that is the context of the position before.
+    """
+    return positions[1:].compress(np.diff(positions) == 1)
 
-def _longer_contexts(
-    hashes: np.ndarray, codes: np.ndarray, positions: np.ndarray, keys: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Extend the contexts of ``positions`` to ``depth`` tokens, unless they already reach the start of their text.
 
-    Returns the positions that are left, with their old keys and their new ones.
-    """
-    if depth > 1:
-        is_open = codes[positions - depth + 1] != len(hashes) - 1
-        positions, keys = positions[is_open], keys[is_open]
-    return positions, keys, mix(keys, hashes[codes[positions - depth]])
+def _block_contexts(hashes: np.ndarray, codes: np.ndarray, max_depth: int, least: float) -> Iterator[pa.RecordBatch]:
+    """The contexts that occur ``least`` times in a block, one depth after the other."""
+    context, seen, keys = np.roll(codes, 1), np.bincount(codes), mix(np.zeros_like(hashes), hashes)
+    parents, positions = np.zeros_like(keys), np.flatnonzero((seen >= least).take(context))
+    for depth in range(1, max_depth + 1):
+        if depth > 1:
+            positions = _extensible(positions)
+            positions = positions.compress(codes.take(positions - (depth - 1)) != codes[-1])
+            parent, older, order, offsets = group_pairs(context.take(positions), codes.take(positions - depth))
+            parents, keys, seen = keys[parent], mix(keys[parent], hashes[older]), np.diff(offsets)
+            often = np.flatnonzero(seen >= least)
+            positions = positions.take(order.take(index_ranges(offsets[often], seen[often])))
+            context[positions] = np.repeat(often, seen[often])
+            positions.sort()
+        columns = {"key": keys.view(np.int64), "parent": parents.view(np.int64), "seen": seen}
+        yield pa.record_batch({"depth": np.full(len(seen), depth), **columns}).filter(seen >= least)
 
 
 def _candidate_tree(texts: DataFrame, max_depth: int, trunk_share: float, min_count: int) -> Tree:
@@ -214,18 +226,9 @@ def _candidate_tree(texts: DataFrame, max_depth: int, trunk_share: float, min_co
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
-            words, codes, _ = _tokens(block)
-            hashes, positions, keys = xxh64(words), np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+            _, hashes, codes = tokens_of(block["text"])
             yield pa.record_batch({"depth": [0], "key": [0], "parent": [0], "seen": [len(codes)]})
-            for depth in range(1, max_depth + 1):
-                positions, parents, keys = _longer_contexts(hashes, codes, positions, keys, depth)
-                context, distinct = pd.factorize(keys)
-                seen, parent = np.bincount(context), np.empty_like(distinct)
-                parent[context] = parents
-                often = seen >= trunk_share / 2 * len(codes)
-                columns = {"key": distinct.view(np.int64), "parent": parent.view(np.int64), "seen": seen}
-                yield pa.record_batch({"depth": np.full(len(seen), depth), **columns}).filter(often)
-                positions, keys = positions[often[context]], keys[often[context]]
+            yield from _block_contexts(hashes, codes, max_depth, trunk_share / 2 * len(codes))
 
     reports = texts.select("text").mapInArrow(report, "depth bigint, key bigint, parent bigint, seen bigint")
     contexts = materialize(reports.groupBy("depth", "key", "parent").agg(F.sum("seen").alias("seen")), "contexts")
@@ -239,13 +242,15 @@ def _candidate_tree(texts: DataFrame, max_depth: int, trunk_share: float, min_co
 
 def _deepest_nodes(tree: Tree, hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """For each token, the longest context before it that is in the tree."""
-    index, nodes = pd.Index(tree.key), np.full(len(codes), ROOT, np.int32)
-    positions, keys = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-    for depth in range(1, tree.depth.max() + 1):
-        positions, _, keys = _longer_contexts(hashes, codes, positions, keys, depth)
-        found = index.get_indexer(keys)
-        positions, keys = positions[found >= 0], keys[found >= 0]
-        nodes[positions] = found[found >= 0]
+    index = pd.Index(tree.key)
+    after_word = np.maximum(index.get_indexer(mix(np.zeros_like(hashes), hashes)), ROOT).astype(np.int32)
+    nodes = np.roll(after_word.take(codes), 1)
+    positions = np.flatnonzero(nodes != ROOT)
+    for depth in range(2, tree.depth.max() + 1):
+        positions = _extensible(positions)
+        found = index.get_indexer(mix(tree.key.take(nodes.take(positions)), hashes.take(codes.take(positions - depth))))
+        positions = positions.compress(found >= 0)
+        nodes[positions] = found.compress(found >= 0)
     return nodes
 
 
@@ -254,15 +259,14 @@ def _count_pairs(texts: DataFrame, tree: Tree) -> DataFrame:
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
-            words, codes, _ = _tokens(block)
-            hashes = xxh64(words)
+            words, hashes, codes = tokens_of(block["text"])
             words, place, shares = _dealt_words(words, hashes, hops[0])
             keys, count = np.unique(_pair_keys(place[codes], _deepest_nodes(tree, hashes, codes)), return_counts=True)
             yield parcel_batch(_parcels(_Pairs(words, keys >> 32, keys.astype(np.int32), count), shares))
 
     def forward(pile: list, hop: int) -> Parcels:
         pairs = _merge([pile])
-        return _dealt_pairs(pairs, xxh64(pairs.words) // np.uint64(math.prod(hops[:hop])), hops[hop])
+        return _dealt_pairs(pairs, word_hashes(pairs.words) // np.uint64(math.prod(hops[:hop])), hops[hop])
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_with_suffixes(tree, _merge(piles)) for _, piles in each_bucket(batches))
@@ -276,9 +280,9 @@ def _with_suffixes(tree: Tree, deepest: _Pairs) -> pa.RecordBatch:
     words, *level = deepest
     levels = [level]
     while (below_root := levels[-1][1] != ROOT).any():
-        word, node, count = (column[below_root] for column in levels[-1])
+        word, node, count = (column.compress(below_root) for column in levels[-1])
         levels.append([word, tree.parent[node], count])
-    pairs, _ = _tally(words, *concatenate(levels))
+    pairs = _tally(words, *concatenate(levels))
     offsets = offsets_of(np.bincount(pairs.word))
     nodes, counts = as_lists(pairs.node, offsets), as_lists(pairs.count, offsets)
     return pa.record_batch({"word": words, "nodes": nodes, "counts": counts})
@@ -300,14 +304,17 @@ def _retain_divergent(tree: Tree, counts: DataFrame, tested: np.ndarray, min_div
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains = np.zeros((len(names), len(tree.key)))
         for pairs in map(_stored_pairs, batches):
-            word, node, count = (column[tested[pairs.node]] for column in pairs[1:])
+            rows = np.flatnonzero(tested.take(pairs.node))
+            word, node, count = (column.take(rows) for column in pairs[1:])
             inherited = _probability(tree, _count_finder(pairs), word, tree.parent[node], left_out=1)
             ratio = tree.own_probability(node, count, left_out=1) / inherited
             for gain, weight in zip(gains, BACKOFF_WEIGHTS):
                 gain += np.bincount(node, count * np.log(weight + (1 - weight) * ratio), len(gain))
         yield pa.record_batch({"node": np.flatnonzero(tested), **dict(zip(names, gains[:, tested]))})
 
-    partial = counts.mapInArrow(measure, ", ".join(["node bigint", *(f"{name} double" for name in names)]))
+    # A word's nodes are sorted, so its last one tells whether it follows any that lie deep enough.
+    followers = counts.where(F.element_at("nodes", -1) >= int(tested.argmax()))
+    partial = followers.mapInArrow(measure, ", ".join(["node bigint", *(f"{name} double" for name in names)]))
     sums = partial.groupBy("node").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     node = sums["node"].to_numpy()
     divergence = np.array([sums[name].to_numpy() for name in names]) / tree.total[node]
@@ -320,30 +327,29 @@ def _probability(
     tree: Tree, count_of: Callable[..., np.ndarray], word: np.ndarray, node: np.ndarray, left_out: int = 0
 ) -> np.ndarray:
     """The smoothed probability of each word after its node: a mixture over the node's retained suffixes."""
-    states, probability = tree.states(), np.zeros(len(word))
-    rows, weight, node = np.arange(len(word)), np.ones(len(word)), states[node]
-    while len(rows):
-        passed_on = np.where(node == ROOT, 0, tree.backoff[node])
-        probability[rows] += weight * (1 - passed_on) * tree.own_probability(node, count_of(word[rows], node), left_out)
-        goes_on = node != ROOT
-        rows, weight, node = rows[goes_on], (weight * passed_on)[goes_on], states[tree.parent[node[goes_on]]]
-    return probability
+    rows, node = np.arange(len(word)), tree.states.take(node)
+    probability, weight = np.zeros(len(word)), np.ones(len(word))
+    while len(below_root := np.flatnonzero(node != ROOT)):
+        rows, node = rows.take(below_root), node.take(below_root)
+        reaching, passed_on = weight.take(rows), tree.backoff.take(node)
+        own = tree.own_probability(node, count_of(word.take(rows), node), left_out)
+        probability[rows] += reaching * (1 - passed_on) * own
+        weight[rows], node = reaching * passed_on, tree.states.take(tree.parent.take(node))
+    return probability + weight * tree.root_probability(count_of(word), left_out)
 
 
 def _windows(
     tree: Tree, max_depth: int, numbers: np.ndarray, codes: np.ndarray, nodes: np.ndarray
 ) -> tuple[Windows, np.ndarray]:
     """The windows of the tokens whose context goes on beyond their deepest node in the trunk, and their positions."""
-    ends = np.flatnonzero(codes == len(numbers) - 1)
-    lengths = np.diff(ends, prepend=-1)
-    reach, depth = np.minimum(np.arange(len(codes)) - np.repeat(ends - lengths, lengths), max_depth), tree.depth[nodes]
-    positions, words = np.flatnonzero(depth < reach), numbers[codes]
-    start, beyond = positions - depth[positions], (reach - depth)[positions]
-    tokens = np.empty((len(positions), 1 + max(max_depth, 1)), np.uint64)
-    tokens[:, 0] = words[positions]
-    for level in range(1, tokens.shape[1]):
-        tokens[:, level] = np.where(level <= beyond, words.take(start - level, mode="wrap"), NO_WORD)
-    return Windows(nodes[positions], tokens), positions
+    is_end, reach = codes == codes[-1], np.full(len(codes), max_depth, np.min_scalar_type(max_depth))
+    for distance in range(max_depth - 1, 0, -1):
+        reach[np.roll(is_end, distance)] = distance
+    depth = tree.depth.astype(reach.dtype).take(nodes)
+    positions = np.flatnonzero(depth < reach)
+    places = positions.astype(np.min_scalar_type(len(codes))), depth.take(positions), (reach - depth).take(positions)
+    tokens = TextRows(numbers.take(codes), *places, shape=(len(positions), 1 + max(max_depth, 1)))
+    return Windows(nodes.take(positions), tokens), positions
 
 
 def _count_branches(texts: DataFrame, tree: Tree, ranking: Ranking, max_depth: int, min_count: int) -> DataFrame:
@@ -356,15 +362,13 @@ def _count_branches(texts: DataFrame, tree: Tree, ranking: Ranking, max_depth: i
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
-            words, codes, _ = _tokens(block)
-            hashes = xxh64(words)
+            _, hashes, codes = tokens_of(block["text"])
             nodes = _deepest_nodes(tree, hashes, codes)
             yield parcel_batch(dealt(_windows(tree, max_depth, ranking.numbers_of(hashes), codes, nodes)[0], 0))
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, piles in each_bucket(batches):
-            windows = Windows.of(concatenate(list(piles)))
-            yield pa.record_batch({"counts": [suffix_branches.count(windows, tree.key, min_count)]})
+            yield pa.record_batch({"counts": [suffix_branches.count(concatenate(list(piles)), tree.key, min_count)]})
 
     sent = texts.select("text").mapInArrow(send, PARCEL_SCHEMA)
     return relay(sent, hops, lambda pile, hop: dealt(Windows.of(pile), hop)).mapInArrow(count_buckets, "counts binary")
@@ -381,7 +385,7 @@ def _retain_branches(
         words, node = concatenate(wanted)
         codes, numbers = pd.factorize(words)
         hashes = ranking.hashes_of(numbers)
-        questions, pair = _pair_questions(hashes.view(np.int64), hashes, codes, tree.states()[node], buckets)
+        questions, pair = _pair_questions(hashes.view(np.int64), hashes, codes, tree.states[node], buckets)
         offsets = offsets_of([len(node) for _, node in wanted])
         layout = pack(pair.astype(np.uint32), offsets, *(np.frombuffer(each, np.int8) for each in packed))
         return layout, [(bucket, pack(*columns)) for bucket, columns in questions.items()]
@@ -389,11 +393,11 @@ def _retain_branches(
     def open_bucket(parcels: Iterable[bytes]) -> Callable[[bytes], bytes]:
         known = _merge(map(unpack, parcels))
         count_of = _count_finder(known)
-        hashes, place = np.unique(xxh64(known.words).view(np.int64), return_index=True)
+        place_of = hash_finder(word_hashes(known.words), np.arange(len(known.words)), -1)
 
         def answer(question: bytes) -> bytes:
             wanted, pairs_per_word, node = unpack(question)
-            word = np.repeat(place[np.searchsorted(hashes, wanted)], pairs_per_word)
+            word = np.repeat(place_of(wanted.view(np.uint64)), pairs_per_word)
             return pack(_probability(tree, count_of, word, node, left_out=1))
 
         return answer
@@ -414,8 +418,9 @@ def _retain_branches(
 
 def _deal_retained(tree: Tree, rows: pa.RecordBatch, buckets: int) -> Parcels:
     pairs = _stored_pairs(rows)
-    kept = tree.retained[pairs.node]
-    return _dealt_pairs(_Pairs(pairs.words, *(column[kept] for column in pairs[1:])), xxh64(pairs.words), buckets)
+    kept = np.flatnonzero(tree.retained.take(pairs.node))
+    retained = _Pairs(pairs.words, *(column.take(kept) for column in pairs[1:]))
+    return _dealt_pairs(retained, word_hashes(pairs.words), buckets)
 
 
 def _pair_questions(
@@ -423,8 +428,10 @@ def _pair_questions(
 ) -> tuple[dict[int, list], np.ndarray]:
     """Each bucket's distinct pairs of a word and a node, and the place of every given pair among all of them."""
     words, place, shares = _dealt_words(words, hashes, buckets)
-    pairs, pair = _tally(words, place[codes], nodes)
-    pairs_per_word, node = np.bincount(pairs.word).astype(np.uint32), pairs.node.astype(np.uint32)
+    word, node, order, uses = group_pairs(place.take(codes), nodes)
+    pairs_per_word, node = np.bincount(word).astype(np.uint32), node.astype(np.uint32)
+    pair = np.empty(len(codes), np.int32)
+    pair[order] = owners(uses)
     offsets = offsets_of(pairs_per_word)
     questions = {
         bucket: [words[share], pairs_per_word[share], node[offsets[share.start] : offsets[share.stop]]]
@@ -437,10 +444,9 @@ def _ask_for_tokens(
     tree: Tree, ranking: Ranking, sieve: np.ndarray, max_depth: int, block: pa.RecordBatch, buckets: int
 ) -> tuple[bytes, Parcels]:
     """Ask the bucket of each token's word about the trunk, and the bucket of its branch about the longer contexts."""
-    words, codes, offsets = _tokens(block)
-    hashes = xxh64(words)
+    words, hashes, codes = tokens_of(block["text"])
     nodes = _deepest_nodes(tree, hashes, codes)
-    pairs, pair = _pair_questions(words, hashes, codes, tree.states()[nodes], buckets)
+    pairs, pair = _pair_questions(words, hashes, codes, tree.states.take(nodes), buckets)
     windows, positions = _windows(tree, max_depth, ranking.numbers_of(hashes), codes, nodes)
     windows, sifted, window = suffix_branches.sift(windows, tree.key, sieve)
     shares, nothing = suffix_branches.deal_windows(windows, tree.key, buckets), np.zeros(0, np.uint32)
@@ -450,9 +456,10 @@ def _ask_for_tokens(
         for own_pairs in [pairs.get(bucket, [words[:0], nothing, nothing])]
     ]
     # The terms are numbered as they will be answered: first those of the pairs, then those of the windows.
-    asked, window = positions[sifted], inverse(np.concatenate([nothing, *shares.values()]))[window]
-    pair_of_window, term = np.empty(len(windows.node), np.int32), pair.copy()
-    pair_of_window[window], term[asked] = pair[asked], pair.max() + 1 + window
+    asked, window = positions.take(sifted), inverse(np.concatenate([nothing, *shares.values()])).take(window)
+    pair_of_window, term = np.empty(len(windows.node), np.int32), pair.astype(np.int64)
+    pair_of_window[window], term[asked] = pair.take(asked), pair.max() + 1 + window
+    offsets = np.append(0, np.flatnonzero(codes == codes[-1]) + 1)
     # A sum does not depend on the order of its terms, so their uses are sorted and only the small gaps are sent.
     gaps = np.diff(np.sort(term * len(block) + owners(offsets)), prepend=0).view(np.uint64)
     return pack(*id_columns(block["doc_id"]), pair_of_window, gaps, level=PACK_LEVEL), questions
@@ -465,7 +472,7 @@ def _open_counts(tree: Tree, unpacked: Iterable[list]) -> Callable[..., tuple[np
 
     def look_up(words: pa.Array, pairs_per_word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         word = index.get_indexer(words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-        return count_of(word, ROOT), _probability(tree, count_of, np.repeat(word, pairs_per_word), node)
+        return count_of(word), _probability(tree, count_of, np.repeat(word, pairs_per_word), node)
 
     return look_up
 
@@ -488,18 +495,20 @@ def _open_model(tree: Tree, parcels: Iterable[bytes]) -> Callable[[bytes], bytes
 def _add_up(tree: Tree, layout: bytes, answers: list[bytes]) -> pa.Table:
     doc_ids, missing, pair_of_window, gaps = unpack(layout)
     pairs_per_word, word_count, by_trunk, added, weight = concatenate(list(map(unpack, answers)))
-    count, by_trunk = np.repeat(word_count, pairs_per_word), by_trunk.astype(np.float64)
-    term, text = np.divmod(np.cumsum(gaps.view(np.int64)), len(doc_ids))
-    pair = np.append(np.arange(len(by_trunk)), pair_of_window)[term]
-    log_probability = np.append(by_trunk, np.log10(added + weight * 10 ** by_trunk[pair_of_window]))[term]
+    word, by_trunk = owners(offsets_of(pairs_per_word)), by_trunk.astype(np.float64)
+    uses = np.cumsum(gaps.view(np.int64))
+    term = uses // len(doc_ids)
+    text, word = uses - term * len(doc_ids), np.append(word, word.take(pair_of_window)).take(term)
+    by_branch = np.log10(added + weight * (10**by_trunk).take(pair_of_window))
+    n_tokens, unknown = np.bincount(text), text.compress((word_count == 0).take(word))
     return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=missing),
-            "n_tokens": np.bincount(text),
-            "n_known": np.bincount(text, (count > 0)[pair]).astype(np.int64),
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - np.bincount(unknown, minlength=len(doc_ids)),
             "train_tokens": np.full(len(doc_ids), tree.total[ROOT]),
-            "base_score": np.bincount(text, np.log10(tree.own_probability(ROOT, count, left_out=0))[pair]),
-            "score": np.bincount(text, log_probability),
+            "base_score": np.bincount(text, np.log10(tree.root_probability(word_count, left_out=0)).take(word)),
+            "score": np.bincount(text, np.append(by_trunk, by_branch).take(term)),
         }
     )
 
@@ -508,24 +517,25 @@ def _pair_keys(word: np.ndarray, node: np.ndarray) -> np.ndarray:
     return word.astype(np.int64) << 32 | node
 
 
-def _tally(
-    words: pa.Array, word: np.ndarray, node: np.ndarray, count: np.ndarray | None = None
-) -> tuple[_Pairs, np.ndarray]:
-    """The distinct pairs with their summed counts, and the place of each given pair among them."""
-    keys, place = np.unique(_pair_keys(word, node), return_inverse=True)
-    return _Pairs(words, keys >> 32, keys.astype(np.int32), np.bincount(place, count).astype(np.int64)), place
+def _tally(words: pa.Array, word: np.ndarray, node: np.ndarray, count: np.ndarray) -> _Pairs:
+    """The distinct pairs with their summed counts."""
+    word, node, order, offsets = group_pairs(word, node)
+    return _Pairs(words, word, node.astype(np.int32), np.diff(offsets_of(count.take(order)).take(offsets)))
+
+
+def _count_finder(pairs: _Pairs) -> Callable[..., np.ndarray]:
+    """The function that looks up the counts of words at nodes, or else at the root. Those not listed are 0."""
+    root, other = np.flatnonzero(pairs.node == ROOT), np.flatnonzero(pairs.node != ROOT)
+    # Every word follows the root. The last entry is for unknown words, whose place is -1.
+    at_root = np.append(pairs.count.take(root), 0)
 
+    def hashed(word: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return scramble(_pair_keys(word, node).view(np.uint64))
 
-def _count_finder(pairs: _Pairs) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """The function that looks up counts, which are 0 for the pairs that are not listed."""
-    keys, counts = np.append(_pair_keys(pairs.word, pairs.node), np.iinfo(np.int64).max), np.append(pairs.count, 0)
-    first_pair = offsets_of(np.bincount(pairs.word, minlength=len(pairs.words)))
+    find = hash_finder(hashed(pairs.word.take(other), pairs.node.take(other)), pairs.count.take(other), 0)
 
-    def count_of(word: np.ndarray, node: np.ndarray) -> np.ndarray:
-        wanted, place = _pair_keys(word, node), first_pair[word]
-        further = np.flatnonzero(keys[place] < wanted)
-        place[further] = np.searchsorted(keys, wanted[further])
-        return np.where(keys[place] == wanted, counts[place], 0)
+    def count_of(word: np.ndarray, node: np.ndarray | None = None) -> np.ndarray:
+        return at_root.take(word) if node is None else find(hashed(word, node))
 
     return count_of
 
@@ -541,7 +551,7 @@ def _dealt_words(
 def _dealt_pairs(pairs: _Pairs, hashes: np.ndarray, buckets: int) -> Parcels:
     """Parcels that take each word's pairs to the bucket of its hash."""
     words, place, shares = _dealt_words(pairs.words, hashes, buckets)
-    return _parcels(_tally(words, place[pairs.word], pairs.node, pairs.count)[0], shares)
+    return _parcels(_tally(words, place[pairs.word], pairs.node, pairs.count), shares)
 
 
 def _parcels(pairs: _Pairs, shares: list[tuple[int, slice]]) -> Parcels:
@@ -549,7 +559,7 @@ def _parcels(pairs: _Pairs, shares: list[tuple[int, slice]]) -> Parcels:
     offsets = offsets_of(pairs_per_word)
     node, count = (column.astype(np.min_scalar_type(column.max(initial=0))) for column in (pairs.node, pairs.count))
     return [
-        (bucket, pack(pairs.words[share], pairs_per_word[share], node[own], count[own]))
+        (bucket, pack(pairs.words[share], pairs_per_word[share], node[own], count[own], level=PACK_LEVEL))
         for bucket, share in shares
         for own in [slice(offsets[share.start], offsets[share.stop])]
     ]
@@ -561,7 +571,7 @@ def _merge(unpacked: Iterable[list]) -> _Pairs:
     def summed(tables: list) -> _Pairs:
         words, pairs_per_word, node, count = concatenate(tables)
         distinct, codes = distinct_with_codes(words)
-        return _tally(distinct, np.repeat(codes, pairs_per_word), node, count)[0]
+        return _tally(distinct, np.repeat(codes, pairs_per_word), node, count)
 
     waiting, size = [[pa.array([], pa.string()), *np.zeros((3, 0), np.int32)]], 0
     for parcel in unpacked:

@@ -1,12 +1,17 @@
 """Words as numbers that are short to send: a common word's number is its rank, and any other word's is its hash."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.blocks import hash_finder, owners, run_offsets, sort_with_order
+from tallyloom.llm.word_codes import word_hashes
+
 NO_WORD = 0
 MAX_RANKED_WORDS = 2**18
 
@@ -24,14 +29,19 @@ class Ranking(NamedTuple):
     @classmethod
     def of(cls, words: DataFrame, total: int) -> "Ranking":
         """Rank a table of each ``word`` with its ``count`` among ``total`` tokens."""
+
+        def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                yield pa.record_batch({"count": rows["count"], "hash": word_hashes(rows["word"]).view(np.int64)})
+
         common = words.where(F.col("count") > max(total * _MIN_RANKED_SHARE, 1))
-        hashed = common.select("count", F.xxhash64("word").alias("hash"))
+        hashed = common.mapInArrow(hash_words, "count bigint, hash bigint")
         commonest = hashed.orderBy(F.desc("count"), "hash").limit(MAX_RANKED_WORDS).select("hash").toArrow()
         return cls(pd.unique(commonest["hash"].to_numpy()).view(np.uint64))
 
     def numbers_of(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word, given its hash."""
-        rank = pd.Index(self.hashes).get_indexer(hashes)
+        rank = hash_finder(self.hashes, np.arange(len(self.hashes)), -1)(hashes)
         return np.where(rank < 0, hashes, (rank + _FIRST_RANK).astype(np.uint64))
 
     def hashes_of(self, numbers: np.ndarray) -> np.ndarray:
@@ -52,5 +62,28 @@ def narrow(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def widen(ranks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The inverse of ``narrow``, also for several results put end to end."""
     numbers = ranks.astype(np.uint64)
-    numbers[ranks == _HASHED] = hashes.view(np.uint64)
+    numbers[np.flatnonzero(ranks == _HASHED)] = hashes.view(np.uint64)
     return numbers
+
+
+def compact(ranks: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """Small codes for narrowed numbers, in their order, and the function that turns codes back into numbers.
+
+    A rank and ``NO_WORD`` are their own codes. The distinct hashes get those after the highest rank.
+    """
+    (hashes, order), first = sort_with_order(hashes.view(np.uint64)), int(ranks.max(initial=0)) + 1
+    runs = run_offsets(hashes)
+    codes, distinct = ranks.astype(np.min_scalar_type(-first - len(runs))), hashes[runs[:-1]]
+    codes[np.flatnonzero(ranks == _HASHED)[order]] = first + owners(runs)
+
+    def numbers_of(some: np.ndarray) -> np.ndarray:
+        numbers, hashed = some.astype(np.uint64), np.flatnonzero(some >= first)
+        numbers[hashed] = distinct[some[hashed] - first]
+        return numbers
+
+    return codes, numbers_of
+
+
+def blank_unless(numbers: np.ndarray, is_kept: np.ndarray) -> None:
+    """Overwrite the other numbers with ``NO_WORD``. As that is 0, a product does it, far faster than a mask."""
+    numbers *= is_kept

@@ -30,3 +30,8 @@ def test_a_round_trip_survives_the_loss_of_its_shuffle_files(spread_spark):
         spread_spark.conf.get("spark.executor.id")
     )
     assert in_order(encoded.collect()) == before
+
+
+def test_small_batches_of_a_table_are_joined_up_to_a_bounded_size():
+    joined = list(parcels._joined((pa.record_batch({"n": [n]}) for n in range(7)), 24))
+    assert [batch["n"].to_pylist() for batch in joined] == [[0, 1, 2], [3, 4, 5], [6]]

@@ -144,6 +144,16 @@ def test_a_window_is_sent_once_and_only_as_far_as_its_longest_retained_context(s
     assert (positions.tolist(), place.tolist()) == ([0, 2, 3], [0, 0, 1])
 
 
+def test_the_trunk_is_searched_per_token_only_where_a_longer_context_can_be_in_it(monkeypatch):
+    hashes, codes = np.arange(1, 101, dtype=np.uint64), np.arange(10_000) % 100
+    after_word = mix(np.zeros(2, np.uint64), hashes[:2])
+    keys = np.array([0, *after_word, *mix(after_word[1:], hashes[:1])], np.uint64)
+    tree, searched = suffix_tree.Tree(keys, np.array([0, 1, 1, 2]), np.array([0, 0, 0, 2]), *np.ones((3, 4))), []
+    monkeypatch.setattr(suffix_tree, "mix", lambda first, second: searched.append(len(first)) or mix(first, second))
+    assert suffix_tree._deepest_nodes(tree, hashes, codes).tolist() == [0, 1, 3, *[0] * 97] * 100
+    assert sum(searched) == len(hashes) + 100
+
+
 def test_the_shuffles_of_fitting_and_scoring_do_not_pile_up_on_disk(spark):
     rows, earlier = [(n, prose(n, 2000)) for n in range(100)], shuffle_files(spark)
     docs = frame(spark, "doc_id bigint, text string", rows)
