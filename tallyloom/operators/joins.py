payments_star_refresh: stop repeating scans and joins

Symptom: Once the dimensions are too large to broadcast, a refresh scanned the stored facts six times and ran six dimension joins where three are needed.
Evidence: Each join searched for hot keys in the output of the joins before it, which took 3,182,984 of the 14,573,602 rows read on 0.09 GB. The line loads also scanned for displaced, released and earlier lines where there can be none.
Fix: The hot keys of all lookups are found in one pass before the first join, and the line loads leave out the scans that cannot find a row. Hot keys are salted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1799 -> 1759 s, shuffle 5.79 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 5.23 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 6977 -> 4442 s, shuffle 50.29 -> 43.25 GB, spill 0.00 -> 0.00 GB, read 38.88 -> 31.84 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1890 -> 1077 s, shuffle 5.75 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 5.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -1,16 +1,19 @@
 """Joins from many rows to a keyed lookup table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import look_up, named
+from tallyloom.functions.columns import aliased, look_up, named
 from tallyloom.operators.sketches import frequent_values
 from tallyloom.session import estimated_bytes, materialize
 
+# The share of the rows that each hot key holds, by the hash of the key.
+HotKeys = Mapping[int, float]
+
 HOT_KEY_SHARE = 0.005
 
 _PIECES_PER_PARTITION = 8
@@ -18,20 +21,37 @@ _SALT = "_salt"
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows``, in which a few keys may dominate, to a ``lookup`` that has one row per key.
 
     A lookup under Spark's broadcast threshold is broadcast, and ``rows`` is not shuffled at all. One that
     may be larger is stored to learn its true size. If it really is too large, the hot keys of ``rows`` are
     salted. Finding them costs a pass over the key columns, so ``rows`` should be cheap to compute.
+    Given the ``hot_keys``, the lookup is taken to be too large and neither table is examined.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"how must be one of {', '.join(_LOOKUP_JOINS)}, not {how!r}")
-    if not _will_be_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
-        if not _will_be_broadcast(lookup):
-            return _salted_join(rows, lookup, on, how)
-    return rows.join(lookup, list(on), how)
+    if hot_keys is None:
+        lookup = _measured(lookup)
+        if _will_be_broadcast(lookup):
+            return rows.join(lookup, list(on), how)
+        hot_keys = _find_hot_keys(rows, {"key": on})["key"]
+    return _salted_join(rows, lookup, on, how, hot_keys)
+
+
+def attach_each(rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """``attach`` several lookups, each on the column of ``rows`` that it is listed under.
+
+    All hot keys are found in one pass before the first join. A pass between two joins would run the earlier ones again.
+    """
+    measured = {key: _measured(lookup) for key, lookup in lookups.items()}
+    too_large = {key: [key] for key, lookup in measured.items() if not _will_be_broadcast(lookup)}
+    hot_keys = _find_hot_keys(rows, too_large) if too_large else {}
+    for key, lookup in measured.items():
+        rows = attach(rows, lookup, [key], hot_keys=hot_keys.get(key))
+    return rows
 
 
 def align(tables: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -43,18 +63,32 @@ def _will_be_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _measured(lookup: DataFrame) -> DataFrame:
+    return lookup if _will_be_broadcast(lookup) else materialize(lookup, "lookup")
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    return F.xxhash64(*map(named, on))
+
+
+def _find_hot_keys(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> dict[str, HotKeys]:
+    """The hot values of several keys, each given by a name and its columns, from one pass over ``rows``."""
+    hashes = rows.select(*aliased({name: _key_hash(on) for name, on in keys.items()}))
+    # At most 2 / HOT_KEY_SHARE values of a key come back, however many there are.
+    found = frequent_values(hashes, list(keys), HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
+    return {name: {int(hot.frequent_value): hot.share for hot in found if hot.column_name == name} for name in keys}
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot_keys: HotKeys) -> DataFrame:
     """Cut each hot key into pieces in proportion to its share, and copy its lookup row to every piece.
 
     Keys too rare to count as hot, but still large for one task, are left to Spark's adaptive skew handling.
     """
-    key_hash = F.xxhash64(*map(named, on))
-    # At most 2 / HOT_KEY_SHARE keys come back, however many there are.
-    hot_keys = frequent_values(rows.select(key_hash.alias("key")), ["key"], HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
     if not hot_keys:
         return rows.join(lookup, list(on), how)
+    key_hash = _key_hash(on)
     all_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces_by_key = {int(key.frequent_value): math.ceil(key.share * all_pieces) for key in hot_keys}
+    pieces_by_key = {key: math.ceil(share * all_pieces) for key, share in hot_keys.items()}
     pieces = F.when(key_hash.isin(*pieces_by_key), look_up(key_hash, pieces_by_key)).otherwise(1)
     # Unlike a random salt, this one comes out the same when a lost task is redone. The partition number
     # also separates rows that are exact copies.

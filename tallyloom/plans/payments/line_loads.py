@@ -41,8 +41,11 @@ def load_lines(
         table.replace(lines.where(is_loaded).select(*schema.names))
         return lines
 
-    stored = table.read()
+    stored, has_origins = table.read(), origins.exists()
     known_origins = origins.read_or_create(lambda: lines.select(key, line.alias("origin")).limit(0))
+    # Spark leaves out the scans and joins of whatever the plan shows to be empty.
+    known_origins = known_origins if has_origins else known_origins.limit(0)
+    gives_way = F.lit(False) if rank is None else F.col("gives_way")
     offered = lines.where(F.col("status") != MALFORMED).select(key).distinct()
     rank = F.lit(0) if rank is None else rank
     holders = (
@@ -58,12 +61,12 @@ def load_lines(
     judged = materialize(judged.withColumns({"is_new": is_loaded & ~is_taken, "status": status}), "lines")
 
     new = judged.where("is_new")
-    displacing = new.where(F.col("gives_way") & (line != F.col("origin")))
+    displacing = new.where(gives_way & (line != F.col("origin")))
     displaced = displacing.select("origin.*", F.lit(DUPLICATE).alias("status"))
-    quarantine_lines(outputs, name, judged.where(~is_loaded).unionByName(displaced, allowMissingColumns=True))
     _release(outputs.table(f"{name}_rejected_lines"), new)
+    quarantine_lines(outputs, name, judged.where(~is_loaded).unionByName(displaced, allowMissingColumns=True))
     origins.change(known_origins.select(key).join(new, key, "left_semi"), new.select(key, line.alias("origin")))
-    table.change(new.where("gives_way").select(key), _as_stored(new.select(*schema.names), stored))
+    table.change(new.where(gives_way).select(key), _as_stored(new.select(*schema.names), stored))
     refresh_databases(outputs, name)
     return judged.select(*lines.columns)
 
@@ -84,6 +87,8 @@ def add_new_rows(table: StoredTable, rows: DataFrame, *keys: str) -> None:
 
 def _release(quarantine: StoredTable, loaded: DataFrame) -> None:
     """Take out the lines that load now, because their missing parent has arrived or their rival was deleted."""
+    if not quarantine.exists():
+        return
     held = quarantine.read()
     released = materialize(held.join(loaded, list(LINE_COLUMNS), "left_semi").select(*LINE_COLUMNS), "released")
     if not released.isEmpty():

@@ -9,7 +9,7 @@ from tallyloom.functions.columns import position_in
 from tallyloom.functions.parsing import parse_short_date
 from tallyloom.operators.changes import flag_new_keys
 from tallyloom.operators.integrity import require_empty
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import attach_each
 from tallyloom.operators.reshaping import stack_columns, union_tagged
 from tallyloom.plans.payments.files import DUPLICATE
 from tallyloom.session import materialize
@@ -75,12 +75,11 @@ def with_refusal(facts: DataFrame, broken: DataFrame) -> DataFrame:
 
     While few keys are missing, the facts are not shuffled.
     """
-    judged = facts
+    missing = {}
     for key, reason in REFUSALS.items():
         value = F.col("key_value").try_cast(facts.schema[key].dataType)
-        missing = broken.where(F.col("key_name") == key).select(value.alias(key), F.lit(reason).alias(reason))
-        judged = attach(judged, missing, [key])
-    return judged.select(*facts.columns, F.coalesce(*REFUSALS.values()).alias("reason"))
+        missing[key] = broken.where(F.col("key_name") == key).select(value.alias(key), F.lit(reason).alias(reason))
+    return attach_each(facts, missing).select(*facts.columns, F.coalesce(*REFUSALS.values()).alias("reason"))
 
 
 def check_foreign_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyloom.functions.text import fold_ascii_case
 from tallyloom.operators.changes import flag_new_keys, listed_rows, rows_to_insert, update_from
 from tallyloom.operators.deduplication import first_per_key
 from tallyloom.operators.integrity import ForeignKey, require_primary_key
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import attach_each
 from tallyloom.operators.reshaping import clean_column_names, union_tagged
 from tallyloom.plans.payments import files, star_schema
 from tallyloom.plans.payments.line_loads import add_new_rows, load_lines, quarantine_lines
@@ -125,9 +125,8 @@ def payments_star_refresh(
 
     facts = stored.withColumns({"origin": F.lit("stored"), "status": F.lit("kept")}).unionByName(offers)
     facts = facts.select(FACT_KEY, "origin", "status", "amount", *DIMENSION_KEYS.values())
-    for name, key in DIMENSION_KEYS.items():
-        facts = attach(facts, dimensions[name].select(key, DIMENSION_DETAILS[name]), [key])
-    return facts.select(FACT_KEY, "origin", "status", "amount", *DIMENSION_DETAILS.values())
+    details = {key: dimensions[name].select(key, DIMENSION_DETAILS[name]) for name, key in DIMENSION_KEYS.items()}
+    return attach_each(facts, details).select(FACT_KEY, "origin", "status", "amount", *DIMENSION_DETAILS.values())
 
 
 def payments_csv_load(

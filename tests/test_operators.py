@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import band_up_to
 from tallyloom.operators import changes, distributions, integrity, profiling, quantiles, ranking, reshaping
 from tallyloom.operators.imputation import GroupFill, fill_gaps
-from tallyloom.operators.joins import align, attach
+from tallyloom.operators.joins import align, attach, attach_each
 from tests.support import frame, rows_of
 
 SCHEMA = "id int, team string, value double"
@@ -137,6 +137,24 @@ def test_a_hot_key_is_spread_even_if_its_rows_are_exact_copies(spread_spark):
     assert max(task_sizes) < 20_000
 
 
+@pytest.mark.parametrize("below", [0, 200])
+def test_several_lookups_equal_plain_joins_with_null_and_repeated_keys(spread_spark, table, below):
+    coaches = frame(spread_spark, "team string, coach string", [("hot", "x"), ("hot", "w"), ("a", None), (None, "y")])
+    grades = frame(spread_spark, "value double, grade string", [(1.0, "one"), (None, "none"), (77.0, "idle")])
+    keyed = table.where(F.col("id") < below)
+    plain = keyed.join(coaches, "team", "left").join(grades, "value", "left")
+    assert rows_of(attach_each(keyed, {"team": coaches, "value": grades})) == rows_of(plain)
+
+
+def test_the_hot_key_of_a_later_lookup_is_spread_too(spread_spark):
+    rows = spread_spark.range(40_000, numPartitions=4).withColumn("team", F.least("id", F.lit(9)))
+    teams = spread_spark.range(10).select(F.col("id").alias("team"), (F.col("id") >= 0).alias("found"))
+    joined = attach_each(rows, {"id": spread_spark.range(10), "team": teams})
+    task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id(), "found").count().collect()]
+    assert sum(task_sizes) == 40_000
+    assert max(task_sizes) < 20_000
+
+
 def test_a_small_lookup_is_broadcast_without_shuffling_the_rows(spark, capsys):
     attach(spark.range(10**9), spark.range(10), ["id"]).explain()
     plan = capsys.readouterr().out

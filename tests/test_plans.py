@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.cli import JOBS
 from tallyloom.operators.integrity import key_violations
@@ -23,6 +24,28 @@ def plan_of(capsys):
     return formatted
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Counts the scans of matching folders in all the plans that are written, collected or tested for rows."""
+    scanned, frame_class = [], type(spark.range(0))
+
+    def watch(owner, action, frame_of):
+        run = getattr(owner, action)
+
+        def noting(self, *arguments, **options):
+            plan = frame_of(self)._jdf.queryExecution().optimizedPlan().collectLeaves()
+            tables = [leaf for leaf in map(plan.apply, range(plan.size())) if leaf.nodeName() == "LogicalRelation"]
+            scanned.extend([table.relation().location().rootPaths().head().toString() for table in tables])
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, noting)
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "isEmpty"):
+        watch(frame_class, action, lambda rows: rows)
+    return lambda pattern: sum(bool(re.search(pattern, folder)) for folder in scanned)
+
+
 def test_copies_are_removed_on_the_needed_columns_only(spark, small_dir, plan_of):
     plan = plan_of(JOBS["top_users_by_revenue"](spark, small_dir))
     assert "ReadSchema: struct<transaction_id:string,amount:decimal(18,2),user_id:bigint>" in plan
@@ -65,6 +88,14 @@ def test_all_four_keys_of_the_facts_are_checked_in_one_scan(spark, small_dir, pl
     assert plan_of(star_schema.broken_keys(facts, dimensions)).count("card_transactions.parquet") == 1
 
 
+def test_a_refresh_with_large_dimensions_does_not_repeat_its_scans(spread_spark, awkward_dir, output_dir, scans_of):
+    JOBS["payments_star_refresh"](spread_spark, awkward_dir, output_dir, database="scanned").collect()
+    # For the audit, the known ids, the hot keys and the result.
+    assert scans_of("/card_transactions/v") == 4
+    # For the quarantine, the origins and the new rows.
+    assert scans_of("/lines-") == 3 * len(star_schema.DIMENSION_KEYS)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

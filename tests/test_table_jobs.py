@@ -12,7 +12,7 @@ from tallyloom.expected_sql import expected_sql
 from tallyloom.operators.integrity import KeyViolation
 from tallyloom.plans.payments import table_jobs
 from tallyloom.sources import store
-from tallyloom.sources.schemas import CARD_TRANSACTIONS
+from tallyloom.sources.schemas import CARD_TRANSACTIONS, CARDHOLDERS
 from tallyloom.sources.store import Outputs
 from tests.awkward_tables import DIMENSION_LINES, LINES, POLICIES, payment_line, user_line
 from tests.support import assert_same_table, file_lines, frame, rows_of, run_sql, stored, write_inputs
@@ -130,6 +130,17 @@ def test_a_dimension_loads_from_files_that_arrive_one_after_the_other(spark, emp
     assert rows_of(rejected) == [("1,Renamed,$5", "duplicate"), ("x,Bad,$1", "malformed")]
 
 
+def test_repeated_and_empty_lines_are_accounted_for_in_a_table_that_no_line_has_filled(spark, tmp_path, output_dir):
+    Outputs(spark, output_dir).table("cardholders").replace(frame(spark, CARDHOLDERS.toDDL(), [(1,)]))
+    # The users are made up for the test.
+    lines = file_lines("users_american", "1.csv", "header", user_line(1), user_line(2), user_line(2), user_line(""), "")
+    input_dir = write_inputs(tmp_path / "input", inbox_lines=[*lines, {**lines[0], "line_no": 7, "line_text": None}])
+    assert rows_of(table_jobs.regional_users_load(spark, input_dir, output_dir).select("user_id")) == [(1,), (2,)]
+    rejected = stored(spark, output_dir, "cardholders_rejected_lines").select("line_no", "status")
+    assert rows_of(rejected) == [(2, "duplicate"), (4, "duplicate"), *((line, "malformed") for line in (5, 6, 7))]
+    assert rows_of(stored(spark, output_dir, "cardholders_loaded_lines").select("origin.line_no")) == [(3,)]
+
+
 def test_a_later_line_with_a_stored_id_is_a_duplicate_even_if_its_file_sorts_first(spark, tmp_path, output_dir):
     first = file_lines("payments", "b.csv", "header", payment_line("T1", amount="1.00"))
     later = file_lines("payments", "a.csv", "header", payment_line("T1", amount="99.00"), payment_line("T2"))
