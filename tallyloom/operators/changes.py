@@ -24,9 +24,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def flag_new_keys(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    """Add ``is_new`` to ``rows``: true if their key is not stored yet."""
-    known = materialize(stored.select(*map(named, keys)).join(rows, list(keys), "left_semi"), "known-keys")
+def flag_new_keys(stored: DataFrame, rows: DataFrame, *keys: str, matched: bool = False) -> DataFrame:
+    """Add ``is_new`` to ``rows``: true if their key is not stored yet.
+
+    ``matched`` says that ``stored`` has already been cut down to the keys of ``rows``, which spares doing it here.
+    """
+    known = stored.select(*map(named, keys))
+    if not matched:
+        known = materialize(known.join(rows, list(keys), "left_semi"), "known-keys")
     flagged = rows.join(known.withColumn("is_new", F.lit(False)), list(keys), "left").fillna({"is_new": True})
     return flagged.select(*map(named, rows.columns), "is_new")
 
@@ -52,9 +57,11 @@ def update_from(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     ``changes`` has at most one row per key and may name any of the columns. Unknown keys are ignored.
     """
     changed = [name for name in changes.columns if name != key]
-    packed = changes.select(named(key), F.struct(*map(named, changed)).alias("_change"))
+    # The changes are joined as they are, so that another join of them in the same plan can share their shuffle.
+    joined = stored.alias("stored").join(changes.alias("changes"), key, "left")
+    packed = joined.select("stored.*", F.struct("changes.*").alias("_change"))
     updated = {name: F.coalesce(F.col("_change")[name], named(name)) for name in changed}
-    return stored.join(packed, key, "left").withColumns(updated).select(*map(named, stored.columns))
+    return packed.withColumns(updated).select(*map(named, stored.columns))
 
 
 def delete_where(frame: DataFrame, condition: Column) -> DataFrame:

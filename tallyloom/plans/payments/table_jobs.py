@@ -289,8 +289,10 @@ def transactions_upsert(
     outputs = Outputs(spark, output_dir)
     table, stored = _open_facts(outputs, input_dir)
     changes = _delivered_payments(outputs, input_dir, folder, check_keys)
+    # No change lacks an id. Spark adds this filter to the update alone, which then cannot share the insert's scan.
+    changes = changes.where(F.col(FACT_KEY).isNotNull())
     touched = materialize(stored.join(changes, FACT_KEY, "left_semi"), "touched")
-    flagged = flag_new_keys(touched, changes, FACT_KEY)
+    flagged = flag_new_keys(touched, changes, FACT_KEY, matched=True)
     rows = update_from(touched, changes, FACT_KEY).union(rows_to_insert(touched, flagged))
     merged = table.change(touched.select(FACT_KEY), rows)
     refresh_databases(outputs, FACT_TABLE)

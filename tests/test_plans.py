@@ -10,6 +10,7 @@ from tallyloom.cli import JOBS
 from tallyloom.operators.integrity import key_violations
 from tallyloom.plans.payments import star_schema
 from tallyloom.plans.scoring import candidates, triage
+from tallyloom.sources.store import StoredTable
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text_files import read_feed
 
@@ -96,6 +97,17 @@ def test_a_refresh_with_large_dimensions_does_not_repeat_its_scans(spread_spark,
     assert scans_of("/lines-") == 3 * len(star_schema.DIMENSION_KEYS)
 
 
+def test_an_upsert_matches_its_ids_once_and_shuffles_its_changes_once(spread_spark, awkward_dir, monkeypatch, scans_of):
+    change, merges = StoredTable.change, []
+    monkeypatch.setattr(StoredTable, "change", lambda *arguments: merges.append(arguments[-1]) or change(*arguments))
+    JOBS["transactions_upsert"](spread_spark, awkward_dir)
+    assert scans_of("/touched-") and not scans_of("/known-keys-")
+    [rows] = merges
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search("ReusedExchange.*amount", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

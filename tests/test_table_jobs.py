@@ -196,6 +196,22 @@ def test_an_upsert_and_a_delete_write_only_what_they_change(spark, awkward_dir,
     assert [spark.read.parquet(folder).count() for folder in changes] == [3, 0]
 
 
+def test_an_upsert_copes_with_missing_and_repeated_ids_and_empty_lines(spread_spark, tmp_path):
+    # The payments are made up for the test.
+    facts = [{"transaction_id": key, "card_id": "k1", "channel": "web"} for key in ("copied", "copied", "left", None)]
+    changes = [("copied", "app"), ("copied", "late"), ("new", ""), ("new", "late"), ("", "no id")]
+    lines = [payment_line(key, channel=channel) for key, channel in changes]
+    inbox_lines = file_lines("payments", "1.csv", "header", *lines, "", None)
+    input_dir = write_inputs(tmp_path / "input", card_transactions=facts, inbox_lines=inbox_lines)
+    merged = table_jobs.transactions_upsert(spread_spark, input_dir)
+    assert rows_of(merged.select("transaction_id", "card_id", "channel", "outcome")) == [
+        (None, "k1", "web", "untouched"),
+        ("copied", "k1", "app", "updated"),
+        ("left", "k1", "web", "untouched"),
+        ("new", None, None, "inserted"),
+    ]
+
+
 def test_changes_are_applied_in_order_and_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AFTER", 2)
     table, schema = store.StoredTable(spark, tmp_path / "v7"), "id int, value string"
