@@ -227,7 +227,7 @@ def open_contexts(unpacked: list, trunk_keys: np.ndarray) -> Callable[[Windows],
 
 
 def sieve_of(branches: DataFrame) -> np.ndarray:
-    """A Bloom filter of the contexts in rows of ``SCHEMA``, of at most 32 MB."""
+    """A Bloom filter of at most 32 MB for the hashes in the column ``context``, such as rows of ``SCHEMA`` have."""
     size = min(1 << (branches.count() // _SIEVE_CONTEXTS_PER_CELL).bit_length(), _MAX_SIEVE_CELLS)
     cell = (F.shiftrightunsigned("context", _CELL_SHIFT) % size).cast("int").alias("cell")
     marks = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(context, {shift}) % 64))" for shift in _MARK_SHIFTS)
@@ -237,6 +237,14 @@ def sieve_of(branches: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
+def passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that the ``sieve`` was made of. None of those fails."""
+    cell, marked = sieve.take((keys >> _CELL_SHIFT & len(sieve) - 1).view(np.int64)), 1
+    for shift in _MARK_SHIFTS:
+        marked = marked & cell >> (keys >> shift & 63)
+    return marked != 0
+
+
 def sift(windows: Windows, trunk_keys: np.ndarray, sieve: np.ndarray) -> tuple[Windows, np.ndarray, np.ndarray]:
     """Cut each window to the longest of its contexts that passes the ``sieve``, as every retained one does.
 
@@ -247,10 +255,7 @@ def sift(windows: Windows, trunk_keys: np.ndarray, sieve: np.ndarray) -> tuple[W
         keys, (own, *before) = longest[part], windows.tokens[part, :].T
         for level, older in enumerate(before, start=1):
             keys = mix(keys, older)
-            cell, passes = sieve.take((keys >> _CELL_SHIFT & len(sieve) - 1).view(np.int64)), older != NO_WORD
-            for shift in _MARK_SHIFTS:
-                passes = passes & cell >> (keys >> shift & 63)
-            rows = np.flatnonzero(passes != 0)
+            rows = np.flatnonzero(passes(sieve, keys) & (older != NO_WORD))
             length[part][rows], longest[part][rows] = level, keys[rows]
         longest[part] = mix(own, longest[part])
     positions = np.flatnonzero(length > 0)

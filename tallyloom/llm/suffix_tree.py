@@ -26,6 +26,7 @@ from tallyloom.llm import suffix_branches
 from tallyloom.llm.blocks import (
     BLOCK_BYTES,
     as_lists,
+    cached_parts,
     distinct_with_codes,
     group_pairs,
     hash_finder,
@@ -57,7 +58,7 @@ from tallyloom.llm.parcels import (
 from tallyloom.llm.suffix_branches import BACKOFF_WEIGHTS, PACK_LEVEL, TextRows, Windows, best_backoff, discounted_share
 from tallyloom.llm.word_codes import tokens_of, word_hashes
 from tallyloom.llm.word_numbers import Ranking
-from tallyloom.session import materialize, materialize_and_release
+from tallyloom.session import materialize, materialize_and_release, scratch_scope
 
 ROOT = 0
 
@@ -151,7 +152,8 @@ def fit(
         if (tested := is_frequent & (tree.depth == depth)).any():
             tree = _retain_divergent(tree, counts, tested, min_divergence)
     ranking = Ranking.of(counts.select("word", F.col("counts")[ROOT].alias("count")), int(tree.total[ROOT]))
-    counted = materialize_and_release(_count_branches(texts, tree, ranking, max_depth, min_count), "branch-counts")
+    counted = _count_branches(texts, tree, ranking, _frequent_pairs(tree, counts, min_count), max_depth, min_count)
+    counted = materialize_and_release(counted, "branch-counts")
     branches = materialize_and_release(_retain_branches(tree, ranking, counts, counted, min_divergence), "branches")
     return SuffixTreeModel(tree, counts, branches, max_depth, ranking)
 
@@ -338,13 +340,60 @@ def _probability(
     return probability + weight * tree.root_probability(count_of(word), left_out)
 
 
+def _frequent_pairs(tree: Tree, counts: DataFrame, min_count: int) -> np.ndarray:
+    """A sieve of the pairs of a node and a word that follows it ``min_count`` times."""
+
+    def hash_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in map(_stored_pairs, batches):
+            word, node = (column.compress(pairs.count >= min_count) for column in (pairs.word, pairs.node))
+            keys = mix(tree.key.take(node), word_hashes(pairs.words).take(word))
+            yield pa.record_batch({"context": keys.view(np.int64)})
+
+    frequent = counts.where(F.col("counts")[ROOT] >= min_count).mapInArrow(hash_pairs, "context bigint")
+    with scratch_scope(counts.sparkSession):
+        return suffix_branches.sieve_of(materialize(frequent, "frequent-pairs"))
+
+
+def _longest_candidates(
+    tree: Tree, frequent_pairs: np.ndarray, max_depth: int, hashes: np.ndarray, codes: np.ndarray, nodes: np.ndarray
+) -> np.ndarray:
+    """For each token, the length of the longest context before it that may be frequent.
+
+    A context is no commoner than any run of its tokens, and a node with the word after it is such a run.
+    """
+    # For each token, the least depth of a node that it seldom follows.
+    rare_from = np.full(len(codes), max_depth, np.min_scalar_type(2 * max_depth))
+    for part in cached_parts(len(codes)):
+        node, word = nodes[part], hashes.take(codes[part])
+        rows = np.arange(len(node))
+        while len(rows):
+            rare = np.flatnonzero(~suffix_branches.passes(frequent_pairs, mix(tree.key.take(node), word.take(rows))))
+            rows, node = rows.take(rare), node.take(rare)
+            rare_from[part][rows] = tree.depth.take(node)
+            rows, node = rows.compress(node != ROOT), tree.parent.take(node.compress(node != ROOT))
+    longest = np.full_like(rare_from, max_depth)
+    for between in range(max_depth):
+        longest = np.minimum(longest, np.roll(rare_from, between + 1) + between)
+    return longest
+
+
 def _windows(
-    tree: Tree, max_depth: int, numbers: np.ndarray, codes: np.ndarray, nodes: np.ndarray
+    tree: Tree,
+    max_depth: int,
+    numbers: np.ndarray,
+    codes: np.ndarray,
+    nodes: np.ndarray,
+    longest: np.ndarray | None = None,
 ) -> tuple[Windows, np.ndarray]:
-    """The windows of the tokens whose context goes on beyond their deepest node in the trunk, and their positions."""
+    """The windows of the tokens whose context goes on beyond their deepest node in the trunk, and their positions.
+
+    ``longest`` gives each token a length at which its context is cut.
+    """
     is_end, reach = codes == codes[-1], np.full(len(codes), max_depth, np.min_scalar_type(max_depth))
     for distance in range(max_depth - 1, 0, -1):
         reach[np.roll(is_end, distance)] = distance
+    if longest is not None:
+        reach = np.minimum(reach, longest)
     depth = tree.depth.astype(reach.dtype).take(nodes)
     positions = np.flatnonzero(depth < reach)
     places = positions.astype(np.min_scalar_type(len(codes))), depth.take(positions), (reach - depth).take(positions)
@@ -352,8 +401,10 @@ def _windows(
     return Windows(nodes.take(positions), tokens), positions
 
 
-def _count_branches(texts: DataFrame, tree: Tree, ranking: Ranking, max_depth: int, min_count: int) -> DataFrame:
-    """The packed ``counts`` of each bucket of branches."""
+def _count_branches(
+    texts: DataFrame, tree: Tree, ranking: Ranking, frequent_pairs: np.ndarray, max_depth: int, min_count: int
+) -> DataFrame:
+    """The packed ``counts`` of each bucket of branches. Contexts known to stay below ``min_count`` are not sent."""
     hops = fan_outs(texts, _INPUT_BYTES_PER_BUCKET // _WINDOW_WEIGHT)
 
     def dealt(windows: Windows, hop: int) -> Parcels:
@@ -364,7 +415,9 @@ def _count_branches(texts: DataFrame, tree: Tree, ranking: Ranking, max_depth: i
         for block in text_blocks(batches, 2 * BLOCK_BYTES):
             _, hashes, codes = tokens_of(block["text"])
             nodes = _deepest_nodes(tree, hashes, codes)
-            yield parcel_batch(dealt(_windows(tree, max_depth, ranking.numbers_of(hashes), codes, nodes)[0], 0))
+            longest = _longest_candidates(tree, frequent_pairs, max_depth, hashes, codes, nodes)
+            numbers = ranking.numbers_of(hashes)
+            yield parcel_batch(dealt(_windows(tree, max_depth, numbers, codes, nodes, longest)[0], 0))
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, piles in each_bucket(batches):
@@ -411,14 +464,15 @@ def _retain_branches(
             for rows in suffix_branches.retain_divergent(unpack(each.tobytes()), own, min_divergence)
         )
 
+    # Only pairs that are repeated in a branch are asked for, and those are repeated at every node above it.
+    table = Table(counts.where(F.col("counts")[ROOT] > 1), functools.partial(_deal_retained, tree, min_count=2))
     # The packed counts take the place of the texts: they are cut into blocks by their size and ride along.
-    table = Table(counts, functools.partial(_deal_retained, tree))
     return round_trip(counted.toDF("text"), ask, open_bucket, finish, suffix_branches.SCHEMA, table)
 
 
-def _deal_retained(tree: Tree, rows: pa.RecordBatch, buckets: int) -> Parcels:
+def _deal_retained(tree: Tree, rows: pa.RecordBatch, buckets: int, min_count: int = 1) -> Parcels:
     pairs = _stored_pairs(rows)
-    kept = np.flatnonzero(tree.retained.take(pairs.node))
+    kept = np.flatnonzero(tree.retained.take(pairs.node) & (pairs.count >= min_count))
     retained = _Pairs(pairs.words, *(column.take(kept) for column in pairs[1:]))
     return _dealt_pairs(retained, word_hashes(pairs.words), buckets)
 

@@ -144,6 +144,29 @@ def test_a_window_is_sent_once_and_only_as_far_as_its_longest_retained_context(s
     assert (positions.tolist(), place.tolist()) == ([0, 2, 3], [0, 0, 1])
 
 
+def test_contexts_that_hold_a_rare_word_or_pair_are_not_sent_to_be_counted(spark, monkeypatch):
+    sent, relay = [], suffix_tree.relay
+    monkeypatch.setattr(suffix_tree, "relay", lambda rows, *route: sent.append(rows) or relay(rows, *route))
+    rare_words = [(n, " ".join(f"once{n}x{at}" for at in range(100))) for n in range(30)]
+    rare_pairs = [(n, " ".join(map(str, random.Random(n).sample(range(100), 100)))) for n in range(30, 60)]
+    suffix_tree.fit(corpus(spark, rare_words + rare_pairs))
+    windows = [suffix_branches.Windows.of(parcels.unpack(row.parcel)) for row in sent[-1].collect()]
+    assert sum(len(each.node) for each in windows) < 6000 / 10
+
+
+@pytest.mark.parametrize("trunk_share", [1, 0.03])
+def test_contexts_on_either_side_of_min_count_are_told_apart_among_odd_rows(spark, trunk_share):
+    odd = [(None, "no id"), (1, None), (1, ""), (2, " \n"), *[(3, "just often enough")] * 3, *[(4, "one too few")] * 2]
+    rows = [*odd, *((100 + n, f"{chain_text(n, 12)} once{n} {chain_text(n % 7, 5)} in{n % 8}") for n in range(20))]
+    model = suffix_tree.fit(corpus(spark, rows), trunk_share=trunk_share, min_count=3)
+    plain = PlainTree([text for _, text in rows], 4, 3, 0.01)
+    assert ("just",) in plain.backoff and ("one",) not in plain.backoff
+    assert model.tree.retained.sum() - 1 + model.branches.count() == len(plain.backoff)
+    got = in_order(suffix_tree.score(corpus(spark, rows), model).collect())
+    expected = in_order((n, *plain.score(text)) for n, text in rows)
+    assert [(row[0], row[1:]) for row in got] == [(row[0], pytest.approx(row[1:], rel=1e-6)) for row in expected]
+
+
 def test_the_trunk_is_searched_per_token_only_where_a_longer_context_can_be_in_it(monkeypatch):
     hashes, codes = np.arange(1, 101, dtype=np.uint64), np.arange(10_000) % 100
     after_word = mix(np.zeros(2, np.uint64), hashes[:2])
